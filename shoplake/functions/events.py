@@ -19,6 +19,11 @@ def is_purchase() -> Column:
     return F.col("action") == PURCHASE
 
 
+def action_tally() -> list[Column]:
+    """One event as counts of `views` and `purchases`, ready to be added to stored counts."""
+    return [is_view().cast("bigint").alias("views"), is_purchase().cast("bigint").alias("purchases")]
+
+
 def conversion_rate() -> Column:
     """Purchases per 100 views, from the columns `purchases` and `views`."""
     return percentage(F.col("purchases"), F.col("views")).alias("conversion_rate")

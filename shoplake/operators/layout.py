@@ -40,6 +40,13 @@ def zorder_cluster(rows: DataFrame, columns: Sequence[str], files: int | None =
     return _sorted_ranges(placed, files, ["_curve", *columns]).drop("_curve")
 
 
+def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `count` of rows per value of `columns` and `file_no`, for a table that was stored in one write."""
+    file_no = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int")
+    located = stored.select(*columns, "_metadata.file_name").groupBy(*columns, "file_name").count()
+    return located.select(*columns, file_no.alias("file_no"), "count")
+
+
 def _sorted_ranges(rows: DataFrame, files: int, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.sources.scratch import scratch_folder
 from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, Table, Version
@@ -68,6 +69,13 @@ def table_scan(table: Table) -> DataFrame:
     return rows
 
 
+def create_if_absent(table: Table, schema: StructType) -> None:
+    """Make an empty table, so that it can be read before its first rows come."""
+    base = table.current()
+    if not base.exists:
+        table.publish(base.successor(base.evolved_schema(schema), {}))
+
+
 def append_evolving(rows: DataFrame, table: Table, batch: int | None = None) -> int:
     """Add `rows`, all or none, and return their number. Columns match by name, and new ones are admitted.
 
