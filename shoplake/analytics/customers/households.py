@@ -9,7 +9,6 @@ from shoplake.functions.nulls import has
 from shoplake.operators.graph import connected_components
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.skew import lookup
-from shoplake.sources.scratch import cut_lineage
 
 # A session or address that more users share is public, like a company's gateway, and says nothing about them.
 MAX_PRIVATE_USERS = 10
@@ -20,7 +19,7 @@ def linked_user_groups(
 ) -> DataFrame:
     """Every user with the size of the group that chains of shared `clues` put them in, named by its least id."""
     identified = events.where(has("user_id"))
-    linked = cut_lineage(connected_components(_links(identified, clues, max_private_users)))
+    linked = connected_components(_links(identified, clues, max_private_users))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = lookup(linked, groups, "component").withColumnRenamed("node", "user_id")
     return (

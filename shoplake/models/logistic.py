@@ -1,36 +1,36 @@
-"""Fitting a logistic regression and scoring with it, for the models that predict a yes or a no."""
+"""Logistic regression, for the models that predict a yes or a no."""
+
+from collections.abc import Sequence
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import or_zero, sum_if
 from shoplake.sources.scratch import cut_and_measure
 
-RIDGE_PENALTY = 0.01
+RIDGE_PENALTY = 0.001
 TOLERANCE = 1e-4
 
 
-def with_probability(training: DataFrame, scored: DataFrame, featurizer: Transformer, label: str) -> DataFrame:
-    """Add to `scored` the `probability` of `label`, learned from the columns of `training` that `featurizer` reads.
+def fit_probability(training: DataFrame, features: Sequence[Column], label: str) -> Column:
+    """Learn the boolean `label` from numeric `features`, and return its probability as an expression over them.
 
     Equal examples are fitted as one weighted row. If the examples don't show both outcomes, there is nothing
-    to tell apart, and every row gets the smoothed overall rate.
+    to tell apart, and the probability is the smoothed overall rate.
     """
     weight = F.col("count")
     examples, seen = cut_and_measure(
-        training.groupBy(*featurizer.getInputCols(), label).count(),
+        training.groupBy(F.array(*features).cast("array<double>").alias("features"), label).count(),
         total=or_zero(F.sum(weight)),
         positive=sum_if(F.col(label), weight),
     )
     if seen["positive"] in (0, seen["total"]):
-        return scored.withColumn("probability", F.lit((seen["positive"] + 1) / (seen["total"] + 2)))
+        return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
 
-    regression = LogisticRegression(
-        featuresCol=featurizer.getOutputCol(), weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE
+    model = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(
+        examples.select(array_to_vector(F.col("features")).alias("features"), F.col(label).cast("double").alias("label"), weight)
     )
-    model = regression.fit(featurizer.transform(examples.withColumn("label", F.col(label).cast("double"))))
-    predicted = model.transform(featurizer.transform(scored))
-    return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    terms = (feature * factor for feature, factor in zip(features, model.coefficients.toArray().tolist(), strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -2,32 +2,48 @@
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.traffic.sessions import session_events
 from shoplake.functions.events import is_purchase
+from shoplake.functions.literals import number_array
 from shoplake.functions.times import wall_clock
-from shoplake.models.logistic import with_probability
+from shoplake.models.logistic import fit_probability
 from shoplake.sources.scratch import cut_lineage
 
 # What the model sees of the opening event. Its action and page are left out: they can give the answer away.
 OPENING_TRAITS = ("channel_id", "device", "is_login", "stay_band")
-HASHED_FEATURES = 2048
+# A trait's values are hashed into this many buckets, which bounds the model however many values turn up.
+TRAIT_BUCKETS = 1024
+# A value's purchase rate is blended with that of this many average sessions.
+PRIOR_SESSIONS = 30
 
 
 def session_purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` of a purchase for each session from `cutoff` on, learned from the sessions before it.
 
-    Traits are hashed into features, so null and unseen values need no vocabulary and drop no session.
+    Each trait is replaced by the log odds of a purchase among earlier sessions that had the same value, and a
+    logistic regression weighs the traits against each other. A value never seen before gets the average odds.
     """
     sessions = cut_lineage(_openings(events))
     is_past = F.col("timestamp") < wall_clock(cutoff)
-    traits = list(OPENING_TRAITS)
-    hasher = FeatureHasher(inputCols=traits, categoricalCols=traits, outputCol="features", numFeatures=HASHED_FEATURES)
-    scored = with_probability(sessions.where(is_past), sessions.where(~is_past), hasher, "purchased")
-    return scored.select("session_id", "purchased", "probability")
+    training = sessions.where(is_past)
+    probability = fit_probability(training, _trait_log_odds(training), "purchased")
+    return sessions.where(~is_past).select("session_id", "purchased", probability.alias("probability"))
+
+
+def _trait_log_odds(training: DataFrame) -> list[Column]:
+    buckets = [F.pmod(F.hash(name), F.lit(TRAIT_BUCKETS)) for name in OPENING_TRAITS]
+    hashed = training.select(F.posexplode(F.array(*buckets)), F.col("purchased").cast("int"))
+    sessions = np.zeros((len(buckets), TRAIT_BUCKETS, 2))
+    for trait, bucket, purchased, count in hashed.groupBy(*hashed.columns).count().collect():
+        sessions[trait, bucket, purchased] = count
+    overall = sessions[0].sum(axis=0) + 1
+    blended = sessions + PRIOR_SESSIONS * overall / overall.sum()
+    log_odds = np.log(blended[..., 1] / blended[..., 0])
+    return [number_array(odds.tolist(), "double")[bucket] for odds, bucket in zip(log_odds, buckets, strict=True)]
 
 
 def _openings(events: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.customers.rfm import customer_orders
 from shoplake.functions.measures import sum_if
 from shoplake.functions.times import days_since, wall_clock
-from shoplake.models.logistic import with_probability
+from shoplake.models.logistic import fit_probability
 
 # Frequency and value are taken over a fixed span, so that they mean the same in training and in scoring.
 HABIT_DAYS = 120
@@ -25,13 +24,11 @@ def repeat_order_prediction(orders: DataFrame, cutoff: date, days: int = 30) ->
     """
     dated = customer_orders(orders)
     known = dated.where(F.col("order_date") < wall_clock(cutoff))
-    scored = with_probability(
-        _customers_at(known, cutoff - timedelta(days), days),
-        _customers_at(dated, cutoff, days),
-        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-        "ordered_again",
+    training = _customers_at(known, cutoff - timedelta(days), days)
+    probability = fit_probability(training, [F.col(name) for name in _FEATURES], "ordered_again")
+    return _customers_at(dated, cutoff, days).select(
+        "user_id", "prior_orders", "ordered_again", probability.alias("probability")
     )
-    return scored.select("user_id", "prior_orders", "ordered_again", "probability")
 
 
 def _customers_at(orders: DataFrame, day: date, days: int) -> DataFrame:

@@ -3,36 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.measures import or_zero, sum_if
+from shoplake.functions.measures import or_zero
 from shoplake.operators.skew import lookup
-from shoplake.session import cached
-from shoplake.sources.scratch import cut_and_measure, cut_lineage
+from shoplake.session import cached, local_table
+from shoplake.sources.scratch import checkpoint, cut_and_measure, cut_lineage
 
+# A graph that has contracted to this many links is finished in memory, which saves a tail of tiny passes.
+FINISH_LINKS = 20_000
 # The links out of one node are shared among tasks in lanes of about this many.
-LINKS_PER_LANE = 50_000
+LINKS_PER_LANE = 20_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
     """`node` and `component` for every node that is linked to another. A component is named by one member.
 
     Randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbor with the
-    lowest hash, and the same is done to the graph of the resulting groups until no link is left. The graph
-    shrinks by a constant share each time, so even a long chain takes a logarithmic number of passes.
+    lowest hash, and the same is done to the graph of the resulting groups. The graph shrinks by a constant
+    share each time, so even a long chain takes a logarithmic number of passes.
     """
-    reversed_links = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    remaining, _ = _proper_links(links.select("source", "target").unionByName(reversed_links))
-    contractions, links_left = [], True
-    while links_left:
-        groups = cut_lineage(_lowest_neighbors(remaining, seed=len(contractions)))
-        contractions.append(groups)
-        remaining, links_left = _proper_links(_between_groups(remaining, groups))
-
-    components = contractions.pop()
+    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
+    remaining = _save_proper_links(links.select(F.inline(both_ways)))
+    contractions = []
+    while not contractions or remaining.count() > finish_links:
+        contractions.append(cut_lineage(_lowest_neighbors(remaining, seed=len(contractions))))
+        remaining = _save_proper_links(_between_groups(remaining, contractions[-1]))
+
+    components = _small_components(remaining)
     for groups in reversed(contractions):
         later = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        components = lookup(groups, later, "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        merged = lookup(groups, later, "component", "left")
+        components = cut_lineage(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return components
 
 
@@ -61,23 +61,37 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     Scores start equal and always total 1: what nodes without outgoing links hold is shared among all.
     """
     links = cut_lineage(links)
-    nodes, counted = cut_and_measure(_link_totals(links), nodes=F.count("*"), ends=F.count_if(_is_dead_end()))
-    size = max(counted["nodes"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), counted["ends"] / size
+    nodes = cut_lineage(_link_totals(links))
+    size = max(nodes.count(), 1)
+    state, score = nodes, F.lit(1 / size)
     with cached(_shares_by_lane(links, nodes)) as shares:
         for _ in range(iterations):
-            floor = (1 - damping + damping * stranded) / size
-            updated = _pass_on(scores, shares).withColumn("score", floor + damping * F.col("score"))
-            scores, held = cut_and_measure(updated, stranded=sum_if(_is_dead_end(), F.col("score"), "double"))
-            stranded = held["stranded"]
-    return scores.select("node", "in_weight", "score")
+            state = checkpoint(_pass_on(state, score, shares))
+            # Whatever didn't travel over a link, by damping or from a dead end, is shared equally.
+            travelled = state.agg(or_zero(F.sum("received"), "double")).first()[0] * damping
+            score = (1 - travelled) / size + damping * F.col("received")
+    return nodes.select("node", "in_weight").join(state.select("node", score.alias("score")), "node")
+
+
+def _save_proper_links(links: DataFrame) -> DataFrame:
+    return cut_lineage(links.where(F.col("source") != F.col("target")).distinct())
+
 
+def _small_components(links: DataFrame) -> DataFrame:
+    """Components by union-find, for a graph that was counted and found small."""
+    parents = {}
 
-def _proper_links(links: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct links between different nodes, saved, and their number."""
-    proper = links.where(F.col("source") != F.col("target")).distinct()
-    saved, measured = cut_and_measure(proper, links=F.count("*"))
-    return saved, measured["links"]
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for source, target in links.collect():
+        parents[root(source)] = root(target)
+    node_type = dict(links.dtypes)["source"]
+    rows = [(node, root(node)) for node in parents]
+    return local_table(links.sparkSession, rows, f"node {node_type}, component {node_type}")
 
 
 def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
@@ -93,12 +107,8 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     return renamed
 
 
-def _is_dead_end() -> Column:
-    return F.col("lanes") == 0
-
-
 def _link_totals(links: DataFrame) -> DataFrame:
-    """Per node, the weight of its links in each direction and the lanes that its outgoing links need."""
+    """Per node, the weight of its links in each direction and the `lanes` that its outgoing links need."""
     leaving = links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
     entering = links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
     return (
@@ -107,36 +117,33 @@ def _link_totals(links: DataFrame) -> DataFrame:
         .agg(
             F.sum("out_weight").alias("out_weight"),
             F.coalesce(F.sum("in_weight"), F.lit(0)).alias("in_weight"),
-            F.ceil(F.count("out_weight") / LINKS_PER_LANE).alias("lanes"),
+            (F.floor(F.count("out_weight") / LINKS_PER_LANE) + 1).alias("lanes"),
         )
     )
 
 
 def _shares_by_lane(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link's share of its source's score, laid out once so that no iteration shuffles the links."""
-    shares = lookup(links.withColumnRenamed("source", "node"), nodes, "node").select(
-        "node",
-        (F.pmod(F.xxhash64("target"), F.col("lanes")) + 1).alias("lane"),
+    """Each link's `share` of its source's score, laid out once so that no iteration shuffles the links.
+
+    Every node also passes a share of nothing to itself, which keeps nodes that no link leads to in the table.
+    """
+    sources = nodes.select(F.col("node").alias("source"), F.col("lanes").alias("source_lanes"), "out_weight")
+    targets = nodes.select(F.col("node").alias("target"), "lanes")
+    shares = lookup(lookup(links, sources, "source"), targets, "target", profile=links).select(
+        F.col("source").alias("node"),
+        (F.pmod(F.xxhash64("target"), F.col("source_lanes")) + 1).alias("lane"),
         "target",
+        "lanes",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
+    return shares.union(nodes.select("node", F.lit(1), "node", "lanes", F.lit(0.0))).repartition("node", "lane")
 
 
-def _pass_on(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    """The nodes again, with `score` replaced by what reaches them over the links."""
-    senders = scores.where(~_is_dead_end()).select(
-        "node", "score", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane")
-    )
-    received = shares.join(senders, ["node", "lane"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-    )
+def _pass_on(state: DataFrame, score: Column, shares: DataFrame) -> DataFrame:
+    """Per node, its `lanes` and the score that it has `received` over its incoming links."""
+    senders = state.select("node", score.alias("score"), F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))
     return (
-        received.unionByName(scores.select("node", "in_weight", "lanes"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("in_weight").alias("in_weight"),
-            F.max("lanes").alias("lanes"),
-            or_zero(F.sum("score"), "double").alias("score"),
-        )
+        shares.join(senders.hint("shuffle_hash"), ["node", "lane"])
+        .groupBy(F.col("target").alias("node"), "lanes")
+        .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.literals import number_array
 from shoplake.session import estimated_bytes
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -53,14 +54,14 @@ def _sorted_ranges(rows: DataFrame, files: int, order: Sequence[str]) -> DataFra
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[list]:
     """Per column, the lower bounds of `buckets` equally full buckets; none if the column has no values."""
-    shares = F.expr(f"array({', '.join(f'{bucket / buckets}D' for bucket in range(buckets))})")
+    shares = number_array([bucket / buckets for bucket in range(buckets)], "double")
     found = rows.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()
     return [bounds or [] for bounds in found]
 
 
 def _with_bucket(rows: DataFrame, column: str, bounds: list, bucket: str) -> DataFrame:
     """Add the index of the last bound at or below `column`, by binary search. Null gets the first bucket."""
-    table = F.from_json(F.lit(f"[{', '.join(map(str, bounds))}]"), f"array<{dict(rows.dtypes)[column]}>")
+    table = number_array(bounds, dict(rows.dtypes)[column])
     rows = rows.withColumn(bucket, F.lit(0))
     step = len(bounds) // 2
     while step:

@@ -9,14 +9,14 @@ from shoplake.sources.landing import bind_by_header, check_lines
 from shoplake.sources.table import Table
 
 
-def load_mixed_layouts(lines: DataFrame, table: Table) -> int:
+def load_mixed_layouts(lines: DataFrame, table: Table) -> None:
     """Replace `table` with the events of all files, whatever columns each has and in whichever order."""
-    return overwrite_evolving(bind_by_header(lines), table)
+    overwrite_evolving(bind_by_header(lines), table)
 
 
-def quarantine_bad_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> tuple[int, int]:
-    """Store every record in exactly one of the two tables, and return how many each got."""
+def quarantine_bad_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> None:
+    """Store every record in exactly one of the two tables. The quarantine also gets the `reason`."""
     checked = check_lines(lines)
     writes = [(checked.where(~has("reason")).drop("reason"), accepted), (checked.where(has("reason")), quarantine)]
-    good, bad = run_concurrently(lines.sparkSession, lambda write: stage_overwrite(*write), writes)
-    return good.publish(), bad.publish()
+    for staged in run_concurrently(lines.sparkSession, lambda write: stage_overwrite(*write), writes):
+        staged.publish()

@@ -11,6 +11,7 @@ from shoplake.plans.silver import SILVER_RULES, build_silver
 from shoplake.schemas import EVENT_FIELDS, EVENTS_TABLE
 from shoplake.session import local_table
 from shoplake.sources.lake import Lake, table_scan
+from shoplake.sources.landing import header_drift
 from shoplake.sources.raw import lake_over, read_table
 
 # The folder whose files are streamed into bronze by position.
@@ -64,6 +65,11 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_scan(lake.bronze("quarantined_lines"))
 
 
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where a landed file's header disagrees with the schema that binds fields by position."""
+    return header_drift(read_table(spark, data_dir, "landing_lines"))
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str, *names: str, clustered: bool = True) -> Lake:
     """A scratch lake with the named silver tables. Clustering only pays where they will serve lookups."""
     lake = lake_over(spark, data_dir, *names)

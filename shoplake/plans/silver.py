@@ -76,7 +76,7 @@ def _prepare(lake: Lake, name: str, rule: SilverRule) -> tuple[TableRebuild, Sta
     cleaned = rule.cleaning.apply(current_rows(bronze, rule.latest_by) if rule.latest_by else bronze)
     status, staged = _stage_clustered(cleaned, lake.silver(name), rule.cluster_by)
     audit = rule.cleaning.audit(bronze).first()
-    return TableRebuild(name, status, audit.input_rows, staged.rows, audit.nulled_values), staged
+    return TableRebuild(name, status, audit.input_rows, staged.count(), audit.nulled_values), staged
 
 
 def _stage_clustered(rows: DataFrame, table: Table, columns: tuple[str, ...]) -> tuple[Status, StagedWrite]:

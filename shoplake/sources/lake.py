@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplake.sources.scratch import scratch_folder
@@ -48,11 +47,14 @@ class StagedWrite:
 
     table: Table
     version: Version
-    rows: int
+    path: str
 
-    def publish(self) -> int:
+    def count(self) -> int:
+        """The number of rows written, from the files' footers: their source isn't read a second time."""
+        return self.table.spark.read.schema(self.version.schema).parquet(self.path).count()
+
+    def publish(self) -> None:
         self.table.publish(self.version)
-        return self.rows
 
 
 def optional_table_scan(table: Table) -> DataFrame | None:
@@ -86,7 +88,9 @@ def append_evolving(rows: DataFrame, table: Table, batch: int | None = None) ->
         raise ValueError(f"{table.path} is kept by a stream or a merge, and can't be appended to")
     if base.holds_batch(batch) or rows.isEmpty():
         return 0
-    return _stage(rows, table, base, base.folders(), batch).publish()
+    staged = _stage(rows, table, base, base.folders(), batch)
+    staged.publish()
+    return staged.count()
 
 
 def stage_overwrite(rows: DataFrame, table: Table) -> StagedWrite:
@@ -94,9 +98,9 @@ def stage_overwrite(rows: DataFrame, table: Table) -> StagedWrite:
     return _stage(rows, table, table.current(), kept_folders=[])
 
 
-def overwrite_evolving(rows: DataFrame, table: Table) -> int:
-    """Replace all rows and return their number. Columns that only the old rows had remain, as nulls."""
-    return stage_overwrite(rows, table).publish()
+def overwrite_evolving(rows: DataFrame, table: Table) -> None:
+    """Replace all rows at once. Columns that only the old rows had remain, as nulls."""
+    stage_overwrite(rows, table).publish()
 
 
 def replace_and_scan(rows: DataFrame, table: Table) -> DataFrame:
@@ -120,9 +124,7 @@ def adopt_parquet(path: str, table: Table) -> None:
 def _stage(
     rows: DataFrame, table: Table, base: Version, kept_folders: list[str], batch: int | None = None
 ) -> StagedWrite:
-    """Write `rows` to a new folder, counting them on the way so that their source is read once."""
     folder = table.new_folder()
     version = base.successor(base.evolved_schema(rows.schema), {WHOLE_TABLE: [*kept_folders, folder]}, batch)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(table.locate(folder))
-    return StagedWrite(table, version, written.get["rows"])
+    rows.write.parquet(table.locate(folder))
+    return StagedWrite(table, version, table.locate(folder))

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoplake.sources.storage import Folder
 
@@ -29,11 +29,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).create_scratch()
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` to the shared folder. This is the quickest way to carry a loop's state forward."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them from the shared folder from now on.
 
-    They are written as Parquet rather than checkpointed, because the optimizer then knows their true size.
-    A checkpoint keeps the estimate of the plan behind it, which multiplies with every join in a loop.
+    They are written as Parquet, so later joins are planned with their true size. A checkpoint keeps the
+    estimate of the plan behind it, which multiplies with every join.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
@@ -41,7 +49,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def cut_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`cut_lineage`, also returning table-wide aggregates that are taken in the same pass."""
-    observation = Observation()
-    saved = cut_lineage(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, observation.get
+    """`cut_lineage`, also returning the values of table-wide aggregates over the saved rows."""
+    saved = cut_lineage(rows)
+    return saved, saved.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
