@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,8 @@ import shoplake
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """The library's queries by name."""
-    modules = [
-        importlib.import_module(module.name)
-        for module in pkgutil.walk_packages(shoplake.__path__, "shoplake.")
-        if module.name.endswith(".queries")
-    ]
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that `modules` define, by name."""
     return {
         name: function
         for module in modules
@@ -28,6 +24,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """The library's queries by name."""
+    names = (module.name for module in pkgutil.walk_packages(shoplake.__path__, "shoplake."))
+    return queries_in(*(importlib.import_module(name) for name in names if name.endswith(".queries")))
+
+
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL for the same result over the raw tables, from the `sql` folder beside the query, if any."""
     statement = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"

@@ -7,38 +7,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.literals import number_array
-from shoplake.session import estimated_bytes
+from shoplake.operators.skew import scatter
+from shoplake.session import estimated_bytes, shuffle_partitions
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A table too small to give every task a file of the target size is still shared out, down to this size.
+MIN_FILE_BYTES = 512 * 1024
 
-_CURVE_BITS = 63
 # The curve gets about this many cells per file, which lets files end close to where they are full.
 _CELLS_PER_FILE = 256
+_CURVE_BITS = 63
+# Quantiles are estimated from about this many rows per bucket.
+_ROWS_PER_BUCKET = 100
 
 
 def files_for(rows: DataFrame) -> int:
-    """How many files of the target size `rows` would fill."""
-    return max(1, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
+    """How many files to store `rows` in, judging by the size of the files that they are read from."""
+    size = estimated_bytes(rows)
+    busy_tasks = min(shuffle_partitions(rows.sparkSession), size // MIN_FILE_BYTES)
+    return max(1, busy_tasks, math.ceil(size / TARGET_FILE_BYTES))
 
 
-def zorder_cluster(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
+def zorder_cluster(
+    rows: DataFrame, columns: Sequence[str], files: int | None = None, keep_together: bool = False
+) -> DataFrame:
     """The same rows in about `files` sorted partitions, each of which spans a small range of all `columns`.
 
     Several columns, which must be numeric, are put on a Z-order curve. It runs over their quantiles instead
-    of their values, so that outliers and hot ids don't crowd the others into a corner. Rows that agree in
-    all columns share a partition. By default the number of files follows from the size of the input.
+    of their values, so that outliers and hot ids don't crowd the others into a corner.
+
+    Rows that agree in all columns may continue in the next partition, so even a hot value is written by many
+    tasks. `keep_together` gives that up for the guarantee that they share one.
     """
     files = files or files_for(rows)
-    if len(columns) == 1:
-        return _sorted_ranges(rows, files, columns)
-
-    bits = min(math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns)), _CURVE_BITS // len(columns))
-    buckets = [f"_bucket_{name}" for name in columns]
-    placed = rows
-    for name, bucket, bounds in zip(columns, buckets, _quantiles(rows, columns, 2**bits), strict=True):
-        placed = _with_bucket(placed, name, bounds, bucket)
-    placed = placed.withColumn("_curve", _interleave(buckets, bits)).drop(*buckets)
-    return _sorted_ranges(placed, files, ["_curve", *columns]).drop("_curve")
+    placed, order = rows, list(columns)
+    if len(columns) > 1:
+        bits = min(math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns)), _CURVE_BITS // len(columns))
+        placed, order = _with_curve_position(rows, columns, bits), ["_curve", *columns]
+    placed = placed.withColumn("_tiebreak", F.lit(0) if keep_together else scatter(rows))
+    return placed.repartitionByRange(files, *order, "_tiebreak").sortWithinPartitions(*order).select(*rows.columns)
 
 
 def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,25 +55,29 @@ def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return located.select(*columns, file_no.alias("file_no"), "count")
 
 
-def _sorted_ranges(rows: DataFrame, files: int, order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
+    buckets = [f"_bucket_{name}" for name in columns]
+    for name, bucket, bounds in zip(columns, buckets, _quantiles(rows, columns, 2**bits), strict=True):
+        rows = _with_bucket(rows, name, bounds, bucket)
+    return rows.withColumn("_curve", _interleave(buckets, bits))
 
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[list]:
-    """Per column, the lower bounds of `buckets` equally full buckets; none if the column has no values."""
+    """Per column, the lower bounds of `buckets` about equally full buckets; none if it has no values."""
+    keys = rows.select(*columns)
+    drawn = keys.sample(min(1.0, buckets * _ROWS_PER_BUCKET / max(keys.count(), 1)), seed=0)
     shares = number_array([bucket / buckets for bucket in range(buckets)], "double")
-    found = rows.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()
+    found = drawn.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()
     return [bounds or [] for bounds in found]
 
 
 def _with_bucket(rows: DataFrame, column: str, bounds: list, bucket: str) -> DataFrame:
     """Add the index of the last bound at or below `column`, by binary search. Null gets the first bucket."""
-    table = number_array(bounds, dict(rows.dtypes)[column])
+    table, found = number_array(bounds, dict(rows.dtypes)[column]), F.col(bucket)
     rows = rows.withColumn(bucket, F.lit(0))
     step = len(bounds) // 2
     while step:
-        further = F.col(bucket) + step
-        rows = rows.withColumn(bucket, F.when(table[further] <= F.col(column), further).otherwise(F.col(bucket)))
+        rows = rows.withColumn(bucket, F.when(table[found + step] <= F.col(column), found + step).otherwise(found))
         step //= 2
     return rows
 

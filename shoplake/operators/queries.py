@@ -31,6 +31,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events clustered by user and product, and report which file holds each such pair."""
     events, keys = clean_clickstream(spark, data_dir), ["user_id", "product_id"]
-    clustered = layout.zorder_cluster(events, keys, max(layout.files_for(events), _MIN_CLUSTERED_FILES))
+    files = max(layout.files_for(events), _MIN_CLUSTERED_FILES)
+    clustered = layout.zorder_cluster(events, keys, files, keep_together=True)
     stored = replace_and_scan(clustered, Lake.scratch(spark).silver(EVENTS_TABLE))
     return layout.file_index(stored, keys).select(*keys, F.col("count").alias("events"), "file_no")

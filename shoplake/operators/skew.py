@@ -36,6 +36,14 @@ def find_hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number that differs from row to row, and between the copies of a row that different tasks hold.
+
+    Unlike a random number it is the same when a lost task is rerun, so rows can safely be shuffled by it.
+    """
+    return F.hash(*rows.columns, F.spark_partition_id())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -59,10 +67,8 @@ def lookup(
         return rows.join(table, keys, how)
 
     salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    # The partition number spreads exact copies. Unlike a random salt, both parts repeat when a task is rerun.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     # Equal keys only have equal fingerprints if they have the same type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(scatter(rows), F.lit(salts))).otherwise(0))
     return salted.join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how).drop(_SALT)

@@ -121,6 +121,13 @@ def adopt_parquet(path: str, table: Table) -> None:
     table.publish(empty.successor(schema, {WHOLE_TABLE: [path]}))
 
 
+def adopt_table(original: Table, table: Table) -> None:
+    """Start a table from the rows that `original` has now, sharing its files."""
+    stored = original.current()
+    paths = [original.locate(folder) for folder in stored.folders()]
+    table.publish(Version().successor(stored.schema, {WHOLE_TABLE: paths}))
+
+
 def _stage(
     rows: DataFrame, table: Table, base: Version, kept_folders: list[str], batch: int | None = None
 ) -> StagedWrite:

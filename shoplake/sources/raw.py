@@ -1,17 +1,16 @@
-"""A folder of raw shop data, with one Parquet file or folder per table: `<data_dir>/<table>.parquet`."""
+"""A folder of raw shop tables: Parquet exports named `<table>.parquet`, or the bronze layer of a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import run_concurrently
-from shoplake.sources.lake import Lake, adopt_parquet
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+from shoplake.sources.lake import Lake, adopt_parquet, adopt_table, optional_table_scan
+from shoplake.sources.table import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table `name`, in whichever of the two forms the folder has it."""
+    stored = optional_table_scan(Table(spark, f"{data_dir}/{name}"))
+    return spark.read.parquet(_export_path(data_dir, name)) if stored is None else stored
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,11 +19,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def tables_by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """`read_tables` as a mapping."""
     return dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
 
 
 def lake_over(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A scratch lake whose bronze tables are the named raw tables, read where they lie."""
     lake = Lake.scratch(spark)
-    run_concurrently(spark, lambda name: adopt_parquet(table_path(data_dir, name), lake.bronze(name)), names)
+
+    def adopt(name: str) -> None:
+        stored = Table(spark, f"{data_dir}/{name}")
+        if stored.current().exists:
+            adopt_table(stored, lake.bronze(name))
+        else:
+            adopt_parquet(_export_path(data_dir, name), lake.bronze(name))
+
+    run_concurrently(spark, adopt, names)
     return lake
+
+
+def _export_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -3,12 +3,15 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.schemas import DATABASE_TABLES, EVENT_FIELDS, ddl
 from shoplake.session import local_table
@@ -86,6 +89,23 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def failing_on(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """`rows`, except that the task which reaches `value` fails, as if its executor had crashed."""
+    crash = F.raise_error("simulated crash")
+    return rows.withColumn(column, F.when(F.col(column) == value, crash).otherwise(F.col(column)))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
