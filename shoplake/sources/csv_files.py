@@ -10,6 +10,8 @@ TRACKER_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # This defaults to the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
