@@ -1,41 +1,41 @@
 """Column statistics over time, to spot fields that go empty or change in variety."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import sum_if
+from shoplake.functions.nulls import has
 from shoplake.functions.times import month_start
+from shoplake.operators.unions import union_all
 from shoplake.schemas import ARRIVED_AT
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month of arrival and column: rows, nulls, exact distinct values, and the longest text.
 
-    All columns are counted by value in a single pass. A value travels in a slot of its own type, which
-    saves turning numbers and times into text.
+    Columns of the same type are counted together, so each is read once and none has to be turned into text.
     """
-    types = {name: data_type for name, data_type in rows.dtypes if name in columns}
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(sorted({"string", *types.values()}))}
-
-    def cell(name: str) -> Column:
-        values = (
-            (F.col(name) if data_type == types[name] else F.lit(None).cast(data_type)).alias(slot)
-            for data_type, slot in slots.items()
-        )
-        return F.struct(F.col(name).isNull().alias("is_null"), *values).alias(name)
-
-    counted = (
-        rows.select(month_start(ARRIVED_AT).alias("arrival_month"), *map(cell, columns))
-        .unpivot("arrival_month", list(columns), "column_name", "cell")
-        .select("arrival_month", "column_name", "cell.*")
-        .groupBy("arrival_month", "column_name", "is_null", *slots.values())
+    by_type = defaultdict(list)
+    for name, data_type in rows.select(*columns).dtypes:
+        by_type[data_type].append(name)
+    dated = rows.withColumn("arrival_month", month_start(ARRIVED_AT))
+    return union_all(_profile_alike(dated, names, data_type) for data_type, names in by_type.items())
+
+
+def _profile_alike(rows: DataFrame, columns: list[str], data_type: str) -> DataFrame:
+    cells = rows.unpivot("arrival_month", columns, "column_name", "value")
+    length = F.length("value") if data_type == "string" else F.lit(None).cast("int")
+    return (
+        cells.groupBy(*cells.columns)
         .count()
-    )
-    return counted.groupBy("arrival_month", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        sum_if(F.col("is_null"), F.col("count")).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
-        F.max(F.length(slots["string"])).alias("max_length"),
+        .groupBy("arrival_month", "column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_if(~has("value"), F.col("count")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(length).alias("max_length"),
+        )
     )

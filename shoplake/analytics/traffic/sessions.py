@@ -16,21 +16,21 @@ def session_events(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per visit. It belongs to the first user seen in it, and so do its events from before login."""
-    return (
-        session_events(events)
-        .groupBy("session_id")
-        .agg(
-            earliest("user_id").alias("user_id"),
-            F.min("timestamp").alias("started_at"),
-            F.max("timestamp").alias("ended_at"),
-            F.count("*").alias("events"),
-            F.count_if(~has("user_id")).alias("anonymous_events"),
-            F.count_if(is_purchase()).alias("purchases"),
-            F.count_distinct("product_id").alias("products"),
-            sum_if(F.col("stay_duration") > 0, F.col("stay_duration")).alias("stay_seconds"),
-            earliest("url").alias("landing_url"),
-        )
+    visits = session_events(events).groupBy("session_id")
+    outlines = visits.agg(
+        earliest("user_id").alias("user_id"),
+        F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("ended_at"),
+        F.count("*").alias("events"),
+        F.count_if(~has("user_id")).alias("anonymous_events"),
+        F.count_if(is_purchase()).alias("purchases"),
+        sum_if(F.col("stay_duration") > 0, F.col("stay_duration")).alias("stay_seconds"),
+        earliest("url").alias("landing_url"),
     )
+    # In the same aggregate, a distinct count would shuffle all the other measures once per product.
+    variety = visits.agg(F.count_distinct("product_id").alias("products"))
+    *counts, stay, landing = outlines.columns
+    return outlines.join(variety, "session_id").select(*counts, "products", stay, landing)
 
 
 def session_funnel(events: DataFrame) -> DataFrame:

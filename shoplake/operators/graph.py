@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.measures import or_zero
+from shoplake.functions.measures import sum_if
 from shoplake.operators.skew import lookup
-from shoplake.session import cached, local_table
+from shoplake.session import cached, local_table, side_by_side
 from shoplake.sources.scratch import checkpoint, cut_and_measure, cut_lineage
 
 # A graph that has contracted to this many links is finished in memory, which saves a tail of tiny passes.
@@ -63,14 +63,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = cut_lineage(links)
     nodes = cut_lineage(_link_totals(links))
     size = max(nodes.count(), 1)
-    state, score = nodes, F.lit(1 / size)
+    scores = nodes.select("node", "out_links", F.lit(1 / size).alias("score"))
     with cached(_shares_by_lane(links, nodes)) as shares:
         for _ in range(iterations):
-            state = checkpoint(_pass_on(state, score, shares))
-            # Whatever didn't travel over a link, by damping or from a dead end, is shared equally.
-            travelled = state.agg(or_zero(F.sum("received"), "double")).first()[0] * damping
-            score = (1 - travelled) / size + damping * F.col("received")
-    return nodes.select("node", "in_weight").join(state.select("node", score.alias("score")), "node")
+            received, stranded = _pass_on(scores, shares)
+            scores = received.withColumn("score", (1 - damping) / size + damping * (F.col("score") + stranded / size))
+    return nodes.select("node", "in_weight").join(scores.drop("out_links"), "node")
 
 
 def _save_proper_links(links: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _link_totals(links: DataFrame) -> DataFrame:
-    """Per node, the weight of its links in each direction and the `lanes` that its outgoing links need."""
+    """Per node, the weight of its links in each direction, and the number of its `out_links`."""
     leaving = links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
     entering = links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
     return (
@@ -117,33 +115,40 @@ def _link_totals(links: DataFrame) -> DataFrame:
         .agg(
             F.sum("out_weight").alias("out_weight"),
             F.coalesce(F.sum("in_weight"), F.lit(0)).alias("in_weight"),
-            (F.floor(F.count("out_weight") / LINKS_PER_LANE) + 1).alias("lanes"),
+            F.count("out_weight").alias("out_links"),
         )
     )
 
 
+def _last_lane() -> Column:
+    return F.floor(F.col("out_links") / LINKS_PER_LANE)
+
+
 def _shares_by_lane(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link's `share` of its source's score, laid out once so that no iteration shuffles the links.
 
-    Every node also passes a share of nothing to itself, which keeps nodes that no link leads to in the table.
+    A link carries the `out_links` of its target, so that scores needn't be joined with the nodes again. Every
+    node also passes a share of nothing to itself, which keeps nodes that no link leads to among the scores.
     """
-    sources = nodes.select(F.col("node").alias("source"), F.col("lanes").alias("source_lanes"), "out_weight")
-    targets = nodes.select(F.col("node").alias("target"), "lanes")
+    sources = nodes.select(F.col("node").alias("source"), (_last_lane() + 1).alias("lanes"), "out_weight")
+    targets = nodes.select(F.col("node").alias("target"), "out_links")
     shares = lookup(lookup(links, sources, "source"), targets, "target", profile=links).select(
         F.col("source").alias("node"),
-        (F.pmod(F.xxhash64("target"), F.col("source_lanes")) + 1).alias("lane"),
+        F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
         "target",
-        "lanes",
+        "out_links",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    return shares.union(nodes.select("node", F.lit(1), "node", "lanes", F.lit(0.0))).repartition("node", "lane")
+    return shares.union(nodes.select("node", F.lit(0), "node", "out_links", F.lit(0.0))).repartition("node", "lane")
 
 
-def _pass_on(state: DataFrame, score: Column, shares: DataFrame) -> DataFrame:
-    """Per node, its `lanes` and the score that it has `received` over its incoming links."""
-    senders = state.select("node", score.alias("score"), F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))
-    return (
+def _pass_on(scores: DataFrame, shares: DataFrame) -> tuple[DataFrame, float]:
+    """The nodes with the `score` that reaches them over links, and the total score that has no link to take."""
+    senders = scores.select("node", "score", F.explode(F.sequence(F.lit(0), _last_lane())).alias("lane"))
+    received = (
         shares.join(senders.hint("shuffle_hash"), ["node", "lane"])
-        .groupBy(F.col("target").alias("node"), "lanes")
-        .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+        .groupBy(F.col("target").alias("node"), "out_links")
+        .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
     )
+    stranded = scores.agg(sum_if(F.col("out_links") == 0, F.col("score"), "double"))
+    return side_by_side(scores.sparkSession, lambda: checkpoint(received), lambda: stranded.first()[0])

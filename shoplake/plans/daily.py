@@ -9,7 +9,7 @@ from shoplake.plans.bronze import TableLoad, ingest_events, ingest_incremental
 from shoplake.plans.gold import Presenter, log_rows, run_reports
 from shoplake.plans.silver import SILVER_RULES, SilverRule, TableRebuild, build_silver
 from shoplake.schemas import DATABASE_TABLES
-from shoplake.session import run_concurrently
+from shoplake.session import side_by_side
 from shoplake.sources.incremental import Source
 from shoplake.sources.lake import Lake
 from shoplake.streaming.ingest import csv_stream_scan
@@ -37,10 +37,10 @@ def run_pipeline(
     A step that fails raises, and the later steps don't run. Every step resumes from what is stored, so the
     way to recover is to run again: nothing is loaded twice, and until then readers see the earlier silver.
     """
-    both_loads = [
+    loads, _ = side_by_side(
+        lake.spark,
         lambda: ingest_incremental(source, lake, tables),
         lambda: ingest_events(scan_events(lake.spark, events_folder), lake, stream_timeout),
-    ]
-    loads, _ = run_concurrently(lake.spark, lambda load: load(), both_loads)
+    )
     rebuilds = build_silver(lake, rules)
     return DailyRun(loads, rebuilds, run_reports(lake, present))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shoplake.operators.cleaning import EVENT_CLEANING, PRODUCT_CLEANING, Cleaning
 from shoplake.operators.layout import zorder_cluster
 from shoplake.operators.versions import current_rows
-from shoplake.session import run_concurrently
+from shoplake.session import run_concurrently, side_by_side
 from shoplake.sources.lake import Lake, StagedWrite, optional_table_scan, stage_overwrite
 from shoplake.sources.table import Table
 
@@ -74,8 +74,11 @@ def _prepare(lake: Lake, name: str, rule: SilverRule) -> tuple[TableRebuild, Sta
     if bronze is None:
         return TableRebuild(name, Status.SKIPPED), None
     cleaned = rule.cleaning.apply(current_rows(bronze, rule.latest_by) if rule.latest_by else bronze)
-    status, staged = _stage_clustered(cleaned, lake.silver(name), rule.cluster_by)
-    audit = rule.cleaning.audit(bronze).first()
+    (status, staged), audit = side_by_side(
+        lake.spark,
+        lambda: _stage_clustered(cleaned, lake.silver(name), rule.cluster_by),
+        lambda: rule.cleaning.audit(bronze).first(),
+    )
     return TableRebuild(name, status, audit.input_rows, staged.count(), audit.nulled_values), staged
 
 

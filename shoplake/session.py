@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -68,13 +68,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def iterate_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
     """Submit one independent Spark job per item at once, so that small ones don't leave the cluster idle.
 
-    Every job has ended by the time this returns, or raises the error of the first item that failed.
+    Returns when all have ended. The results come in the order of the items, up to the first that raises.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+    return (future.result() for future in futures)
+
+
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """All results of `iterate_concurrently`, or the first error."""
+    return list(iterate_concurrently(spark, job, items))
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
+    """`run_concurrently` for jobs that differ from each other."""
+    return tuple(iterate_concurrently(spark, lambda job: job(), jobs))

@@ -78,21 +78,26 @@ def create_if_absent(table: Table, schema: StructType) -> None:
         table.publish(base.successor(base.evolved_schema(schema), {}))
 
 
-def append_evolving(rows: DataFrame, table: Table, batch: int | None = None) -> int:
+def append_evolving(rows: DataFrame, table: Table) -> int:
     """Add `rows`, all or none, and return their number. Columns match by name, and new ones are admitted.
 
-    Nothing is written if there are no rows, or if the table already holds the numbered `batch`.
+    If there are no rows nothing is written, and their columns leave no trace.
     """
-    base = table.current()
-    if STREAM_FOLDER in base.folders() or set(base.partitions) - {WHOLE_TABLE}:
-        raise ValueError(f"{table.path} is kept by a stream or a merge, and can't be appended to")
-    if base.holds_batch(batch) or rows.isEmpty():
+    base = _appendable_version(table)
+    if rows.isEmpty():
         return 0
-    staged = _stage(rows, table, base, base.folders(), batch)
+    staged = _stage(rows, table, base, base.folders())
     staged.publish()
     return staged.count()
 
 
+def append_batch(rows: DataFrame, table: Table, batch: int) -> None:
+    """Add the rows of a numbered batch, unless the table holds that batch already."""
+    base = _appendable_version(table)
+    if not base.holds_batch(batch):
+        _stage(rows, table, base, base.folders(), batch).publish()
+
+
 def stage_overwrite(rows: DataFrame, table: Table) -> StagedWrite:
     """Store a replacement for the table's rows, to be published once related tables are ready too."""
     return _stage(rows, table, table.current(), kept_folders=[])
@@ -128,6 +133,13 @@ def adopt_table(original: Table, table: Table) -> None:
     table.publish(Version().successor(stored.schema, {WHOLE_TABLE: paths}))
 
 
+def _appendable_version(table: Table) -> Version:
+    version = table.current()
+    if STREAM_FOLDER in version.folders() or set(version.partitions) - {WHOLE_TABLE}:
+        raise ValueError(f"{table.path} is kept by a stream or a merge, and can't be appended to")
+    return version
+
+
 def _stage(
     rows: DataFrame, table: Table, base: Version, kept_folders: list[str], batch: int | None = None
 ) -> StagedWrite:

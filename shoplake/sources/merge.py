@@ -26,7 +26,8 @@ def id_block(column: str) -> Column:
 
 def touched_partitions(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that `rows` fall in: a list as long as the calendar or the number of id blocks."""
-    touched = [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
+    values = rows.select(partition.alias(_PARTITION)).distinct()
+    touched = [name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()]
     if None in touched:
         raise ValueError("Every row needs a partition, but some have null")
     return touched

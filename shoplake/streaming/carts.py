@@ -10,8 +10,9 @@ from shoplake.functions.events import is_cart, is_purchase
 from shoplake.functions.nulls import has
 from shoplake.functions.times import period_number, seconds_between, week_start
 from shoplake.operators.skew import lookup
-from shoplake.session import cached
-from shoplake.sources.merge import append_unseen, touched_partitions
+from shoplake.operators.unions import union_all
+from shoplake.sources.lake import append_batch
+from shoplake.sources.merge import merge_into, touched_partitions
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import for_each_batch
 
@@ -19,6 +20,7 @@ from shoplake.streaming.runner import for_each_batch
 MAX_WAIT = timedelta(hours=1)
 
 _SHOPPER = ["user_id", "product_id"]
+_STEP = [*_SHOPPER, "timestamp", "action"]
 
 
 def match_carts_to_purchases(
@@ -26,40 +28,44 @@ def match_carts_to_purchases(
 ) -> DataStreamWriter:
     """Append each cart addition and purchase of the same user and product within `max_wait` to `matches`, once.
 
-    `steps` keeps the distinct cart and purchase events by week. A batch is matched against the weeks within
-    its reach only, and both tables take just rows that they lack, so a replayed batch changes nothing.
+    `steps` keeps the distinct cart and purchase events by week, and a batch meets only the weeks in its reach.
     """
     if max_wait > timedelta(weeks=1):
         raise ValueError("Carts and purchases can be matched over at most a week")
-    time = F.col("timestamp")
+    time, week = F.col("timestamp"), week_start("timestamp")
 
-    def add_batch(batch: DataFrame, _: int) -> None:
-        append_unseen(batch, steps, week_start(time))
+    def add_batch(batch: DataFrame, number: int) -> None:
         reach = batch.select(F.explode(F.array(time - max_wait, time, time + max_wait)).alias("timestamp"))
-        nearby = steps.read(steps.current(), touched_partitions(reach, week_start(time)))
-        with cached(cart_matches(batch, nearby, max_wait).union(cart_matches(nearby, batch, max_wait))) as found:
-            append_unseen(found, matches, week_start("cart_at"))
+        earlier = steps.read(steps.current(), touched_partitions(reach, week))
+        # Matches go first. If the job stops in between, the batch is replayed against the same earlier steps.
+        append_batch(_new_matches(batch, earlier, max_wait), matches, number)
+        merge_into(batch, steps, week, lambda rows: rows.distinct(), number)
 
-    relevant = events.where(has(*_SHOPPER, "timestamp") & (is_cart() | is_purchase()))
-    return for_each_batch(relevant.select(*_SHOPPER, "timestamp", "action"), steps, add_batch)
+    relevant = events.where(has(*_STEP) & (is_cart() | is_purchase()))
+    return for_each_batch(relevant.select(*_STEP), steps, add_batch)
 
 
-def cart_matches(cart_events: DataFrame, purchase_events: DataFrame, max_wait: timedelta) -> DataFrame:
-    """The cart additions among the first events, each with the purchases among the second that follow in time.
+def _new_matches(batch: DataFrame, earlier: DataFrame, max_wait: timedelta) -> DataFrame:
+    """The matches among all steps, except those that the `earlier` steps had already among themselves.
 
     The join is on periods as long as `max_wait`, so a cart only meets purchases of its own and the next one.
     """
-    time, period = F.col("timestamp"), period_number(F.col("timestamp"), max_wait)
-    carts = cart_events.where(is_cart()).distinct()
-    purchases = purchase_events.where(is_purchase()).distinct()
-    cart_at, purchase_at = F.col("cart_at"), F.col("purchase_at")
+    period, cart_at, purchase_at = F.col("period"), F.col("cart.timestamp"), F.col("purchase.timestamp")
+    seen = union_all([batch, earlier.withColumn("is_old", F.lit(True))])
+    seen = seen.withColumn("period", period_number(F.col("timestamp"), max_wait))
+    steps = seen.groupBy(*_STEP, "period").agg((F.count("is_old") == 0).alias("is_new"))
+    step = F.struct("timestamp", "is_new")
+    carts = steps.where(is_cart()).select(
+        *_SHOPPER, F.explode(F.array(period, period + 1)).alias("period"), step.alias("cart")
+    )
+    purchases = steps.where(is_purchase()).select(*_SHOPPER, "period", step.alias("purchase"))
     return (
-        lookup(
-            carts.select(*_SHOPPER, time.alias("cart_at"), F.explode(F.array(period, period + 1)).alias("period")),
-            purchases.select(*_SHOPPER, time.alias("purchase_at"), period.alias("period")),
-            [*_SHOPPER, "period"],
+        lookup(carts, purchases, [*_SHOPPER, "period"], profile=seen)
+        .where(purchase_at.between(cart_at, cart_at + max_wait) & (F.col("cart.is_new") | F.col("purchase.is_new")))
+        .select(
+            *_SHOPPER,
+            cart_at.alias("cart_at"),
+            purchase_at.alias("purchase_at"),
+            F.floor(seconds_between(cart_at, purchase_at)).cast("bigint").alias("wait_seconds"),
         )
-        .where(purchase_at.between(cart_at, cart_at + max_wait))
-        .withColumn("wait_seconds", F.floor(seconds_between(cart_at, purchase_at)).cast("bigint"))
-        .drop("period")
     )

@@ -10,8 +10,7 @@ from shoplake.functions.measures import totals
 from shoplake.functions.nulls import has
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.schemas import ARRIVED_AT
-from shoplake.session import cached
-from shoplake.sources.lake import append_evolving, create_if_absent, optional_table_scan
+from shoplake.sources.lake import append_batch, optional_table_scan
 from shoplake.sources.merge import id_block, merge_into
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import for_each_batch, merge_stream
@@ -46,9 +45,7 @@ def announce_vips(
 
     def add_batch(batch: DataFrame, number: int) -> None:
         # Alerts go first. If the job stops in between, the batch is replayed against the same earlier counts.
-        with cached(_new_vips(batch, optional_table_scan(buyers), vip_above)) as announced:
-            create_if_absent(alerts, announced.schema)
-            append_evolving(announced, alerts, number)
+        append_batch(_new_vips(batch, optional_table_scan(buyers), vip_above), alerts, number)
         merge_into(batch, buyers, id_block("user_id"), _add_up_purchases, number)
 
     return for_each_batch(purchases, buyers, add_batch)
