@@ -1,6 +1,6 @@
 """Clients that distort the figures: accounts that act faster than people, and browsers that fail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import or_zero, percentage, sum_if
@@ -31,8 +31,7 @@ def burst_traffic_users(
         .select("*", F.posexplode(hours).alias("copy", "hour"))
     )
     # The difference of two growing frames takes one pass; a sliding frame is summed anew for every row.
-    running = "sum(events) OVER (PARTITION BY user_id, hour ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
-    load = F.expr(running.format("CURRENT ROW")) - or_zero(F.expr(running.format(f"{span} PRECEDING")))
+    load = _events_up_to("CURRENT ROW") - _events_up_to(f"{span} PRECEDING")
     peak = F.min(F.struct((-F.col("load")).alias("rank"), "timestamp"))
     return (
         moments.withColumn("load", load)
@@ -64,3 +63,9 @@ def client_error_rates(events: DataFrame) -> DataFrame:
         F.count("failed_session").alias("affected_sessions"),
         commonest.alias("top_code"),
     )
+
+
+def _events_up_to(bound: str) -> Column:
+    """The events of a user's hour up to a frame bound. Only SQL can state a bound as an interval."""
+    window = f"PARTITION BY user_id, hour ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
+    return or_zero(F.expr(f"sum(events) OVER ({window})"))

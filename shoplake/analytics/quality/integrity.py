@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.analytics.sales.lines import line_amount
 from shoplake.functions.measures import label_by_rules, or_zero, sum_if
 from shoplake.functions.nulls import has
+from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.operators.versions import current_discounts, current_lines, current_orders
 from shoplake.schemas import AMOUNT_TOTAL, LINE_TOTAL, TABLE_KEYS
@@ -101,3 +102,24 @@ def order_total_reconciliation(
         )
         .where(has("finding"))
     )
+
+
+def promotion_misuse_audit(order_promotions: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per promotion and `finding`, the uses that its dates don't cover, and the discount given away in them."""
+    day = F.to_date("order_date")
+    findings = {
+        "unknown_promotion": ~has("is_known"),
+        "no_order_date": ~has("order_date"),
+        "before_start": day < F.col("start_date"),
+        "after_end": day > F.col("end_date"),
+    }
+    offers = promotions.select("promotion_id", "start_date", "end_date", F.lit(True).alias("is_known"))
+    uses = current_discounts(order_promotions)
+    uses = lookup(uses, current_orders(orders, "order_date"), "order_id", "left", profile=order_promotions)
+    return (
+        lookup(uses, offers, "promotion_id", "left", profile=order_promotions)
+        .withColumn("finding", label_by_rules(findings))
+        .where(has("finding"))
+        .groupBy("promotion_id", "finding")
+        .agg(F.count("*").alias("uses"), or_zero(F.sum("discount_amount"), AMOUNT_TOTAL).alias("discount"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.analytics.quality import clients, integrity, loads, profiling
+from shoplake.analytics.quality import clients, duplicates, integrity, loads, profiling
 from shoplake.schemas import DATABASE_TABLES, EVENT_FIELDS, EVENTS_TABLE
 from shoplake.sources.raw import read_table, read_tables, tables_by_name
 
@@ -25,6 +25,22 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.order_total_reconciliation(*tables)
 
 
+def promotion_misuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts that were granted outside a promotion's dates, or for a promotion that doesn't exist."""
+    tables = read_tables(spark, data_dir, "order_promotions", "shop_orders", "promotions")
+    return integrity.promotion_misuse_audit(*tables)
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share an email address, each with the oldest of them."""
+    return duplicates.duplicate_accounts(read_table(spark, data_dir, "shop_users"))
+
+
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat records of earlier files."""
+    return duplicates.resent_landing_files(read_table(spark, data_dir, "landing_lines"))
+
+
 def clickstream_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and lengths of every event field, by month of arrival."""
     return profiling.column_profile(read_table(spark, data_dir, EVENTS_TABLE), list(EVENT_FIELDS))

@@ -44,7 +44,8 @@ def running_last_touch(events: DataFrame, tiebreak: Sequence[str] = ()) -> DataF
 def event_touches(events: DataFrame) -> DataFrame:
     """Every event with the user's first channel and latest channel as of that moment."""
     events = events.select("user_id", "timestamp", "product_id", "action", "channel_id")
-    return _with_first_touch(running_last_touch(events), events, tiebreak=())
+    tagged = _with_first_touch(running_last_touch(events), events, tiebreak=())
+    return tagged.select(*events.columns, "first_touch", "last_touch")
 
 
 def distinct_touches(tagged: DataFrame) -> DataFrame:
@@ -78,5 +79,5 @@ def _with_first_touch(rows: DataFrame, events: DataFrame, tiebreak: Sequence[str
     return (
         lookup(rows, firsts, "user_id", "left", profile=events)
         .withColumn("first_touch", F.when(has_happened, F.col("_first.channel_id")))
-        .select(*events.columns, "first_touch", *(name for name in rows.columns if name not in events.columns))
+        .select(*rows.columns, "first_touch")
     )

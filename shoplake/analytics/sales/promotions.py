@@ -18,7 +18,7 @@ def promotion_periods(promotions: DataFrame, open_end: date) -> DataFrame:
         promotions.withColumn("end_date", F.coalesce("end_date", F.lit(open_end)))
         .withColumn("days", F.datediff("end_date", "start_date") + 1)
         .where(F.col("days") > 0)
-        .select("promotion_id", "category_id", "discount_pct", "start_date", "end_date", "days")
+        .select("promotion_id", "category_id", "start_date", "end_date", "days")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.analytics.sales import baskets, prices, promotions, revenue
+from shoplake.analytics.sales import baskets, fulfillment, prices, promotions, revenue
 from shoplake.periods import LAST_DAY
 from shoplake.sources.lake import Lake, replace_and_scan
 from shoplake.sources.raw import read_table, read_tables
@@ -40,6 +40,11 @@ def promotion_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promotion_sales_lift(*tables, open_end=LAST_DAY)
 
 
+def order_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, returns, cancellations and the time to ship and deliver, by month of ordering."""
+    return fulfillment.order_fulfillment(read_table(spark, data_dir, "shop_orders"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of each product's price periods, and return it as stored."""
     history = prices.product_price_history(read_table(spark, data_dir, "products"))

@@ -16,5 +16,6 @@ WITH current_orders AS (
 )
 SELECT c.category_id, sale_date, coalesce(orders, 0) AS order_count, coalesce(quantity, 0)::BIGINT AS units,
        coalesce(amount, 0)::DECIMAL(30, 2) AS revenue,
-       (sum(revenue) OVER (PARTITION BY c.category_id ORDER BY sale_date ROWS 6 PRECEDING))::DECIMAL(30, 2) AS revenue_7d
+       (sum(revenue) OVER (PARTITION BY c.category_id ORDER BY sale_date ROWS 6 PRECEDING))::DECIMAL(30, 2)
+           AS revenue_7d
 FROM calendar c LEFT JOIN sales s ON s.category_id IS NOT DISTINCT FROM c.category_id AND day = sale_date

@@ -21,6 +21,7 @@ from shoplake.sources.csv_files import csv_export
 from shoplake.sources.incremental import Source, parquet_source
 from shoplake.sources.jdbc import Database, database_source
 from shoplake.sources.lake import Lake, publish_gold
+from shoplake.sources.merge import compact
 from shoplake.sources.synthetic import synthetic_clickstream, synthetic_session_log
 from shoplake.streaming.ingest import csv_stream_scan, with_arrival_time
 from shoplake.streaming.jobs import EVENT_JOBS
@@ -84,6 +85,14 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         bounded_stream_run(writer, options.timeout)
 
 
+def maintain(spark: SparkSession, options: Namespace) -> None:
+    """Compact a table that many appends have scattered, and print the folders that it no longer uses."""
+    table = Lake(spark, options.lake).table(options.layer, options.table)
+    compact(table)
+    for path in table.unused_folders():
+        print(path)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query and print its first rows."""
     rows = all_queries()[options.name](spark, options.data)
@@ -138,6 +147,7 @@ def _parser() -> ArgumentParser:
     add(reports, _lake_options)
     add(publish, _lake_options).add_argument("--as-of", type=date.fromisoformat, help="day that recency counts to")
     add(stream, _lake_options, _event_options, _stream_options)
+    add(maintain, _lake_options, _table_options)
     add(query, _query_options)
     add(list_queries)
     add(generate, _generate_options)
@@ -179,6 +189,11 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, with a batch this often, such as '10 minutes'")
 
 
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", choices=["bronze", "silver", "gold"])
+    parser.add_argument("table")
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="name", help="see list-queries")
     parser.add_argument("--data", required=True, help="folder of Parquet exports, or the bronze folder of a lake")

@@ -29,8 +29,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
     if seen["positive"] in (0, seen["total"]):
         return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
 
-    model = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(
-        examples.select(array_to_vector(F.col("features")).alias("features"), F.col(label).cast("double").alias("label"), weight)
-    )
+    encoded = {"features": array_to_vector(F.col("features")), "label": F.col(label).cast("double")}
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
+    model = regression.fit(examples.withColumns(encoded))
     terms = (feature * factor for feature, factor in zip(features, model.coefficients.toArray().tolist(), strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

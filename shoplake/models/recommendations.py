@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.traffic.browsing import browsing_links
-from shoplake.functions.measures import or_zero
+from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
 from shoplake.functions.times import wall_clock
+from shoplake.operators.graph import both_ways
 from shoplake.operators.ordered import Running, with_global_running
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.schemas import ADD_TO_CART, PURCHASE, VIEW
+from shoplake.session import side_by_side
 from shoplake.sources.scratch import cut_lineage
 
 # How much interest in a product each action shows.
@@ -41,9 +43,13 @@ def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_to
         & F.col("action").isin(list(ACTION_WEIGHTS))
     )
     interests = cut_lineage(_interests(interactions))
-    ranks = cut_lineage(_popularity_ranks(interests))
+    ranks, links = side_by_side(
+        events.sparkSession,
+        lambda: cut_lineage(_popularity_ranks(interests)),
+        lambda: cut_lineage(_undirected_links(interactions)),
+    )
     known = lookup(interests, ranks, "product_id")
-    steps = cut_lineage(_likely_steps(browsing_links(interactions, within="user_id"), ranks))
+    steps = cut_lineage(_likely_steps(links, ranks))
     linked = lookup(interests, steps, "product_id").select(
         "user_id", "rank", (F.col("interest") * F.col("chance")).alias("evidence")
     )
@@ -71,20 +77,20 @@ def _popularity_ranks(interests: DataFrame) -> DataFrame:
     return ranked.select("product_id", "rank")
 
 
+def _undirected_links(interactions: DataFrame) -> DataFrame:
+    """How often a user went directly from one of two products to the other, as `weight`."""
+    return both_ways(browsing_links(interactions, within="user_id")).groupBy("source", "target").agg(*totals("weight"))
+
+
 def _likely_steps(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The `chance` of a step, in either direction, from `product_id` to the product with a given `rank`."""
-    directions = F.array(
-        F.struct(F.col("source").alias("origin"), F.col("target").alias("product_id")),
-        F.struct(F.col("target").alias("origin"), F.col("source").alias("product_id")),
-    )
-    both_ways = links.select("weight", F.inline(directions))
-    pairs = cut_lineage(both_ways.groupBy("origin", "product_id").agg(F.sum("weight").alias("weight")))
+    """The `chance` of a step from `product_id` to the product with a given `rank`."""
     likely = (
-        lookup(pairs, pairs.groupBy("origin").agg(F.sum("weight").alias("total")), "origin")
+        lookup(links, links.groupBy("source").agg(F.sum("weight").alias("total")), "source")
         .withColumn("chance", F.col("weight") / (F.col("total") + LINK_PRIOR))
         .where(F.col("chance") >= MIN_STEP_CHANCE)
     )
-    return lookup(likely, ranks, "product_id", profile=pairs).select(F.col("origin").alias("product_id"), "rank", "chance")
+    ranked = lookup(likely, ranks.withColumnRenamed("product_id", "target"), "target")
+    return ranked.select(F.col("source").alias("product_id"), "rank", "chance")
 
 
 def _most_popular_gaps(known: DataFrame, k: int, skip_top: int) -> DataFrame:
@@ -94,6 +100,7 @@ def _most_popular_gaps(known: DataFrame, k: int, skip_top: int) -> DataFrame:
     no further down the list than the user's known products can push it.
     """
     counts = known.groupBy("user_id").count()
-    in_the_way = lookup(known, counts, "user_id").where(F.col("rank").between(skip_top + 1, skip_top + k + F.col("count")))
+    furthest = skip_top + k + F.col("count")
+    in_the_way = lookup(known, counts, "user_id").where(F.col("rank").between(skip_top + 1, furthest))
     starts = in_the_way.select("user_id", "rank").union(counts.select("user_id", F.lit(skip_top)))
     return starts.select("user_id", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank"))

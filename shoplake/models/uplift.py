@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplake.analytics.sales.promotions import promotion_periods
 from shoplake.functions.measures import label_by_rules, or_zero, totals
+from shoplake.operators import versions
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
-from shoplake.operators.versions import (
-    current_discounts,
-    current_lines,
-    current_orders,
-    current_products,
-    current_users,
-)
 from shoplake.schemas import LINE_TOTAL
 from shoplake.session import cached, local_table
 from shoplake.sources.scratch import cut_and_measure, cut_lineage
@@ -36,7 +30,11 @@ KINDS = (*TENURE_DAYS, "veteran", "unknown")
 
 # The ridge penalty weighs as much as this many units sold without any effect.
 PRIOR_UNITS = 10.0
+TOLERANCE = 0.005
+# MLlib solves for at most 4096 coefficients, which is enough for some 400 promotions in one period.
+MAX_TERMS = 4096 - len(KINDS)
 
+# A `scope` is a category that has had a promotion of its own, or all other categories together.
 _CELL = ["customer_kind", "scope", "day"]
 
 
@@ -59,24 +57,28 @@ def promotion_uplift_model(
     placed = cut_lineage(_orders_by_kind(orders, users).where(F.col("day").between(first_day, last_day)))
     sales = cut_lineage(_daily_sales(placed, order_items, products, periods))
     panel, sold = cut_and_measure(_panel(sales, periods, first_day, last_day), units=F.sum("units"))
+    weights = local_table(panel.sparkSession, _fit(panel, sold["units"]).items(), "term string, weight double")
 
     pair = ["promotion_id", "customer_kind"]
-    covered = panel.withColumn("promotion_id", F.explode("running")).groupBy(*pair).agg(*totals("units", "margin"))
-    granted = current_discounts(order_promotions).join(placed, "order_id").groupBy(*pair).agg(*totals("discount_amount"))
-    caused = 1 - F.exp(-F.col("effect"))
-    discount = or_zero("discount_amount", LINE_TOTAL)
-    return (
-        covered.join(_fit_effects(panel, sold["units"], first_day, last_day), pair)
-        .join(granted, pair, "left")
-        .select(
-            *pair,
-            "units",
-            (F.expm1("effect") * 100).alias("demand_lift_pct"),
-            (F.col("units") * caused).alias("extra_units"),
-            (F.col("margin") * caused).alias("extra_margin"),
-            discount.alias("discount"),
-            (F.col("margin") * caused - discount).alias("extra_profit"),
-        )
+    effects = (
+        panel.withColumn("promotion_id", F.explode("running"))
+        .groupBy(*pair)
+        .agg(*totals("units", "margin"))
+        .withColumn("term", F.explode(_promotion_terms(F.col("promotion_id"))))
+        .join(weights, "term")
+        .groupBy(*pair, "units", "margin")
+        .agg(F.sum("weight").alias("effect"))
+    )
+    granted = lookup(versions.current_discounts(order_promotions), placed, "order_id", profile=order_promotions)
+    caused, discount = -F.expm1(-F.col("effect")), or_zero("discount_amount", LINE_TOTAL)
+    return effects.join(granted.groupBy(*pair).agg(*totals("discount_amount")), pair, "left").select(
+        *pair,
+        "units",
+        (F.expm1("effect") * 100).alias("demand_lift_pct"),
+        (F.col("units") * caused).alias("extra_units"),
+        (F.col("margin") * caused).alias("extra_margin"),
+        discount.alias("discount"),
+        (F.col("margin") * caused - discount).alias("extra_profit"),
     )
 
 
@@ -84,30 +86,32 @@ def _orders_by_kind(orders: DataFrame, users: DataFrame) -> DataFrame:
     day = F.to_date("order_date")
     tenure = F.datediff(day, "signup_date")
     kinds = {kind: tenure <= most for kind, most in TENURE_DAYS.items()} | {"veteran": tenure.isNotNull()}
-    accounts = current_users(users, "signup_date")
-    return lookup(current_orders(orders, "user_id", "order_date"), accounts, "user_id", "left", profile=orders).select(
-        "order_id", day.alias("day"), label_by_rules(kinds, "unknown").alias("customer_kind")
-    )
+    current = versions.current_orders(orders, "user_id", "order_date")
+    owned = lookup(current, versions.current_users(users, "signup_date"), "user_id", "left", profile=orders)
+    return owned.select("order_id", day.alias("day"), label_by_rules(kinds, "unknown").alias("customer_kind"))
 
 
 def _daily_sales(orders: DataFrame, order_items: DataFrame, products: DataFrame, periods: DataFrame) -> DataFrame:
-    """Units and gross margin per cell. Categories that never had a promotion of their own share one `scope`."""
+    """Units and gross margin per cell."""
     scopes = periods.select("category_id", F.col("category_id").cast("string").alias("scope")).distinct()
-    catalog = current_products(products, "category_id", "cost_price")
-    lines = current_lines(order_items, "order_id", "product_id", "quantity", "unit_price").where(F.col("quantity") > 0)
-    lines = lookup(lines, orders, "order_id", profile=order_items)
+    catalog = versions.current_products(products, "category_id", "cost_price")
+    lines = versions.current_lines(order_items, "order_id", "product_id", "quantity", "unit_price")
+    lines = lookup(lines.where(F.col("quantity") > 0), orders, "order_id", profile=order_items)
     lines = lookup(lines, catalog, "product_id", "left", profile=order_items)
     margin = F.col("quantity") * (F.col("unit_price") - F.col("cost_price"))
     return (
         lookup(lines, scopes, "category_id", "left")
-        .fillna({"scope": "rest"})
+        .fillna({"scope": "others"})
         .groupBy(*_CELL)
-        .agg(F.sum("quantity").alias("units"), F.sum(margin).cast("double").alias("margin"))
+        .agg(F.sum("quantity").alias("units"), F.sum(margin).cast(LINE_TOTAL).alias("margin"))
     )
 
 
 def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Every cell, those without sales too, with its `usual` daily units and the promotions `running` in it."""
+    """Every cell, those without sales too, with its `usual` daily units and the promotions `running` in it.
+
+    `progress` runs from -0.5 on the first day to 0.5 on the last.
+    """
     days = (last_day - first_day).days + 1
     cells = (
         sales.groupBy("customer_kind", "scope")
@@ -115,55 +119,49 @@ def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     )
     # A cell looks for promotions twice: under its own category, and under null for those of the whole shop.
-    reach = cells.withColumn("reach", F.explode(F.array("scope", F.lit(None))))
-    is_running = F.col("reach").eqNullSafe(F.col("category_id").cast("string")) & F.col("day").between(
-        F.col("start_date"), F.col("end_date")
-    )
-    return union_all([reach.join(periods, is_running, "left"), sales]).groupBy(*_CELL).agg(
-        F.max("usual").alias("usual"),
-        or_zero(F.sum("units")).alias("units"),
-        or_zero(F.sum("margin"), "double").alias("margin"),
-        F.collect_set("promotion_id").alias("running"),
+    searches = cells.withColumn("sought", F.explode(F.array("scope", F.lit(None))))
+    is_sought = F.col("sought").eqNullSafe(F.col("category_id").cast("string"))
+    offers = searches.join(periods, is_sought & F.col("day").between(F.col("start_date"), F.col("end_date")), "left")
+    return (
+        union_all([offers, sales])
+        .groupBy(*_CELL)
+        .agg(
+            F.max("usual").alias("usual"),
+            or_zero(F.sum("units")).alias("units"),
+            or_zero(F.sum("margin"), LINE_TOTAL).alias("margin"),
+            F.collect_set("promotion_id").alias("running"),
+        )
+        .withColumn("progress", F.datediff("day", F.lit(first_day)) / days - 0.5)
     )
 
 
-def _fit_effects(panel: DataFrame, units: int, first_day: date, last_day: date) -> DataFrame:
-    """The logarithm of the factor by which each promotion raises each kind's demand, as `effect`."""
-    described = panel.withColumn("terms", _terms())
-    terms = sorted(term for (term,) in described.select(F.explode("terms")).distinct().collect())
-    weights = dict(zip(terms, _fit(described, terms, units, first_day, last_day))) if terms else {}
-    effects = [
-        (int(parts[1]), parts[2], weight + weights[f"promotion {parts[1]}"])
-        for term, weight in weights.items()
-        if (parts := term.split())[0] == "response"
-    ]
-    return local_table(panel.sparkSession, effects, "promotion_id bigint, customer_kind string, effect double")
-
-
-def _terms() -> Column:
-    """The names of the effects in a cell. A promotion has one for all kinds, and one for how each kind differs."""
+def _fit(panel: DataFrame, units: int) -> dict[str, float]:
+    """The logarithm of the factor by which each named term multiplies a cell's usual units."""
     kind = F.col("customer_kind")
-    return F.concat(
-        F.array(_term("level", kind, F.col("scope")), _term("weekday", F.weekday("day"))),
-        F.transform("running", lambda promotion: _term("promotion", promotion)),
-        F.transform("running", lambda promotion: _term("response", promotion, kind)),
+    baseline = F.array(_term("level", kind, F.col("scope")), _term("weekday", F.weekday("day")))
+    described = panel.withColumn("terms", F.concat(baseline, F.flatten(F.transform("running", _promotion_terms))))
+    terms = sorted(term for (term,) in described.select(F.explode("terms")).distinct().take(MAX_TERMS + 1))
+    if len(terms) > MAX_TERMS:
+        raise ValueError("The period has too many promotions for one model; fit it in parts")
+    if not terms:
+        return {}
+
+    trends = {f"trend_{name}": F.when(kind == name, F.col("progress")).otherwise(0.0) for name in KINDS}
+    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators")
+    assembler = VectorAssembler(inputCols=["indicators", *trends], outputCol="features")
+    examples = assembler.transform(encoder.transform(described).withColumns(trends))
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="units", offsetCol="offset", regParam=PRIOR_UNITS / units, tol=TOLERANCE
     )
+    with cached(examples.select("units", F.log("usual").alias("offset"), "features")) as encoded:
+        coefficients = regression.fit(encoded).coefficients.toArray().tolist()
+    return dict(zip(terms, coefficients[: len(terms)], strict=True))
 
 
-def _term(name: str, *values: Column) -> Column:
-    return F.concat_ws(" ", F.lit(name), *values)
+def _promotion_terms(promotion: Column) -> Column:
+    """A promotion's effect is the sum of one that all kinds of customer share and one of the kind's own."""
+    return F.array(_term("promotion", promotion), _term("response", promotion, F.col("customer_kind")))
 
 
-def _fit(panel: DataFrame, terms: list[str], units: int, first_day: date, last_day: date) -> list[float]:
-    """The fitted weight of each of `terms`."""
-    progress = F.datediff("day", F.lit(first_day)) / max((last_day - first_day).days, 1) - 0.5
-    trends = {f"trend_{kind}": F.when(F.col("customer_kind") == kind, progress).otherwise(0.0) for kind in KINDS}
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators")
-    examples = VectorAssembler(inputCols=["indicators", *trends], outputCol="features").transform(
-        encoder.transform(panel).withColumns(trends | {"log_usual": F.log("usual")})
-    )
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", offsetCol="log_usual", regParam=PRIOR_UNITS / units, tol=1e-3
-    )
-    with cached(examples.select("units", "log_usual", "features")) as encoded:
-        return regression.fit(encoded).coefficients.toArray()[: len(terms)].tolist()
+def _term(name: str, *values: Column) -> Column:
+    return F.concat_ws(" ", F.lit(name), *values)

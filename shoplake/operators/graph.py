@@ -14,6 +14,13 @@ FINISH_LINKS = 20_000
 LINKS_PER_LANE = 20_000
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Every link as it is and turned around, with its other columns."""
+    turned = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    others = links.drop("source", "target").columns
+    return links.select(F.inline(F.array(F.struct("source", "target"), turned)), *others)
+
+
 def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
     """`node` and `component` for every node that is linked to another. A component is named by one member.
 
@@ -21,8 +28,7 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     lowest hash, and the same is done to the graph of the resulting groups. The graph shrinks by a constant
     share each time, so even a long chain takes a logarithmic number of passes.
     """
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    remaining = _save_proper_links(links.select(F.inline(both_ways)))
+    remaining = _save_proper_links(both_ways(links))
     contractions = []
     while not contractions or remaining.count() > finish_links:
         contractions.append(cut_lineage(_lowest_neighbors(remaining, seed=len(contractions))))

@@ -9,8 +9,8 @@ from shoplake.session import fits_broadcast, shuffle_partitions
 
 # Key frequencies are estimated from this share of the rows. The estimate only steers where rows are sent.
 PROFILE_FRACTION = 0.01
-# A key seen fewer times than this in the estimate may be frequent by chance alone.
-MIN_SIGHTINGS = 10
+# A key with fewer rows than this is no burden to a task, whatever its share.
+MIN_HOT_ROWS = 30_000
 # More salts than tasks, so that salts which hash to the same task even out.
 SALTS_PER_TASK = 4
 
@@ -31,7 +31,7 @@ def find_hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> Column | None:
     most = 2 * shuffle_partitions(rows.sparkSession)
     sightings = rows.select(fingerprint.alias("key")).sample(PROFILE_FRACTION, seed=0)
     counts = dict(sightings.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, MIN_SIGHTINGS)
+    threshold = max(counts.pop(None, 0) / most, MIN_HOT_ROWS * PROFILE_FRACTION)
     hot = [key for key, count in counts.items() if count >= threshold]
     return fingerprint.isin(hot) if hot else None
 

@@ -20,12 +20,12 @@ _STREAMED_FOLDER = "input/"
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all silver tables, and report the rows and values that cleaning cost each of them."""
-    rebuilds = build_silver(lake_over(spark, data_dir, *SILVER_RULES))
-    return local_table(
-        spark,
-        [(r.table_name, r.bronze_rows, r.silver_rows, r.bronze_rows - r.silver_rows, r.nulled_values) for r in rebuilds],
-        "table_name string, bronze_rows bigint, silver_rows bigint, dropped_rows bigint, nulled_values bigint",
-    )
+    rows = [
+        (rebuild.table_name, rebuild.bronze_rows, rebuild.silver_rows, rebuild.dropped_rows, rebuild.nulled_values)
+        for rebuild in build_silver(lake_over(spark, data_dir, *SILVER_RULES))
+    ]
+    schema = "table_name string, bronze_rows bigint, silver_rows bigint, dropped_rows bigint, nulled_values bigint"
+    return local_table(spark, rows, schema)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ from shoplake.functions.events import action_tally, is_purchase, is_view
 from shoplake.functions.measures import totals
 from shoplake.functions.nulls import has
 from shoplake.operators.versions import current_rows
-from shoplake.sources.merge import id_block, merge_into
+from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks, merge_into
 from shoplake.sources.table import Table
 
 
-def upsert_orders(changes: DataFrame, table: Table) -> None:
+def upsert_orders(changes: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> None:
     """Merge order versions into a table of one current row per order.
 
     The newest version wins wherever it comes from, so batches may come late, in any order, or twice.
     """
-    merge_into(changes, table, id_block("order_id"), lambda versions: current_rows(versions, "order_id"))
+    merge_into(changes, table, blocks.of("order_id"), lambda versions: current_rows(versions, "order_id"))
 
 
 def refresh_daily_conversion(events: DataFrame, table: Table, batch: int) -> None:

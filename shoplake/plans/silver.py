@@ -54,6 +54,10 @@ class TableRebuild(NamedTuple):
     silver_rows: int = 0
     nulled_values: int = 0
 
+    @property
+    def dropped_rows(self) -> int:
+        return self.bronze_rows - self.silver_rows
+
 
 def build_silver(lake: Lake, rules: Mapping[str, SilverRule] = SILVER_RULES) -> list[TableRebuild]:
     """Replace each silver table in `rules` by a cleaned copy of the whole of its bronze table.

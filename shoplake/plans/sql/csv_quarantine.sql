@@ -8,7 +8,8 @@ WITH split AS (
 SELECT file_path, line_no,
        CASE WHEN line_text = header THEN 'header'
             WHEN len(f) <> coalesce(width, 20) THEN 'field_count'
-            WHEN f[1] <> '' AND try_cast(regexp_extract(f[1], '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?)$') AS TIMESTAMP) IS NULL
+            WHEN f[1] <> ''
+                AND try_cast(regexp_extract(f[1], '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?)$') AS TIMESTAMP) IS NULL
                 THEN 'timestamp'
             WHEN f[2] <> '' AND try_cast(regexp_extract(f[2], '^([+-]?\d+)$') AS BIGINT) IS NULL
                 THEN 'user_id'

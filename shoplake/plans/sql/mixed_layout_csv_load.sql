@@ -12,7 +12,8 @@ WITH split AS (
     WHERE line_no = 1
 )
 SELECT file_path,
-       try_cast(regexp_extract(f[list_position(names, 'timestamp')], '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?)$') AS TIMESTAMP) AS timestamp,
+       try_cast(regexp_extract(f[list_position(names, 'timestamp')],
+                               '^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?)$') AS TIMESTAMP) AS timestamp,
        try_cast(regexp_extract(f[list_position(names, 'user_id')], '^([+-]?\d+)$') AS BIGINT) AS user_id,
        try_cast(regexp_extract(f[list_position(names, 'product_id')], '^([+-]?\d+)$') AS BIGINT) AS product_id,
        nullif(f[list_position(names, 'action')], '') AS action,

@@ -34,6 +34,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_path", "line_no", "line_text")
 
 
+def is_record() -> Column:
+    """Whether a line holds an event: it comes after the header and has more than spaces."""
+    return (F.col("line_no") > 1) & (F.trim("line_text") != "")
+
+
 def bind_by_header(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
     """One typed event per line, with each field taken from where its file's header names it.
 
@@ -97,7 +102,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") > 1) & (F.trim("line_text") != "")).select("file_path", "line_no", "line_text")
+    return lines.where(is_record()).select("file_path", "line_no", "line_text")
 
 
 def _split_once() -> Column:

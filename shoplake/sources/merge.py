@@ -5,23 +5,35 @@ write to a table, and must give rows that belong together the same value.
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import run_concurrently
 from shoplake.sources.storage import Folder
 from shoplake.sources.table import WHOLE_TABLE, Table, Version
 
-IDS_PER_BLOCK = 4_000_000
-ID_PARTITIONS = 256
-
 _PARTITION = "part"
 
 
-def id_block(column: str) -> Column:
-    """A partition for tables keyed by an id. Neighboring ids share one, so recent ids touch few of them."""
-    return F.pmod(F.floor(F.col(column) / IDS_PER_BLOCK), F.lit(ID_PARTITIONS))
+@dataclass(frozen=True)
+class IdBlocks:
+    """Partitions for a table keyed by an id: blocks of `size` neighboring ids, so recent ids touch only a few.
+
+    Blocks wrap around after `count` partitions, which bounds their number when ids are sparse. For the most
+    pruning, choose the two so that together they cover the ids that the table will ever have.
+    """
+
+    size: int = 4_000_000
+    count: int = 256
+
+    def of(self, column: str) -> Column:
+        return F.pmod(F.floor(F.col(column) / self.size), F.lit(self.count))
+
+
+DEFAULT_BLOCKS = IdBlocks()
 
 
 def touched_partitions(rows: DataFrame, partition: Column) -> list[str]:
@@ -48,6 +60,7 @@ def merge_into(
     base = _partitioned_version(table)
     if base.holds_batch(batch):
         return
+    # This refuses a column whose type has changed, which the union below would quietly convert.
     base.evolved_schema(changes.schema)
     touched = touched_partitions(changes, partition)
     merged = combine(changes.unionByName(table.read(base, touched), allowMissingColumns=True))
@@ -70,6 +83,24 @@ def append_unseen(rows: DataFrame, table: Table, partition: Column) -> None:
     table.publish(base.successor(schema, base.partitions | extended))
 
 
+def compact(table: Table, max_folders: int = 8) -> None:
+    """Rewrite each partition that appends have scattered over more than `max_folders` folders as one.
+
+    The rows and the record of written batches stay the same. Run it between the table's other writes.
+    """
+    base = table.current()
+    crowded = [name for name, folders in base.partitions.items() if len(folders) > max_folders]
+
+    def rewrite(name: str) -> tuple[str, list[str]]:
+        folder = table.new_folder()
+        table.read(base, [name]).write.parquet(table.locate(folder))
+        return name, [folder]
+
+    if crowded:
+        rewritten = dict(run_concurrently(table.spark, rewrite, crowded))
+        table.publish(base.successor(base.schema, base.partitions | rewritten))
+
+
 def _unseen(rows: DataFrame, table: Table, base: Version, touched: Iterable[str]) -> DataFrame:
     if not base.folders(touched):
         return rows.distinct()

@@ -1,5 +1,7 @@
 """Running counts by event time. No event is too late: it is added to the stored period that it belongs to."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,7 +47,7 @@ def track_product_views(events: DataFrame, table: Table) -> DataStreamWriter:
 
 def trending_products(product_views: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most viewed products of every sliding 24-hour period, from the table of `track_product_views`."""
-    starts = [F.col("step_start") - F.make_dt_interval(hours=F.lit(STEP_HOURS * back)) for back in range(STEPS_PER_PERIOD)]
+    starts = [F.col("step_start") - timedelta(hours=STEP_HOURS * back) for back in range(STEPS_PER_PERIOD)]
     periods = (
         product_views.withColumn("period_start", F.explode(F.array(*starts)))
         .groupBy("period_start", "product_id")

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.operators.versions import current_stock
 from shoplake.schemas import ARRIVED_AT, UPDATED_AT
-from shoplake.sources.merge import id_block
+from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import merge_stream
 
 
-def track_stock_levels(counts: DataFrame, table: Table) -> DataStreamWriter:
+def track_stock_levels(counts: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> DataStreamWriter:
     """Keep `table` at the newest count per product and warehouse, with `is_low` at or below the reorder level.
 
     An older count that arrives late never replaces a newer one.
     """
-    return merge_stream(counts, table, id_block("product_id"), _newest_levels)
+    return merge_stream(counts, table, blocks.of("product_id"), _newest_levels)
 
 
 def _newest_levels(counts: DataFrame) -> DataFrame:

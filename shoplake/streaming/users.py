@@ -11,12 +11,12 @@ from shoplake.functions.nulls import has
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.schemas import ARRIVED_AT
 from shoplake.sources.lake import append_batch, optional_table_scan
-from shoplake.sources.merge import id_block, merge_into
+from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks, merge_into
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import for_each_batch, merge_stream
 
 
-def track_touches(events: DataFrame, table: Table) -> DataStreamWriter:
+def track_touches(events: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> DataStreamWriter:
     """Keep `table` at one row per user, with their first and last channel by event time and their touches.
 
     Events may come in any order: an earlier one that arrives late replaces the first touch.
@@ -29,11 +29,11 @@ def track_touches(events: DataFrame, table: Table) -> DataStreamWriter:
         F.col("timestamp").alias("last_at"),
         F.lit(1).cast("bigint").alias("touches"),
     )
-    return merge_stream(touches, table, id_block("user_id"), _outer_touches)
+    return merge_stream(touches, table, blocks.of("user_id"), _outer_touches)
 
 
 def announce_vips(
-    events: DataFrame, buyers: Table, alerts: Table, vip_above: int = VIP_PURCHASES
+    events: DataFrame, buyers: Table, alerts: Table, vip_above: int = VIP_PURCHASES, blocks: IdBlocks = DEFAULT_BLOCKS
 ) -> DataStreamWriter:
     """Append a row to `alerts`, once, when a user's purchases in known sessions first exceed `vip_above`.
 
@@ -46,7 +46,7 @@ def announce_vips(
     def add_batch(batch: DataFrame, number: int) -> None:
         # Alerts go first. If the job stops in between, the batch is replayed against the same earlier counts.
         append_batch(_new_vips(batch, optional_table_scan(buyers), vip_above), alerts, number)
-        merge_into(batch, buyers, id_block("user_id"), _add_up_purchases, number)
+        merge_into(batch, buyers, blocks.of("user_id"), _add_up_purchases, number)
 
     return for_each_batch(purchases, buyers, add_batch)
 

@@ -34,6 +34,7 @@ def lake(spark, tmp_path) -> Lake:
 def large_scale(spark, monkeypatch) -> Iterator[None]:
     """Makes small tables take the paths of large ones: nothing is broadcast, and hot keys are split."""
     monkeypatch.setattr(skew, "PROFILE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 

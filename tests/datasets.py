@@ -50,6 +50,6 @@ def _hostile_value(table: str, name: str) -> str:
     if name.endswith("_id") and name != "session_id":
         value = f"{value} + {_BEYOND_32_BITS}"
     if name == "timestamp":
-        value = f"time_bucket(INTERVAL 1 MINUTE, {value}) + to_milliseconds(CASE WHEN n % 5 = 0 THEN n % 1000 ELSE 0 END)"
+        value = f"time_bucket(INTERVAL 1 MINUTE, {value}) + to_milliseconds(if(n % 5 = 0, n % 1000, 0))"
     is_required = table == "landing_lines" or (table != "products" and name in TABLE_KEYS.get(table, ()))
     return value if is_required else f"CASE WHEN hash('{name}' || n) % 10 <> 0 THEN {value} END"

@@ -68,6 +68,10 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def at_minute(minute: float | None) -> datetime | None:
+    return None if minute is None else at(minutes=minute)
+
+
 def make(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows of a raw table from the values that matter to a test. The others are null."""
     columns = COLUMNS[table]

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.cli import main
-from shoplake.sources.lake import Lake, MissingTableError, table_scan
+from shoplake.sources.lake import Lake, MissingTableError, overwrite_evolving, table_scan
 from tests.support import data_dir
 
 EVENTS = 2000
@@ -65,6 +65,13 @@ def test_each_streaming_job_fills_its_table(daily_lake, events, job, layer, tabl
     assert table_scan(daily_lake.table(layer, table)).count() > 0
 
 
+def test_maintenance_names_the_folders_of_replaced_rows(spark, lake, capsys):
+    for _ in range(2):
+        overwrite_evolving(spark.range(1), lake.gold("report"))
+    main(["maintain", "gold", "report", "--lake", lake.root])
+    assert capsys.readouterr().out.splitlines() == lake.gold("report").unused_folders() != []
+
+
 def test_queries_are_listed_with_their_purpose(spark, capsys):
     main(["list-queries"])
     assert "Purchases per 100 views" in capsys.readouterr().out

@@ -27,7 +27,7 @@ def lines_of(spark, **files):
 @pytest.mark.parametrize("rows_per_file", [50, 10_000])
 def test_any_value_survives_an_export(spark, tmp_path, rows_per_file):
     draw = random.Random(4)
-    awkward = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "é", "﻿", "🛒", "a", "null"]
+    awkward = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "e\u0301", "\ufeff", "🛒", "a", "null"]
     texts = [*awkward, '""', "x" * 100_000, *("".join(draw.choices(awkward, k=draw.randint(1, 6))) for _ in range(600))]
     rows = [{"user_id": n, "action": text, "error": text} for n, text in enumerate(texts)]
     rows += [{}, {}, {"timestamp": datetime(2026, 3, 8, 2, 30, 0, 123456), "lat": 1e-7, "long": float("-inf")}]
@@ -70,7 +70,13 @@ def test_fields_follow_the_header_of_their_file(spark):
 
 def test_every_record_is_accepted_or_quarantined_with_its_first_fault(spark, lake):
     header = "timestamp,user_id,product_id"
-    bad = {header: "header", "1,2": "field_count", "soon,x,3": "timestamp", ",2.0,x": "user_id", ",,sku-3": "product_id"}
+    bad = {
+        header: "header",
+        "1,2": "field_count",
+        "soon,x,3": "timestamp",
+        ",2.0,x": "user_id",
+        ",,sku-3": "product_id",
+    }
     good = ["2026-01-01T00:00:00.5,-1,", ',"2",']
     lines = lines_of(spark, narrow=[header, *bad, " ", *good], headless=[None, ",,", "," * 19])
     quarantine_bad_lines(lines, lake.bronze("good"), lake.bronze("bad"))

@@ -51,7 +51,9 @@ def test_reach_has_exact_events_and_close_user_counts(spark, folder):
 def test_reach_sketches_stay_small_and_count_returning_users_once(spark):
     day = F.make_dt_interval(F.floor(F.col("id") / 100_000).cast("int"))
     events = spark.range(300_000).select(
-        (F.col("id") % 100_000).alias("user_id"), (wall_clock(at()) + day).alias("timestamp"), F.lit(1).alias("channel_id")
+        (F.col("id") % 100_000).alias("user_id"),
+        (wall_clock(at()) + day).alias("timestamp"),
+        F.lit(1).alias("channel_id"),
     )
     sketches = daily_reach_sketches(events)
     assert all(len(row.users) < 17_000 for row in sketches.collect())
@@ -79,7 +81,7 @@ def test_stay_quantiles_are_stays_of_nearly_the_right_rank(spark, folder):
 def test_heavy_hitters_are_found_among_far_more_values_than_counters(spark):
     slot = F.col("id") % 1250
     user = F.when(slot < 300, -1).when(slot < 310, -2).when(slot < 314, -3).when(slot < 1000, F.col("id"))
-    events = spark.range(0, 500_000, numPartitions=6).select(user.alias("user_id"), F.lit(None).cast("string").alias("ip"))
+    events = spark.range(0, 500_000, numPartitions=6).withColumns({"user_id": user, "ip": F.lit(None).cast("string")})
     found = approx_heavy_hitters(events, ["user_id", "ip"])
     assert set(bag(found, "field", "total")) == {("user_id", 400_000)}
     assert keyed(found, "field_value", "approx_events") == pytest.approx({"-1": 120_000, "-2": 4000}, abs=400)

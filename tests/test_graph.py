@@ -45,7 +45,8 @@ def test_browse_rank_equals_power_iteration(spark, monkeypatch):
     views = [(f"s{draw.randrange(12)}", at(minutes=draw.randrange(200)), draw.randrange(15)) for _ in range(150)]
     views += views[:20] + [("source", at(), 90), ("source", at(), 91), ("alone", at(), 92)]
     rows = [{"session_id": s, "timestamp": t, "product_id": p, "action": "view"} for s, t, p in views]
-    rows += [rows[0] | change for change in ({"action": "View", "product_id": 93}, {"timestamp": None}, {"product_id": None})]
+    ignored = [{"action": "View", "product_id": 93}, {"timestamp": None}, {"product_id": None}]
+    rows += [rows[0] | change for change in ignored]
 
     weights = Counter((a[2], b[2]) for a, b in itertools.pairwise(sorted(views)) if a[0] == b[0] and a[2] != b[2])
     nodes = {node for link in weights for node in link}

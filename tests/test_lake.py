@@ -12,13 +12,14 @@ from shoplake.sources.lake import (
     Lake,
     MissingTableError,
     adopt_parquet,
+    append_batch,
     append_evolving,
     optional_table_scan,
     overwrite_evolving,
     stage_overwrite,
     table_scan,
 )
-from shoplake.sources.merge import append_unseen, merge_into
+from shoplake.sources.merge import append_unseen, compact, merge_into
 from shoplake.sources.scratch import scratch_folder, shared_folder
 from shoplake.sources.table import SchemaConflictError
 from tests.support import bag, failing_on, keyed
@@ -140,6 +141,26 @@ def test_append_unseen_treats_null_as_a_value(spark, table):
     assert bag(table_scan(table)) == {("mon", None, 1): 1, ("mon", 1, None): 1, ("tue", None, 1): 1}
 
 
+def test_compaction_keeps_the_rows_and_remembers_the_batches(spark, table):
+    for batch in range(3):
+        append_batch(spark.range(batch, batch + 1), table, batch)
+    compact(table, max_folders=2)
+    append_batch(spark.range(2, 3), table, 2)
+    assert bag(table_scan(table)) == {(0,): 1, (1,): 1, (2,): 1}
+    assert len(table.current().folders()) == 1 and len(table.unused_folders()) == 3
+
+
+def test_compaction_leaves_tidy_partitions_alone(spark, table):
+    rows = [("mon", 1, 1), ("tue", 2, 1), ("mon", 3, 1)]
+    append_unseen(tallies(spark, *rows[:2]), table, F.col("day"))
+    append_unseen(tallies(spark, *rows), table, F.col("day"))
+    tidy = table.current().folders(["tue"])
+    compact(table, max_folders=1)
+    append_unseen(tallies(spark, *rows), table, F.col("day"))
+    assert bag(table_scan(table)) == dict.fromkeys(rows, 1)
+    assert len(table.current().folders(["mon"])) == 1 and table.current().folders(["tue"]) == tidy
+
+
 def test_writes_that_would_corrupt_partitions_are_refused(spark, lake, table):
     rows = tallies(spark, ("mon", 1, 1))
     with pytest.raises(ValueError, match="null"):

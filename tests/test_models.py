@@ -47,7 +47,7 @@ def test_propensity_ranks_later_sessions_without_seeing_their_actions(spark, fol
     assert area_under_curve(scored, "purchased") >= 0.62
     assert scored.probability.mean() == pytest.approx(scored.purchased.mean(), abs=0.05)
 
-    events = read_table(spark, folder, "clickstream").join(found.select("session_id", "purchased"), "session_id", "left")
+    events = read_table(spark, folder, "clickstream").join(found.drop("probability"), "session_id", "left")
     hidden = events.withColumn("action", F.when(F.col("purchased").isNull(), F.col("action"))).drop("purchased")
     blind = keyed(session_purchase_propensity(hidden, TRAINING_CUTOFF), "session_id", "probability")
     assert blind == pytest.approx(keyed(found, "session_id", "probability"), abs=1e-6)
@@ -171,10 +171,13 @@ def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offe
         if responds:
             uses.append((number, 1, Decimal(100), at()))
 
-    periods = [(n, category, 10, *(first_day + timedelta(span[end]) for end in (0, -1))) for n, (category, span) in offers.items()]
+    periods = [
+        (number, category, first_day + timedelta(span[0]), first_day + timedelta(span[-1]))
+        for number, (category, span) in offers.items()
+    ]
     found = promotion_uplift_model(
-        local_table(spark, periods, "promotion_id long, category_id long, discount_pct int, start_date date, end_date date"),
-        local_table(spark, uses, "order_id long, promotion_id long, discount_amount decimal(10,2), updated_at timestamp_ntz"),
+        local_table(spark, periods, "promotion_id long, category_id long, start_date date, end_date date"),
+        local_table(spark, uses, "order_id long, promotion_id long, discount_amount decimal, updated_at timestamp_ntz"),
         make(spark, "shop_orders", orders),
         make(spark, "order_items", lines),
         make(spark, "products", [{"product_id": n, "category_id": n, "cost_price": Decimal(6)} for n in (1, 2, 3)]),

@@ -92,8 +92,9 @@ def test_a_clustering_failure_is_reported_and_leaves_the_table_complete(product_
 
 def test_no_silver_table_is_replaced_if_one_fails(spark, product_lake):
     append_evolving(spark.range(1), product_lake.bronze("other"))
+    broken = SilverRule(Cleaning(required=("no_such_column",)))
     with pytest.raises(Exception, match="no_such_column"):
-        build_silver(product_lake, {"products": SilverRule(), "other": SilverRule(Cleaning(required=("no_such_column",)))})
+        build_silver(product_lake, {"products": SilverRule(), "other": broken})
     assert optional_table_scan(product_lake.silver("products")) is None
 
 
@@ -147,7 +148,11 @@ def test_upserts_do_not_depend_on_the_order_of_batches(spark, lake):
     def version(order, status, day):
         return {"order_id": order, "order_status": status, "updated_at": day and at(days=day), "arrived_at": at(days=9)}
 
-    batches = [[version(1, "placed", 1), version(10**12, "placed", 1)], [version(1, "cancelled", 2)], [version(1, "x", None)]]
+    batches = [
+        [version(1, "placed", 1), version(10**12, "placed", 1)],
+        [version(1, "cancelled", 2)],
+        [version(1, "undated", None)],
+    ]
     for name, ordered in {"forward": batches, "backward": batches[::-1]}.items():
         for batch in ordered:
             upsert_orders(make(spark, "shop_orders", batch), lake.silver(name))

@@ -7,7 +7,7 @@ import pytest
 
 from shoplake.analytics.reports import conversion, margins, queries, segments, touches
 from shoplake.operators.cleaning import clean_products
-from tests.support import at, bag, data_dir, keyed, make, physical_plan
+from tests.support import at, at_minute, bag, data_dir, keyed, make, physical_plan
 
 
 def catalog(spark, *prices_and_costs):
@@ -27,7 +27,7 @@ def conversion_report(spark, actions_by_product, categories):
 def journey(spark, *steps):
     """One user's events from pairs of a minute and a channel. Each has its position as its product id."""
     rows = [
-        {"user_id": 1, "product_id": n, "timestamp": None if minute is None else at(minutes=minute), "channel_id": channel}
+        {"user_id": 1, "product_id": n, "timestamp": at_minute(minute), "channel_id": channel}
         for n, (minute, channel) in enumerate(steps)
     ]
     return make(spark, "clickstream", rows)
@@ -66,7 +66,13 @@ def test_a_purchase_without_a_session_has_value_but_no_frequency(spark):
 
 
 def test_order_segments_need_more_than_each_threshold(spark):
-    customers = {1: (6, Decimal("1000.01")), 2: (6, Decimal(1000)), 3: (5, Decimal(9000)), 4: (2, Decimal(9000)), None: (6, None)}
+    customers = {
+        1: (6, Decimal("1000.01")),
+        2: (6, Decimal(1000)),
+        3: (5, Decimal(9000)),
+        4: (2, Decimal(9000)),
+        None: (6, None),
+    }
     rows = [
         {"order_id": n, "user_id": user, "order_date": at(days=n, hours=23), "total_amount": None if n else total}
         for user, (orders, total) in customers.items()

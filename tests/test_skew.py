@@ -1,7 +1,6 @@
 """Joins and running aggregates that split hot keys: same results as the plain forms, in even tasks."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from tests.support import at, bag, keyed, make, physical_plan, setting
 
 
 def largest_task_share(rows):
+    tasks = rows.select(F.spark_partition_id().alias("task"))
     with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        sizes = [row["count"] for row in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+        sizes = keyed(tasks.groupBy("task").count(), "task", "count").values()
     return max(sizes) / sum(sizes)
 
 
@@ -24,7 +24,7 @@ def largest_task_share(rows):
 def skewed(spark):
     """A third of the rows have key 0 and a third have no key."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 997)
-    return spark.range(0, 30_000, numPartitions=4).select("id", key.alias("key"))
+    return spark.range(0, 120_000, numPartitions=4).select("id", key.alias("key"))
 
 
 def test_only_frequent_keys_are_hot(spark, skewed):
@@ -73,13 +73,12 @@ def test_running_measures_equal_brute_force_however_keys_are_sliced(spark, slice
     )
     strict = with_running(table, "key", ["time", "n"], slices, before=Running(F.sum, F.lit(1), exclusive=True))
 
-    def values(key, in_range):
-        return [value for _, k, t, value in rows if k == key and t in in_range and value is not None]
+    def brute_force(key, time):
+        known = [(t, value) for _, k, t, value in rows if k == key and value is not None]
+        past, ahead = [value for t, value in known if t <= time], [value for t, value in known if t >= time]
+        return sum(past) if past else None, min(ahead, default=None)
 
-    assert keyed(tied, "n", "total", "lowest_ahead") == {
-        n: (sum(past) if (past := values(key, range(time + 1))) else None, min(values(key, range(time, 40)), default=None))
-        for n, key, time, _ in rows
-    }
+    assert keyed(tied, "n", "total", "lowest_ahead") == {n: brute_force(key, time) for n, key, time, _ in rows}
     assert keyed(strict, "n", "before") == {
         n: sum(k == key and (t, m) < (time, n) for m, k, t, _ in rows) or None for n, key, time, _ in rows
     }

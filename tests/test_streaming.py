@@ -12,7 +12,7 @@ from shoplake.sources.table import SchemaConflictError, Table
 from shoplake.streaming import carts, counts, routing, sessions, stock, users
 from shoplake.streaming.ingest import csv_stream_scan, stream_append, stream_append_evolving
 from shoplake.streaming.runner import bounded_stream_run
-from tests.support import at, bag, failing_on, keyed, make
+from tests.support import at, at_minute, bag, failing_on, keyed, make
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -55,8 +55,7 @@ def land(folder, name, *lines):
 
 
 def event(minute, action="view", **fields):
-    time = None if minute is None else at(minutes=minute)
-    return {"user_id": 1, "product_id": 1, "timestamp": time, "action": action} | fields
+    return {"user_id": 1, "product_id": 1, "timestamp": at_minute(minute), "action": action} | fields
 
 
 def test_fields_bind_by_position_and_a_bad_one_costs_only_itself(spark, inbox, table):
@@ -178,7 +177,8 @@ def test_a_vip_is_announced_once_on_the_fourth_purchase(feed, lake):
         [*purchases(1, 2), event(0, "purchase"), *purchases(1, 4, user=2)],
         [*purchases(2, 1), *purchases(3, 2), *purchases(4, 1), *purchases(2, 1, user=2), *purchases(2, 3, user=3)],
     )
-    assert bag(table_scan(lake.gold("alerts"))) == {(1, at(days=1), at(days=3), 5): 1, (2, at(days=1), at(days=1), 4): 1}
+    alerts = bag(table_scan(lake.gold("alerts")))
+    assert alerts == {(1, at(days=1), at(days=3), 5): 1, (2, at(days=1), at(days=1), 4): 1}
 
 
 def test_copies_are_dropped_across_batches_and_near_copies_are_not(feed, table):
