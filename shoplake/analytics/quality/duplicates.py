@@ -13,17 +13,18 @@ from shoplake.sources.landing import is_record
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
-    """Accounts whose current email, ignoring case and surrounding spaces, is also another's.
+    """Every account with an email, and the `accounts` that have the same one apart from case and padding.
 
-    Each comes with the number of `accounts` that share it and the `first_user_id`, which signed up earliest.
-    Such accounts split one customer's orders, and so lower their segment.
+    `first_user_id` is the one of them that signed up earliest, and each of the others `is_duplicate`.
+    Duplicates split one customer's orders, and so lower their segment.
     """
     email = normalized_label(F.col("email")).alias("email")
     accounts = current_users(users, "email", "signup_date").withColumn("email", email).where(has("email"))
     first = F.min(F.struct(~has("signup_date"), "signup_date", "user_id"))["user_id"]
     shared = accounts.groupBy("email").agg(first.alias("first_user_id"), F.count("*").alias("accounts"))
-    found = lookup(accounts, shared.where(F.col("accounts") > 1), "email", profile=users.select(email))
-    return found.select("user_id", "email", "first_user_id", "accounts")
+    found = lookup(accounts, shared, "email", profile=users.select(email))
+    is_duplicate = F.col("user_id") != F.col("first_user_id")
+    return found.select("user_id", "email", "first_user_id", "accounts", is_duplicate.alias("is_duplicate"))
 
 
 def resent_landing_files(lines: DataFrame) -> DataFrame:

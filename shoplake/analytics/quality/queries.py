@@ -32,7 +32,7 @@ def promotion_misuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that share an email address, each with the oldest of them."""
+    """Each account with the oldest one that has its email address, flagging the later ones."""
     return duplicates.duplicate_accounts(read_table(spark, data_dir, "shop_users"))
 
 

@@ -5,7 +5,7 @@ WITH accounts AS (
 )
 SELECT user_id, address AS email,
        first_value(user_id) OVER (PARTITION BY address ORDER BY signup_date NULLS LAST, user_id) AS first_user_id,
-       count(*) OVER (PARTITION BY address) AS accounts
+       count(*) OVER (PARTITION BY address) AS accounts,
+       user_id <> first_user_id AS is_duplicate
 FROM accounts
 WHERE address <> ''
-QUALIFY count(*) OVER (PARTITION BY address) > 1

@@ -6,7 +6,7 @@ WITH current_orders AS (
     SELECT DISTINCT ON (order_id, promotion_id) * FROM order_promotions
     ORDER BY updated_at DESC NULLS LAST, arrived_at DESC
 ), sold AS (
-    SELECT order_id, count(*) AS line_count, sum(quantity * unit_price) AS amount
+    SELECT order_id, count(*) AS line_count, sum(quantity::BIGINT * unit_price) AS amount
     FROM lines WHERE order_id IS NOT NULL GROUP BY order_id
 ), ledger AS (
     SELECT order_id, arrived_at IS NOT NULL AS has_order, line_count, total_amount,

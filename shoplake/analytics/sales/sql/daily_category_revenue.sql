@@ -6,7 +6,7 @@ WITH current_orders AS (
     SELECT DISTINCT ON (product_id) * FROM products ORDER BY updated_at DESC NULLS LAST, arrived_at DESC
 ), sales AS (
     SELECT category_id, order_date::DATE AS day, count(DISTINCT order_id) AS orders, sum(quantity) AS quantity,
-           sum(quantity * unit_price) AS amount
+           sum(quantity::BIGINT * unit_price) AS amount
     FROM lines JOIN current_orders USING (order_id) LEFT JOIN catalog USING (product_id)
     WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND order_date IS NOT NULL
     GROUP BY category_id, day

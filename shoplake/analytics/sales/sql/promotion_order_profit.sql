@@ -7,8 +7,9 @@ WITH lines AS (
     ORDER BY updated_at DESC NULLS LAST, arrived_at DESC
 ), totals AS (
     SELECT order_id,
-           (SELECT coalesce(sum(quantity * unit_price), 0) FROM lines l WHERE l.order_id = o.order_id) AS earned,
-           (SELECT coalesce(sum(quantity * cost_price), 0)
+           (SELECT coalesce(sum(quantity::BIGINT * unit_price), 0)
+            FROM lines l WHERE l.order_id = o.order_id) AS earned,
+           (SELECT coalesce(sum(quantity::BIGINT * cost_price), 0)
             FROM lines l JOIN catalog USING (product_id) WHERE l.order_id = o.order_id) AS paid,
            (SELECT coalesce(sum(discount_amount), 0) FROM uses u WHERE u.order_id = o.order_id) AS granted
     FROM (SELECT DISTINCT order_id FROM shop_orders) o

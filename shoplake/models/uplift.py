@@ -1,9 +1,10 @@
 """How much profit each promotion causes among each kind of customer, beyond what they would have bought anyway.
 
 Comparing orders with and without a code would measure who chooses to use codes. Instead, a Poisson regression
-explains the daily units of each category and kind of customer by that pair's own level, the weekday, the
+explains the daily order lines of each category and kind of customer by that pair's own level, the weekday, the
 kind's trend, and the promotions running that day. Days and categories without a promotion are its controls,
 overlapping promotions are told apart, and a ridge penalty pulls thinly observed effects towards none.
+Lines are counted instead of units, so that one mistyped quantity can't sway the fit.
 The estimate is causal as far as promotions aren't timed to coincide with other surges in demand.
 """
 
@@ -28,8 +29,8 @@ from shoplake.sources.scratch import cut_and_measure, cut_lineage
 TENURE_DAYS = {"new": 90, "established": 365}
 KINDS = (*TENURE_DAYS, "veteran", "unknown")
 
-# The ridge penalty weighs as much as this many units sold without any effect.
-PRIOR_UNITS = 10.0
+# The ridge penalty weighs as much as this many lines sold without any effect.
+PRIOR_LINES = 10.0
 TOLERANCE = 0.005
 # MLlib solves for at most 4096 coefficients, which is enough for some 400 promotions in one period.
 MAX_TERMS = 4096 - len(KINDS)
@@ -56,26 +57,26 @@ def promotion_uplift_model(
     periods = promotion_periods(promotions, open_end=last_day)
     placed = cut_lineage(_orders_by_kind(orders, users).where(F.col("day").between(first_day, last_day)))
     sales = cut_lineage(_daily_sales(placed, order_items, products, periods))
-    panel, sold = cut_and_measure(_panel(sales, periods, first_day, last_day), units=F.sum("units"))
-    weights = local_table(panel.sparkSession, _fit(panel, sold["units"]).items(), "term string, weight double")
+    panel, sold = cut_and_measure(_panel(sales, periods, first_day, last_day), lines=F.sum("lines"))
+    weights = local_table(panel.sparkSession, _fit(panel, sold["lines"]).items(), "term string, weight double")
 
     pair = ["promotion_id", "customer_kind"]
     effects = (
         panel.withColumn("promotion_id", F.explode("running"))
         .groupBy(*pair)
-        .agg(*totals("units", "margin"))
+        .agg(*totals("lines", "margin"))
         .withColumn("term", F.explode(_promotion_terms(F.col("promotion_id"))))
         .join(weights, "term")
-        .groupBy(*pair, "units", "margin")
+        .groupBy(*pair, "lines", "margin")
         .agg(F.sum("weight").alias("effect"))
     )
     granted = lookup(versions.current_discounts(order_promotions), placed, "order_id", profile=order_promotions)
     caused, discount = -F.expm1(-F.col("effect")), or_zero("discount_amount", LINE_TOTAL)
     return effects.join(granted.groupBy(*pair).agg(*totals("discount_amount")), pair, "left").select(
         *pair,
-        "units",
+        "lines",
         (F.expm1("effect") * 100).alias("demand_lift_pct"),
-        (F.col("units") * caused).alias("extra_units"),
+        (F.col("lines") * caused).alias("extra_lines"),
         (F.col("margin") * caused).alias("extra_margin"),
         discount.alias("discount"),
         (F.col("margin") * caused - discount).alias("extra_profit"),
@@ -92,7 +93,7 @@ def _orders_by_kind(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _daily_sales(orders: DataFrame, order_items: DataFrame, products: DataFrame, periods: DataFrame) -> DataFrame:
-    """Units and gross margin per cell."""
+    """Order lines and gross margin per cell."""
     scopes = periods.select("category_id", F.col("category_id").cast("string").alias("scope")).distinct()
     catalog = versions.current_products(products, "category_id", "cost_price")
     lines = versions.current_lines(order_items, "order_id", "product_id", "quantity", "unit_price")
@@ -103,19 +104,19 @@ def _daily_sales(orders: DataFrame, order_items: DataFrame, products: DataFrame,
         lookup(lines, scopes, "category_id", "left")
         .fillna({"scope": "others"})
         .groupBy(*_CELL)
-        .agg(F.sum("quantity").alias("units"), F.sum(margin).cast(LINE_TOTAL).alias("margin"))
+        .agg(F.count("*").alias("lines"), F.sum(margin).cast(LINE_TOTAL).alias("margin"))
     )
 
 
 def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Every cell, those without sales too, with its `usual` daily units and the promotions `running` in it.
+    """Every cell, those without sales too, with its `usual` daily lines and the promotions `running` in it.
 
     `progress` runs from -0.5 on the first day to 0.5 on the last.
     """
     days = (last_day - first_day).days + 1
     cells = (
         sales.groupBy("customer_kind", "scope")
-        .agg((F.sum("units") / days).alias("usual"))
+        .agg((F.sum("lines") / days).alias("usual"))
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     )
     # A cell looks for promotions twice: under its own category, and under null for those of the whole shop.
@@ -127,7 +128,7 @@ def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date
         .groupBy(*_CELL)
         .agg(
             F.max("usual").alias("usual"),
-            or_zero(F.sum("units")).alias("units"),
+            or_zero(F.sum("lines")).alias("lines"),
             or_zero(F.sum("margin"), LINE_TOTAL).alias("margin"),
             F.collect_set("promotion_id").alias("running"),
         )
@@ -135,8 +136,8 @@ def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date
     )
 
 
-def _fit(panel: DataFrame, units: int) -> dict[str, float]:
-    """The logarithm of the factor by which each named term multiplies a cell's usual units."""
+def _fit(panel: DataFrame, lines: int) -> dict[str, float]:
+    """The logarithm of the factor by which each named term multiplies a cell's usual lines."""
     kind = F.col("customer_kind")
     baseline = F.array(_term("level", kind, F.col("scope")), _term("weekday", F.weekday("day")))
     described = panel.withColumn("terms", F.concat(baseline, F.flatten(F.transform("running", _promotion_terms))))
@@ -151,9 +152,9 @@ def _fit(panel: DataFrame, units: int) -> dict[str, float]:
     assembler = VectorAssembler(inputCols=["indicators", *trends], outputCol="features")
     examples = assembler.transform(encoder.transform(described).withColumns(trends))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", offsetCol="offset", regParam=PRIOR_UNITS / units, tol=TOLERANCE
+        family="poisson", labelCol="lines", offsetCol="offset", regParam=PRIOR_LINES / lines, tol=TOLERANCE
     )
-    with cached(examples.select("units", F.log("usual").alias("offset"), "features")) as encoded:
+    with cached(examples.select("lines", F.log("usual").alias("offset"), "features")) as encoded:
         coefficients = regression.fit(encoded).coefficients.toArray().tolist()
     return dict(zip(terms, coefficients[: len(terms)], strict=True))
 

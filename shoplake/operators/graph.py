@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.measures import sum_if
 from shoplake.operators.skew import lookup
-from shoplake.session import cached, local_table, side_by_side
+from shoplake.session import cached, local_table, side_by_side, tasks_for
 from shoplake.sources.scratch import checkpoint, cut_and_measure, cut_lineage
 
 # A graph that has contracted to this many links is finished in memory, which saves a tail of tiny passes.
@@ -145,7 +145,8 @@ def _shares_by_lane(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "out_links",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    return shares.union(nodes.select("node", F.lit(0), "node", "out_links", F.lit(0.0))).repartition("node", "lane")
+    to_itself = nodes.select("node", F.lit(0), "node", "out_links", F.lit(0.0))
+    return shares.union(to_itself).repartition(tasks_for(links), "node", "lane")
 
 
 def _pass_on(scores: DataFrame, shares: DataFrame) -> tuple[DataFrame, float]:

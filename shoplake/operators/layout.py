@@ -3,16 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.literals import number_array
 from shoplake.operators.skew import scatter
-from shoplake.session import estimated_bytes, shuffle_partitions
-
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-# A table too small to give every task a file of the target size is still shared out, down to this size.
-MIN_FILE_BYTES = 512 * 1024
+from shoplake.session import tasks_for
 
 # The curve gets about this many cells per file, which lets files end close to where they are full.
 _CELLS_PER_FILE = 256
@@ -21,13 +17,6 @@ _CURVE_BITS = 63
 _ROWS_PER_BUCKET = 100
 
 
-def files_for(rows: DataFrame) -> int:
-    """How many files to store `rows` in, judging by the size of the files that they are read from."""
-    size = estimated_bytes(rows)
-    busy_tasks = min(shuffle_partitions(rows.sparkSession), size // MIN_FILE_BYTES)
-    return max(1, busy_tasks, math.ceil(size / TARGET_FILE_BYTES))
-
-
 def zorder_cluster(
     rows: DataFrame, columns: Sequence[str], files: int | None = None, keep_together: bool = False
 ) -> DataFrame:
@@ -39,7 +28,7 @@ def zorder_cluster(
     Rows that agree in all columns may continue in the next partition, so even a hot value is written by many
     tasks. `keep_together` gives that up for the guarantee that they share one.
     """
-    files = files or files_for(rows)
+    files = files or tasks_for(rows)
     placed, order = rows, list(columns)
     if len(columns) > 1:
         bits = min(math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns)), _CURVE_BITS // len(columns))
@@ -56,36 +45,27 @@ def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
-    buckets = [f"_bucket_{name}" for name in columns]
-    for name, bucket, bounds in zip(columns, buckets, _quantiles(rows, columns, 2**bits), strict=True):
-        rows = _with_bucket(rows, name, bounds, bucket)
-    return rows.withColumn("_curve", _interleave(buckets, bits))
+    """Add `_curve`. Each step of a binary search for a value's quantile bucket yields its next bit.
+
+    Null fails every comparison, and so lands in the first bucket.
+    """
+    types = dict(rows.dtypes)
+    quantiles = zip(columns, _quantiles(rows, columns, 2**bits), strict=True)
+    bounds = {name: number_array(values, types[name]) for name, values in quantiles if values}
+    buckets = {name: f"_bucket_{name}" for name in bounds}
+    rows = rows.withColumns(dict.fromkeys(["_curve", *buckets.values()], F.lit(0).cast("bigint")))
+    for bit in reversed(range(bits)):
+        position, narrowed = F.col("_curve"), {}
+        for name, bucket in buckets.items():
+            upper_half = F.when(F.col(name) >= bounds[name][F.col(bucket) + 2**bit], 1).otherwise(0)
+            position, narrowed[bucket] = position * 2 + upper_half, F.col(bucket) + upper_half * 2**bit
+        rows = rows.withColumns({"_curve": position, **narrowed})
+    return rows
 
 
-def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[list]:
-    """Per column, the lower bounds of `buckets` about equally full buckets; none if it has no values."""
+def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> Sequence[list | None]:
+    """Per column, the lower bounds of `buckets` about equally full buckets; None if it has no values."""
     keys = rows.select(*columns)
     drawn = keys.sample(min(1.0, buckets * _ROWS_PER_BUCKET / max(keys.count(), 1)), seed=0)
     shares = number_array([bucket / buckets for bucket in range(buckets)], "double")
-    found = drawn.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()
-    return [bounds or [] for bounds in found]
-
-
-def _with_bucket(rows: DataFrame, column: str, bounds: list, bucket: str) -> DataFrame:
-    """Add the index of the last bound at or below `column`, by binary search. Null gets the first bucket."""
-    table, found = number_array(bounds, dict(rows.dtypes)[column]), F.col(bucket)
-    rows = rows.withColumn(bucket, F.lit(0))
-    step = len(bounds) // 2
-    while step:
-        rows = rows.withColumn(bucket, F.when(table[found + step] <= F.col(column), found + step).otherwise(found))
-        step //= 2
-    return rows
-
-
-def _interleave(buckets: Sequence[str], bits: int) -> Column:
-    """The position on the curve: the bits of all bucket numbers taken in turn."""
-    return sum(
-        F.shiftleft(F.getbit(bucket, F.lit(bit)).cast("bigint"), bit * len(buckets) + offset)
-        for offset, bucket in enumerate(reversed(buckets))
-        for bit in range(bits)
-    )
+    return drawn.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()

@@ -19,6 +19,8 @@ from shoplake.sources.scratch import cut_lineage
 
 # The items that meet in one group are compared in tiles of about this many, each in a task of its own.
 ITEMS_PER_TILE = 128
+# The groups that an item sets aside are checked in lanes of this many, each in a task of its own.
+GROUPS_PER_LANE = 1024
 # Groups of equal size are ordered by this many hash buckets, at which a hot item's list can be cut.
 ORDER_BUCKETS = 1024
 
@@ -51,8 +53,8 @@ def overlapping_pairs(members: DataFrame, item: str, group: str, rule: OverlapRu
     """
     members = members.select(F.col(item).alias("item"), F.col(group).alias("group"))
     listed = cut_lineage(_list_groups(members, rule))
-    candidates = _meet_in_prefixes(listed.where(F.col("in_prefix")), rule)
-    counted = _add_groups_set_aside(candidates, listed)
+    candidates = cut_lineage(_meet_in_prefixes(listed.where(F.col("in_prefix")), rule))
+    counted = _add_groups_set_aside(candidates, listed, rule)
     return counted.where(F.col("shared") >= rule.required(F.col("size_a"), F.col("size_b")))
 
 
@@ -102,14 +104,18 @@ def _meet_in_prefixes(prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
     return met.where(F.col("shared") + still_possible >= rule.required(size_a, size_b)).drop("later")
 
 
-def _add_groups_set_aside(candidates: DataFrame, listed: DataFrame) -> DataFrame:
+def _add_groups_set_aside(candidates: DataFrame, listed: DataFrame, rule: OverlapRule) -> DataFrame:
     """Complete `shared` by testing, for the groups that either item set aside, whether the other is in them."""
-    directions = F.array(
-        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("partner")),
-        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("partner")),
-    )
-    set_aside = listed.where(~F.col("in_prefix")).select("item", "group")
-    probes = lookup(candidates.select("*", F.inline(directions)), set_aside, "item", "left", profile=listed)
+
+    def direction(own: str, other: str) -> Column:
+        last_lane = F.floor(rule.set_aside(F.col(f"size_{own}")) / GROUPS_PER_LANE).alias("last_lane")
+        return F.struct(F.col(f"item_{own}").alias("item"), F.col(f"item_{other}").alias("partner"), last_lane)
+
+    directed = candidates.select("*", F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    lanes = directed.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+    lane = F.floor(F.col("later") / GROUPS_PER_LANE).alias("lane")
+    set_aside = listed.where(~F.col("in_prefix")).select("item", lane, "group")
+    probes = lookup(lanes, set_aside, ["item", "lane"], "left")
     partners = listed.select(F.col("item").alias("partner"), "group", "in_prefix")
     # A group that both items set aside is found from both directions, and counts from the first.
     is_shared = F.col("in_prefix") | (F.col("in_prefix").isNotNull() & (F.col("item") == F.col("item_a")))

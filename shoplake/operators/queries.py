@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import cleaning, layout, ranking, versions
 from shoplake.schemas import EVENT_FIELDS, EVENTS_TABLE
+from shoplake.session import tasks_for
 from shoplake.sources.lake import Lake, replace_and_scan
 from shoplake.sources.raw import read_table
 
@@ -31,7 +32,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events clustered by user and product, and report which file holds each such pair."""
     events, keys = clean_clickstream(spark, data_dir), ["user_id", "product_id"]
-    files = max(layout.files_for(events), _MIN_CLUSTERED_FILES)
+    files = max(tasks_for(events), _MIN_CLUSTERED_FILES)
     clustered = layout.zorder_cluster(events, keys, files, keep_together=True)
     stored = replace_and_scan(clustered, Lake.scratch(spark).silver(EVENTS_TABLE))
     return layout.file_index(stored, keys).select(*keys, F.col("count").alias("events"), "file_no")

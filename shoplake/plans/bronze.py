@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.schemas import ARRIVED_AT, DATABASE_TABLES, EVENTS_TABLE, TABLE_KEYS
-from shoplake.session import cached, run_concurrently
+from shoplake.session import run_concurrently
 from shoplake.sources.incremental import INITIAL_MARK, Source, high_water_mark, incremental_scan
 from shoplake.sources.lake import Lake, append_evolving, optional_table_scan
+from shoplake.sources.scratch import checkpoint
 from shoplake.streaming.ingest import stream_append_evolving
 from shoplake.streaming.runner import bounded_stream_run
 
@@ -66,8 +67,9 @@ def load_with_lookback(
     unseen = fetched.dropDuplicates(version)
     if stored is not None:
         unseen = unseen.join(incremental_scan(stored, mark), version, "left_anti")
-    with cached(unseen.select(*fetched.columns, F.lit(run_no).alias("run_no"))) as increment:
-        loaded = append_evolving(increment, table)
+    # Saved first, so that testing the increment for rows doesn't fetch it from the source a second time.
+    increment = checkpoint(unseen.select(*fetched.columns, F.lit(run_no).alias("run_no")))
+    loaded = append_evolving(increment, table)
     log.info("bronze %s: %d unseen rows after %s", name, loaded, mark)
     return TableLoad(name, mark, loaded, stored_rows + loaded)
 

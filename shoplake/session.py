@@ -1,5 +1,6 @@
 """The Spark session, and small helpers for running jobs in it."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 10
 
+# How much of a table, as stored in Parquet, is worth a task of its own, and how much one task should take.
+MIN_TASK_BYTES = 512 * 1024
+MAX_TASK_BYTES = 128 * 1024 * 1024
+
 # Results never depend on these; the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +66,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks, or files, to share `rows` among, judging by the size of the files they are read from."""
+    size = estimated_bytes(rows)
+    worth_starting = min(shuffle_partitions(rows.sparkSession), size // MIN_TASK_BYTES)
+    return max(1, worth_starting, math.ceil(size / MAX_TASK_BYTES))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's summary. Arrow spares it the start of Python workers."""
     fields = StructType.fromDDL(schema)

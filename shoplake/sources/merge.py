@@ -51,18 +51,20 @@ def merge_into(
     partition: Column,
     combine: Callable[[DataFrame], DataFrame],
     batch: int | None = None,
+    profile: DataFrame | None = None,
 ) -> None:
     """Replace each partition that `changes` touch by `combine` of its stored rows and the changes.
 
     The other partitions keep their files. Until the merge is complete readers see the previous table, and a
-    numbered `batch` that the table already holds is skipped.
+    numbered `batch` that the table already holds is skipped. `changes` are read once to find their partitions
+    and once to merge them; `profile` is a cheaper DataFrame for the first read, which must cover the same ones.
     """
     base = _partitioned_version(table)
     if base.holds_batch(batch):
         return
     # This refuses a column whose type has changed, which the union below would quietly convert.
     base.evolved_schema(changes.schema)
-    touched = touched_partitions(changes, partition)
+    touched = touched_partitions(changes if profile is None else profile, partition)
     merged = combine(changes.unionByName(table.read(base, touched), allowMissingColumns=True))
     schema = base.evolved_schema(merged.schema)
     written = _write_partitions(merged, table, partition) if touched else {}

@@ -14,7 +14,6 @@ from shoplake.functions.times import hour_start, month_start, week_start
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.skew import lookup
 from shoplake.operators.versions import current_products
-from shoplake.session import cached
 from shoplake.sources.merge import merge_into
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import for_each_batch, merge_stream
@@ -30,8 +29,8 @@ def track_category_conversion(events: DataFrame, products: DataFrame, table: Tab
     relevant = events.where(has("user_id", "product_id", "timestamp") & (is_view() | is_purchase()))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        with cached(action_counts(lookup(batch, catalog, "product_id"), ["hour_start", "category_id"])) as counts:
-            merge_into(counts, table, month_start("hour_start"), _add_up_hours, number)
+        counts = action_counts(lookup(batch, catalog, "product_id"), ["hour_start", "category_id"])
+        merge_into(counts, table, month_start("hour_start"), _add_up_hours, number, profile=batch)
 
     hourly = relevant.select(hour_start("timestamp").alias("hour_start"), "product_id", "action")
     return for_each_batch(hourly, table, add_batch)

@@ -20,6 +20,21 @@ _HOT_VALUES = {
     "inventory": {"product_id": "3"},
 }
 
+# Per type, values at the ends of its range or on a boundary that some query draws.
+_EXTREME_VALUES = {
+    "BIGINT": [str(2**63 - 1), str(-(2**63)), "0", "-1"],
+    "INTEGER": [str(2**31 - 1), str(-(2**31)), "0"],
+    "DECIMAL(10,2)": ["99999999.99", "-99999999.99", "0", "0.01"],
+    "FLOAT": ["nan", "-0.0", "0", "inf", "1e-10"],
+    "BOOLEAN": ["true"],
+    "VARCHAR": ["", " ", "a\nb", '"', "x\\", ":", "\U0001f600", "\uffee"],
+    "DATE": ["1970-01-01", "2026-06-30", "2027-01-31"],
+    "TIMESTAMP": [
+        *("1899-12-31 23:59:59.999999", "1900-01-01", "1969-12-31 23:59:59.5", "2026-03-08 02:30:00", "2031-11-02"),
+        *(f"2026-0{month}-01" for month in range(3, 8)),
+    ],
+}
+
 
 def write_empty_copy(source: str, folder: Path) -> str:
     """The same columns without any row."""
@@ -29,27 +44,32 @@ def write_empty_copy(source: str, folder: Path) -> str:
 
 
 def write_hostile_copy(source: str, folder: Path) -> str:
-    """The tables with hot keys, many nulls and exact copies, large ids, and tied and fractional event times."""
+    """The tables with hot keys, extreme values, many nulls and copies, tied times, and files that lack lines."""
     for table in RAW_TABLES:
-        path = f"{source}/{table}.parquet"
-        columns = ", ".join(f"{_hostile_value(table, name)} AS {name}" for name in duckdb.read_parquet(path).columns)
-        is_unique = table in (*_FIXED_TABLES, "landing_lines")
-        copies = "1" if is_unique else "CASE WHEN n = 20 THEN 60 WHEN n % 9 = 0 THEN 2 ELSE 1 END"
-        numbered = f"(SELECT *, row_number() OVER () AS n FROM '{path}')"
-        duckdb.sql(f"SELECT {columns} FROM {numbered} t, range({copies})").write_parquet(f"{folder}/{table}.parquet")
+        original = duckdb.read_parquet(f"{source}/{table}.parquet")
+        if table == "landing_lines":
+            columns, copies = "t.* EXCLUDE (n)", "if(n % 7 = 1, 0, 1)"
+        else:
+            typed = zip(original.columns, map(str, original.types), strict=True)
+            columns = ", ".join(f"{_hostile_value(table, name, data_type)} AS {name}" for name, data_type in typed)
+            copies = "1" if table in _FIXED_TABLES else "CASE WHEN n = 20 THEN 60 WHEN n % 9 = 0 THEN 2 ELSE 1 END"
+        query = f"SELECT {columns} FROM (SELECT *, row_number() OVER () AS n FROM original) t, range({copies})"
+        original.query("original", query).write_parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
 
-def _hostile_value(table: str, name: str) -> str:
-    value = f"t.{name}"
+def _hostile_value(table: str, name: str, data_type: str) -> str:
+    value, is_key = f"t.{name}", name in TABLE_KEYS.get(table, ())
     if name == "arrived_at":
         # Versions of one id must differ in their arrival, unless they are exact copies.
         return f"{value} + to_microseconds(n)" if table in TABLE_KEYS else value
     if name in _HOT_VALUES.get(table, {}):
-        value = f"CASE WHEN hash(n, '{name}') % 3 = 0 THEN {_HOT_VALUES[table][name]} ELSE {value} END"
+        value = f"if(hash(n, '{name}') % 3 = 0, {_HOT_VALUES[table][name]}, {value})"
     if name.endswith("_id") and name != "session_id":
         value = f"{value} + {_BEYOND_32_BITS}"
     if name == "timestamp":
         value = f"time_bucket(INTERVAL 1 MINUTE, {value}) + to_milliseconds(if(n % 5 = 0, n % 1000, 0))"
-    is_required = table == "landing_lines" or (table != "products" and name in TABLE_KEYS.get(table, ()))
-    return value if is_required else f"CASE WHEN hash('{name}' || n) % 10 <> 0 THEN {value} END"
+    if not (is_key and table in _FIXED_TABLES):
+        extremes = [f"'{extreme}'::{data_type}" for extreme in _EXTREME_VALUES[data_type]]
+        value = f"if(hash(n || '{name}') % 10 = 0, [{', '.join(extremes)}][1 + n % {len(extremes)}], {value})"
+    return value if is_key and table != "products" else f"if(hash('{name}' || n) % 10 = 0, NULL, {value})"

@@ -76,6 +76,7 @@ def test_browse_rank_equals_power_iteration(spark, monkeypatch):
 )
 def test_overlapping_pairs_equal_brute_force(spark, monkeypatch, rule):
     monkeypatch.setattr(pairs, "ITEMS_PER_TILE", 7)
+    monkeypatch.setattr(pairs, "GROUPS_PER_LANE", 2)
     draw = random.Random(3)
     popularity = [1 / rank for rank in range(1, 61)]
     sets = {item: set(draw.choices(range(60), popularity, k=draw.randint(1, 20))) for item in range(70)}

@@ -166,8 +166,8 @@ def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offe
         demand = 100 * 1.005**day * (1.5 if day % 7 >= 5 else 1) * (2 if responds else 1) * draw.uniform(0.97, 1.03)
         number = len(orders)
         orders.append({"order_id": number, "user_id": user, "order_date": at(days=day)})
-        line = {"order_item_id": number, "order_id": number, "product_id": product, "quantity": round(demand)}
-        lines.append(line | {"unit_price": Decimal(10)})
+        line = {"order_id": number, "product_id": product, "quantity": 1, "unit_price": Decimal(10)}
+        lines += [line | {"order_item_id": 1000 * number + n} for n in range(round(demand))]
         if responds:
             uses.append((number, 1, Decimal(100), at()))
 
@@ -188,7 +188,7 @@ def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offe
     effects = {(row.promotion_id, row.customer_kind): row for row in found.collect()}
     real = effects.pop((1, "veteran"))
     assert real.demand_lift_pct == pytest.approx(100, abs=8)
-    assert real.extra_profit == pytest.approx(real.units / 2 * 4 - 14 * 100, rel=0.08)
+    assert real.extra_profit == pytest.approx(real.lines / 2 * 4 - 14 * 100, rel=0.08)
     assert [row.demand_lift_pct for row in effects.values()] == pytest.approx([0] * 5, abs=5)
 
 
