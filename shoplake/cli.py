@@ -17,13 +17,14 @@ from shoplake.plans.gold import print_rows, publish_gold_tables, run_reports
 from shoplake.plans.silver import SILVER_RULES, SilverRule, build_silver
 from shoplake.schemas import TABLE_KEYS
 from shoplake.session import build_session
-from shoplake.sources.csv_files import csv_export
+from shoplake.sources.csv_files import csv_export, file_arrival_time
 from shoplake.sources.incremental import Source, parquet_source
 from shoplake.sources.jdbc import Database, database_source
-from shoplake.sources.lake import Lake, publish_gold
+from shoplake.sources.lake import Lake, overwrite_evolving, publish_gold
+from shoplake.sources.landing import read_lines
 from shoplake.sources.merge import compact
 from shoplake.sources.synthetic import synthetic_clickstream, synthetic_session_log
-from shoplake.streaming.ingest import csv_stream_scan, with_arrival_time
+from shoplake.streaming.ingest import csv_stream_scan
 from shoplake.streaming.jobs import EVENT_JOBS
 from shoplake.streaming.runner import bounded_stream_run
 
@@ -60,6 +61,11 @@ def load_events(spark: SparkSession, options: Namespace) -> None:
     ingest_events(csv_stream_scan(spark, options.events), Lake(spark, options.lake), options.timeout)
 
 
+def load_lines(spark: SparkSession, options: Namespace) -> None:
+    """Store the landed files line by line as the bronze table that the queries on CSV layouts read."""
+    overwrite_evolving(read_lines(spark, options.folder), Lake(spark, options.lake).bronze("landing_lines"))
+
+
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the silver tables from bronze."""
     build_silver(Lake(spark, options.lake), _silver_rules(options))
@@ -77,7 +83,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the event files."""
-    events = with_arrival_time(csv_stream_scan(spark, options.events))
+    events = csv_stream_scan(spark, options.events).select("*", file_arrival_time())
     writer = EVENT_JOBS[options.job](events, Lake(spark, options.lake))
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -143,6 +149,7 @@ def _parser() -> ArgumentParser:
     add(daily, _lake_options, _source_options, _event_options, _silver_options)
     add(load_tables, _lake_options, _source_options)
     add(load_events, _lake_options, _event_options)
+    add(load_lines, _lake_options).add_argument("folder", help="folder above `input` and the other landing folders")
     add(silver, _lake_options, _silver_options)
     add(reports, _lake_options)
     add(publish, _lake_options).add_argument("--as-of", type=date.fromisoformat, help="day that recency counts to")

@@ -35,6 +35,11 @@ def parse_field(text: Column, data_type: str) -> Column:
     return F.when(is_usable, text.try_cast(data_type))
 
 
+def parse_fields(fields: Mapping[str, str]) -> list[Column]:
+    """`parse_field` for each of the named text columns."""
+    return [parse_field(F.col(name), data_type).alias(name) for name, data_type in fields.items()]
+
+
 def parse_number(text: Column, data_type: str) -> Column:
     """Read a number that a person typed: white space around it is fine, commas and units are not.
 

@@ -4,6 +4,7 @@
 hour that summer time skips. These helpers give the same answer in every zone.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 
+# Maps a time to the date on which its day, week or month starts: `F.to_date`, `week_start` or `month_start`.
+Grain = Callable[[Column | str], Column]
+
 _EPOCH = datetime(1970, 1, 1)
 _BEFORE_ANY_CLOCK = "-9999-01-01"
 

@@ -14,7 +14,7 @@ from shoplake.analytics.reports.touches import touch_attribution
 from shoplake.operators.ranking import preview
 from shoplake.operators.unions import union_all
 from shoplake.schemas import EVENTS_TABLE
-from shoplake.session import iterate_concurrently
+from shoplake.session import iterate_concurrently, run_concurrently
 from shoplake.sources.lake import Lake, optional_table_scan, publish_gold, stage_overwrite, table_scan
 
 log = logging.getLogger(__name__)
@@ -90,4 +90,4 @@ def publish_gold_tables(lake: Lake, as_of: date | None = None) -> dict[str, Data
         log.warning("gold rfm_segmentation: skipped, as silver has no orders")
     else:
         tables["rfm_segmentation"] = rfm_segments(orders, as_of)
-    return {name: publish_gold(rows, lake, name) for name, rows in tables.items()}
+    return dict(run_concurrently(lake.spark, lambda name: (name, publish_gold(tables[name], lake, name)), tables))

@@ -1,7 +1,5 @@
 """The lake jobs, run in a scratch lake whose bronze layer is a folder of raw tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +7,20 @@ from shoplake.periods import REPORT_DATE
 from shoplake.plans import gold, landing
 from shoplake.plans.silver import SILVER_RULES, build_silver
 from shoplake.schemas import EVENT_FIELDS, EVENTS_TABLE
-from shoplake.session import local_table
-from shoplake.sources.lake import Lake, table_scan
+from shoplake.session import local_table, run_concurrently
+from shoplake.sources.lake import Lake, overwrite_evolving, table_scan
 from shoplake.sources.landing import header_drift
 from shoplake.sources.raw import lake_over, read_table
 
 # The folder whose files are streamed into bronze by position.
 _STREAMED_FOLDER = "input/"
 
+_REPORT_COLUMNS = {
+    EVENTS_TABLE: ("timestamp", "user_id", "product_id", "action", "channel_id", "session_id"),
+    "products": ("product_id", "product_name", "category_id", "base_price", "cost_price"),
+    "shop_orders": ("order_id", "user_id", "order_date", "total_amount"),
+}
+
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all silver tables, and report the rows and values that cleaning cost each of them."""
@@ -30,23 +34,23 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver catalog: typed, and clustered by category."""
-    return table_scan(_lake_with_silver(spark, data_dir, "products").silver("products"))
+    return _rebuilt(spark, data_dir, "products")
 
 
 def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver events: those with a user, clustered by user and product."""
-    return table_scan(_lake_with_silver(spark, data_dir, EVENTS_TABLE).silver(EVENTS_TABLE)).select(*EVENT_FIELDS)
+    return _rebuilt(spark, data_dir, EVENTS_TABLE).select(*EVENT_FIELDS)
 
 
 def gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five daily reports, produced from stored silver in one job and returned as one long table."""
-    lake = _lake_with_silver(spark, data_dir, EVENTS_TABLE, "products", clustered=False)
+    lake = _lake_for_reports(spark, data_dir, EVENTS_TABLE, "products")
     return gold.stack_reports(gold.run_reports(lake))
 
 
 def gold_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the conversion and customer segment tables, and return the first as stored."""
-    lake = _lake_with_silver(spark, data_dir, EVENTS_TABLE, "products", "shop_orders", clustered=False)
+    lake = _lake_for_reports(spark, data_dir, EVENTS_TABLE, "products", "shop_orders")
     return gold.publish_gold_tables(lake, REPORT_DATE)["conversion_rate"]
 
 
@@ -70,9 +74,19 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(read_table(spark, data_dir, "landing_lines"))
 
 
-def _lake_with_silver(spark: SparkSession, data_dir: str, *names: str, clustered: bool = True) -> Lake:
-    """A scratch lake with the named silver tables. Clustering only pays where they will serve lookups."""
-    lake = lake_over(spark, data_dir, *names)
-    rules = {name: SILVER_RULES[name] if clustered else replace(SILVER_RULES[name], cluster_by=()) for name in names}
-    build_silver(lake, rules)
+def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    lake = lake_over(spark, data_dir, name)
+    build_silver(lake, {name: SILVER_RULES[name]})
+    return table_scan(lake.silver(name))
+
+
+def _lake_for_reports(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A scratch lake whose silver only feeds the reports, and so needs no other columns and no clustering."""
+    lake = Lake.scratch(spark)
+
+    def store(name: str) -> None:
+        cleaned = SILVER_RULES[name].cleaning.apply(read_table(spark, data_dir, name))
+        overwrite_evolving(cleaned.select(*_REPORT_COLUMNS[name]), lake.silver(name))
+
+    run_concurrently(spark, store, names)
     return lake

@@ -1,8 +1,9 @@
 """Event files in CSV: the dialects they come in, and writing and reading them in batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.schemas import EVENT_FIELDS, ddl
+from shoplake.schemas import ARRIVED_AT, EVENT_FIELDS, ddl
 
 # Files from trackers have a header and one record per line, so a large file is split over many tasks.
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -42,3 +43,8 @@ def csv_export(
 def read_export(spark: SparkSession, folder: str, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
     """The events that `csv_export` wrote to `folder`."""
     return spark.read.options(**EXPORT_DIALECT).schema(ddl(fields)).csv(folder)
+
+
+def file_arrival_time() -> Column:
+    """`arrived_at` for rows that are being read from files: the time at which their file was last written."""
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(ARRIVED_AT)

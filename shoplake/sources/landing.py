@@ -4,22 +4,30 @@ The streaming load binds fields by position and can't tell a bad value from a mi
 look closer. They take a table with `file_path`, `line_no` (from 1, the header) and `line_text`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.casts import parse_field
+from shoplake.functions.casts import parse_field, parse_fields
 from shoplake.functions.measures import label_by_rules
 from shoplake.functions.nulls import has
 from shoplake.functions.text import csv_fields
 from shoplake.operators.ordered import Running, with_running
 from shoplake.operators.skew import lookup
-from shoplake.schemas import EVENT_FIELDS, HEADER_ALIASES
+from shoplake.schemas import ARRIVED_AT, EVENT_FIELDS, HEADER_ALIASES
+from shoplake.sources.csv_files import file_arrival_time
+from shoplake.sources.storage import Folder
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files under `folder`. A large file is numbered by many tasks."""
+    """The numbered lines of all files under `folder`, with their paths inside it and when they were written.
+
+    A large file is read and numbered by many tasks.
+    """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        "_metadata.file_path",
+        _path_inside(Folder(spark, folder)).alias("file_path"),
+        file_arrival_time(),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
@@ -31,7 +39,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("file_block_start"),
         line_no=Running(F.sum, F.lit(1)),
     )
-    return numbered.select("file_path", "line_no", "line_text")
+    return numbered.select("file_path", "line_no", "line_text", ARRIVED_AT)
 
 
 def is_record() -> Column:
@@ -46,16 +54,11 @@ def bind_by_header(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> D
     """
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
     names = F.transform(csv_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
-    layouts = _headers(lines).withColumn("names", names).select(
-        "file_path", F.array(*(F.array_position("names", name).cast("int") - 1 for name in fields)).alias("layout")
-    )
-    return lookup(_records(lines), layouts, "file_path", "left").withColumn("fields", _split_once()).select(
-        "file_path",
-        *(
-            parse_field(F.get("fields", F.col("layout")[index]), data_type).alias(name)
-            for index, (name, data_type) in enumerate(fields.items())
-        ),
-    )
+    layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in fields))
+    layouts = _headers(lines).withColumn("names", names).select("file_path", layout.alias("layout"))
+    positions = {name: F.get("layout", index) for index, name in enumerate(fields)}
+    texts = _with_fields(lookup(_records(lines), layouts, "file_path", "left"), positions)
+    return texts.select("file_path", *parse_fields(fields))
 
 
 def check_lines(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
@@ -65,19 +68,14 @@ def check_lines(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> Data
     header, and otherwise the name of the first field that doesn't fit its type.
     """
     headers = _headers(lines).withColumn("width", F.size(csv_fields(F.col("header"))))
+    typed = {name: index for index, name in enumerate(fields) if fields[name] != "string"}
     reasons = {
         "header": F.col("line_text") == F.col("header"),
         "field_count": F.size("fields") != F.coalesce("width", F.lit(len(fields))),
+        **{name: (F.col(name) != "") & parse_field(F.col(name), fields[name]).isNull() for name in typed},
     }
-    for index, (name, data_type) in enumerate(fields.items()):
-        if data_type != "string":
-            text = F.get("fields", index)
-            reasons[name] = (text != "") & parse_field(text, data_type).isNull()
-    return (
-        lookup(_records(lines), headers, "file_path", "left")
-        .withColumn("fields", _split_once())
-        .select("file_path", "line_no", label_by_rules(reasons).alias("reason"), "line_text")
-    )
+    texts = _with_fields(lookup(_records(lines), headers, "file_path", "left"), typed)
+    return texts.select("file_path", "line_no", label_by_rules(reasons).alias("reason"), "line_text")
 
 
 def header_drift(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
@@ -97,6 +95,12 @@ def header_drift(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> Dat
     )
 
 
+def _path_inside(folder: Folder) -> Column:
+    """The path of a row's file below `folder`. Spark gives it as a URI, with a scheme, a host and escapes."""
+    escaped = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{{folder.depth()}}}/", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
 
@@ -105,6 +109,12 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).select("file_path", "line_no", "line_text")
 
 
-def _split_once() -> Column:
-    """The line's fields. As a generator's output they are computed once, not again for each use in a filter."""
-    return F.explode(F.array(csv_fields(F.col("line_text"))))
+def _with_fields(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
+    """Add the line's `fields`, and a text column for the field at each of the named `positions`.
+
+    Both come from generators of one row, which the optimizer doesn't merge with the steps after them.
+    Otherwise a filter would split the line anew for every field, in a method too long for the JVM to compile.
+    """
+    picked = F.struct(*(F.get("fields", position).alias(name) for name, position in positions.items()))
+    split = records.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    return split.select("*", F.inline(F.array(picked)))

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to this folder."""
+        return self._files.makeQualified(self._path).depth()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

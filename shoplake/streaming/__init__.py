@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each returns an unstarted writer: start it, or pass it to `bounded_stream_run`."""
+"""Structured Streaming jobs. Each returns an unstarted writer: start it, or pass it to `bounded_stream_run`.
+
+A job's `grain` or `blocks` argument sets the partitions of its table, and can't change once the table exists.
+A batch rewrites the partitions that it touches, so they shouldn't be much larger than a batch.
+"""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.functions.events import is_cart, is_purchase
 from shoplake.functions.nulls import has
-from shoplake.functions.times import period_number, seconds_between, week_start
+from shoplake.functions.times import Grain, period_number, seconds_between
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.sources.lake import append_batch
@@ -24,22 +24,22 @@ _STEP = [*_SHOPPER, "timestamp", "action"]
 
 
 def match_carts_to_purchases(
-    events: DataFrame, steps: Table, matches: Table, max_wait: timedelta = MAX_WAIT
+    events: DataFrame, steps: Table, matches: Table, max_wait: timedelta = MAX_WAIT, grain: Grain = F.to_date
 ) -> DataStreamWriter:
     """Append each cart addition and purchase of the same user and product within `max_wait` to `matches`, once.
 
-    `steps` keeps the distinct cart and purchase events by week, and a batch meets only the weeks in its reach.
+    `steps` keeps the distinct cart and purchase events, and a batch meets only the partitions in its reach.
     """
-    if max_wait > timedelta(weeks=1):
-        raise ValueError("Carts and purchases can be matched over at most a week")
-    time, week = F.col("timestamp"), week_start("timestamp")
+    if max_wait > timedelta(days=1):
+        raise ValueError("Carts and purchases can be matched over at most a day")
+    time, partition = F.col("timestamp"), grain("timestamp")
 
     def add_batch(batch: DataFrame, number: int) -> None:
         reach = batch.select(F.explode(F.array(time - max_wait, time, time + max_wait)).alias("timestamp"))
-        earlier = steps.read(steps.current(), touched_partitions(reach, week))
+        earlier = steps.read(steps.current(), touched_partitions(reach, partition))
         # Matches go first. If the job stops in between, the batch is replayed against the same earlier steps.
         append_batch(_new_matches(batch, earlier, max_wait), matches, number)
-        merge_into(batch, steps, week, lambda rows: rows.distinct(), number)
+        merge_into(batch, steps, partition, lambda rows: rows.distinct(), number)
 
     relevant = events.where(has(*_STEP) & (is_cart() | is_purchase()))
     return for_each_batch(relevant.select(*_STEP), steps, add_batch)

@@ -10,7 +10,7 @@ from shoplake.analytics.reports.conversion import action_counts
 from shoplake.functions.events import conversion_rate, is_purchase, is_view
 from shoplake.functions.measures import totals
 from shoplake.functions.nulls import has
-from shoplake.functions.times import hour_start, month_start, week_start
+from shoplake.functions.times import Grain, hour_start, month_start
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.skew import lookup
 from shoplake.operators.versions import current_products
@@ -36,12 +36,12 @@ def track_category_conversion(events: DataFrame, products: DataFrame, table: Tab
     return for_each_batch(hourly, table, add_batch)
 
 
-def track_product_views(events: DataFrame, table: Table) -> DataStreamWriter:
+def track_product_views(events: DataFrame, table: Table, grain: Grain = F.to_date) -> DataStreamWriter:
     """Keep `table` at the views per product and `step_start`. A view is stored once, though periods overlap."""
     views = events.where(has("product_id", "timestamp") & is_view()).select(
         hour_start("timestamp", STEP_HOURS).alias("step_start"), "product_id", F.lit(1).cast("bigint").alias("views")
     )
-    return merge_stream(views, table, week_start("step_start"), _add_up_steps)
+    return merge_stream(views, table, grain("step_start"), _add_up_steps)
 
 
 def trending_products(product_views: DataFrame, k: int = 5) -> DataFrame:

@@ -1,11 +1,10 @@
 """Streaming landed CSV files into bronze, each file exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from shoplake.functions.casts import parse_field
-from shoplake.schemas import ARRIVED_AT, EVENT_FIELDS, ddl
+from shoplake.functions.casts import parse_fields
+from shoplake.schemas import EVENT_FIELDS, ddl
 from shoplake.sources.csv_files import EXPORT_DIALECT, TRACKER_DIALECT
 from shoplake.sources.storage import Folder
 from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, SchemaConflictError, Table
@@ -24,7 +23,7 @@ def csv_stream_scan(
     """
     as_text = dict.fromkeys(fields, "string")
     lines = _reader(spark, TRACKER_DIALECT, files_per_batch).schema(ddl(as_text)).csv(folder)
-    return lines.select(*(parse_field(F.col(name), wanted).alias(name) for name, wanted in fields.items()))
+    return lines.select(*parse_fields(fields))
 
 
 def export_stream_scan(
@@ -37,11 +36,6 @@ def export_stream_scan(
     return _reader(spark, EXPORT_DIALECT, files_per_batch).schema(ddl(fields)).csv(folder)
 
 
-def with_arrival_time(scan: DataFrame) -> DataFrame:
-    """Add `arrived_at` to a scan of files: the time at which each row's file was last written."""
-    return scan.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(ARRIVED_AT))
-
-
 def stream_append(stream: DataFrame, table: Table) -> DataStreamWriter:
     """Append `stream` to a table that must have exactly its columns, if it exists already."""
     stored = table.current()

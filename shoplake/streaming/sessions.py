@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoplake.functions.events import is_purchase
 from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
-from shoplake.functions.times import period_number, week_start
+from shoplake.functions.times import Grain, period_number
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import merge_stream
 
@@ -18,8 +18,10 @@ from shoplake.streaming.runner import merge_stream
 MAX_PAUSE = timedelta(minutes=30)
 
 
-def track_sessions(events: DataFrame, table: Table, max_pause: timedelta = MAX_PAUSE) -> DataStreamWriter:
-    """Keep `table` at each user's sessions within each week. Read it with `user_sessions`.
+def track_sessions(
+    events: DataFrame, table: Table, max_pause: timedelta = MAX_PAUSE, grain: Grain = F.to_date
+) -> DataStreamWriter:
+    """Keep `table` at each user's sessions within each partition. Read it with `user_sessions`.
 
     An event is a session of no length that fuses with the stored ones in reach, so a late event can join two.
     """
@@ -30,21 +32,21 @@ def track_sessions(events: DataFrame, table: Table, max_pause: timedelta = MAX_P
         F.lit(1).cast("bigint").alias("events"),
         or_zero(is_purchase().cast("bigint")).alias("purchases"),
     )
-    week = week_start("started_at")
+    partition = grain("started_at")
 
-    def fuse_within_weeks(pieces: DataFrame) -> DataFrame:
+    def fuse_within_partitions(pieces: DataFrame) -> DataFrame:
         # Pieces that start in the same period of `max_pause` are surely one session. Adding them up first
-        # leaves the window a few hundred rows per user and week, however busy the user is.
+        # leaves the window a few dozen rows per user and day, however busy the user is.
         slot = period_number(F.col("started_at"), max_pause)
-        slots = _add_up(pieces.withColumns({"week": week, "slot": slot}), ["user_id", "week", "slot"])
-        return _fuse(slots, ["user_id", "week"], max_pause).drop("week")
+        slots = _add_up(pieces.withColumns({"partition": partition, "slot": slot}), ["user_id", "partition", "slot"])
+        return _fuse(slots, ["user_id", "partition"], max_pause).drop("partition")
 
-    return merge_stream(moments, table, week, fuse_within_weeks)
+    return merge_stream(moments, table, partition, fuse_within_partitions)
 
 
-def user_sessions(weekly_sessions: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """All sessions, open ones included, joining those that run from one stored week into the next."""
-    return _fuse(weekly_sessions, ["user_id"], max_pause)
+def user_sessions(stored: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """All sessions, open ones included, joining those that run from one stored partition into the next."""
+    return _fuse(stored, ["user_id"], max_pause)
 
 
 def _fuse(pieces: DataFrame, keys: Sequence[str], max_pause: timedelta) -> DataFrame:

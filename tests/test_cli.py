@@ -4,7 +4,7 @@ import pytest
 
 from shoplake.cli import main
 from shoplake.sources.lake import Lake, MissingTableError, overwrite_evolving, table_scan
-from tests.support import data_dir
+from tests.support import bag, data_dir
 
 EVENTS = 2000
 
@@ -65,6 +65,16 @@ def test_each_streaming_job_fills_its_table(daily_lake, events, job, layer, tabl
     assert table_scan(daily_lake.table(layer, table)).count() > 0
 
 
+def test_landed_files_can_be_checked_line_by_line(lake, tmp_path):
+    folder = tmp_path / "landing zone"
+    (folder / "input").mkdir(parents=True)
+    # The bad user id is made up for the test.
+    (folder / "input" / "a+ b.csv").write_text("timestamp,user_id\n,1\n,guest\n")
+    main(["load-lines", str(folder), "--lake", lake.root])
+    main(["query", "csv_quarantine", "--data", f"{lake.root}/bronze", "--lake", lake.root])
+    assert bag(table_scan(lake.gold("csv_quarantine"))) == {("input/a+ b.csv", 3, "user_id", ",guest"): 1}
+
+
 def test_maintenance_names_the_folders_of_replaced_rows(spark, lake, capsys):
     for _ in range(2):
         overwrite_evolving(spark.range(1), lake.gold("report"))

@@ -147,7 +147,7 @@ def test_a_view_trends_in_four_periods(feed, table):
     assert leaders == {at(hours=-18): (1, 1)} | {at(hours=hour): (2, 2) for hour in (-12, -6, 0, 6)}
 
 
-def test_a_late_event_bridges_two_sessions_even_across_stored_weeks(feed, table):
+def test_a_late_event_bridges_two_sessions_even_across_stored_days(feed, table):
     feed(
         lambda stream: sessions.track_sessions(stream, table),
         [event(-40), event(20, "purchase"), event(50.01, None), event(None)],
