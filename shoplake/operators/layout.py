@@ -14,7 +14,7 @@ from shoplake.session import tasks_for
 _CELLS_PER_FILE = 256
 _CURVE_BITS = 63
 # Quantiles are estimated from about this many rows per bucket.
-_ROWS_PER_BUCKET = 100
+_ROWS_PER_BUCKET = 20
 
 
 def zorder_cluster(
@@ -50,8 +50,7 @@ def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) ->
     Null fails every comparison, and so lands in the first bucket.
     """
     types = dict(rows.dtypes)
-    quantiles = zip(columns, _quantiles(rows, columns, 2**bits), strict=True)
-    bounds = {name: number_array(values, types[name]) for name, values in quantiles if values}
+    bounds = {name: number_array(values, types[name]) for name, values in _quantiles(rows, columns, 2**bits).items()}
     buckets = {name: f"_bucket_{name}" for name in bounds}
     rows = rows.withColumns(dict.fromkeys(["_curve", *buckets.values()], F.lit(0).cast("bigint")))
     for bit in reversed(range(bits)):
@@ -63,9 +62,16 @@ def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) ->
     return rows
 
 
-def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> Sequence[list | None]:
-    """Per column, the lower bounds of `buckets` about equally full buckets; None if it has no values."""
+def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, list]:
+    """Per column that has values, the lower bounds of `buckets` about equally full buckets.
+
+    They come from a draw of fixed size. `percentile_approx` works in doubles, which can't tell large ids apart.
+    """
     keys = rows.select(*columns)
-    drawn = keys.sample(min(1.0, buckets * _ROWS_PER_BUCKET / max(keys.count(), 1)), seed=0)
-    shares = number_array([bucket / buckets for bucket in range(buckets)], "double")
-    return drawn.agg(*(F.percentile_approx(name, shares, 4 * buckets) for name in columns)).first()
+    drawn = keys.sample(min(1.0, buckets * _ROWS_PER_BUCKET / max(keys.count(), 1)), seed=0).toArrow()
+    ordered = {name: drawn[name].drop_null().sort() for name in columns}
+    return {
+        name: values.take([len(values) * bucket // buckets for bucket in range(buckets)]).to_pylist()
+        for name, values in ordered.items()
+        if len(values)
+    }

@@ -29,10 +29,11 @@ def test_lookups_by_either_key_skip_most_stored_files(spark, size):
     assert share_of_files_covering(index, "product_id") <= 0.45
 
 
-def test_outliers_and_nulls_do_not_spoil_the_curve(spark):
+def test_huge_ids_outliers_and_nulls_do_not_spoil_the_curve(spark):
     n = F.col("id")
     rows = spark.range(4096).select(
-        F.when(n % 64 == 0, 2**62).otherwise(n % 64).alias("a"), F.when(n % 50 != 0, F.floor(n / 64) - 30).alias("b")
+        F.when(n % 64 == 0, 2**62).otherwise(n % 64 - 30).alias("a"),
+        F.when(n % 50 != 0, F.floor(n / 64) + 2**62).alias("b"),
     )
     clustered = zorder_cluster(rows, ["a", "b"], files=32)
     assert bag(clustered) == bag(rows)
