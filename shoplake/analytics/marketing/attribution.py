@@ -25,10 +25,14 @@ def dated_touches(events: DataFrame) -> DataFrame:
     return events.where(has(*columns)).select(*columns)
 
 
+def dated_purchases(events: DataFrame) -> DataFrame:
+    """`user_id` and `timestamp` of the purchases that have both."""
+    return events.where(has("user_id", "timestamp") & is_purchase()).select("user_id", "timestamp")
+
+
 def first_purchases(events: DataFrame) -> DataFrame:
     """Per buyer, the time of their first dated purchase as `converted_at`."""
-    purchases = events.where(has("user_id", "timestamp") & is_purchase())
-    return purchases.groupBy("user_id").agg(F.min("timestamp").alias("converted_at"))
+    return dated_purchases(events).groupBy("user_id").agg(F.min("timestamp").alias("converted_at"))
 
 
 def first_last_touch_matrix(events: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def order_touch_attribution(orders: DataFrame, events: DataFrame, lookback: time
     Orders are never paired with touches. Both ends of an order's period are placed on the customer's line of
     touches, where each reads off a running count and the nearest touch inside the period.
     """
-    current = current_orders(orders, "user_id", "order_date", "total_amount")
+    current, touches = current_orders(orders, "user_id", "order_date", "total_amount"), dated_touches(events)
     ends = current.where(has("user_id", "order_date")).select(
         "order_id",
         "user_id",
@@ -71,10 +75,11 @@ def order_touch_attribution(orders: DataFrame, events: DataFrame, lookback: time
     turn = F.when(F.col("opens"), 0).when(~F.col("opens"), 2).otherwise(1)
     touch = F.when(has("channel_id"), F.struct("timestamp", "channel_id"))
     read_off = with_running(
-        union_all([ends, dated_touches(events).distinct()]).withColumn("turn", turn),
+        union_all([ends, touches]).withColumn("turn", turn),
         "user_id",
         ["timestamp", "turn"],
-        hot_key_hours(union_all([events.select("user_id"), orders.select("user_id")]).where(has("user_id")), "user_id"),
+        hot_key_hours(union_all([touches, orders]), "user_id"),
+        distinct=True,
         seen=Running(F.sum, has("channel_id").cast("bigint")),
         before=Running(F.max, touch),
         after=Running(F.min, touch, backward=True),
@@ -99,13 +104,15 @@ def multi_touch_credit(
 
     A touch serves the user's next purchase, if that comes within `lookback`. Repeated events count once.
     """
-    steps = events.where(has("user_id", "timestamp") & (has("channel_id") | is_purchase()))
+    # The steps without a channel are the conversions. A purchase that has a channel is a touch as well.
+    steps = union_all([dated_touches(events), dated_purchases(events)])
     assigned = with_running(
-        steps.groupBy("user_id", "timestamp", "channel_id").agg(F.bool_or(is_purchase()).alias("converts")),
+        steps,
         "user_id",
         "timestamp",
         hot_key_hours(steps, "user_id"),
-        converted_at=Running(F.min, F.when(F.col("converts"), F.col("timestamp")), backward=True),
+        distinct=True,
+        converted_at=Running(F.min, F.when(~has("channel_id"), F.col("timestamp")), backward=True),
     )
     age = seconds_between(F.col("timestamp"), F.col("converted_at")).cast("double")
     by_conversion = (

@@ -69,7 +69,6 @@ def _steps_per_user(events: DataFrame) -> DataFrame:
         lookup(touches, first_purchases(events), "user_id", "left")
         .where(~has("converted_at") | (F.col("timestamp") <= F.col("converted_at")))
         .select("user_id", "timestamp", "channel_id", has("converted_at").alias("converted"))
-        .distinct()
     )
     return (
         with_previous(journeys, "user_id", ["timestamp", "channel_id"], hot_key_hours(touches, "user_id"))

@@ -30,8 +30,8 @@ def running_last_touch(events: DataFrame, tiebreak: Sequence[str] = ()) -> DataF
     timed = events.withColumn("_at", undated_first(F.col("timestamp")))
     touches, others = attributable_events(timed), timed.where(~has("channel_id"))
     matched = as_of_join(
-        others.select("user_id", "_at").distinct(),
-        touches.select("user_id", "_at", *tiebreak, "channel_id").distinct(),
+        others.select("user_id", "_at"),
+        touches.select("user_id", "_at", *tiebreak, "channel_id"),
         "user_id",
         "_at",
         hot_key_hours(timed, "user_id", "_at"),

@@ -18,7 +18,7 @@ def browsing_links(events: DataFrame, within: str = "session_id") -> DataFrame:
     columns = (within, "timestamp", "product_id")
     steps = events.where(has(*columns)).select(*columns)
     return (
-        with_previous(steps.distinct(), within, ["timestamp", "product_id"], hot_key_hours(steps, within))
+        with_previous(steps, within, ["timestamp", "product_id"], hot_key_hours(steps, within))
         .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

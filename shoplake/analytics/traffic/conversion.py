@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.analytics.reports.conversion import action_counts, category_counts
+from shoplake.analytics.reports.conversion import category_counts
 from shoplake.analytics.sales.prices import dated_versions
-from shoplake.functions.events import conversion_rate, is_cart, is_purchase, is_view
+from shoplake.functions.events import action_tally, conversion_rate, is_cart, is_purchase, is_view
 from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
 from shoplake.operators.graph import ancestors
-from shoplake.operators.ordered import as_of_join, hot_key_hours
+from shoplake.operators.ordered import COPIES, as_of_join, hot_key_hours
 from shoplake.operators.unions import union_all
 from shoplake.operators.versions import current_products
 from shoplake.schemas import AMOUNT_TOTAL, UPDATED_AT
@@ -22,15 +22,19 @@ def conversion_at_event_time(events: DataFrame, products: DataFrame) -> DataFram
 
     Each event counts once. Events from before their product's first dated version drop out.
     """
-    dated = events.where(has("user_id", "product_id", "timestamp"))
+    dated = events.where(has("user_id", "product_id", "timestamp")).select("product_id", "timestamp", *action_tally())
     versions = dated_versions(products, "category_id", "base_price").withColumnRenamed(UPDATED_AT, "timestamp")
-    slices = hot_key_hours(union_all([dated.select("product_id"), products.select("product_id")]), "product_id")
-    value = F.sum(F.col("purchases") * F.col("as_of.base_price"))
+    slices = hot_key_hours(union_all([dated, products]), "product_id")
+    views, purchases = F.col("views") * F.col(COPIES), F.col("purchases") * F.col(COPIES)
     return (
-        as_of_join(action_counts(dated, ["product_id", "timestamp"]), versions, "product_id", "timestamp", slices)
+        as_of_join(dated, versions, "product_id", "timestamp", slices)
         .where(has("as_of"))
         .groupBy(F.col("as_of.category_id").alias("category_id"))
-        .agg(*totals("views", "purchases"), or_zero(value, AMOUNT_TOTAL).alias("purchase_value"))
+        .agg(
+            or_zero(F.sum(views)).alias("views"),
+            or_zero(F.sum(purchases)).alias("purchases"),
+            or_zero(F.sum(purchases * F.col("as_of.base_price")), AMOUNT_TOTAL).alias("purchase_value"),
+        )
         .select("*", conversion_rate())
     )
 

@@ -11,10 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoplake.functions.nulls import has
 from shoplake.functions.times import hour_number
 from shoplake.operators.skew import find_hot_keys, key_list
+from shoplake.operators.unions import union_all
 from shoplake.sources.scratch import cut_lineage
 
+COPIES = "copies"
+
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
 
@@ -28,7 +32,7 @@ class Running:
     without ties.
     """
 
-    aggregate: Callable[[str], Column]
+    aggregate: Callable[[Column | str], Column]
     value: Column
     backward: bool = False
     exclusive: bool = False
@@ -50,34 +54,45 @@ def with_running(
     keys: str | Sequence[str],
     order: str | Sequence[str],
     slices: Column | None,
+    distinct: bool = False,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed within each key along the ascending `order` columns.
 
     `slices` must never decrease along the order. It is null for all rows of a key that stays whole.
+
+    With `distinct`, equal rows count and come out once, with their number in `copies`. No slice can part
+    copies, so those of a sliced key are collapsed first. Other keys do it within the window's own shuffle.
     """
     keys, order = key_list(keys), key_list(order)
-    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    values = {name: measure.value for name, measure in measures.items()}
+    collapse = _collapse_copies if distinct else lambda unchanged: unchanged
+    if distinct:
+        rows = rows.withColumn(COPIES, F.lit(1))
     if slices is None:
-        return _accumulate(rows, measures, keys, order)
+        return _accumulate(collapse(rows.repartition(*keys)).withColumns(values), measures, keys, order)
 
     rows = rows.withColumns({_SLICE: slices, _IS_ROW: F.lit(True)})
-    summaries = (
-        rows.where(F.col(_SLICE).isNotNull())
-        .groupBy(*keys, _SLICE)
-        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+    sliced = collapse(rows.where(has(_SLICE)))
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+    inherited = _accumulate(summaries, measures, keys, [_SLICE], exclusive=True).withColumn(_IS_ROW, F.lit(False))
+    parts = [rows.where(~has(_SLICE)), sliced] if distinct else [rows]
+    seeded = collapse(union_all([*parts, inherited]).repartition(*keys, _SLICE)).withColumns(
+        {name: F.when(F.col(_IS_ROW), value).otherwise(F.col(name)) for name, value in values.items()}
     )
-    inherited = _accumulate(summaries, measures, keys, [_SLICE], exclusive=True)
-    seeded = rows.unionByName(inherited.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
     accumulated = _accumulate(seeded, measures, [*keys, _SLICE], order, first_by=[_IS_ROW])
     return accumulated.where(F.col(_IS_ROW)).drop(_SLICE, _IS_ROW)
 
 
-def with_previous(
-    rows: DataFrame, keys: str | Sequence[str], order: Sequence[str], slices: Column | None
-) -> DataFrame:
-    """Add `previous`: the `order` columns of the key's row before, as a struct. The order must have no ties."""
-    return with_running(rows, keys, order, slices, previous=Running(F.max, F.struct(*order), exclusive=True))
+def with_previous(rows: DataFrame, keys: str | Sequence[str], order: Sequence[str], slices: Column | None) -> DataFrame:
+    """The distinct rows with `previous`: the `order` columns of the key's row before, as a struct.
+
+    Different rows of a key must differ in their order.
+    """
+    previous = Running(F.max, F.struct(*order), exclusive=True)
+    return with_running(rows, keys, order, slices, distinct=True, previous=previous).drop(COPIES)
 
 
 def with_global_running(rows: DataFrame, order: Sequence[Column], **measures: Running) -> DataFrame:
@@ -91,18 +106,21 @@ def with_global_running(rows: DataFrame, order: Sequence[Column], **measures: Ru
 def as_of_join(
     rows: DataFrame, timeline: DataFrame, keys: str | Sequence[str], time: str, slices: Column | None
 ) -> DataFrame:
-    """Add `as_of` to `rows`: the latest `timeline` row of the same key at or before `time`, or null.
+    """The distinct `rows` with their `copies`, and with `as_of`: the key's latest `timeline` row up to `time`.
 
-    It is a struct of the timeline's columns other than the keys. Entries at the same time are compared by
-    their other columns from left to right, and the greatest wins. Both inputs are merged into one ordered
-    pass, so the cost doesn't depend on how many entries a key has.
+    That is a struct of the timeline's columns other than the keys, or null. Entries at the same time are
+    compared by their other columns from left to right, and the greatest wins. Both inputs are merged into one
+    ordered pass, so the cost doesn't depend on how many entries a key has.
     """
-    keys = key_list(keys)
-    payload = [name for name in timeline.columns if name not in (*keys, time)]
-    entries = timeline.select(*keys, time, F.struct(time, *payload).alias("_entry"))
-    merged = rows.unionByName(entries, allowMissingColumns=True)
-    matched = with_running(merged, keys, time, slices, as_of=Running(F.max, F.col("_entry")))
-    return matched.where(F.col("_entry").isNull()).drop("_entry")
+    payload = timeline.drop(*key_list(keys), time).columns
+    merged = union_all([rows, timeline.withColumn("_is_entry", F.lit(True))])
+    latest = Running(F.max, F.when(has("_is_entry"), F.struct(time, *payload)))
+    matched = with_running(merged, keys, time, slices, distinct=True, as_of=latest)
+    return matched.where(~has("_is_entry")).select(*rows.columns, COPIES, "as_of")
+
+
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
 
 
 def _accumulate(

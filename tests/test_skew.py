@@ -90,6 +90,20 @@ def test_running_measure_spreads_a_hot_key(skewed):
     assert largest_task_share(numbered.where(F.col("n") > 0)) < 0.2
 
 
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_copies_can_count_once(spark, is_sliced):
+    rows = local_table(spark, [(key, time) for key in (0, 1) for time in (1, 1, 1, 25, 25)], "key int, time int")
+    slices = F.when(F.col("key") == 0, F.floor(F.col("time") / 10)) if is_sliced else None
+    numbered = with_running(rows, "key", "time", slices, distinct=True, n=Running(F.sum, F.lit(1)))
+    expected = {(key, *step): 1 for key in (0, 1) for step in [(1, 3, 1), (25, 2, 2)]}
+    assert bag(numbered, "key", "time", "copies", "n") == expected
+
+
+def test_without_hot_keys_one_shuffle_serves_the_copies_and_both_directions(skewed):
+    measures = {"ahead": Running(F.min, F.col("id"), backward=True), "behind": Running(F.max, F.col("id"))}
+    assert physical_plan(with_running(skewed, "key", "id", None, distinct=True, **measures)).count("Exchange") == 1
+
+
 def test_global_running_numbers_rows_across_ranges(spark):
     rows = spark.range(5000).withColumn("tie", F.col("id") % 3)
     ranked = with_global_running(rows, [-F.col("tie"), F.col("id")], place=Running(F.sum, F.lit(1)))
