@@ -9,11 +9,11 @@ from shoplake.analytics.reports.segments import customer_segment, order_totals
 from shoplake.functions.measures import or_zero, sum_if
 from shoplake.functions.nulls import has
 from shoplake.functions.times import days_since, wall_clock
-from shoplake.operators.ordered import Running, with_global_running
+from shoplake.operators.ranking import with_cumulative_sums
 from shoplake.operators.skew import lookup
 from shoplake.operators.versions import current_orders
 from shoplake.schemas import AMOUNT_TOTAL
-from shoplake.sources.scratch import cut_and_measure
+from shoplake.sources.scratch import cut_lineage
 
 NO_SEGMENT = "None"
 
@@ -38,17 +38,15 @@ def rfm_quintile_scores(orders: DataFrame, as_of: date, grades: int = 5) -> Data
 
     Equal values get equal scores. Customers are counted per value, so only distinct values are ordered.
     """
-    customers, counted = cut_and_measure(rfm_measures(orders, as_of), customers=F.count("*"))
+    customers = cut_lineage(rfm_measures(orders, as_of))
     merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     stacked = customers.select("*", F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-    ranked = with_global_running(
-        stacked.groupBy("measure", "merit").count(),
-        [F.col("measure"), F.col("merit")],
-        reached=Running(F.sum, F.col("count")),
-    )
+    tallies = stacked.groupBy("measure", "merit").count()
+    ranked, totals = with_cumulative_sums(tallies, ["measure", "merit"], reached=F.col("count"))
     # The measures are ranked in one sequence, in which each earlier measure takes up one place per customer.
-    worse = F.col("reached") - F.col("count") - F.col("measure").cast("bigint") * counted["customers"]
-    score = (1 + F.floor(F.try_divide(worse * grades, F.lit(counted["customers"])))).cast("int")
+    everyone = totals["reached"] // len(merits)
+    worse = F.col("reached") - F.col("count") - F.col("measure").cast("bigint") * everyone
+    score = (1 + F.floor(F.try_divide(worse * grades, F.lit(everyone)))).cast("int")
     return (
         lookup(stacked, ranked.select("measure", "merit", score.alias("score")), ["measure", "merit"])
         .groupBy(*customers.columns)

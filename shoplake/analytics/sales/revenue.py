@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from shoplake.analytics.sales.lines import categorized_lines, line_amount
 from shoplake.functions.measures import label_by_rules, percentage
 from shoplake.functions.nulls import has
-from shoplake.operators.ordered import Running, with_global_running
-from shoplake.operators.ranking import top_k_per_group
+from shoplake.operators.ranking import top_k_per_group, with_cumulative_sums
 from shoplake.operators.versions import current_lines, current_products
 from shoplake.schemas import LINE_TOTAL
-from shoplake.sources.scratch import cut_and_measure
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -69,14 +67,9 @@ def top_products_per_category(order_items: DataFrame, products: DataFrame, k: in
 def product_abc_classes(order_items: DataFrame) -> DataFrame:
     """All products that earned anything, ranked by revenue and classed A, B or C by their cumulative share."""
     revenue = F.col("revenue")
-    earners, measured = cut_and_measure(product_sales(order_items).where(revenue > 0), total=F.sum(revenue))
-    total = F.lit(measured["total"] or 0)
-    ranked = with_global_running(
-        earners.select("product_id", "revenue"),
-        [-revenue, F.col("product_id")],
-        place=Running(F.sum, F.lit(1)),
-        reached=Running(F.sum, revenue),
-    )
+    earners = product_sales(order_items).where(revenue > 0).select("product_id", "revenue")
+    ranked, totals = with_cumulative_sums(earners, [revenue.desc(), "product_id"], place=F.lit(1), reached=revenue)
+    total = F.lit(totals["reached"])
     before = F.col("reached").cast(LINE_TOTAL) - revenue
     classes = {name: before * 100 < total * limit for name, limit in ABC_LIMITS.items()}
     return ranked.select(

@@ -15,8 +15,7 @@ from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
 from shoplake.functions.times import wall_clock
 from shoplake.operators.graph import both_ways
-from shoplake.operators.ordered import Running, with_global_running
-from shoplake.operators.ranking import top_k_per_group
+from shoplake.operators.ranking import top_k_per_group, with_cumulative_sums
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.schemas import ADD_TO_CART, PURCHASE, VIEW
@@ -45,7 +44,7 @@ def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_to
     interests = cut_lineage(_interests(interactions))
     ranks, links = side_by_side(
         events.sparkSession,
-        lambda: cut_lineage(_popularity_ranks(interests)),
+        lambda: _popularity_ranks(interests),
         lambda: cut_lineage(_undirected_links(interactions)),
     )
     known = lookup(interests, ranks, "product_id")
@@ -72,8 +71,8 @@ def _interests(interactions: DataFrame) -> DataFrame:
 
 def _popularity_ranks(interests: DataFrame) -> DataFrame:
     """Each product's `rank` from 1 by its number of users, the lower id first on a tie."""
-    order = [-F.col("count"), F.col("product_id")]
-    ranked = with_global_running(interests.groupBy("product_id").count(), order, rank=Running(F.sum, F.lit(1)))
+    audiences = interests.groupBy("product_id").count()
+    ranked, _ = with_cumulative_sums(audiences, [F.desc("count"), "product_id"], rank=F.lit(1))
     return ranked.select("product_id", "rank")
 
 

@@ -15,7 +15,6 @@ from shoplake.functions.nulls import has
 from shoplake.functions.times import hour_number
 from shoplake.operators.skew import find_hot_keys, key_list
 from shoplake.operators.unions import union_all
-from shoplake.sources.scratch import cut_lineage
 
 COPIES = "copies"
 
@@ -95,14 +94,6 @@ def with_previous(rows: DataFrame, keys: str | Sequence[str], order: Sequence[st
     return with_running(rows, keys, order, slices, distinct=True, previous=previous).drop(COPIES)
 
 
-def with_global_running(rows: DataFrame, order: Sequence[Column], **measures: Running) -> DataFrame:
-    """Running measures along one ascending order of the whole table, computed in ranges of even size."""
-    ordered = rows.withColumn("_order", F.struct(*order)).repartitionByRange("_order")
-    # Range bounds are drawn anew in every execution, so the assignment is saved before it is read twice.
-    ranged = cut_lineage(ordered.withColumn("_range", F.spark_partition_id()))
-    return with_running(ranged, [], "_order", F.col("_range"), **measures).drop("_order", "_range")
-
-
 def as_of_join(
     rows: DataFrame, timeline: DataFrame, keys: str | Sequence[str], time: str, slices: Column | None
 ) -> DataFrame:

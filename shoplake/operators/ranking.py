@@ -1,11 +1,14 @@
-"""The first few rows of a table or of each group, found without sorting everything in one place."""
+"""Ranking the rows of a table or of each group, without sorting everything in one place."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.literals import number_array
 from shoplake.operators.skew import key_list
+from shoplake.sources.scratch import cut_lineage
 
 
 def preview(rows: DataFrame, k: int = 5, order_by: Sequence[Column | str] = ()) -> DataFrame:
@@ -15,8 +18,8 @@ def preview(rows: DataFrame, k: int = 5, order_by: Sequence[Column | str] = ())
 
 def top_k(rows: DataFrame, k: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first `k` rows, numbered by `place`. Every task keeps its own best, so only `k` rows are ranked."""
-    place = F.row_number().over(Window.orderBy(*order_by))
-    return preview(rows, k, order_by).select(place.alias("place"), "*")
+    best = preview(rows, k, order_by).coalesce(1).sortWithinPartitions(*order_by)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_k_per_group(
@@ -28,3 +31,24 @@ def top_k_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*key_list(keys)).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def with_cumulative_sums(rows: DataFrame, order_by: Sequence[Column | str], **values: Column) -> tuple[DataFrame, dict]:
+    """Add the sum of each value up to every row of one table-wide order, and also return the grand totals.
+
+    The order is cut into ranges of even size, each of which is summed by its own task. A range then adds
+    the totals of the ranges before it, which are collected: one row per task. Values must not be null.
+    """
+    ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    so_far = Window.partitionBy("_range").orderBy(*order_by)
+    # Range bounds are drawn anew in every execution, so the outcome is saved before it is read twice.
+    summed = cut_lineage(ranged.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()}))
+    totals = summed.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    by_range = {row["_range"]: row.asDict() for row in totals.collect()}
+    ranges = [by_range.get(number, {}) for number in range(max(by_range, default=0) + 1)]
+
+    grand_totals = {}
+    for name, data_type in summed.select(*values).dtypes:
+        *offsets, grand_totals[name] = accumulate((total.get(name, 0) for total in ranges), initial=0)
+        summed = summed.withColumn(name, F.col(name) + number_array(offsets, data_type)[F.col("_range")])
+    return summed.drop("_range"), grand_totals

@@ -1,12 +1,14 @@
 """Joins and running aggregates that split hot keys: same results as the plain forms, in even tasks."""
 
 import random
+from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.ordered import Running, as_of_join, hot_key_slices, with_global_running, with_running
-from shoplake.operators.ranking import top_k, top_k_per_group
+from shoplake.operators.ordered import Running, as_of_join, hot_key_slices, with_running
+from shoplake.operators.ranking import top_k, top_k_per_group, with_cumulative_sums
 from shoplake.operators.skew import find_hot_keys, lookup
 from shoplake.operators.versions import current_rows
 from shoplake.session import local_table
@@ -104,11 +106,15 @@ def test_without_hot_keys_one_shuffle_serves_the_copies_and_both_directions(skew
     assert physical_plan(with_running(skewed, "key", "id", None, distinct=True, **measures)).count("Exchange") == 1
 
 
-def test_global_running_numbers_rows_across_ranges(spark):
+def test_cumulative_sums_carry_across_ranges(spark):
     rows = spark.range(5000).withColumn("tie", F.col("id") % 3)
-    ranked = with_global_running(rows, [-F.col("tie"), F.col("id")], place=Running(F.sum, F.lit(1)))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        cents = F.col("id").cast("decimal(10,0)") * Decimal("0.01")
+        ranked, totals = with_cumulative_sums(rows, [F.desc("tie"), "id"], place=F.lit(1), amount=cents)
     in_order = sorted(range(5000), key=lambda n: (-(n % 3), n))
-    assert keyed(ranked, "id", "place") == {n: place for place, n in enumerate(in_order, start=1)}
+    sums = enumerate(accumulate(Decimal(n) / 100 for n in in_order), start=1)
+    assert keyed(ranked, "id", "place", "amount") == dict(zip(in_order, sums, strict=True))
+    assert totals == {"place": 5000, "amount": Decimal(sum(in_order)) / 100}
 
 
 def test_as_of_join_takes_the_latest_entry_up_to_and_including_the_time(spark):
