@@ -52,8 +52,9 @@ def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_to
     linked = lookup(interests, steps, "product_id").select(
         "user_id", "rank", (F.col("interest") * F.col("chance")).alias("evidence")
     )
+    popular = _most_popular_gaps(interests, known, k, skip_top)
     candidates = (
-        union_all([linked, _most_popular_gaps(known, k, skip_top), known.select("user_id", "rank", "interest")])
+        union_all([linked, popular, known.select("user_id", "rank", "interest")])
         .where(F.col("rank") > skip_top)
         .groupBy("user_id", "rank")
         .agg(F.count("interest").alias("times_known"), or_zero(F.sum("evidence"), "double").alias("evidence"))
@@ -92,14 +93,14 @@ def _likely_steps(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return ranked.select(F.col("source").alias("product_id"), "rank", "chance")
 
 
-def _most_popular_gaps(known: DataFrame, k: int, skip_top: int) -> DataFrame:
+def _most_popular_gaps(interests: DataFrame, known: DataFrame, k: int, skip_top: int) -> DataFrame:
     """Ranks that are sure to include each user's `k` most popular unknown products.
 
     Each of those follows within `k` places of the skipped top or of a product that the user knows, and lies
     no further down the list than the user's known products can push it.
     """
-    counts = known.groupBy("user_id").count()
-    furthest = skip_top + k + F.col("count")
-    in_the_way = lookup(known, counts, "user_id").where(F.col("rank").between(skip_top + 1, furthest))
+    counts = interests.groupBy("user_id").count()
+    is_near_top = F.col("rank").between(skip_top + 1, skip_top + k + F.col("count"))
+    in_the_way = lookup(known, counts, "user_id", profile=interests).where(is_near_top)
     starts = in_the_way.select("user_id", "rank").union(counts.select("user_id", F.lit(skip_top)))
     return starts.select("user_id", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank"))

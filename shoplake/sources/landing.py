@@ -16,7 +16,9 @@ from shoplake.functions.text import csv_fields
 from shoplake.operators.ordered import Running, with_running
 from shoplake.operators.skew import lookup
 from shoplake.schemas import ARRIVED_AT, EVENT_FIELDS, HEADER_ALIASES
+from shoplake.session import fits_broadcast
 from shoplake.sources.csv_files import file_arrival_time
+from shoplake.sources.scratch import cut_lineage
 from shoplake.sources.storage import Folder
 
 
@@ -55,7 +57,7 @@ def bind_by_header(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> D
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
     names = F.transform(csv_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
     layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in fields))
-    layouts = _headers(lines).withColumn("names", names).select("file_path", layout.alias("layout"))
+    layouts = _sized_headers(lines).withColumn("names", names).select("file_path", layout.alias("layout"))
     positions = {name: F.get("layout", index) for index, name in enumerate(fields)}
     texts = _with_fields(lookup(_records(lines), layouts, "file_path", "left"), positions)
     return texts.select("file_path", *parse_fields(fields))
@@ -67,7 +69,7 @@ def check_lines(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> Data
     The reason is `header` for a repeated header, `field_count` if the line is shorter or longer than its
     header, and otherwise the name of the first field that doesn't fit its type.
     """
-    headers = _headers(lines).withColumn("width", F.size(csv_fields(F.col("header"))))
+    headers = _sized_headers(lines).withColumn("width", F.size(csv_fields(F.col("header"))))
     typed = {name: index for index, name in enumerate(fields) if fields[name] != "string"}
     reasons = {
         "header": F.col("line_text") == F.col("header"),
@@ -105,6 +107,12 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
 
 
+def _sized_headers(lines: DataFrame) -> DataFrame:
+    """The headers, saved if need be: the optimizer takes them for as large as all lines, too large to broadcast."""
+    headers = _headers(lines)
+    return headers if fits_broadcast(lines) else cut_lineage(headers)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).select("file_path", "line_no", "line_text")
 

@@ -4,7 +4,7 @@ A partition is an expression over the rows, such as a date. It must never be nul
 write to a table, and must give rows that belong together the same value.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,13 +36,10 @@ class IdBlocks:
 DEFAULT_BLOCKS = IdBlocks()
 
 
-def touched_partitions(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that `rows` fall in: a list as long as the calendar or the number of id blocks."""
-    values = rows.select(partition.alias(_PARTITION)).distinct()
-    touched = [name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()]
-    if None in touched:
-        raise ValueError("Every row needs a partition, but some have null")
-    return touched
+def read_touched(table: Table, rows: DataFrame, partition: Column) -> DataFrame:
+    """The stored rows of the partitions that `rows` fall in. It has no columns if the table doesn't exist."""
+    base = _partitioned_version(table)
+    return table.read(base, _touched(base, rows, partition))
 
 
 def merge_into(
@@ -64,11 +61,11 @@ def merge_into(
         return
     # This refuses a column whose type has changed, which the union below would quietly convert.
     base.evolved_schema(changes.schema)
-    touched = touched_partitions(changes if profile is None else profile, partition)
+    touched = _touched(base, changes if profile is None else profile, partition)
     merged = combine(changes.unionByName(table.read(base, touched), allowMissingColumns=True))
     schema = base.evolved_schema(merged.schema)
-    written = _write_partitions(merged, table, partition) if touched else {}
-    kept = {name: base.partitions[name] for name in base.partitions.keys() - set(touched)}
+    written = _write_partitions(merged, table, partition)
+    kept = {name: base.partitions[name] for name in base.partitions.keys() - touched}
     table.publish(base.successor(schema, kept | written, batch))
 
 
@@ -79,8 +76,9 @@ def append_unseen(rows: DataFrame, table: Table, partition: Column) -> None:
     """
     base = _partitioned_version(table)
     schema = base.evolved_schema(rows.schema)
-    touched = touched_partitions(rows, partition)
-    written = _write_partitions(_unseen(rows, table, base, touched), table, partition) if touched else {}
+    touched = _touched(base, rows, partition)
+    unseen = _without(rows, table.read(base, touched)) if touched else rows.distinct()
+    written = _write_partitions(unseen, table, partition)
     extended = {name: base.folders([name]) + folders for name, folders in written.items()}
     table.publish(base.successor(schema, base.partitions | extended))
 
@@ -103,10 +101,17 @@ def compact(table: Table, max_folders: int = 8) -> None:
         table.publish(base.successor(base.schema, base.partitions | rewritten))
 
 
-def _unseen(rows: DataFrame, table: Table, base: Version, touched: Iterable[str]) -> DataFrame:
-    if not base.folders(touched):
-        return rows.distinct()
-    stored = rows.limit(0).unionByName(table.read(base, touched), allowMissingColumns=True)
+def _touched(base: Version, rows: DataFrame, partition: Column) -> set[str]:
+    """The stored partitions that `rows` fall in. Their number is bounded by the calendar or the id blocks."""
+    if not base.partitions:
+        return set()
+    values = rows.select(partition.alias(_PARTITION)).distinct()
+    return {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()} & base.partitions.keys()
+
+
+def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct `rows` that aren't among the `stored` ones, which read null for any column they lack."""
+    stored = stored.unionByName(rows.limit(0), allowMissingColumns=True)
     # Hashes single out the few stored rows that may be repeated; the comparison itself is exact.
     fingerprint = F.xxhash64(*rows.columns).alias("_fingerprint")
     suspects = stored.select(*rows.columns, fingerprint).join(
@@ -127,8 +132,9 @@ def _partitioned_version(table: Table) -> Version:
 def _write_partitions(rows: DataFrame, table: Table, partition: Column) -> dict[str, list[str]]:
     """Write `rows` with a folder per partition. Rebalancing splits a large partition over many tasks."""
     folder = table.new_folder()
-    placed = rows.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
+    name = F.coalesce(partition.cast("string"), F.raise_error("Every row needs a partition, but one has null"))
+    placed = rows.withColumn(_PARTITION, name).hint("rebalance", _PARTITION)
     placed.write.partitionBy(_PARTITION).parquet(table.locate(folder))
     prefix = f"{_PARTITION}="
-    names = [name for name in Folder(table.spark, table.locate(folder)).names() if name.startswith(prefix)]
-    return {unquote(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
+    written = [child for child in Folder(table.spark, table.locate(folder)).names() if child.startswith(prefix)]
+    return {unquote(child.removeprefix(prefix)): [f"{folder}/{child}"] for child in written}

@@ -12,7 +12,7 @@ from shoplake.functions.times import Grain, period_number, seconds_between
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.sources.lake import append_batch
-from shoplake.sources.merge import merge_into, touched_partitions
+from shoplake.sources.merge import merge_into, read_touched
 from shoplake.sources.table import Table
 from shoplake.streaming.runner import for_each_batch
 
@@ -36,7 +36,7 @@ def match_carts_to_purchases(
 
     def add_batch(batch: DataFrame, number: int) -> None:
         reach = batch.select(F.explode(F.array(time - max_wait, time, time + max_wait)).alias("timestamp"))
-        earlier = steps.read(steps.current(), touched_partitions(reach, partition))
+        earlier = read_touched(steps, reach, partition)
         # Matches go first. If the job stops in between, the batch is replayed against the same earlier steps.
         append_batch(_new_matches(batch, earlier, max_wait), matches, number)
         merge_into(batch, steps, partition, lambda rows: rows.distinct(), number)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoplake.session import local_table
@@ -163,7 +164,7 @@ def test_compaction_leaves_tidy_partitions_alone(spark, table):
 
 def test_writes_that_would_corrupt_partitions_are_refused(spark, lake, table):
     rows = tallies(spark, ("mon", 1, 1))
-    with pytest.raises(ValueError, match="null"):
+    with pytest.raises(SparkRuntimeException, match="needs a partition"):
         merge_into(tallies(spark, (None, 1, 1)), table, F.col("day"), add_up)
     merge_into(rows, table, F.col("day"), add_up)
     with pytest.raises(ValueError, match="appended"):

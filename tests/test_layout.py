@@ -37,7 +37,8 @@ def test_huge_ids_outliers_and_nulls_do_not_spoil_the_curve(spark):
     )
     clustered = zorder_cluster(rows, ["a", "b"], files=32)
     assert bag(clustered) == bag(rows)
-    index = clustered.withColumn("file_no", F.spark_partition_id()).toPandas()
+    # Pandas holds a column with nulls as floats, which can't tell the huge ids apart.
+    index = clustered.withColumns({"file_no": F.spark_partition_id(), "b": F.col("b") - 2**62}).toPandas()
     assert max(share_of_files_covering(index, "a"), share_of_files_covering(index, "b")) <= 0.45
 
 
