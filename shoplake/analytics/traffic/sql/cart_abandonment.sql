@@ -2,7 +2,7 @@ WITH additions AS (
     SELECT DISTINCT user_id, product_id, timestamp
     FROM clickstream
     WHERE action = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL AND timestamp IS NOT NULL
-), judged AS (
+), outcomes AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM clickstream p
         WHERE p.action = 'purchase' AND p.user_id = c.user_id AND p.product_id = c.product_id
@@ -12,5 +12,5 @@ WITH additions AS (
 )
 SELECT product_id, count(*) AS carts, count(*) FILTER (is_abandoned) AS abandoned,
        count(DISTINCT user_id) FILTER (is_abandoned) AS abandoning_users, abandoned / carts * 100 AS abandoned_pct
-FROM judged
+FROM outcomes
 GROUP BY product_id

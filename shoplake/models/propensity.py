@@ -1,4 +1,4 @@
-"""How likely a visit is to end in a purchase, judged by its very first event."""
+"""How likely a visit is to end in a purchase, going by its very first event."""
 
 from datetime import date
 

@@ -8,12 +8,12 @@ from shoplake.sources.raw import read_table, read_tables
 
 
 def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recent session's chance of a purchase, judged by its opening event."""
+    """Each recent session's chance of a purchase, going by its opening event."""
     return propensity.session_purchase_propensity(read_table(spark, data_dir, "clickstream"), TRAINING_CUTOFF)
 
 
 def repeat_order_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of ordering again in the last month, judged by the months before."""
+    """Each customer's chance of ordering again in the last month, going by the months before."""
     return repeat_orders.repeat_order_prediction(read_table(spark, data_dir, "shop_orders"), LAST_MONTH_START)
 
 

@@ -8,7 +8,7 @@ REPORT_DATE = date(2026, 7, 1)
 LAST_QUARTER_START = date(2026, 4, 1)
 LAST_MONTH_START = date(2026, 6, 1)
 
-# Models of browsing learn from events before this day, which leaves two months to judge them on.
+# Models of browsing learn from events before this day, which leaves two months to test them on.
 TRAINING_CUTOFF = date(2026, 5, 1)
 
 # The demand forecast covers the last four weeks of the period.
