@@ -9,7 +9,7 @@ from shoplake.functions.events import earliest, is_purchase, latest
 from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
 from shoplake.functions.times import SECONDS_PER_HOUR, seconds_between
-from shoplake.operators.ordered import Running, hot_key_hours, with_running
+from shoplake.operators.ordered import Running, time_slices, with_running
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.operators.versions import current_orders
@@ -78,7 +78,7 @@ def order_touch_attribution(orders: DataFrame, events: DataFrame, lookback: time
         union_all([ends, touches]).withColumn("turn", turn),
         "user_id",
         ["timestamp", "turn"],
-        hot_key_hours(union_all([touches, orders]), "user_id"),
+        time_slices(union_all([touches, orders.withColumnRenamed("order_date", "timestamp")]), "user_id"),
         distinct=True,
         seen=Running(F.sum, has("channel_id").cast("bigint")),
         before=Running(F.max, touch),
@@ -110,7 +110,7 @@ def multi_touch_credit(
         steps,
         "user_id",
         "timestamp",
-        hot_key_hours(steps, "user_id"),
+        time_slices(steps, "user_id"),
         distinct=True,
         converted_at=Running(F.min, F.when(~has("channel_id"), F.col("timestamp")), backward=True),
     )

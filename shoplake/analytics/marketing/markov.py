@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.analytics.marketing.attribution import dated_touches, first_purchases
 from shoplake.functions.nulls import has
-from shoplake.operators.ordered import hot_key_hours, with_previous
+from shoplake.operators.ordered import time_slices, with_previous
 from shoplake.operators.skew import lookup
 from shoplake.session import local_table
 from shoplake.sources.scratch import cut_lineage
@@ -71,7 +71,7 @@ def _steps_per_user(events: DataFrame) -> DataFrame:
         .select("user_id", "timestamp", "channel_id", has("converted_at").alias("converted"))
     )
     return (
-        with_previous(journeys, "user_id", ["timestamp", "channel_id"], hot_key_hours(touches, "user_id"))
+        with_previous(journeys, "user_id", ["timestamp", "channel_id"], time_slices(touches, "user_id"))
         .groupBy("user_id", "converted", F.col("previous.channel_id").alias("source"), "channel_id")
         .agg(F.count("*").alias("steps"), F.max("timestamp").alias("timestamp"))
     )

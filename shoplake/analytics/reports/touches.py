@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.nulls import has
 from shoplake.functions.times import undated_first
-from shoplake.operators.ordered import as_of_join, hot_key_hours
+from shoplake.operators.ordered import as_of_join, time_slices
 from shoplake.operators.skew import lookup
 
 
@@ -34,7 +34,7 @@ def running_last_touch(events: DataFrame, tiebreak: Sequence[str] = ()) -> DataF
         touches.select("user_id", "_at", *tiebreak, "channel_id"),
         "user_id",
         "_at",
-        hot_key_hours(timed, "user_id", "_at"),
+        time_slices(timed, "user_id", "_at"),
     )
     inherited = matched.select("user_id", "_at", F.col("as_of.channel_id").alias("last_touch"))
     tagged = touches.withColumn("last_touch", F.col("channel_id"))

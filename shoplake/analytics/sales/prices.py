@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.nulls import has
 from shoplake.operators.cleaning import clean_products
-from shoplake.operators.ordered import Running, hot_key_hours, with_previous, with_running
+from shoplake.operators.ordered import Running, time_slices, with_previous, with_running
 from shoplake.operators.versions import current_rows
 from shoplake.schemas import UPDATED_AT
 
@@ -20,7 +20,7 @@ def product_price_history(products: DataFrame) -> DataFrame:
 
     A period is valid from its first version until, but not including, `valid_to`; the last is open.
     """
-    slices = hot_key_hours(products.where(has("product_id")), "product_id", UPDATED_AT)
+    slices = time_slices(products.where(has("product_id")), "product_id", UPDATED_AT)
     terms = F.struct("category_id", F.col("base_price").alias("price"), "cost_price")
     versions = dated_versions(products, "category_id", "base_price", "cost_price").select(
         "product_id", UPDATED_AT, terms.alias("terms")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.events import is_view
 from shoplake.functions.nulls import has
 from shoplake.operators.graph import page_rank
-from shoplake.operators.ordered import hot_key_hours, with_previous
+from shoplake.operators.ordered import time_slices, with_previous
 from shoplake.operators.pairs import OverlapRule, overlapping_pairs
 from shoplake.sources.scratch import cut_lineage
 
@@ -18,7 +18,7 @@ def browsing_links(events: DataFrame, within: str = "session_id") -> DataFrame:
     columns = (within, "timestamp", "product_id")
     steps = events.where(has(*columns)).select(*columns)
     return (
-        with_previous(steps, within, ["timestamp", "product_id"], hot_key_hours(steps, within))
+        with_previous(steps, within, ["timestamp", "product_id"], time_slices(steps, within))
         .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

@@ -11,7 +11,7 @@ from shoplake.functions.events import action_tally, conversion_rate, is_cart, is
 from shoplake.functions.measures import or_zero, totals
 from shoplake.functions.nulls import has
 from shoplake.operators.graph import ancestors
-from shoplake.operators.ordered import COPIES, as_of_join, hot_key_hours
+from shoplake.operators.ordered import COPIES, as_of_join, time_slices
 from shoplake.operators.unions import union_all
 from shoplake.operators.versions import current_products
 from shoplake.schemas import AMOUNT_TOTAL, UPDATED_AT
@@ -24,7 +24,7 @@ def conversion_at_event_time(events: DataFrame, products: DataFrame) -> DataFram
     """
     dated = events.where(has("user_id", "product_id", "timestamp")).select("product_id", "timestamp", *action_tally())
     versions = dated_versions(products, "category_id", "base_price").withColumnRenamed(UPDATED_AT, "timestamp")
-    slices = hot_key_hours(union_all([dated, products]), "product_id")
+    slices = time_slices(union_all([dated, products.withColumnRenamed(UPDATED_AT, "timestamp")]), "product_id")
     views, purchases = F.col("views") * F.col(COPIES), F.col("purchases") * F.col(COPIES)
     return (
         as_of_join(dated, versions, "product_id", "timestamp", slices)

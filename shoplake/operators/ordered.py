@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplake.functions.nulls import has
-from shoplake.functions.times import hour_number
+from shoplake.functions.times import SECONDS_PER_HOUR, hour_number
 from shoplake.operators.skew import find_hot_keys, key_list
 from shoplake.operators.unions import union_all
 
@@ -43,9 +43,14 @@ def hot_key_slices(profile: DataFrame, keys: str | Sequence[str], slice_by: Colu
     return None if is_hot is None else F.when(is_hot, slice_by)
 
 
-def hot_key_hours(profile: DataFrame, keys: str | Sequence[str], time: str = "timestamp") -> Column | None:
-    """Slices of one hour for the keys that are hot in `profile`."""
-    return hot_key_slices(profile, keys, hour_number(time))
+def time_slices(profile: DataFrame, keys: str | Sequence[str], time: str = "timestamp") -> Column | None:
+    """Slices of an hour for the keys that are hot in `profile`, and of a second where even the hour is hot."""
+    hour = hour_number(time)
+    hours = hot_key_slices(profile, keys, hour * SECONDS_PER_HOUR)
+    is_hot_hour = None if hours is None else find_hot_keys(profile, [*key_list(keys), hour])
+    if is_hot_hour is None:
+        return hours
+    return hours + F.when(is_hot_hour, F.minute(time) * 60 + F.second(time)).otherwise(0)
 
 
 def with_running(

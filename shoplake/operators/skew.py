@@ -17,12 +17,12 @@ SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
-def key_list(keys: str | Sequence[str]) -> list[str]:
-    """One column name or several, as a list."""
+def key_list(keys: str | Sequence) -> list:
+    """One column or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: str | Sequence[Column | str]) -> Column | None:
     """A test for the keys that would fill half a shuffle task by themselves, or None if there are none.
 
     Reads the key columns once. There can be at most two such keys per task, which bounds what is collected.

@@ -5,9 +5,11 @@ from decimal import Decimal
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplake.operators.ordered import Running, as_of_join, hot_key_slices, with_running
+from shoplake.functions.times import wall_clock
+from shoplake.operators.ordered import Running, as_of_join, hot_key_slices, time_slices, with_running
 from shoplake.operators.ranking import top_k, top_k_per_group, with_cumulative_sums
 from shoplake.operators.skew import find_hot_keys, lookup
 from shoplake.operators.versions import current_rows
@@ -92,6 +94,16 @@ def test_running_measure_spreads_a_hot_key(skewed):
     assert largest_task_share(numbered.where(F.col("n") > 0)) < 0.2
 
 
+@pytest.mark.parametrize("seconds_apart", ["100", "0.01"])
+def test_time_slices_spread_a_hot_key_over_months_or_within_an_hour(skewed, seconds_apart):
+    offset = F.make_dt_interval(secs=F.col("id") * Decimal(seconds_apart))
+    events = skewed.withColumn("timestamp", wall_clock(at()) + offset)
+    numbered = with_running(events, "key", "timestamp", time_slices(events, "key"), n=Running(F.sum, F.lit(1)))
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("timestamp"))
+    assert keyed(numbered, "id", "n") == keyed(events.withColumn("n", plain), "id", "n")
+    assert largest_task_share(numbered.where(F.col("n") > 0)) < 0.2
+
+
 @pytest.mark.parametrize("is_sliced", [False, True])
 def test_copies_can_count_once(spark, is_sliced):
     rows = local_table(spark, [(key, time) for key in (0, 1) for time in (1, 1, 1, 25, 25)], "key int, time int")
