@@ -27,6 +27,8 @@ def zorder_cluster(
 
     Rows that agree in all columns may continue in the next partition, so even a hot value is written by many
     tasks. `keep_together` gives that up for the guarantee that they share one.
+
+    `files` may be left out for rows that are read from files, whose size is known without computing them.
     """
     files = files or tasks_for(rows)
     placed, order = rows, list(columns)

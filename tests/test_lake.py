@@ -15,6 +15,7 @@ from shoplake.sources.lake import (
     adopt_parquet,
     append_batch,
     append_evolving,
+    create_if_absent,
     optional_table_scan,
     overwrite_evolving,
     stage_overwrite,
@@ -57,6 +58,14 @@ def test_an_empty_append_leaves_no_trace(spark, table):
     assert not Path(table.path).exists()
 
 
+def test_a_table_can_be_created_empty_without_touching_an_existing_one(spark, table):
+    create_if_absent(table, spark.range(0).schema)
+    assert table_scan(table).dtypes == [("id", "bigint")] and table_scan(table).isEmpty()
+    append_evolving(spark.range(1), table)
+    create_if_absent(table, spark.range(0).toDF("other").schema)
+    assert bag(table_scan(table)) == {(0,): 1}
+
+
 def test_a_conflicting_type_is_refused_before_anything_is_written(spark, table):
     append_evolving(local_table(spark, [(1,)], "a int"), table)
     for write in (append_evolving, overwrite_evolving):
@@ -178,6 +187,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
 
 
+def test_one_machine_gets_a_temporary_folder_if_none_is_named():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session), shared_folder(session)] == chosen * 2
+    assert Path(chosen[0]).is_dir()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
