@@ -1,5 +1,7 @@
 """Graph algorithms as joins and aggregates over a table of links with the columns `source` and `target`."""
 
+from collections.abc import Hashable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def _small_components(links: DataFrame) -> DataFrame:
     """Components by union-find, for a graph that was counted and found small."""
     parents = {}
 
-    def root(node):
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]

@@ -37,7 +37,8 @@ def with_cumulative_sums(rows: DataFrame, order_by: Sequence[Column | str], **va
     """Add the sum of each value up to every row of one table-wide order, and also return the grand totals.
 
     The order is cut into ranges of even size, each of which is summed by its own task. A range then adds
-    the totals of the ranges before it, which are collected: one row per task. Values must not be null.
+    the totals of the ranges before it, which are collected: one row per task. Values must not be null,
+    and their names must be new.
     """
     ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
     so_far = Window.partitionBy("_range").orderBy(*order_by)

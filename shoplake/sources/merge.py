@@ -4,6 +4,7 @@ A partition is an expression over the rows, such as a date. It must never be nul
 write to a table, and must give rows that belong together the same value.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -15,6 +16,8 @@ from shoplake.session import run_concurrently
 from shoplake.sources.storage import Folder
 from shoplake.sources.table import WHOLE_TABLE, Table, Version
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "part"
 
 
@@ -58,6 +61,7 @@ def merge_into(
     """
     base = _partitioned_version(table)
     if base.holds_batch(batch):
+        log.warning("%s: batch %d is skipped, as the table holds those up to %d", table.path, batch, base.last_batch)
         return
     # This refuses a column whose type has changed, which the union below would quietly convert.
     base.evolved_schema(changes.schema)

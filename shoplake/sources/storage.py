@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -54,5 +55,5 @@ class Folder:
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)
