@@ -122,3 +122,10 @@ def test_removal_effects_equal_those_of_removing_each_channel(spark):
 def test_no_channel_gets_credit_if_nobody_converts(spark):
     events = make(spark, "clickstream", [{"user_id": 1, "timestamp": at(), "channel_id": 2, "action": "view"}])
     assert bag(markov.markov_channel_attribution(events)) == {(2, 1, None, None): 1}
+
+
+def test_a_chain_with_too_many_channels_is_refused_instead_of_cut_short(spark, monkeypatch):
+    monkeypatch.setattr(markov, "MAX_CHANNELS", 2)
+    events = make(spark, "clickstream", [{"user_id": 1, "timestamp": at(), "channel_id": n} for n in range(3)])
+    with pytest.raises(ValueError, match="more than 2"):
+        markov.markov_channel_attribution(events)

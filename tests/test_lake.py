@@ -151,6 +151,15 @@ def test_append_unseen_treats_null_as_a_value(spark, table):
     assert bag(table_scan(table)) == {("mon", None, 1): 1, ("mon", 1, None): 1, ("tue", None, 1): 1}
 
 
+def test_partitioned_writes_admit_new_columns_but_not_new_types(spark, table):
+    append_unseen(tallies(spark, ("mon", 1, None)).drop("n"), table, F.col("day"))
+    wider = tallies(spark, ("mon", 1, None), ("mon", 1, 5))
+    append_unseen(wider, table, F.col("day"))
+    assert bag(table_scan(table)) == bag(wider)
+    with pytest.raises(SchemaConflictError):
+        merge_into(wider.withColumn("key", F.col("key").cast("smallint")), table, F.col("day"), add_up)
+
+
 def test_compaction_keeps_the_rows_and_remembers_the_batches(spark, table):
     for batch in range(3):
         append_batch(spark.range(batch, batch + 1), table, batch)

@@ -13,7 +13,7 @@ from shoplake.analytics.sales.lines import daily_category_units
 from shoplake.functions.times import wall_clock
 from shoplake.models import queries
 from shoplake.models.clusters import MEASURES, rfm_clusters
-from shoplake.models.demand import extend_series
+from shoplake.models.demand import category_demand_forecast, extend_series
 from shoplake.models.propensity import session_purchase_propensity
 from shoplake.models.recommendations import product_recommendations
 from shoplake.models.repeat_orders import repeat_order_prediction
@@ -149,6 +149,22 @@ def test_the_forecast_beats_repeating_the_last_week(spark, folder):
     assert forecast.forecast_units.sum() == pytest.approx(forecast.actual_units.sum(), rel=0.2)
 
 
+def test_later_rows_change_neither_the_forecast_nor_the_recommendations(spark):
+    names = ("shop_orders", "order_items", "products", "clickstream")
+    orders, lines, products, events = read_tables(spark, data_dir("sf0.001"), *names)
+    orders = current_rows(orders, "order_id")
+    forecasts = (
+        category_demand_forecast(seen, lines, products, FORECAST_START).drop("actual_units").toArrow()
+        for seen in (orders, orders.where(F.col("order_date") < wall_clock(FORECAST_START)))
+    )
+    assert_same_rows(*forecasts)
+    suggestions = (
+        product_recommendations(seen, TRAINING_CUTOFF).toArrow()
+        for seen in (events, events.where(F.col("timestamp") < wall_clock(TRAINING_CUTOFF)))
+    )
+    assert_same_rows(*suggestions)
+
+
 def test_a_series_is_extended_with_its_weekly_pattern():
     week = np.array([5.0, 4, 4, 5, 6, 9, 8])
     assert extend_series(np.tile(week, 20)[3:], 14) == pytest.approx(np.tile(week, 2), rel=0.05)
