@@ -1,17 +1,13 @@
 """Graph algorithms as joins and aggregates over a table of links with the columns `source` and `target`."""
 
-from collections.abc import Hashable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import sum_if
 from shoplake.operators.skew import lookup
-from shoplake.session import cached, local_table, side_by_side, tasks_for
+from shoplake.session import cached, side_by_side, tasks_for
 from shoplake.sources.scratch import checkpoint, cut_and_measure, cut_lineage
 
-# A graph that has contracted to this many links is finished in memory, which saves a tail of tiny passes.
-FINISH_LINKS = 20_000
 # The links out of one node are shared among tasks in lanes of about this many.
 LINKS_PER_LANE = 20_000
 
@@ -23,20 +19,21 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("source", "target"), turned)), *others)
 
 
-def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for every node that is linked to another. A component is named by one member.
 
     Randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbor with the
     lowest hash, and the same is done to the graph of the resulting groups. The graph shrinks by a constant
-    share each time, so even a long chain takes a logarithmic number of passes.
+    share each time, so even a long chain takes a logarithmic number of passes. In every other pass a node may
+    not choose itself, which gathers all the leaves of a star at once. No link ever leaves the executors.
     """
-    remaining = _save_proper_links(both_ways(links))
+    remaining = _save_proper_links(both_ways(links.select("source", "target")))
     contractions = []
-    while not contractions or remaining.count() > finish_links:
-        contractions.append(cut_lineage(_lowest_neighbors(remaining, seed=len(contractions))))
+    while not contractions or not remaining.isEmpty():
+        contractions.append(cut_lineage(_lowest_neighbors(remaining, turn=len(contractions))))
         remaining = _save_proper_links(_between_groups(remaining, contractions[-1]))
 
-    components = _small_components(remaining)
+    components = contractions.pop()
     for groups in reversed(contractions):
         later = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         merged = lookup(groups, later, "component", "left")
@@ -83,26 +80,10 @@ def _save_proper_links(links: DataFrame) -> DataFrame:
     return cut_lineage(links.where(F.col("source") != F.col("target")).distinct())
 
 
-def _small_components(links: DataFrame) -> DataFrame:
-    """Components by union-find, for a graph that was counted and found small."""
-    parents = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for source, target in links.collect():
-        parents[root(source)] = root(target)
-    node_type = dict(links.dtypes)["source"]
-    rows = [(node, root(node)) for node in parents]
-    return local_table(links.sparkSession, rows, f"node {node_type}, component {node_type}")
-
-
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
-    neighborhood = links.select(F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("near"))
-    return neighborhood.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("component"))
+def _lowest_neighbors(links: DataFrame, turn: int) -> DataFrame:
+    choices = F.col("target") if turn % 2 else F.explode(F.array("source", "target"))
+    neighborhood = links.select(F.col("source").alias("node"), choices.alias("near"))
+    return neighborhood.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(turn), "near")).alias("component"))
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:

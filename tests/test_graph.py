@@ -15,14 +15,13 @@ from shoplake.session import local_table
 from tests.support import at, bag, keyed, make
 
 
-@pytest.mark.parametrize("finish_links", [0, graph.FINISH_LINKS])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, finish_links):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = list(itertools.pairwise(range(40)))
     star = [(100, leaf) for leaf in range(101, 160)]
     odd = [(200, 201), (201, 202), (202, 200), (201, 200), (200, 201), (300, 300), (400, None)]
     links = local_table(spark, chain + star + odd, "source bigint, target bigint")
     members = defaultdict(set)
-    for node, component in keyed(graph.connected_components(links, finish_links), "node", "component").items():
+    for node, component in keyed(graph.connected_components(links), "node", "component").items():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(40)), set(range(100, 160)), {200, 201, 202}]
 
