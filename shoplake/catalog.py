@@ -9,10 +9,12 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import shoplake
+from shoplake import analytics, functions, models, operators, plans, sources
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SHOP_PACKAGES = (analytics, functions, models, operators, plans, sources)
+
 
 def queries_in(*modules: ModuleType) -> dict[str, Query]:
     """The public functions that `modules` define, by name."""
@@ -25,8 +27,12 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
-    """The library's queries by name."""
-    names = (module.name for module in pkgutil.walk_packages(shoplake.__path__, "shoplake."))
+    """The queries over the shop's tables by name."""
+    names = (
+        module.name
+        for package in SHOP_PACKAGES
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return queries_in(*(importlib.import_module(name) for name in names if name.endswith(".queries")))
 
 

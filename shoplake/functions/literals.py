@@ -8,5 +8,8 @@ from pyspark.sql import functions as F
 
 
 def number_array(values: Iterable[float | Decimal], data_type: str) -> Column:
-    """A constant array of finite numbers. It reaches the JVM as one text; `lit` makes a call per element."""
-    return F.expr(f"array({', '.join(f'CAST({value} AS {data_type})' for value in values)})")
+    """A constant array of finite numbers.
+
+    It is one text in the plan, which the optimizer folds into one literal, so planning doesn't slow with its length.
+    """
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), f"array<{data_type}>")

@@ -1,12 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive the loss of any executor."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shoplake.sources.storage import Folder
+from shoplake.sources.storage import Folder, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,12 +45,43 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     They are written as Parquet, so later joins are planned with their true size. A checkpoint keeps the
     estimate of the plan behind it, which multiplies with every join.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _save(rows, scratch_folder(rows.sparkSession))
 
 
 def cut_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`cut_lineage`, also returning the values of table-wide aggregates over the saved rows."""
     saved = cut_lineage(rows)
     return saved, saved.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+
+
+class Workspace:
+    """The intermediate tables of a job with many steps, which are removed when the `with` block ends.
+
+    Inside the block Spark also drops each step's shuffle files as soon as the step is done, so the job needs the
+    disk of its largest step and not of all together. Save what must outlive the block with `cut_lineage`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[ScratchFolder] = []
+
+    def __enter__(self) -> Self:
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        for folder in self._folders:
+            folder.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """`cut_lineage` for rows that are only needed inside the block."""
+        folder = ScratchFolder(Folder(self._spark, shared_folder(self._spark)))
+        self._folders.append(folder)
+        return _save(rows, folder.path)
+
+
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

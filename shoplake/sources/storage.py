@@ -57,3 +57,18 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)
+
+
+class ScratchFolder:
+    """A new folder inside `parent` that can be given up before the application ends."""
+
+    def __init__(self, parent: Folder):
+        self._parent = parent
+        self._made = parent.create_scratch()
+
+    @property
+    def path(self) -> str:
+        return self._made
+
+    def remove(self) -> None:
+        self._parent._files.delete(self._parent._path_class(self._made), True)
