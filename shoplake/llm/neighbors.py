@@ -1,11 +1,13 @@
-"""Nearest neighbours by inner product, from one vantage-point tree per shard (Yianilos, 1993).
+"""Nearest neighbours by inner product, from vantage-point trees per shard (Yianilos, 1993).
 
-An inner product is no distance. But if a shard's vectors are scaled by its longest and given one more coordinate
+An inner product is no distance. But if a tree's vectors are scaled by its longest and given one more coordinate
 that brings each to length one, the largest inner product with a query is the smallest Euclidean distance from its
-direction (Bachrach et al., 2014), and the triangle inequality applies.
+direction (Bachrach et al., 2014), and the triangle inequality applies. One very long vector would squeeze the others
+into a point, so a shard has a tree for each `band` of similar lengths: just one if the vectors are normalized.
 
 A tree needs no pointers. A subtree is a range of `slot`s: first its vantage point, then the half of the others that
-lie within the vantage point's `radius`, then the half beyond. So an index is a plain table that can be stored.
+lie within the vantage point's `radius`, then the half beyond. Equal vectors share a slot, so they are found together.
+An index is therefore a plain table that can be stored.
 """
 
 import math
@@ -22,11 +24,12 @@ from shoplake.sources.scratch import cut_lineage
 SHARD_COMPONENTS = 1 << 20
 QUERY_BLOCK = 1024
 LEAF_SIZE = 128
-RELAXATION = 4.0
+BANDS_PER_DOUBLING = 4
+RELAXATION = 2.0
 
 # Distances come from inner products, which costs half of their digits near zero.
 _ROUNDING = 1e-6
-_INDEX = "shard int, slot long, vec_id long, vector array<double>, radius double"
+_INDEX = "shard int, band long, slot long, vec_id long, vector array<double>, radius double"
 
 
 def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -39,7 +42,9 @@ def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, le
         raise ValueError("A leaf must hold at least two vectors")
     usable = _usable(vectors)
     shards = math.ceil((usable.agg(F.sum(F.size("vector"))).first()[0] or 1) / shard_components)
-    sharded = usable.withColumn("shard", _part(shards)).groupBy("shard", F.size("vector"))
+    length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
+    band = F.floor(F.log2(length) * BANDS_PER_DOUBLING + 0.5)
+    sharded = usable.withColumns({"shard": _part(shards), "band": band}).groupBy("shard", "band", F.size("vector"))
     return cut_lineage(sharded.applyInArrow(lambda shard: _grow_tree(shard, leaf_size), _INDEX))
 
 
@@ -61,13 +66,15 @@ def search(
     asked = usable.withColumn("block", _part(blocks)).withColumn("shard", _every(shards))
     keys = "shard", "block", F.size("vector")
 
-    def search_tree(tree: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(tree) or not len(block):
+    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(shard) or not len(block):
             return _hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return _TreeSearch(tree.sort_by("slot"), block, k, relaxation).run()
+        bands = shard["band"].to_numpy()
+        searches = (_TreeSearch(shard.filter(bands == band), block, k, relaxation) for band in np.unique(bands))
+        return pa.concat_tables(one.run() for one in searches)
 
     pairs = trees.groupBy(*keys).cogroup(asked.groupBy(*keys))
-    found = pairs.applyInArrow(search_tree, "query_id long, vec_id long, score double")
+    found = pairs.applyInArrow(search_shard, "query_id long, vec_id long, score double")
     best = top_k_per_group(found, "query_id", k, [F.desc("score"), "vec_id"])
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -110,10 +117,11 @@ def _middle(start: int, end: int) -> int:
 
 def _grow_tree(shard: pa.Table, leaf_size: int) -> pa.Table:
     shard = _one_per_id(shard)
-    lengths = np.linalg.norm(_matrix(shard), axis=1)
-    points = np.column_stack((_matrix(shard), np.sqrt(lengths.max() ** 2 - lengths**2))) / lengths.max()
-    order, radii = np.arange(len(shard)), np.full(len(shard), np.nan)
-    pending = [(0, len(shard))]
+    distinct, point_of_row = np.unique(_matrix(shard), axis=0, return_inverse=True)
+    lengths = np.linalg.norm(distinct, axis=1)
+    points = np.column_stack((distinct / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)))
+    order, radii = np.arange(len(points)), np.full(len(points), np.nan)
+    pending = [(0, len(points))]
     while pending:
         start, end = pending.pop()
         if end - start > leaf_size:
@@ -124,8 +132,15 @@ def _grow_tree(shard: pa.Table, leaf_size: int) -> pa.Table:
             order[start:end] = np.append(vantage, others[nearest_first])
             radii[start] = distances[nearest_first[middle - start - 1]]
             pending += [(start + 1, middle), (middle, end)]
-    tree = shard.select(["shard", "vec_id", "vector"]).take(order)
-    return tree.append_column("slot", [np.arange(len(tree))]).append_column("radius", pa.array(radii, from_pandas=True))
+    slots = np.argsort(order)[point_of_row]
+    return shard.append_column("slot", [slots]).append_column("radius", pa.array(radii[slots], from_pandas=True))
+
+
+def _possible_neighbors(tree: pa.Table, k: int) -> pa.Table:
+    """A tree's rows in order. Equal vectors always tie, so only their `k` smallest ids and the query's own matter."""
+    tree = tree.sort_by([("slot", "ascending"), ("vec_id", "ascending")])
+    slots = tree["slot"].to_numpy()
+    return tree.filter(np.arange(len(slots)) - np.searchsorted(slots, slots) <= k)
 
 
 def _hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
@@ -136,8 +151,10 @@ class _TreeSearch:
     """A block of queries going through one tree together, each keeping its `k` best so far."""
 
     def __init__(self, tree: pa.Table, block: pa.Table, k: int, relaxation: float):
-        block = _one_per_id(block)
-        self._ids, self._vectors, self._radii = tree["vec_id"].to_numpy(), _matrix(tree), tree["radius"].to_numpy()
+        block, tree = _one_per_id(block), _possible_neighbors(tree, k)
+        self._ids, self._vectors = tree["vec_id"].to_numpy(), _matrix(tree)
+        self._first_rows = np.flatnonzero(np.diff(tree["slot"], prepend=-1, append=-1))
+        self._radii = tree["radius"].to_numpy()[self._first_rows[:-1]]
         self._query_ids, self._queries = block["vec_id"].to_numpy(), _matrix(block)
         self._scales = np.linalg.norm(self._queries, axis=1) * np.linalg.norm(self._vectors, axis=1).max()
         self._relaxation = relaxation
@@ -147,7 +164,7 @@ class _TreeSearch:
     def run(self) -> pa.Table:
         """Every query first goes down to its own leaf, which gives it a distance to prune the other subtrees by."""
         postponed = []
-        self._descend(0, len(self._ids), np.arange(len(self._queries)), postponed)
+        self._descend(0, len(self._radii), np.arange(len(self._queries)), postponed)
         for subtree in reversed(postponed):
             self._explore(*subtree)
         queries, ranks = np.nonzero(self._best_scores > -np.inf)
@@ -179,6 +196,7 @@ class _TreeSearch:
         return np.sqrt(np.maximum(0, 2 - 2 * scores / self._scales[active]))
 
     def _offer(self, start: int, end: int, active: np.ndarray) -> np.ndarray:
+        start, end = self._first_rows[[start, end]]
         # Unlike a matrix product, this sums every pair in the same order, so equal vectors tie exactly.
         scores = np.einsum("qd,vd->qv", self._queries[active], self._vectors[start:end])
         ids = self._ids[start:end]
