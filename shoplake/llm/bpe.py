@@ -7,6 +7,7 @@ shuffled, and memory is bounded by the chunk and cache sizes below plus the long
 import base64
 import heapq
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -29,6 +30,22 @@ from shoplake.llm.sequences import positions_in
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that Unicode added after version 16. The tiktoken library splits them as other signs.
+RECENT_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    "\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
+# The one wide range comes first because it is much quicker to test.
+_RECENT = re.compile(f"[{RECENT_CHARACTERS[0]}-{RECENT_CHARACTERS[-1]}](?<=[{RECENT_CHARACTERS}])")
+_OTHER_SIGN = "\ue000"
+
 BYTES_PER_CHUNK = 4_000_000
 TOKENS_PER_CHUNK = 250_000
 CACHED_WORDS = 1_000_000
@@ -145,12 +162,17 @@ class _Encoder:
         return _slices(texts, pc.binary_length(texts), BYTES_PER_CHUNK)
 
     def convert(self, texts: pa.Array) -> pa.Array:
-        split = [pa.array(self._pattern.findall(text.as_py()), pa.binary()) for text in texts]
+        split = [pa.array(self._split(text.as_py()), pa.binary()) for text in texts]
         words = pa.concat_arrays(split).dictionary_encode()
         tokens = self._tokens_of(words.dictionary).take(words.indices)
         first_words = np.append(0, np.cumsum(list(map(len, split))))
         return pa.ListArray.from_arrays(tokens.offsets.take(first_words), tokens.values)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _RECENT.search(text):
+            return self._pattern.findall(text)
+        return [text[slice(*word.span())] for word in self._pattern.finditer(_RECENT.sub(_OTHER_SIGN, text))]
+
     def _merges(self) -> Iterator[tuple[int, int]]:
         for token, rank in self._ranks.items():
             for cut in range(1, len(token)):
