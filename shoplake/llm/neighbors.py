@@ -36,16 +36,14 @@ def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, le
     """The trees over all rows of `vec_id` and `embedding`. Ids decide the shards, so equal vectors spread evenly.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite component, take no part.
-    Of vectors that share an id, the greatest stands for all. Other columns are ignored.
+    Of vectors that share an id and a dimension, the greatest stands for all. Other columns are ignored.
     """
     if leaf_size < 2:
         raise ValueError("A leaf must hold at least two vectors")
     usable = _usable(vectors)
     shards = math.ceil((usable.agg(F.sum(F.size("vector"))).first()[0] or 1) / shard_components)
-    length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-    band = F.floor(F.log2(length) * BANDS_PER_DOUBLING + 0.5)
-    sharded = usable.withColumns({"shard": _part(shards), "band": band}).groupBy("shard", "band", F.size("vector"))
-    return cut_lineage(sharded.applyInArrow(lambda shard: _grow_tree(shard, leaf_size), _INDEX))
+    sharded = usable.withColumn("shard", _part(shards)).groupBy("shard", F.size("vector"))
+    return cut_lineage(sharded.applyInArrow(lambda shard: _grow_trees(_one_per_id(shard), leaf_size), _INDEX))
 
 
 def search(
@@ -69,9 +67,7 @@ def search(
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        bands = shard["band"].to_numpy()
-        searches = (_TreeSearch(shard.filter(bands == band), block, k, relaxation) for band in np.unique(bands))
-        return pa.concat_tables(one.run() for one in searches)
+        return pa.concat_tables(_TreeSearch(tree, block, k, relaxation).run() for tree in _by_band(shard))
 
     pairs = trees.groupBy(*keys).cogroup(asked.groupBy(*keys))
     found = pairs.applyInArrow(search_shard, "query_id long, vec_id long, score double")
@@ -115,9 +111,18 @@ def _middle(start: int, end: int) -> int:
     return (start + 1 + end) // 2
 
 
-def _grow_tree(shard: pa.Table, leaf_size: int) -> pa.Table:
-    shard = _one_per_id(shard)
-    distinct, point_of_row = np.unique(_matrix(shard), axis=0, return_inverse=True)
+def _grow_trees(shard: pa.Table, leaf_size: int) -> pa.Table:
+    bands = np.rint(np.log2(np.linalg.norm(_matrix(shard), axis=1)) * BANDS_PER_DOUBLING).astype(np.int64)
+    return pa.concat_tables(_grow_tree(band, leaf_size) for band in _by_band(shard.append_column("band", [bands])))
+
+
+def _by_band(shard: pa.Table) -> list[pa.Table]:
+    bands = shard["band"].to_numpy()
+    return [shard.filter(bands == band) for band in np.unique(bands)]
+
+
+def _grow_tree(rows: pa.Table, leaf_size: int) -> pa.Table:
+    distinct, point_of_row = np.unique(_matrix(rows), axis=0, return_inverse=True)
     lengths = np.linalg.norm(distinct, axis=1)
     points = np.column_stack((distinct / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)))
     order, radii = np.arange(len(points)), np.full(len(points), np.nan)
@@ -133,7 +138,7 @@ def _grow_tree(shard: pa.Table, leaf_size: int) -> pa.Table:
             radii[start] = distances[nearest_first[middle - start - 1]]
             pending += [(start + 1, middle), (middle, end)]
     slots = np.argsort(order)[point_of_row]
-    return shard.append_column("slot", [slots]).append_column("radius", pa.array(radii[slots], from_pandas=True))
+    return rows.append_column("slot", [slots]).append_column("radius", pa.array(radii[slots], from_pandas=True))
 
 
 def _possible_neighbors(tree: pa.Table, k: int) -> pa.Table:
