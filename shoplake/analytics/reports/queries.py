@@ -119,7 +119,7 @@ def running_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct attribution states that each user has passed through, the one before any touch included."""
-    return touches.distinct_touches(event_touches(spark, data_dir))
+    return touches.attribution_states(_events(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

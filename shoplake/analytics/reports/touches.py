@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.nulls import has
 from shoplake.functions.times import undated_first
-from shoplake.operators.ordered import as_of_join, time_slices
+from shoplake.operators.ordered import Running, time_slices, with_running
 from shoplake.operators.skew import lookup
 
 
@@ -22,30 +22,22 @@ def attributable_events(events: DataFrame) -> DataFrame:
 
 def first_touch(events: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add `first_touch`: the channel of the user's earliest touch, null for events that came before it."""
-    return _with_first_touch(events, events, tiebreak)
+    firsts = attributable_events(events).groupBy("user_id").agg(F.min(_place_in_journey(tiebreak)).alias("_first"))
+    has_happened = F.col("_first.at") <= undated_first(F.col("timestamp"))
+    tagged = lookup(events, firsts, "user_id", "left")
+    return tagged.select(*events.columns, F.when(has_happened, F.col("_first.channel_id")).alias("first_touch"))
 
 
 def running_last_touch(events: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add `last_touch`: the event's own channel, or else that of the user's latest touch up to its time."""
-    timed = events.withColumn("_at", undated_first(F.col("timestamp")))
-    touches, others = attributable_events(timed), timed.where(~has("channel_id"))
-    matched = as_of_join(
-        others.select("user_id", "_at"),
-        touches.select("user_id", "_at", *tiebreak, "channel_id"),
-        "user_id",
-        "_at",
-        time_slices(timed, "user_id", "_at"),
-    )
-    inherited = matched.select("user_id", "_at", F.col("as_of.channel_id").alias("last_touch"))
-    tagged = touches.withColumn("last_touch", F.col("channel_id"))
-    return tagged.unionByName(lookup(others, inherited, ["user_id", "_at"], "left")).drop("_at")
+    return _with_touches(events, tiebreak).select(*events.columns, F.col("_last").alias("last_touch"))
 
 
 def event_touches(events: DataFrame) -> DataFrame:
     """Every event with the user's first channel and latest channel as of that moment."""
     events = events.select("user_id", "timestamp", "product_id", "action", "channel_id")
-    tagged = _with_first_touch(running_last_touch(events), events, tiebreak=())
-    return tagged.select(*events.columns, "first_touch", "last_touch")
+    tagged = _with_touches(events, tiebreak=())
+    return tagged.select(*events.columns, F.col("_first").alias("first_touch"), F.col("_last").alias("last_touch"))
 
 
 def distinct_touches(tagged: DataFrame) -> DataFrame:
@@ -53,6 +45,16 @@ def distinct_touches(tagged: DataFrame) -> DataFrame:
     return tagged.select("user_id", "first_touch", "last_touch").distinct()
 
 
+def attribution_states(events: DataFrame) -> DataFrame:
+    """`distinct_touches` of `event_touches`, from one aggregate row per user and channel instead of tagged events."""
+    channels = events.groupBy("user_id", "channel_id").agg(F.min(_place_in_journey(())).alias("first_use"))
+    first = F.min(F.when(has("channel_id"), F.col("first_use"))).over(Window.partitionBy("user_id"))
+    precedes_touches = ~has("first") | (F.col("first_use.at") < F.col("first.at"))
+    states = channels.withColumn("first", first).where(has("channel_id") | precedes_touches)
+    first_channel = F.when(has("channel_id"), F.col("first.channel_id"))
+    return states.select("user_id", first_channel.alias("first_touch"), F.col("channel_id").alias("last_touch"))
+
+
 def touch_attribution(events: DataFrame, tiebreak: Sequence[str] = (), final: bool = False) -> DataFrame:
     """Each user's first channel, paired with every channel that was their latest at some time.
 
@@ -73,11 +75,11 @@ def _place_in_journey(tiebreak: Sequence[str]) -> Column:
     return F.struct(undated_first(F.col("timestamp")).alias("at"), *tiebreak, "channel_id")
 
 
-def _with_first_touch(rows: DataFrame, events: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
-    firsts = attributable_events(events).groupBy("user_id").agg(F.min(_place_in_journey(tiebreak)).alias("_first"))
-    has_happened = F.col("_first.at") <= undated_first(F.col("timestamp"))
-    return (
-        lookup(rows, firsts, "user_id", "left", profile=events)
-        .withColumn("first_touch", F.when(has_happened, F.col("_first.channel_id")))
-        .select(*rows.columns, "first_touch")
-    )
+def _with_touches(events: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+    """Add the channels `_first` and `_last` in one ordered pass, which takes a hot user's events slice by slice."""
+    timed = events.withColumn("_at", undated_first(F.col("timestamp")))
+    touch = F.when(has("user_id", "channel_id"), _place_in_journey(tiebreak))
+    slices = time_slices(timed, "user_id", "_at")
+    tagged = with_running(timed, "user_id", "_at", slices, _first=Running(F.min, touch), _last=Running(F.max, touch))
+    last = F.coalesce("channel_id", "_last.channel_id")
+    return tagged.withColumns({"_first": F.col("_first.channel_id"), "_last": last})

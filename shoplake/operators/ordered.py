@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.nulls import has
 from shoplake.functions.times import SECONDS_PER_HOUR, hour_number
-from shoplake.operators.skew import find_hot_keys, key_list
+from shoplake.operators.skew import find_hot_keys, find_hot_levels, key_list
 from shoplake.operators.unions import union_all
 
 COPIES = "copies"
@@ -46,8 +46,10 @@ def hot_key_slices(profile: DataFrame, keys: str | Sequence[str], slice_by: Colu
 def time_slices(profile: DataFrame, keys: str | Sequence[str], time: str = "timestamp") -> Column | None:
     """Slices of an hour for the keys that are hot in `profile`, and of a second where even the hour is hot."""
     hour = hour_number(time)
-    hours = hot_key_slices(profile, keys, hour * SECONDS_PER_HOUR)
-    is_hot_hour = None if hours is None else find_hot_keys(profile, [*key_list(keys), hour])
+    is_hot, is_hot_hour = find_hot_levels(profile, key_list(keys), [*key_list(keys), hour])
+    if is_hot is None:
+        return None
+    hours = F.when(is_hot, hour * SECONDS_PER_HOUR)
     if is_hot_hour is None:
         return hours
     return hours + F.when(is_hot_hour, F.minute(time) * 60 + F.second(time)).otherwise(0)

@@ -27,13 +27,20 @@ def find_hot_keys(rows: DataFrame, keys: str | Sequence[Column | str]) -> Column
 
     Reads the key columns once. There can be at most two such keys per task, which bounds what is collected.
     """
-    fingerprint = F.xxhash64(*key_list(keys))
+    return find_hot_levels(rows, key_list(keys))[0]
+
+
+def find_hot_levels(rows: DataFrame, *levels: Sequence[Column | str]) -> list[Column | None]:
+    """`find_hot_keys` in one job for several lists of keys, each of which subdivides the one before."""
+    fingerprints = {f"level{number}": F.xxhash64(*keys) for number, keys in enumerate(levels)}
     most = 2 * shuffle_partitions(rows.sparkSession)
-    sightings = rows.select(fingerprint.alias("key")).sample(PROFILE_FRACTION, seed=0)
-    counts = dict(sightings.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, MIN_HOT_ROWS * PROFILE_FRACTION)
-    hot = [key for key, count in counts.items() if count >= threshold]
-    return fingerprint.isin(hot) if hot else None
+    keys = rows.select(*fingerprints.values()).toDF(*fingerprints)
+    counts = keys.sample(PROFILE_FRACTION, seed=0).rollup(*fingerprints).count()
+    largest = counts.orderBy(F.desc("count")).take(most * len(levels) + 1)
+    threshold = max(largest[0]["count"] / most if largest else 0, MIN_HOT_ROWS * PROFILE_FRACTION)
+    paths = [[key for key in row[:-1] if key is not None] for row in largest if row["count"] >= threshold]
+    hot = ([path[-1] for path in paths if len(path) == depth] for depth in range(1, len(levels) + 1))
+    return [level.isin(found) if found else None for level, found in zip(fingerprints.values(), hot, strict=True)]
 
 
 def scatter(rows: DataFrame) -> Column:

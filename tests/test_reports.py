@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from shoplake.analytics.reports import conversion, margins, queries, segments, touches
+from shoplake.operators import ordered
 from shoplake.operators.cleaning import clean_products
 from tests.support import at, at_minute, bag, data_dir, keyed, make, physical_plan
 
@@ -139,3 +141,11 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark):
     assert "ReadSchema: struct<user_id:bigint,product_id:bigint,action:string>" in plan
     assert "ReadSchema: struct<product_id:bigint,category_id:bigint>" in plan
     assert "EqualTo(action,purchase)" in physical_plan(queries.purchase_segments(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_a_hot_user_is_tagged_with_one_profile_and_two_scans(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(ordered, "find_hot_levels", profile := Mock(wraps=ordered.find_hot_levels))
+    plan = physical_plan(queries.event_touches(spark, hostile_dir))
+    assert (profile.call_count, plan.count("FileScan"), plan.count("Join")) == (1, 2, 0)
+    assert physical_plan(queries.distinct_touches(spark, hostile_dir)).count("FileScan") == 1
