@@ -1,24 +1,38 @@
 """Arranging rows so that the min/max statistics of Parquet files let lookups skip most of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shoplake.functions.literals import number_array
 from shoplake.operators.skew import scatter
 from shoplake.session import tasks_for
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 # The curve gets about this many cells per file, which lets files end close to where they are full.
 _CELLS_PER_FILE = 256
-_CURVE_BITS = 63
-# Quantiles are estimated from about this many rows per bucket.
-_ROWS_PER_BUCKET = 20
+_MOST_BITS_PER_COLUMN = 20
+# The rows of one cell are told apart by this many more bits, so that a full cell can span files.
+_TIEBREAK_BITS = 20
+_CURVE_BITS = 63 - _TIEBREAK_BITS
+# Quantiles and the bounds of files are estimated from this many keys per file, and this many in all at most.
+_DRAWS_PER_FILE = 500
+_MOST_DRAWS = 8_000_000
 
 
 def zorder_cluster(
-    rows: DataFrame, columns: Sequence[str], files: int | None = None, keep_together: bool = False
+    rows: DataFrame,
+    columns: Sequence[str],
+    files: int | None = None,
+    keep_together: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The same rows in about `files` sorted partitions, each of which spans a small range of all `columns`.
 
@@ -28,15 +42,32 @@ def zorder_cluster(
     Rows that agree in all columns may continue in the next partition, so even a hot value is written by many
     tasks. `keep_together` gives that up for the guarantee that they share one.
 
-    `files` may be left out for rows that are read from files, whose size is known without computing them.
+    `files` may be left out for rows that are read from files, whose size is known without computing them. Only
+    `columns` are read beforehand: to count the rows, unless a rough `row_count` is given, and to draw keys.
     """
     files = files or tasks_for(rows)
-    placed, order = rows, list(columns)
-    if len(columns) > 1:
-        bits = min(math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns)), _CURVE_BITS // len(columns))
-        placed, order = _with_curve_position(rows, columns, bits), ["_curve", *columns]
-    placed = placed.withColumn("_tiebreak", F.lit(0) if keep_together else scatter(rows))
-    return placed.repartitionByRange(files, *order, "_tiebreak").sortWithinPartitions(*order).select(*rows.columns)
+    tiebreak = F.pmod(F.hash(*columns) if keep_together else scatter(rows), F.lit(2**_TIEBREAK_BITS))
+    if len(columns) == 1 and not isinstance(rows.select(*columns).schema[0].dataType, NumericType):
+        ranged = rows.withColumn("_tiebreak", tiebreak).repartitionByRange(files, *columns, "_tiebreak")
+        return ranged.sortWithinPartitions(*columns).drop("_tiebreak")
+
+    bits = math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns))
+    bits = min(bits, _MOST_BITS_PER_COLUMN, _CURVE_BITS // len(columns))
+    share = min(files * _DRAWS_PER_FILE, _MOST_DRAWS) / max(rows.count() if row_count is None else row_count, 1)
+    drawn = rows.select(*columns).sample(min(1.0, share), seed=0).withColumn("_hash", F.hash(*columns)).toArrow()
+    types = dict(rows.dtypes)
+    buckets, drawn_buckets = zip(*(_buckets(name, types[name], drawn[name], 2**bits) for name in columns), strict=True)
+
+    spread = drawn["_hash"].to_numpy() if keep_together else np.random.default_rng(0).integers(2**31, size=len(drawn))
+    drawn_curve = _interleave(drawn_buckets, bits, lambda values, bit: values >> bit & 1)
+    file_starts = _quantiles(drawn_curve * 2**_TIEBREAK_BITS + spread % 2**_TIEBREAK_BITS, files)
+
+    named = {f"_bucket{number}": bucket for number, bucket in enumerate(buckets)}
+    curve = _interleave(list(map(F.col, named)), bits, lambda value, bit: F.getbit(value, F.lit(bit)).cast("long"))
+    placed = rows.withColumns(named).withColumn("_curve", curve)
+    placed = placed.withColumn("_position", F.col("_curve") * 2**_TIEBREAK_BITS + tiebreak)
+    numbered = placed.withColumn("_file", _last_at_or_below(F.col("_position"), file_starts, "bigint"))
+    return numbered.repartitionById(files, "_file").sortWithinPartitions("_curve", *columns).select(*rows.columns)
 
 
 def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,34 +77,33 @@ def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return located.select(*columns, file_no.alias("file_no"), "count")
 
 
-def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
-    """Add `_curve`. Each step of a binary search for a value's quantile bucket yields its next bit.
+def _buckets(name: str, data_type: str, drawn: pa.ChunkedArray, buckets: int) -> tuple[Column, np.ndarray]:
+    """A column's quantile bucket, as an expression and for the drawn keys. Null falls in the first.
 
-    Null fails every comparison, and so lands in the first bucket.
+    The bounds are exact values. `percentile_approx` works in doubles, which can't tell large ids apart.
     """
-    types = dict(rows.dtypes)
-    bounds = {name: number_array(values, types[name]) for name, values in _quantiles(rows, columns, 2**bits).items()}
-    buckets = {name: f"_bucket_{name}" for name in bounds}
-    rows = rows.withColumns(dict.fromkeys(["_curve", *buckets.values()], F.lit(0).cast("bigint")))
-    for bit in reversed(range(bits)):
-        position, narrowed = F.col("_curve"), {}
-        for name, bucket in buckets.items():
-            upper_half = F.when(F.col(name) >= bounds[name][F.col(bucket) + 2**bit], 1).otherwise(0)
-            position, narrowed[bucket] = position * 2 + upper_half, F.col(bucket) + upper_half * 2**bit
-        rows = rows.withColumns({"_curve": position, **narrowed})
-    return rows
+    values = drawn.drop_null().to_numpy()
+    bounds = _quantiles(values[np.isfinite(values.astype(float))], buckets)
+    found = np.zeros(len(drawn), np.int64)
+    found[drawn.is_valid().to_numpy()] = np.searchsorted(bounds[1:], values, "right")
+    return _last_at_or_below(F.col(name), bounds, data_type), found
 
 
-def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, list]:
-    """Per column that has values, the lower bounds of `buckets` about equally full buckets.
+def _quantiles(values: np.ndarray, parts: int) -> np.ndarray:
+    """The lower bounds of `parts` about equally full ranges; none if there are no values."""
+    return np.sort(values)[np.arange(parts) * len(values) // parts] if len(values) else values
 
-    They come from a draw of fixed size. `percentile_approx` works in doubles, which can't tell large ids apart.
-    """
-    keys = rows.select(*columns)
-    drawn = keys.sample(min(1.0, buckets * _ROWS_PER_BUCKET / max(keys.count(), 1)), seed=0).toArrow()
-    ordered = {name: drawn[name].drop_null().sort() for name in columns}
-    return {
-        name: values.take([len(values) * bucket // buckets for bucket in range(buckets)]).to_pylist()
-        for name, values in ordered.items()
-        if len(values)
-    }
+
+def _last_at_or_below(value: Column, bounds: np.ndarray, data_type: str) -> Column:
+    """A binary search that mentions the bounds once, so the plan doesn't grow with them. It gives 0 if none fits."""
+    table = number_array(bounds.tolist(), data_type)
+    steps = number_array([2**bit for bit in reversed(range((len(bounds) - 1).bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(table, at + by) <= value, at + by).otherwise(at))
+
+
+def _interleave(buckets: Sequence[Numbers], bits: int, bit_of: Callable[[Numbers, int], Numbers]) -> Numbers:
+    position = 0
+    for bit in reversed(range(bits)):
+        for bucket in buckets:
+            position = position * 2 + bit_of(bucket, bit)
+    return position

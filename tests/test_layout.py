@@ -1,11 +1,13 @@
 """Clustering changes where rows are stored, never which rows there are."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import queries
 from shoplake.operators.layout import zorder_cluster
-from tests.support import assert_same_rows, bag, data_dir, run_sql
+from tests.support import assert_same_rows, bag, data_dir, physical_plan, run_sql
 
 
 def share_of_files_covering(index, column):
@@ -48,3 +50,16 @@ def test_a_hot_value_is_split_over_files(spark, columns):
     rows = spark.range(8000).select("id", key.alias("a"), key.alias("b"))
     sizes = bag(zorder_cluster(rows, columns, files=16).select(F.spark_partition_id()))
     assert sizes.total() == 8000 and max(sizes.values()) < 1000
+
+
+def test_a_layout_of_800_000_files_is_planned_in_seconds_and_needs_no_range_sampling(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("a"), F.hash("id").alias("b"))
+    started = time.monotonic()
+    plan = physical_plan(zorder_cluster(rows, ["a", "b"], files=800_000))
+    assert time.monotonic() - started < 30
+    assert "800000" in plan and "rangepartitioning" not in plan and "from_json" not in plan
+
+
+def test_one_text_column_is_clustered_by_ranges(spark):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("name"))
+    assert [row.name for row in zorder_cluster(rows, ["name"], files=4).collect()] == sorted(map(str, range(400)))
