@@ -3,8 +3,9 @@
 An item (a product) belongs to groups (the orders or the users that have it). Prefix filtering (Chaudhuri et
 al., ICDE 2006; Xiao et al., WWW 2008) lists each item's groups from the smallest to the largest. If the item
 must share at least n groups with any partner, then one shared group lies before its last n - 1. So each item
-looks for partners in that prefix alone, and the largest groups, such as a wholesale order or a shared account,
-pair nobody. The groups that were set aside are then checked one by one for the candidates that were found.
+looks for partners in that prefix alone. In a crowded group, such as a wholesale order or a shared account, n is
+taken from the sizes of both items, and the join key keeps apart those for which the group comes too late. The
+groups that were set aside are then checked one by one for the candidates that were found.
 """
 
 from dataclasses import dataclass
@@ -13,12 +14,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.measures import or_zero
 from shoplake.operators.ordered import Running, hot_key_slices, with_running
 from shoplake.operators.skew import lookup
 from shoplake.sources.scratch import cut_lineage
 
-# The items that meet in one group are compared in tiles of about this many, each in a task of its own.
-ITEMS_PER_TILE = 128
+# A group with more items than this is crowded. Its items meet in tiles of about this many, each in its own task.
+ITEMS_PER_TILE = 256
 # The groups that an item sets aside are checked in lanes of this many, each in a task of its own.
 GROUPS_PER_LANE = 1024
 # Groups of equal size are ordered by this many hash buckets, at which a hot item's list can be cut.
@@ -54,7 +56,7 @@ def overlapping_pairs(members: DataFrame, item: str, group: str, rule: OverlapRu
     members = members.select(F.col(item).alias("item"), F.col(group).alias("group"))
     listed = cut_lineage(_list_groups(members, rule))
     candidates = cut_lineage(_meet_in_prefixes(listed.where(F.col("in_prefix")), rule))
-    counted = _add_groups_set_aside(candidates, listed, rule)
+    counted = _add_groups_set_aside(candidates, listed)
     return counted.where(F.col("shared") >= rule.required(F.col("size_a"), F.col("size_b")))
 
 
@@ -64,7 +66,10 @@ def _ceil_times(count: Column, share: Fraction) -> Column:
 
 
 def _list_groups(members: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per membership: the item's `size`, how many of its groups come `later`, and if this one is `in_prefix`."""
+    """Per membership: the item's `size`, how many of its groups come `later`, and if this one is `in_prefix`.
+
+    `crowded` counts the crowded groups from this one on, which are the last of every list.
+    """
     sized = lookup(members, members.groupBy("group").agg(F.count("*").alias("group_size")), "group")
     numbered = with_running(
         sized.withColumn("bucket", F.pmod(F.hash("group"), F.lit(ORDER_BUCKETS))),
@@ -73,52 +78,77 @@ def _list_groups(members: DataFrame, rule: OverlapRule) -> DataFrame:
         hot_key_slices(members, "item", F.col("group_size") * ORDER_BUCKETS + F.col("bucket")),
         from_start=Running(F.sum, F.lit(1)),
         from_end=Running(F.sum, F.lit(1), backward=True),
+        crowded=Running(F.sum, (F.col("group_size") > ITEMS_PER_TILE).cast("int"), backward=True),
     )
     later = F.col("from_end") - 1
     return (
-        numbered.select("item", "group", later.alias("later"), (F.col("from_start") + later).alias("size"))
+        numbered.select("item", "group", "crowded", later.alias("later"), (F.col("from_start") + later).alias("size"))
         .where(F.col("size") >= max(rule.min_size, rule.min_shared))
         .withColumn("in_prefix", F.col("later") >= rule.set_aside(F.col("size")))
     )
 
 
 def _meet_in_prefixes(prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Pairs with the groups `shared` by their prefixes, unless their other groups couldn't make up the rest."""
-    widths = prefixes.groupBy("group").count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / ITEMS_PER_TILE)
-    members = lookup(prefixes, widths, "group")
-
-    def side(suffix: str, tile: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in ("item", "size", "later")]
-        return members.select("group", tile.alias("tile"), *renamed)
+    """Pairs with the groups `shared` by their prefixes, unless those set `aside` couldn't make up the rest."""
+    is_crowded = F.col("crowded") > F.col("later")
+    member = F.struct("item", "size", "later", "crowded")
+    calm = prefixes.where(~is_crowded).select("group", member.alias("a"))
+    meetings = calm.join(calm.withColumnRenamed("a", "b"), "group").where(F.col("a.item") < F.col("b.item"))
+    in_crowds = _meet_in_crowds(prefixes.where(is_crowded).withColumn("member", member), rule)
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    required = rule.required(size_a, size_b)
+
+    def aside(side: str) -> Column:
+        groups = F.greatest(rule.set_aside(F.col(f"{side}.size")), F.least(F.col(f"{side}.crowded"), required - 1))
+        return F.max(groups).alias(f"aside_{side}")
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
     met = (
-        side("a", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .join(side("b", F.pmod(F.xxhash64("item"), tiles)), ["group", "tile"])
-        .where((F.col("item_a") < F.col("item_b")) & (F.least(size_a, size_b) >= rule.required(size_a, size_b)))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"), F.min(F.least("later_a", "later_b")).alias("later"))
+        meetings.select("a", "b")
+        .union(in_crowds)
+        .where(F.least(size_a, size_b) >= required)
+        .groupBy(*(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("item", "size") for side in "ab"))
+        .agg(F.count("*").alias("shared"), F.min(F.least("a.later", "b.later")).alias("later"), aside("a"), aside("b"))
+    )
+    still_possible = F.least("later", F.greatest("aside_a", "aside_b"))
+    return met.where(F.col("shared") + still_possible >= rule.required(F.col("size_a"), F.col("size_b"))).drop("later")
+
+
+def _meet_in_crowds(members: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The members `a` and `b` of a crowded group for which it and their later groups could be enough.
+
+    Members of one size with as many later groups are one class to that test, so pairs that fail it are never formed.
+    """
+    kind = ["group", "size", "later"]
+    classes = members.groupBy(*kind).agg(F.ceil(F.count("*") / ITEMS_PER_TILE).alias("tiles"))
+    tiled = lookup(members, classes, kind).select(*kind, "member", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
+    has_enough = F.least("seeker.later", "later") + 1 >= rule.required(F.col("seeker.size"), F.col("size"))
+    return (
+        lookup(members.select("group", F.col("member").alias("seeker")), classes, "group")
+        .where(has_enough & (F.col("size") <= F.col("seeker.size")))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(tiled, [*kind, "tile"])
+        .where((F.col("size") < F.col("seeker.size")) | (F.col("member.item") < F.col("seeker.item")))
+        .select(F.least("seeker", "member").alias("a"), F.greatest("seeker", "member").alias("b"))
     )
-    still_possible = F.least("later", F.greatest(rule.set_aside(size_a), rule.set_aside(size_b)))
-    return met.where(F.col("shared") + still_possible >= rule.required(size_a, size_b)).drop("later")
 
 
-def _add_groups_set_aside(candidates: DataFrame, listed: DataFrame, rule: OverlapRule) -> DataFrame:
+def _add_groups_set_aside(candidates: DataFrame, listed: DataFrame) -> DataFrame:
     """Complete `shared` by testing, for the groups that either item set aside, whether the other is in them."""
 
     def direction(own: str, other: str) -> Column:
-        last_lane = F.floor(rule.set_aside(F.col(f"size_{own}")) / GROUPS_PER_LANE).alias("last_lane")
-        return F.struct(F.col(f"item_{own}").alias("item"), F.col(f"item_{other}").alias("partner"), last_lane)
+        names = {"item": f"item_{own}", "aside": f"aside_{own}", "partner": f"item_{other}", "cut": f"aside_{other}"}
+        return F.struct(*(F.col(column).alias(name) for name, column in names.items()))
 
     directed = candidates.select("*", F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    lanes = directed.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
-    lane = F.floor(F.col("later") / GROUPS_PER_LANE).alias("lane")
-    set_aside = listed.where(~F.col("in_prefix")).select("item", lane, "group")
-    probes = lookup(lanes, set_aside, ["item", "lane"], "left")
-    partners = listed.select(F.col("item").alias("partner"), "group", "in_prefix")
+    lanes = directed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.floor(F.col("aside") / GROUPS_PER_LANE))))
+    last_groups = listed.where(~F.col("in_prefix") | (F.col("crowded") > F.col("later")))
+    set_aside = last_groups.select("item", F.floor(F.col("later") / GROUPS_PER_LANE).alias("lane"), "group", "later")
+    # An item's very last group always stays, so that a pair with nothing set aside isn't lost.
+    probes = lookup(lanes, set_aside, ["item", "lane"], "left").where(or_zero("later") < F.greatest("aside", F.lit(1)))
+    partners = listed.select(F.col("item").alias("partner"), "group", F.col("later").alias("partner_later"))
     # A group that both items set aside is found from both directions, and counts from the first.
-    is_shared = F.col("in_prefix") | (F.col("in_prefix").isNotNull() & (F.col("item") == F.col("item_a")))
+    counted_from = F.when(F.col("item") == F.col("item_a"), 0).otherwise(F.col("cut"))
+    is_shared = (F.col("later") < F.col("aside")) & (F.col("partner_later") >= counted_from)
     return (
         probes.join(partners, ["partner", "group"], "left")
         .groupBy(*_PAIR)

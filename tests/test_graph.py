@@ -15,13 +15,17 @@ from shoplake.session import local_table
 from tests.support import at, bag, keyed, make
 
 
-def test_components_of_a_chain_a_star_and_a_cycle(spark):
+def test_components_of_a_chain_a_star_and_a_cycle_are_found_without_collecting(spark, monkeypatch):
     chain = list(itertools.pairwise(range(40)))
     star = [(100, leaf) for leaf in range(101, 160)]
     odd = [(200, 201), (201, 202), (202, 200), (201, 200), (200, 201), (300, 300), (400, None)]
     links = local_table(spark, chain + star + odd, "source bigint, target bigint")
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toArrow", "toLocalIterator"):
+            patch.setattr(type(links), method, None)
+        components = graph.connected_components(links)
     members = defaultdict(set)
-    for node, component in keyed(graph.connected_components(links), "node", "component").items():
+    for node, component in keyed(components, "node", "component").items():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(40)), set(range(100, 160)), {200, 201, 202}]
 
@@ -97,3 +101,14 @@ def test_a_group_that_holds_every_item_is_never_paired_up(spark):
     members = items.withColumn("owner", F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))))
     found = overlapping_pairs(members, "id", "owner", OverlapRule(min_shared=2))
     assert bag(found.groupBy(F.col("item_b") - F.col("item_a"), "shared").count()) == {(1, 2, 50_000): 1}
+
+
+def test_three_users_who_view_everything_pair_only_the_products_that_qualify(spark):
+    # Audiences of 8 need four common users, which only neighbors have. Product 0 has 5, and needs just the three.
+    product = F.col("id")
+    own = F.when(product == 0, F.array(product)).otherwise(F.sequence(4 * product, 4 * product + 3))
+    viewers = F.concat(F.lit([-1, -2, -3]), F.array(-10 - F.floor(product / 2)), own)
+    members = spark.range(100_000).withColumn("owner", F.explode(viewers))
+    found = overlapping_pairs(members, "id", "owner", OverlapRule(min_similarity=Fraction(3, 10), min_size=5))
+    kinds = found.groupBy(F.col("item_a") == 0, "shared").count()
+    assert set(bag(kinds)) == {(False, 4, 49_999), (True, 4, 1), (True, 3, 99_998)}
