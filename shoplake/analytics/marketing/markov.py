@@ -1,24 +1,24 @@
 """Data-driven attribution: how much the chance of a conversion falls when a channel is taken away.
 
-Journeys are modeled as a first-order Markov chain (Anderl et al., 2016). Spark counts the steps of all
-journeys; what remains is linear algebra on one row and column per channel.
+Journeys are modeled as a first-order Markov chain (Anderl et al., 2016). The steps of all journeys are
+counted, and the chain is solved on that sparse table, however many channel ids there are.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.analytics.marketing.attribution import dated_touches, first_purchases
+from shoplake.functions.measures import ratio, totals
 from shoplake.functions.nulls import has
+from shoplake.operators.chains import expected_visits
 from shoplake.operators.ordered import time_slices, with_previous
 from shoplake.operators.skew import lookup
-from shoplake.session import local_table
 from shoplake.sources.scratch import cut_lineage
 
-# The chain is solved as a dense matrix. More channels than this means that the ids are not channels.
-MAX_CHANNELS = 2000
 NEGLIGIBLE_EFFECT = 1e-12
 
+_SUCCESS = "success"
+
 
 def markov_channel_attribution(events: DataFrame) -> DataFrame:
     """Per channel: the `journeys` through it, its `removal_effect`, and that effect's `credit_share`.
@@ -26,40 +26,31 @@ def markov_channel_attribution(events: DataFrame) -> DataFrame:
     A user's journey is their distinct touches up to their first purchase, or all of them if they never buy.
     """
     steps = cut_lineage(_steps_per_user(events))
-    channels = _channel_totals(steps).take(MAX_CHANNELS + 1)
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"The events have more than {MAX_CHANNELS} distinct channel ids")
-
-    state = {None: 0} | {channel.channel_id: number for number, channel in enumerate(channels, start=1)}
-    moves = np.zeros((len(state), len(state)))
-    for source, target, count in steps.groupBy("source", "channel_id").sum("steps").collect():
-        moves[state[source], state[target]] = count
-    effects = removal_effects(moves, np.array([0, *(channel.conversions for channel in channels)]))
-
-    total = sum(effect or 0.0 for effect in effects)
-    rows = [
-        (channel.channel_id, channel.journeys, effect, effect / total if total else None)
-        for channel, effect in zip(channels, effects, strict=True)
-    ]
-    schema = "channel_id bigint, journeys bigint, removal_effect double, credit_share double"
-    return local_table(events.sparkSession, rows, schema)
-
-
-def removal_effects(moves: np.ndarray, conversions: np.ndarray) -> list[float | None]:
-    """The removal effect of each state but the start, which is state 0; all None if nobody converts.
-
-    `moves[a, b]` counts the steps from a to b, and `conversions[a]` the journeys that succeed at a. The
-    conversions lost with a channel are those of the walks that reach it, so one inverse gives all effects.
-    """
-    if not conversions.any():
-        return [None] * (len(moves) - 1)
-    visits = moves.sum(axis=0)
-    visits[0] = moves[0].sum()
-    expected_visits = np.linalg.inv(np.eye(len(moves)) - moves / visits[:, None])
-    succeeds = expected_visits @ (conversions / visits)
-    is_reached = expected_visits[0] / expected_visits.diagonal()
-    effects = (is_reached * succeeds / succeeds[0])[1:]
-    return np.where(effects < NEGLIGIBLE_EFFECT, 0.0, effects).tolist()
+    channels = cut_lineage(_channel_totals(steps).withColumn("state", F.col("channel_id").cast("string")))
+    visits = expected_visits(_chain(steps, channels)).withColumnRenamed("target", "state")
+    returns = visits.where(F.col("source") == F.col("state")).select("state", F.col("visits").alias("returns"))
+    succeeds = visits.where(F.col("source") == _SUCCESS).select("state", F.col("visits").alias("succeeds"))
+
+    # The conversions lost with a channel are those of the walks that reach it, each of which comes `returns` times.
+    lost = F.col("touches") / F.col("returns") * F.col("succeeds")
+    effect = ratio(lost, F.lit(channels.agg(F.sum("conversions")).first()[0]))
+    effect = F.when(effect < NEGLIGIBLE_EFFECT, 0.0).otherwise(effect).alias("removal_effect")
+    effects = channels.join(returns, "state").join(succeeds, "state").select("channel_id", "journeys", effect)
+    total = effects.agg(F.sum("removal_effect")).first()[0]
+    return effects.withColumn("credit_share", ratio(F.col("removal_effect"), F.lit(total)))
+
+
+def _chain(steps: DataFrame, channels: DataFrame) -> DataFrame:
+    """The chance of each step between channels and into success, and steps of chance 0 for the visits to be found."""
+    state, success, never = F.col("state"), F.lit(_SUCCESS), F.lit(0.0)
+    counts = steps.groupBy(F.col("source").cast("string").alias("state"), "channel_id").agg(*totals("steps"))
+    moves = lookup(counts, channels.select("state", "touches"), "state").select(
+        state, F.col("channel_id").cast("string"), F.col("steps") / F.col("touches")
+    )
+    converting = state, success, F.col("conversions") / F.col("touches")
+    for step in converting, (state, state, never), (success, state, never), (success, success, never):
+        moves = moves.union(channels.select(*step))
+    return moves.toDF("source", "target", "chance").groupBy("source", "target").agg(*totals("chance"))
 
 
 def _steps_per_user(events: DataFrame) -> DataFrame:
@@ -78,13 +69,14 @@ def _steps_per_user(events: DataFrame) -> DataFrame:
 
 
 def _channel_totals(steps: DataFrame) -> DataFrame:
-    """Per channel, the `journeys` that contain it and the `conversions` that end with it."""
-    used = steps.groupBy("user_id", "converted", "channel_id").agg(F.max("timestamp").alias("timestamp"))
+    """Per channel, its `touches`, the `journeys` that contain it and the `conversions` that end with it."""
+    used = steps.groupBy("user_id", "converted", "channel_id").agg(
+        F.max("timestamp").alias("timestamp"), F.sum("steps").alias("touches")
+    )
     last_use = F.struct("timestamp", "channel_id")
     closes = F.col("converted") & (last_use == F.max(last_use).over(Window.partitionBy("user_id")))
     return (
         used.withColumn("closes", closes)
         .groupBy("channel_id")
-        .agg(F.count("*").alias("journeys"), F.count_if("closes").alias("conversions"))
-        .orderBy("channel_id")
+        .agg(F.count("*").alias("journeys"), F.count_if("closes").alias("conversions"), *totals("touches"))
     )

@@ -124,8 +124,12 @@ def test_no_channel_gets_credit_if_nobody_converts(spark):
     assert bag(markov.markov_channel_attribution(events)) == {(2, 1, None, None): 1}
 
 
-def test_a_chain_with_too_many_channels_is_refused_instead_of_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_CHANNELS", 2)
-    events = make(spark, "clickstream", [{"user_id": 1, "timestamp": at(), "channel_id": n} for n in range(3)])
-    with pytest.raises(ValueError, match="more than 2"):
-        markov.markov_channel_attribution(events)
+def test_thousands_of_channels_are_all_credited(spark):
+    # Every user comes by a channel of their own and then by channel 0, after which every other one buys.
+    rows = [
+        {"user_id": user, "timestamp": at(hours=hour), "channel_id": channel, "action": action}
+        for user in range(1, 2001)
+        for hour, channel, action in ((0, user, "view"), (1, 0, "purchase" if user % 2 else "view"))
+    ]
+    effects = keyed(markov.markov_channel_attribution(make(spark, "clickstream", rows)), "channel_id", "removal_effect")
+    assert effects == pytest.approx({0: 1.0} | dict.fromkeys(range(1, 2001), 1 / 2000))
