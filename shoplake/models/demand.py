@@ -7,7 +7,7 @@ shop's daily total, and the result is divided among the categories by their rece
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.sales.lines import daily_category_units
@@ -16,8 +16,7 @@ from shoplake.functions.nulls import has
 from shoplake.functions.times import days_since
 from shoplake.sources.scratch import cut_lineage
 
-# The model looks back this far, and a day's influence halves over this many days.
-HISTORY_DAYS = 728
+# Every past day counts, but its influence halves over this many days.
 HALF_LIFE_DAYS = 56
 # A shorter history can't tell a trend from the weekly pattern.
 MIN_TREND_DAYS = 28
@@ -28,18 +27,12 @@ def category_demand_forecast(
 ) -> DataFrame:
     """`forecast_units` per category for the `days` from `start`, fitted on earlier days, beside `actual_units`."""
     daily = cut_lineage(daily_category_units(orders, order_items, products).where(has("category_id")))
-    age = days_since(F.col("sale_date"), start)
-    past = daily.where(age > 0)
-    is_recent = age <= HISTORY_DAYS
-
-    by_age = dict(past.where(is_recent).groupBy(age).sum("units").collect())
-    history = np.array([by_age.get(back, 0) for back in range(max(by_age, default=1), 0, -1)], dtype=float)
-    weighted_total = float(history @ _weights(len(history))) or 1.0
-    weighted_units = F.when(is_recent, F.col("units") * F.pow(0.5, age / HALF_LIFE_DAYS))
+    past = daily.withColumn("age", days_since(F.col("sale_date"), start)).where(F.col("age") > 0)
+    shop_units, weighted_total = extend_series(past, days)
     forecast = (
         past.groupBy("category_id")
-        .agg((or_zero(F.sum(weighted_units), "double") / weighted_total).alias("share"))
-        .select("*", F.posexplode(F.lit(extend_series(history, days).tolist())).alias("ahead", "shop_units"))
+        .agg((F.sum(_weighted_units()) / (weighted_total or 1.0)).alias("share"))
+        .select("*", F.posexplode(F.lit(shop_units.tolist())).alias("ahead", "shop_units"))
         .withColumn("sale_date", F.date_add(F.lit(start), "ahead"))
     )
     return forecast.join(daily, ["category_id", "sale_date"], "left").select(
@@ -50,17 +43,25 @@ def category_demand_forecast(
     )
 
 
-def extend_series(history: np.ndarray, days: int) -> np.ndarray:
-    """The next `days` values of a daily series, as a straight trend times a factor per weekday."""
-    past, future = np.arange(-len(history), 0), np.arange(days)
-    weights = _weights(len(history))
-    trend = np.polyfit(past, history, deg=int(len(history) >= MIN_TREND_DAYS), w=np.sqrt(weights))
-    observed = np.bincount(past % 7, weights * history, minlength=7)
+def extend_series(sales: DataFrame, days: int) -> tuple[np.ndarray, float]:
+    """The next `days` totals, as a straight trend times a factor per weekday, and the weighted total of the past.
+
+    `sales` has `units` by their `age` in days; other days since the oldest sold nothing. The weighted least-squares
+    fit needs only three sums per weekday of them.
+    """
+    units, age = _weighted_units(), F.col("age")
+    weekdays = sales.groupBy(F.pmod(-age, F.lit(7))).agg(F.sum(units), F.sum(-age * units), F.max(age)).collect()
+    weekday, weighted, timed, oldest = np.array(weekdays, float).reshape(-1, 4).T
+    past, future = np.arange(-int(oldest.max(initial=1)), 0), np.arange(days)
+    weights = 0.5 ** (-past / HALF_LIFE_DAYS)
+    terms = 2 if len(past) >= MIN_TREND_DAYS else 1
+    design = np.vander(past, terms)
+    trend = np.linalg.solve((design.T * weights) @ design, [timed.sum(), weighted.sum()][-terms:])
+    observed = np.bincount(weekday.astype(int), weighted, minlength=7)
     expected = np.bincount(past % 7, weights * np.polyval(trend, past), minlength=7)
     weekday_factors = np.divide(observed, expected, out=np.ones(7), where=expected > 0)
-    return np.maximum(np.polyval(trend, future), 0) * weekday_factors[future % 7]
+    return np.maximum(np.polyval(trend, future), 0) * weekday_factors[future % 7], float(weighted.sum())
 
 
-def _weights(days: int) -> np.ndarray:
-    """The influence of each of the last `days` days, oldest first."""
-    return 0.5 ** (np.arange(days, 0, -1) / HALF_LIFE_DAYS)
+def _weighted_units() -> Column:
+    return F.col("units") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)

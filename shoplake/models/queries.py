@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.models import clusters, demand, propensity, recommendations, repeat_orders, uplift
-from shoplake.periods import FIRST_DAY, FORECAST_START, LAST_DAY, LAST_MONTH_START, REPORT_DATE, TRAINING_CUTOFF
+from shoplake.models import clusters, demand, propensity, recommendations, repeat_orders, trials, uplift
+from shoplake.periods import FORECAST_START, LAST_MONTH_START, REPORT_DATE, TRAINING_CUTOFF
 from shoplake.sources.raw import read_table, read_tables
 
 
@@ -36,4 +36,10 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra demand and profit that each promotion caused among each kind of customer."""
     names = ("promotions", "order_promotions", "shop_orders", "order_items", "products", "shop_users")
-    return uplift.promotion_uplift_model(*read_tables(spark, data_dir, *names), FIRST_DAY, LAST_DAY)
+    return uplift.promotion_uplift_model(*read_tables(spark, data_dir, *names))
+
+
+def promotion_trial_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra profit per offer that each promotion made in randomized trials, by customer segment."""
+    names = ("promotion_trials", "trial_sales", "products", "shop_orders")
+    return trials.promotion_trial_uplift(*read_tables(spark, data_dir, *names))

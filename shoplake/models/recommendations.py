@@ -1,8 +1,12 @@
 """Suggesting products that a user hasn't met yet, from where other shoppers went next.
 
-A candidate's score is the chance of one more step of browsing leading to it, summed over the products that the
-user knows and weighted by their interest in each, plus a small share of its popularity. The popularity term
-orders all products that no link leads to, so the best few can be found without scoring the whole catalog.
+Every step that any shopper took between two products is part of the model, and the steps also sort the products into
+communities. A product pulls on another by the chance of that step, and a community on each member by its share of the
+community's steps. A candidate's score is the strongest such pull, times the user's interest in where it comes from.
+Popularity orders the products that nothing pulls on.
+
+The best candidates are exact, yet a user doesn't meet all neighbors of their products. Each origin's pulls are read
+strongest first, and only as far as they could still enter the user's list (Fagin, Lotem and Naor, 2003).
 """
 
 from datetime import date
@@ -11,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.traffic.browsing import browsing_links
-from shoplake.functions.measures import or_zero, totals
+from shoplake.functions.measures import totals
 from shoplake.functions.nulls import has
 from shoplake.functions.times import wall_clock
-from shoplake.operators.graph import both_ways
+from shoplake.operators.graph import both_ways, communities
+from shoplake.operators.ordered import Running, hot_key_slices, with_running
 from shoplake.operators.ranking import top_k_per_group, with_cumulative_sums
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
@@ -26,9 +31,14 @@ from shoplake.sources.scratch import cut_lineage
 ACTION_WEIGHTS = {VIEW: 1.0, ADD_TO_CART: 2.0, PURCHASE: 3.0}
 # A product's link weights are divided by their total plus this, which discounts products seen only rarely.
 LINK_PRIOR = 5.0
-# A step less likely than this is taken for chance, and is no part of the model.
-MIN_STEP_CHANCE = 0.02
-POPULARITY_WEIGHT = 1.0
+# A step that was taken once is mostly chance, so this much comes off every link's weight.
+LINK_DISCOUNT = 0.75
+# This share of a product's popularity is added to the chance of every step to it.
+POPULARITY_SHARE = 0.3
+# Each pass reads this many times as far down an origin's pulls as the one before.
+DEEPENING = 4
+
+_ORIGIN = ["source", "is_community"]
 
 
 def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_top: int = 10) -> DataFrame:
@@ -47,21 +57,16 @@ def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_to
         lambda: _popularity_ranks(interests),
         lambda: cut_lineage(_undirected_links(interactions)),
     )
-    known = lookup(interests, ranks, "product_id")
-    steps = cut_lineage(_likely_steps(links, ranks))
-    linked = lookup(interests, steps, "product_id").select(
-        "user_id", "rank", (F.col("interest") * F.col("chance")).alias("evidence")
-    )
-    popular = _most_popular_gaps(interests, known, k, skip_top)
-    candidates = (
-        union_all([linked, popular, known.select("user_id", "rank", "interest")])
-        .where(F.col("rank") > skip_top)
-        .groupBy("user_id", "rank")
-        .agg(F.count("interest").alias("times_known"), or_zero(F.sum("evidence"), "double").alias("evidence"))
-        .where(F.col("times_known") == 0)
-        .withColumn("score", F.col("evidence") + POPULARITY_WEIGHT / F.col("rank"))
-    )
-    best = top_k_per_group(candidates, "user_id", k, [F.desc("score"), "rank"])
+    known = cut_lineage(lookup(interests, ranks, "product_id"))
+    members = communities(links).withColumnRenamed("node", "product_id")
+    steps = cut_lineage(_ordered_pulls(links, members, ranks.where(F.col("rank") > skip_top)))
+    best = _most_popular_gaps(interests, known, k, skip_top).withColumn("score", 1 / F.col("rank"))
+    promising, depth = cut_lineage(_origins(interests, members)), 0
+    while not depth or not promising.isEmpty():
+        read, depth = depth, DEEPENING * max(depth, k)
+        stretch = steps.where(F.col("depth").between(read + 1, depth))
+        best = cut_lineage(_best_unknown(union_all([best, _pulled(promising, stretch)]), known, k))
+        promising = cut_lineage(_still_promising(_pulled(promising, steps.where(F.col("depth") == depth + 1)), best, k))
     return lookup(best, ranks, "rank", profile=known).select("user_id", "place", "product_id", "score")
 
 
@@ -82,15 +87,43 @@ def _undirected_links(interactions: DataFrame) -> DataFrame:
     return both_ways(browsing_links(interactions, within="user_id")).groupBy("source", "target").agg(*totals("weight"))
 
 
-def _likely_steps(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The `chance` of a step from `product_id` to the product with a given `rank`."""
-    likely = (
-        lookup(links, links.groupBy("source").agg(F.sum("weight").alias("total")), "source")
-        .withColumn("chance", F.col("weight") / (F.col("total") + LINK_PRIOR))
-        .where(F.col("chance") >= MIN_STEP_CHANCE)
+def _origins(interests: DataFrame, members: DataFrame) -> DataFrame:
+    """Each user's `interest` in their products, and in communities: the number of their products in them."""
+    placed = lookup(interests, members, "product_id").groupBy("user_id", "community").count()
+    origins = interests.select("user_id", "product_id", F.lit(False), "interest").toDF("user_id", *_ORIGIN, "interest")
+    return origins.union(placed.select("user_id", "community", F.lit(True), "count"))
+
+
+def _ordered_pulls(links: DataFrame, members: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The `pull` of each origin on the product with a given `rank`, and its `depth` from 1 among that origin's."""
+    memberships = members.select("community", F.lit(True), "product_id", "strength")
+    ties = links.select("source", F.lit(False).alias("is_community"), "target", "weight").union(memberships)
+    totalled = lookup(ties, ties.groupBy(*_ORIGIN).agg(F.sum("weight").alias("total")), _ORIGIN)
+    ranked = lookup(totalled, ranks.withColumnRenamed("product_id", "target"), "target", profile=links)
+    pull = (F.col("weight") - LINK_DISCOUNT) / (F.col("total") + LINK_PRIOR) + POPULARITY_SHARE / F.col("rank")
+    pulls = ranked.select(*_ORIGIN, "rank", pull.alias("pull"), (-pull).alias("weakness"))
+    slices = hot_key_slices(ties, _ORIGIN, F.floor(-1000 * F.log("pull")))
+    return with_running(pulls, _ORIGIN, ["weakness", "rank"], slices, depth=Running(F.sum, F.lit(1))).drop("weakness")
+
+
+def _pulled(interests: DataFrame, steps: DataFrame) -> DataFrame:
+    return lookup(interests, steps, _ORIGIN).withColumn("score", F.col("interest") * F.col("pull"))
+
+
+def _best_unknown(candidates: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    scored = (
+        union_all([candidates.select("user_id", "rank", "score"), known.select("user_id", "rank", "interest")])
+        .groupBy("user_id", "rank")
+        .agg(F.max("score").alias("score"), F.count("interest").alias("times_known"))
     )
-    ranked = lookup(likely, ranks.withColumnRenamed("product_id", "target"), "target")
-    return ranked.select(F.col("source").alias("product_id"), "rank", "chance")
+    return top_k_per_group(scored.where(F.col("times_known") == 0), "user_id", k, [F.desc("score"), "rank"])
+
+
+def _still_promising(next_steps: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The interests whose strongest unread step is as good as the last of the user's list, or finds it not full."""
+    bars = best.where(F.col("place") == k).select("user_id", F.col("score").alias("bar"))
+    compared = lookup(next_steps, bars, "user_id", "left")
+    return compared.where(~has("bar") | (F.col("score") >= F.col("bar"))).select("user_id", *_ORIGIN, "interest")
 
 
 def _most_popular_gaps(interests: DataFrame, known: DataFrame, k: int, skip_top: int) -> DataFrame:

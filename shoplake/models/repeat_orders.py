@@ -10,8 +10,9 @@ from shoplake.functions.measures import sum_if
 from shoplake.functions.times import days_since, wall_clock
 from shoplake.models.logistic import fit_probability
 
-# Frequency and value are taken over a fixed span, so that they mean the same in training and in scoring.
-HABIT_DAYS = 120
+# Every order counts, but its weight halves over this many days. So frequency and value mean the same in training
+# and in scoring, although the history has grown in between.
+HALF_LIFE_DAYS = 60
 
 _FEATURES = ["recency", "tenure", "frequency", "recent_frequency", "value"]
 
@@ -34,13 +35,13 @@ def repeat_order_prediction(orders: DataFrame, cutoff: date, days: int = 30) ->
 def _customers_at(orders: DataFrame, day: date, days: int) -> DataFrame:
     """The customers as they stood at the start of `day`, and whether they ordered in the `days` from then."""
     age = days_since(F.col("order_date"), day)
-    is_prior, is_habit = age > 0, age.between(1, HABIT_DAYS)
+    is_prior, weight = age > 0, F.pow(0.5, age / HALF_LIFE_DAYS)
     measures = [
         F.min(F.when(is_prior, age)),
-        F.least(F.max(age), F.lit(HABIT_DAYS)),
-        F.count_if(is_habit),
+        1 - F.min(F.when(is_prior, weight)),
+        sum_if(is_prior, weight, "double"),
         F.count_if(age.between(1, days)),
-        F.greatest(sum_if(is_habit, F.col("total_amount"), "double"), F.lit(0.0)),
+        F.greatest(sum_if(is_prior, weight * F.col("total_amount"), "double"), F.lit(0.0)),
     ]
     customers = orders.groupBy("user_id").agg(
         F.count_if(is_prior).alias("prior_orders"),

@@ -10,18 +10,19 @@ The estimate is causal as far as promotions aren't timed to coincide with other
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.sales.promotions import promotion_periods
+from shoplake.functions.literals import number_array
 from shoplake.functions.measures import label_by_rules, or_zero, totals
 from shoplake.operators import versions
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.schemas import LINE_TOTAL
-from shoplake.session import cached, local_table
+from shoplake.session import local_table
 from shoplake.sources.scratch import cut_and_measure, cut_lineage
 
 # Kinds of customer by the most days that their account has existed on the day of an order. Unlike a segment
@@ -31,9 +32,10 @@ KINDS = (*TENURE_DAYS, "veteran", "unknown")
 
 # The ridge penalty weighs as much as this many lines sold without any effect.
 PRIOR_LINES = 10.0
-TOLERANCE = 0.005
-# MLlib solves for at most 4096 coefficients, which is enough for some 400 promotions in one period.
-MAX_TERMS = 4096 - len(KINDS)
+TOLERANCE = 1e-8
+# A Poisson regression is a logistic one of the lines against very many made-up non-sales (Fithian and Hastie, 2013).
+# MLlib fits that for any number of sparse terms, and its own Poisson regression only for 4096.
+NON_SALES_PER_LINE = 50
 
 # A `scope` is a category that has had a promotion of its own, or all other categories together.
 _CELL = ["customer_kind", "scope", "day"]
@@ -46,18 +48,18 @@ def promotion_uplift_model(
     order_items: DataFrame,
     products: DataFrame,
     users: DataFrame,
-    first_day: date,
-    last_day: date,
 ) -> DataFrame:
     """Per promotion and `customer_kind`: the lift in demand that it caused, and what that was worth.
 
     `extra_margin` is the part of the gross margin earned while the promotion ran that is due to the lift.
     `extra_profit` is that less all discounts granted, including those to customers who needed none.
+    The model covers every day on which the shop took an order.
     """
-    periods = promotion_periods(promotions, open_end=last_day)
-    placed = cut_lineage(_orders_by_kind(orders, users).where(F.col("day").between(first_day, last_day)))
+    placed = cut_lineage(_orders_by_kind(orders, users).where(F.col("day").isNotNull()))
+    calendar = sorted(day for (day,) in placed.select("day").distinct().collect()) or [date.today()]
+    periods = promotion_periods(promotions, open_end=calendar[-1])
     sales = cut_lineage(_daily_sales(placed, order_items, products, periods))
-    panel, sold = cut_and_measure(_panel(sales, periods, first_day, last_day), lines=F.sum("lines"))
+    panel, sold = cut_and_measure(_panel(sales, periods, calendar), lines=F.sum("lines"))
     weights = local_table(panel.sparkSession, _fit(panel, sold["lines"]).items(), "term string, weight double")
 
     pair = ["promotion_id", "customer_kind"]
@@ -108,16 +110,17 @@ def _daily_sales(orders: DataFrame, order_items: DataFrame, products: DataFrame,
     )
 
 
-def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _panel(sales: DataFrame, periods: DataFrame, calendar: list[date]) -> DataFrame:
     """Every cell, those without sales too, with its `usual` daily lines and the promotions `running` in it.
 
     `progress` runs from -0.5 on the first day to 0.5 on the last.
     """
-    days = (last_day - first_day).days + 1
+    days = number_array(((day - calendar[0]).days for day in calendar), "int")
     cells = (
         sales.groupBy("customer_kind", "scope")
-        .agg((F.sum("lines") / days).alias("usual"))
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .agg((F.sum("lines") / len(calendar)).alias("usual"))
+        .select("*", F.posexplode(days).alias("day_no", "day"))
+        .withColumn("day", F.date_add(F.lit(calendar[0]), "day"))
     )
     # A cell looks for promotions twice: under its own category, and under null for those of the whole shop.
     searches = cells.withColumn("sought", F.explode(F.array("scope", F.lit(None))))
@@ -131,8 +134,8 @@ def _panel(sales: DataFrame, periods: DataFrame, first_day: date, last_day: date
             or_zero(F.sum("lines")).alias("lines"),
             or_zero(F.sum("margin"), LINE_TOTAL).alias("margin"),
             F.collect_set("promotion_id").alias("running"),
+            (F.max("day_no") / len(calendar) - 0.5).alias("progress"),
         )
-        .withColumn("progress", F.datediff("day", F.lit(first_day)) / days - 0.5)
     )
 
 
@@ -141,9 +144,7 @@ def _fit(panel: DataFrame, lines: int) -> dict[str, float]:
     kind = F.col("customer_kind")
     baseline = F.array(_term("level", kind, F.col("scope")), _term("weekday", F.weekday("day")))
     described = panel.withColumn("terms", F.concat(baseline, F.flatten(F.transform("running", _promotion_terms))))
-    terms = sorted(term for (term,) in described.select(F.explode("terms")).distinct().take(MAX_TERMS + 1))
-    if len(terms) > MAX_TERMS:
-        raise ValueError("The period has too many promotions for one model; fit it in parts")
+    terms = sorted(term for (term,) in described.select(F.explode("terms")).distinct().collect())
     if not terms:
         return {}
 
@@ -151,11 +152,11 @@ def _fit(panel: DataFrame, lines: int) -> dict[str, float]:
     encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators")
     assembler = VectorAssembler(inputCols=["indicators", *trends], outputCol="features")
     examples = assembler.transform(encoder.transform(described).withColumns(trends))
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="lines", offsetCol="offset", regParam=PRIOR_LINES / lines, tol=TOLERANCE
-    )
-    with cached(examples.select("lines", F.log("usual").alias("offset"), "features")) as encoded:
-        coefficients = regression.fit(encoded).coefficients.toArray().tolist()
+    counts = F.array(F.col("usual") * NON_SALES_PER_LINE, F.col("lines"))
+    outcomes = examples.select("features", F.posexplode(counts).alias("label", "count"))
+    penalty = PRIOR_LINES / (lines * (1 + NON_SALES_PER_LINE))
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=TOLERANCE)
+    coefficients = regression.fit(outcomes).coefficients.toArray().tolist()
     return dict(zip(terms, coefficients[: len(terms)], strict=True))
 
 

@@ -41,6 +41,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def communities(links: DataFrame, passes: int = 6, resolution: float = 2.0) -> DataFrame:
+    """Each `node` with its `strength` and `community`, from links that have a `weight` and are listed both ways.
+
+    Label propagation under modularity (Barber and Clark, 2009): half of the nodes at a time join the community whose
+    links to them most exceed `resolution` times what its size would suggest.
+    """
+    strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes, measured = cut_and_measure(strengths.withColumn("community", F.col("node")), total=F.sum("strength"))
+    others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("strength")).otherwise(0)
+    gain = F.col("weight") - resolution * F.col("strength") * others / F.lit(measured["total"])
+    for turn in range(passes):
+        moving = links.where(F.pmod(F.xxhash64("source"), F.lit(2)) == turn % 2).withColumnRenamed("source", "node")
+        offers = nodes.select(F.col("node").alias("target"), F.col("community").alias("offer"), "strength")
+        votes = lookup(moving, offers, "target").groupBy("node", "offer").agg(F.sum("weight").alias("weight"))
+        sized = lookup(votes, offers.groupBy("offer").agg(F.sum("strength").alias("volume")), "offer", profile=offers)
+        options = lookup(sized, nodes, "node", profile=moving)
+        best = options.groupBy("node").agg(F.max(F.struct(gain, "offer")).alias("best"))
+        moved = nodes.join(best, "node", "left").withColumn("community", F.coalesce("best.offer", "community"))
+        nodes = cut_lineage(moved.drop("best"))
+    return nodes
+
+
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Pairs of `node` and `ancestor` in a hierarchy, once each; every node is its own ancestor.
 

@@ -8,6 +8,8 @@ from shoplake.schemas import TABLE_KEYS
 from tests.support import RAW_TABLES
 
 _FIXED_TABLES = ("categories", "promotions", "warehouses", "marketing_channels")
+# These also hold one row per id, and the trials have no nulls.
+_TRIAL_TABLES = ("promotion_trials", "trial_sales")
 _BEYOND_32_BITS = 5_000_000_000
 
 # Per table, the columns in which one value takes over a third of the rows, each a different third.
@@ -52,7 +54,8 @@ def write_hostile_copy(source: str, folder: Path) -> str:
         else:
             typed = zip(original.columns, map(str, original.types), strict=True)
             columns = ", ".join(f"{_hostile_value(table, name, data_type)} AS {name}" for name, data_type in typed)
-            copies = "1" if table in _FIXED_TABLES else "CASE WHEN n = 20 THEN 60 WHEN n % 9 = 0 THEN 2 ELSE 1 END"
+            is_unique = table in _FIXED_TABLES + _TRIAL_TABLES
+            copies = "1" if is_unique else "CASE WHEN n = 20 THEN 60 WHEN n % 9 = 0 THEN 2 ELSE 1 END"
         query = f"SELECT {columns} FROM (SELECT *, row_number() OVER () AS n FROM original) t, range({copies})"
         original.query("original", query).write_parquet(f"{folder}/{table}.parquet")
     return str(folder)
@@ -67,6 +70,8 @@ def _hostile_value(table: str, name: str, data_type: str) -> str:
         value = f"if(hash(n, '{name}') % 3 = 0, {_HOT_VALUES[table][name]}, {value})"
     if name.endswith("_id") and name != "session_id":
         value = f"{value} + {_BEYOND_32_BITS}"
+    if table == "promotion_trials" or name == "sale_id":
+        return value
     if name == "timestamp":
         value = f"time_bucket(INTERVAL 1 MINUTE, {value}) + to_milliseconds(if(n % 5 = 0, n % 1000, 0))"
     if not (is_key and table in _FIXED_TABLES):

@@ -10,13 +10,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import DATABASE_TABLES, EVENT_FIELDS, ddl
 from shoplake.session import local_table
 
-RAW_TABLES = ("clickstream", "landing_lines", *DATABASE_TABLES)
+RAW_TABLES = ("clickstream", "landing_lines", *DATABASE_TABLES, "promotion_trials", "trial_sales")
 
 _STAMPS = {"updated_at": "timestamp_ntz", "arrived_at": "timestamp_ntz"}
 _MONEY = "decimal(10,2)"
@@ -54,12 +55,29 @@ COLUMNS = {
         "reorder_level": "int",
         **_STAMPS,
     },
+    "shop_users": {"user_id": "bigint", "email": "string", "region": "string", "signup_date": "date", **_STAMPS},
+    "order_promotions": {"order_id": "bigint", "promotion_id": "bigint", "discount_amount": _MONEY, **_STAMPS},
+    "categories": {"category_id": "bigint", "category_name": "string", "parent_id": "bigint", **_STAMPS},
+    "promotions": {
+        "promotion_id": "bigint",
+        "promo_code": "string",
+        "category_id": "bigint",
+        "start_date": "date",
+        "end_date": "date",
+        **_STAMPS,
+    },
+    "warehouses": {"warehouse_id": "bigint", "warehouse_name": "string", **_STAMPS},
+    "marketing_channels": {"channel_id": "bigint", "channel_name": "string", "cost_per_visit": _MONEY, **_STAMPS},
+    "landing_lines": {"file_path": "string", "line_no": "bigint", "line_text": "string", "arrived_at": "timestamp_ntz"},
 }
 
 START = datetime(2026, 3, 2)
 
 
 def data_dir(size: str) -> str:
+    """The sample tables of one size. Tests that need them are skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

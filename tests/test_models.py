@@ -165,11 +165,51 @@ def test_later_rows_change_neither_the_forecast_nor_the_recommendations(spark):
     assert_same_rows(*suggestions)
 
 
-def test_a_series_is_extended_with_its_weekly_pattern():
+def test_a_series_is_extended_with_its_weekly_pattern(spark):
+    def extended(history, days):
+        sales = local_table(spark, enumerate(history[::-1].tolist(), start=1), "age int, units double")
+        return extend_series(sales, days)[0]
+
     week = np.array([5.0, 4, 4, 5, 6, 9, 8])
-    assert extend_series(np.tile(week, 20)[3:], 14) == pytest.approx(np.tile(week, 2), rel=0.05)
-    assert extend_series(np.array([3.0]), 2) == pytest.approx([3, 3])
-    assert (extend_series(np.linspace(100, 0, 60), 28) >= 0).all()
+    assert extended(np.tile(week, 20)[3:], 14) == pytest.approx(np.tile(week, 2), rel=0.05)
+    assert extended(np.array([3.0]), 2) == pytest.approx([3, 3])
+    assert (extended(np.linspace(100, 0, 60), 28) >= 0).all()
+
+
+def test_three_years_of_sales_all_feed_the_forecast(spark):
+    ages = range(1, 1096)
+    orders = [{"order_id": age, "order_date": at(days=-age)} for age in ages]
+    lines = [{"order_item_id": age, "order_id": age, "product_id": 1 + (age > 1000), "quantity": 10} for age in ages]
+    products = [{"product_id": n, "category_id": n} for n in (1, 2)]
+    tables = make(spark, "shop_orders", orders), make(spark, "order_items", lines), make(spark, "products", products)
+    forecast = keyed(category_demand_forecast(*tables, at().date(), days=1), "category_id", "forecast_units")
+    assert forecast[1] == pytest.approx(10, rel=0.001) and 0 < forecast[2] < 0.001
+
+
+def test_every_one_of_200_equally_likely_steps_can_be_suggested(spark):
+    # Products from 1000 on are more popular than the 200, but nobody went to them from product 0.
+    paths = {user: [0, user] for user in range(1, 201)} | {user: [1000 + user % 50] for user in range(2000, 2150)}
+    rows = [
+        {"user_id": user, "product_id": product, "timestamp": at(minutes=minute), "action": "view"}
+        for user, path in (paths | {9999: [0]}).items()
+        for minute, product in enumerate(path)
+    ]
+    suggested = product_recommendations(make(spark, "clickstream", rows + rows[-1:] * 50), date(2026, 7, 1), 250, 0)
+    scores = keyed(suggested.where("user_id = 9999"), "product_id", "score")
+    assert all(scores[product] > np.log(52) * (0.24 / 205 + 0.3 / (51 + product)) for product in range(1, 201))
+
+
+def test_suggestions_are_found_behind_many_known_neighbors(spark):
+    paths = {user: [0, user] for user in range(1, 31)} | {99: [0] * 9 + list(range(1, 30))}
+    paths |= {user: [500] for user in range(100, 103)}
+    rows = [
+        {"user_id": user, "product_id": product, "timestamp": at(minutes=minute), "action": "purchase"}
+        for user, path in paths.items()
+        for minute, product in enumerate(path)
+    ]
+    suggested = product_recommendations(make(spark, "clickstream", rows), date(2026, 7, 1), k=2, skip_top=0)
+    scores = keyed(suggested.where("user_id = 99"), "product_id", "score")
+    assert scores.keys() == {500, 30} and scores[30] > np.log(28) * (0.24 / 36 + 0.3 / 32) > 1 / 32
 
 
 def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offer(spark):
@@ -198,8 +238,6 @@ def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offe
         make(spark, "order_items", lines),
         make(spark, "products", [{"product_id": n, "category_id": n, "cost_price": Decimal(6)} for n in (1, 2, 3)]),
         local_table(spark, [(1, date(2020, 1, 1), at())], "user_id long, signup_date date, updated_at timestamp_ntz"),
-        first_day,
-        first_day + timedelta(days - 1),
     )
     effects = {(row.promotion_id, row.customer_kind): row for row in found.collect()}
     real = effects.pop((1, "veteran"))
