@@ -6,31 +6,35 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from shoplake.catalog import all_queries
 from shoplake.plans.bronze import ingest_events, ingest_incremental
 from shoplake.plans.daily import run_pipeline
+from shoplake.plans.erasure import erase_dormant_accounts
 from shoplake.plans.gold import print_rows, publish_gold_tables, run_reports
 from shoplake.plans.silver import SILVER_RULES, SilverRule, build_silver
 from shoplake.schemas import TABLE_KEYS
 from shoplake.session import build_session
-from shoplake.sources.csv_files import csv_export, file_arrival_time
+from shoplake.sources.csv_files import file_arrival_time
 from shoplake.sources.incremental import Source, parquet_source
 from shoplake.sources.jdbc import Database, database_source
-from shoplake.sources.lake import Lake, overwrite_evolving, publish_gold
+from shoplake.sources.lake import Lake, export_parquet, overwrite_evolving, publish_gold
 from shoplake.sources.landing import read_lines
-from shoplake.sources.merge import compact
-from shoplake.sources.synthetic import synthetic_clickstream, synthetic_session_log
-from shoplake.streaming.ingest import csv_stream_scan
+from shoplake.sources.upkeep import TARGET_FILE_BYTES, compact
+from shoplake.streaming.ingest import csv_stream_scan, export_stream_scan
 from shoplake.streaming.jobs import EVENT_JOBS
 from shoplake.streaming.runner import bounded_stream_run
 
 # The password is taken from the environment, since arguments show up in process lists and logs.
 PASSWORD_VARIABLE = "SHOPLAKE_DB_PASSWORD"
 
+EVENT_READERS = {"tracker": csv_stream_scan, "export": export_stream_scan}
+LAYERS = ("bronze", "silver", "gold")
+MEGABYTE = 1024 * 1024
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -46,6 +50,7 @@ def daily(spark: SparkSession, options: Namespace) -> None:
         options.events,
         Lake(spark, options.lake),
         rules=_silver_rules(options),
+        scan_events=EVENT_READERS[options.dialect],
         stream_timeout=options.timeout,
         present=print_rows,
     )
@@ -58,7 +63,7 @@ def load_tables(spark: SparkSession, options: Namespace) -> None:
 
 def load_events(spark: SparkSession, options: Namespace) -> None:
     """Append the new event files to bronze."""
-    ingest_events(csv_stream_scan(spark, options.events), Lake(spark, options.lake), options.timeout)
+    ingest_events(EVENT_READERS[options.dialect](spark, options.events), Lake(spark, options.lake), options.timeout)
 
 
 def load_lines(spark: SparkSession, options: Namespace) -> None:
@@ -83,7 +88,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the event files."""
-    events = csv_stream_scan(spark, options.events).select("*", file_arrival_time())
+    events = EVENT_READERS[options.dialect](spark, options.events).select("*", file_arrival_time())
     writer = EVENT_JOBS[options.job](events, Lake(spark, options.lake))
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -92,10 +97,22 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def maintain(spark: SparkSession, options: Namespace) -> None:
-    """Compact a table that many appends have scattered, and print the folders that it no longer uses."""
-    table = Lake(spark, options.lake).table(options.layer, options.table)
-    compact(table)
-    for path in table.unused_folders():
+    """Merge the small files of tables, and print the paths that they no longer use."""
+    for name in options.tables:
+        table = Lake(spark, options.lake).table(options.layer, name)
+        compact(table, max_folders=0, target_bytes=options.target_mb * MEGABYTE)
+        for path in table.unused_folders():
+            print(path)
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write a table's current rows as a plain Parquet folder that other tools can open."""
+    export_parquet(Lake(spark, options.lake).table(options.layer, options.table), options.target)
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase dormant customers from bronze and silver, and print the replaced paths, which must then be deleted."""
+    for path in erase_dormant_accounts(Lake(spark, options.lake), options.cutoff).left_to_delete:
         print(path)
 
 
@@ -113,15 +130,6 @@ def list_queries(_spark: SparkSession, _options: Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(function)}")
 
 
-def generate(spark: SparkSession, options: Namespace) -> None:
-    """Write made-up events as CSV files, for load tests."""
-    if options.session_log:
-        events = synthetic_session_log(spark, datetime.now().replace(microsecond=0), options.rows, options.seed)
-    else:
-        events = synthetic_clickstream(spark, options.rows, options.seed)
-    csv_export(events, options.folder, dict(events.dtypes))
-
-
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.exports:
         return parquet_source(spark, options.exports)
@@ -154,10 +162,11 @@ def _parser() -> ArgumentParser:
     add(reports, _lake_options)
     add(publish, _lake_options).add_argument("--as-of", type=date.fromisoformat, help="day that recency counts to")
     add(stream, _lake_options, _event_options, _stream_options)
-    add(maintain, _lake_options, _table_options)
+    add(maintain, _lake_options, _maintain_options)
+    add(export, _lake_options, _export_options)
+    add(erase, _lake_options).add_argument("cutoff", type=date.fromisoformat, help="first day whose activity counts")
     add(query, _query_options)
     add(list_queries)
-    add(generate, _generate_options)
     return parser
 
 
@@ -184,6 +193,12 @@ def _source_options(parser: ArgumentParser) -> None:
 
 def _event_options(parser: ArgumentParser) -> None:
     parser.add_argument("--events", required=True, help="folder in which the event CSV files land")
+    parser.add_argument(
+        "--dialect",
+        choices=EVENT_READERS,
+        default="tracker",
+        help="one record per line, or exported files whose quoted fields may span lines",
+    )
     parser.add_argument("--timeout", type=float, help="seconds after which an unfinished stream fails")
 
 
@@ -196,19 +211,19 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, with a batch this often, such as '10 minutes'")
 
 
-def _table_options(parser: ArgumentParser) -> None:
-    parser.add_argument("layer", choices=["bronze", "silver", "gold"])
+def _maintain_options(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", choices=LAYERS)
+    parser.add_argument("tables", nargs="+", metavar="table")
+    parser.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // MEGABYTE, help="size of merged files")
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", choices=LAYERS)
     parser.add_argument("table")
+    parser.add_argument("target", help="new or empty folder")
 
 
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="name", help="see list-queries")
     parser.add_argument("--data", required=True, help="folder of Parquet exports, or the bronze folder of a lake")
     parser.add_argument("--lake", help="lake in which to publish the whole result as a gold table")
-
-
-def _generate_options(parser: ArgumentParser) -> None:
-    parser.add_argument("folder")
-    parser.add_argument("--rows", type=int, default=1_000_000)
-    parser.add_argument("--seed", type=int, default=0)
-    parser.add_argument("--session-log", action="store_true", help="write the six-field layout")

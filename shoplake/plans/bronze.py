@@ -13,11 +13,15 @@ from shoplake.session import run_concurrently
 from shoplake.sources.incremental import INITIAL_MARK, Source, high_water_mark, incremental_scan
 from shoplake.sources.lake import Lake, append_evolving, optional_table_scan
 from shoplake.sources.scratch import checkpoint
+from shoplake.sources.upkeep import compact
 from shoplake.streaming.ingest import stream_append_evolving
 from shoplake.streaming.runner import bounded_stream_run
 
 log = logging.getLogger(__name__)
 
+# Small daily increments are merged about once a month.
+FOLDERS_BEFORE_COMPACTION = 31
+
 
 class TableLoad(NamedTuple):
     """What one load of one table did: the `mark` it started from, and the rows it added and left."""
@@ -41,6 +45,7 @@ def load_increment(source: Source, lake: Lake, name: str) -> TableLoad:
     table = lake.bronze(name)
     mark, stored_rows = _progress(optional_table_scan(table))
     loaded = append_evolving(source(name, mark), table)
+    compact(table, FOLDERS_BEFORE_COMPACTION)
     log.info("bronze %s: %d rows after %s", name, loaded, mark)
     return TableLoad(name, mark, loaded, stored_rows + loaded)
 
@@ -66,7 +71,8 @@ def load_with_lookback(
     fetched = source(name, mark)
     unseen = fetched.dropDuplicates(version)
     if stored is not None:
-        unseen = unseen.join(incremental_scan(stored, mark), version, "left_anti")
+        overlap = incremental_scan(stored, mark)
+        unseen = unseen.join(overlap, [unseen[key].eqNullSafe(overlap[key]) for key in version], "left_anti")
     # Saved first, so that testing the increment for rows doesn't fetch it from the source a second time.
     increment = checkpoint(unseen.select(*fetched.columns, F.lit(run_no).alias("run_no")))
     loaded = append_evolving(increment, table)

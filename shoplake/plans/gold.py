@@ -14,7 +14,7 @@ from shoplake.analytics.reports.touches import touch_attribution
 from shoplake.operators.ranking import preview
 from shoplake.operators.unions import union_all
 from shoplake.schemas import EVENTS_TABLE
-from shoplake.session import iterate_concurrently, run_concurrently
+from shoplake.session import run_concurrently, run_until_failure
 from shoplake.sources.lake import Lake, optional_table_scan, publish_gold, stage_overwrite, table_scan
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,8 @@ def log_rows(name: str, rows: DataFrame) -> None:
 def run_reports(lake: Lake, present: Presenter = log_rows) -> dict[str, DataFrame]:
     """Compute the five daily reports from silver, publish each in full, and present its highlights.
 
-    The reports are computed side by side and delivered in order. If one fails, the later ones are not
-    delivered and the error is raised. Returns the stored reports by name.
+    The reports are computed side by side and delivered in order. If one fails, the later ones are
+    cancelled and the error is raised. Returns the stored reports by name.
     """
     events, products = table_scan(lake.silver(EVENTS_TABLE)), table_scan(lake.silver("products"))
     reports = {
@@ -51,7 +51,7 @@ def run_reports(lake: Lake, present: Presenter = log_rows) -> dict[str, DataFram
         "inventory": lambda: inventory_health(products),
         "attribution": lambda: touch_attribution(events),
     }
-    writes = iterate_concurrently(lake.spark, lambda name: stage_overwrite(reports[name](), lake.gold(name)), reports)
+    writes = run_until_failure(lake.spark, lambda name: stage_overwrite(reports[name](), lake.gold(name)), reports)
     stored = {}
     for name, staged in zip(reports, writes, strict=True):
         staged.publish()

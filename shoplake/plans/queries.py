@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.periods import REPORT_DATE
-from shoplake.plans import gold, landing
+from shoplake.periods import LAST_QUARTER_START, REPORT_DATE
+from shoplake.plans import erasure, gold, landing
 from shoplake.plans.silver import SILVER_RULES, build_silver
 from shoplake.schemas import EVENT_FIELDS, EVENTS_TABLE
 from shoplake.session import local_table, run_concurrently
@@ -15,12 +15,6 @@ from shoplake.sources.raw import lake_over, read_table
 # The folder whose files are streamed into bronze by position.
 _STREAMED_FOLDER = "input/"
 
-_REPORT_COLUMNS = {
-    EVENTS_TABLE: ("timestamp", "user_id", "product_id", "action", "channel_id", "session_id"),
-    "products": ("product_id", "product_name", "category_id", "base_price", "cost_price"),
-    "shop_orders": ("order_id", "user_id", "order_date", "total_amount"),
-}
-
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all silver tables, and report the rows and values that cleaning cost each of them."""
@@ -44,16 +38,25 @@ def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five daily reports, produced from stored silver in one job and returned as one long table."""
-    lake = _lake_for_reports(spark, data_dir, EVENTS_TABLE, "products")
+    lake = _lake_with_silver(spark, data_dir, EVENTS_TABLE, "products")
     return gold.stack_reports(gold.run_reports(lake))
 
 
 def gold_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the conversion and customer segment tables, and return the first as stored."""
-    lake = _lake_for_reports(spark, data_dir, EVENTS_TABLE, "products", "shop_orders")
+    lake = _lake_with_silver(spark, data_dir, EVENTS_TABLE, "products", "shop_orders")
     return gold.publish_gold_tables(lake, REPORT_DATE)["conversion_rate"]
 
 
+def dormant_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers without activity in the last quarter from a copy of the tables, and count what is left."""
+    lake, names = Lake.scratch(spark), erasure.PERSONAL_TABLES
+    run_concurrently(spark, lambda name: overwrite_evolving(read_table(spark, data_dir, name), lake.bronze(name)), names)
+    build_silver(lake, {name: SILVER_RULES[name] for name in names})
+    schema = "layer string, table_name string, rows_before long, rows_after long, anonymous_rows long, users long"
+    return local_table(spark, erasure.erase_dormant_accounts(lake, LAST_QUARTER_START).tables, schema)
+
+
 def mixed_layout_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all landed files in one stored table, with fields bound by each file's header."""
     table = Lake.scratch(spark).bronze("landed_events")
@@ -75,18 +78,10 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake = lake_over(spark, data_dir, name)
-    build_silver(lake, {name: SILVER_RULES[name]})
-    return table_scan(lake.silver(name))
-
-
-def _lake_for_reports(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A scratch lake whose silver only feeds the reports, and so needs no other columns and no clustering."""
-    lake = Lake.scratch(spark)
+    return table_scan(_lake_with_silver(spark, data_dir, name).silver(name))
 
-    def store(name: str) -> None:
-        cleaned = SILVER_RULES[name].cleaning.apply(read_table(spark, data_dir, name))
-        overwrite_evolving(cleaned.select(*_REPORT_COLUMNS[name]), lake.silver(name))
 
-    run_concurrently(spark, store, names)
+def _lake_with_silver(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    lake = lake_over(spark, data_dir, *names)
+    build_silver(lake, {name: SILVER_RULES[name] for name in names})
     return lake

@@ -8,7 +8,7 @@ from shoplake.functions.measures import totals
 from shoplake.functions.nulls import has
 from shoplake.operators.versions import current_rows
 from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks, merge_into
-from shoplake.sources.table import Table
+from shoplake.sources.table import Batch, Table
 
 
 def upsert_orders(changes: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> None:
@@ -22,13 +22,13 @@ def upsert_orders(changes: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_B
 def refresh_daily_conversion(events: DataFrame, table: Table, batch: int) -> None:
     """Add a batch of events to the views and purchases per product and day. Late events count on their own day.
 
-    Only the days that the batch touches are rewritten. Batches must be numbered in rising order, which is
-    how one that is delivered again is recognized.
+    Only the days that the batch touches are rewritten. Batches may come in any order, and one that is
+    delivered again is recognized by its number.
     """
     tallies = events.where(has("user_id", "product_id", "timestamp") & (is_view() | is_purchase())).select(
         F.to_date("timestamp").alias("event_date"), "product_id", *action_tally(), F.lit(batch).alias("last_batch")
     )
-    merge_into(tallies, table, F.col("event_date"), _add_up_days, batch)
+    merge_into(tallies, table, F.col("event_date"), _add_up_days, Batch(batch))
 
 
 def _add_up_days(tallies: DataFrame) -> DataFrame:

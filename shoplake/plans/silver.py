@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from shoplake.operators.cleaning import EVENT_CLEANING, PRODUCT_CLEANING, Cleaning
 from shoplake.operators.layout import zorder_cluster
 from shoplake.operators.versions import current_rows
-from shoplake.session import run_concurrently, side_by_side
-from shoplake.sources.lake import Lake, StagedWrite, optional_table_scan, stage_overwrite
+from shoplake.session import run_concurrently
+from shoplake.sources.lake import Lake, StagedWrite, optional_table_scan, publish_together, stage_overwrite
 from shoplake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -62,12 +62,11 @@ class TableRebuild(NamedTuple):
 def build_silver(lake: Lake, rules: Mapping[str, SilverRule] = SILVER_RULES) -> list[TableRebuild]:
     """Replace each silver table in `rules` by a cleaned copy of the whole of its bronze table.
 
-    All tables are written before the first is published, so if one fails, silver stays as it was.
+    All tables become visible in one step, so wherever the job stops, silver is wholly old or wholly new.
     """
     prepared = run_concurrently(lake.spark, lambda name: _prepare(lake, name, rules[name]), rules)
-    for rebuild, staged in prepared:
-        if staged is not None:
-            staged.publish()
+    publish_together([staged for _, staged in prepared if staged is not None])
+    for rebuild, _ in prepared:
         level = logging.INFO if rebuild.status is Status.REBUILT else logging.WARNING
         log.log(level, "silver %s: %s, %d rows", rebuild.table_name, rebuild.status, rebuild.silver_rows)
     return [rebuild for rebuild, _ in prepared]
@@ -78,20 +77,17 @@ def _prepare(lake: Lake, name: str, rule: SilverRule) -> tuple[TableRebuild, Sta
     if bronze is None:
         return TableRebuild(name, Status.SKIPPED), None
     cleaned = rule.cleaning.apply(current_rows(bronze, rule.latest_by) if rule.latest_by else bronze)
-    (status, staged), audit = side_by_side(
-        lake.spark,
-        lambda: _stage_clustered(cleaned, lake.silver(name), rule.cluster_by),
-        lambda: rule.cleaning.audit(bronze).first(),
-    )
+    audit = rule.cleaning.audit(bronze).first()
+    status, staged = _stage_clustered(cleaned, lake.silver(name), rule.cluster_by, audit.input_rows)
     return TableRebuild(name, status, audit.input_rows, staged.count(), audit.nulled_values), staged
 
 
-def _stage_clustered(rows: DataFrame, table: Table, columns: tuple[str, ...]) -> tuple[Status, StagedWrite]:
+def _stage_clustered(rows: DataFrame, table: Table, columns: tuple[str, ...], size: int) -> tuple[Status, StagedWrite]:
     """Cluster on the way to storage, so that rows are written once. The layout isn't worth failing a run for."""
     if not columns:
         return Status.REBUILT, stage_overwrite(rows, table)
     try:
-        return Status.REBUILT, stage_overwrite(zorder_cluster(rows, columns), table)
+        return Status.REBUILT, stage_overwrite(zorder_cluster(rows, columns, row_count=size), table)
     except (PySparkException, Py4JJavaError) as error:
         log.warning("Clustering %s by %s failed: %s", table.path, ", ".join(columns), error)
         return Status.UNCLUSTERED, stage_overwrite(rows, table)

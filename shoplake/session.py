@@ -1,6 +1,7 @@
 """The Spark session, and small helpers for running jobs in it."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -93,6 +94,23 @@ def iterate_concurrently(spark: SparkSession, job: Callable[[Item], Result], ite
     return (future.result() for future in futures)
 
 
+def run_until_failure(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """`iterate_concurrently`, except that an error cancels the running and future Spark jobs of all later items."""
+    context, items = spark.sparkContext, list(items)
+    groups = [uuid.uuid4().hex for _ in items]
+
+    def run(place: int) -> Result:
+        context.setJobGroup(groups[place], str(items[place]), interruptOnCancel=True)
+        try:
+            return job(items[place])
+        except Exception:
+            for group in groups[place + 1 :]:
+                context._jsc.sc().cancelJobGroupAndFutureJobs(group)
+            raise
+
+    return iterate_concurrently(spark, run, range(len(items)))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """All results of `iterate_concurrently`, or the first error."""
     return list(iterate_concurrently(spark, job, items))

@@ -1,13 +1,13 @@
-"""Event files in CSV: the dialects they come in, and writing and reading them in batch."""
+"""Exporting events as CSV files, and reading such files in batch."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import ARRIVED_AT, EVENT_FIELDS, ddl
 
-# Files from trackers have a header and one record per line, so a large file is split over many tasks.
+# Exports must carry any text, so their quoted fields may span lines, and each file is read by one task.
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
-TRACKER_DIALECT = {
+EXPORT_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -15,11 +15,10 @@ TRACKER_DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
-# Exports must carry any text, so their quoted fields may span lines. Each file is then read by one task.
-EXPORT_DIALECT = TRACKER_DIALECT | {"multiLine": "true", "lineSep": "\n"}
-
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ROWS_PER_EXPORT_FILE = 500_000
 

@@ -1,12 +1,18 @@
 """The lake: bronze, silver and gold tables under one folder, and the batch reads and writes on them."""
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplake.sources.scratch import scratch_folder
-from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, Table, Version
+from shoplake.sources.storage import Folder, remove_if_own
+from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, Batch, Table, Version
+
+# Tables that recognize repeated rows store this column with them. Readers don't see it.
+FINGERPRINT = "_fingerprint"
 
 
 class MissingTableError(LookupError):
@@ -60,7 +66,7 @@ class StagedWrite:
 def optional_table_scan(table: Table) -> DataFrame | None:
     """The table's rows, or None if it was never written. A table that can't be read is an error."""
     version = table.current()
-    return table.read(version) if version.exists else None
+    return table.read(version).drop(FINGERPRINT) if version.exists else None
 
 
 def table_scan(table: Table) -> DataFrame:
@@ -91,7 +97,7 @@ def append_evolving(rows: DataFrame, table: Table) -> int:
     return staged.count()
 
 
-def append_batch(rows: DataFrame, table: Table, batch: int) -> None:
+def append_batch(rows: DataFrame, table: Table, batch: Batch) -> None:
     """Add the rows of a numbered batch, unless the table holds that batch already."""
     base = _appendable_version(table)
     if not base.holds_batch(batch):
@@ -100,7 +106,19 @@ def append_batch(rows: DataFrame, table: Table, batch: int) -> None:
 
 def stage_overwrite(rows: DataFrame, table: Table) -> StagedWrite:
     """Store a replacement for the table's rows, to be published once related tables are ready too."""
-    return _stage(rows, table, table.current(), kept_folders=[])
+    base = table.current()
+    if STREAM_FOLDER in base.folders():
+        base = replace(base, batches=_streamed_batches(table))
+    return _stage(rows, table, base, kept_folders=[])
+
+
+def publish_together(writes: Sequence[StagedWrite]) -> None:
+    """Make writes to tables of one layer visible in a single step. If the job stops before that, none is."""
+    release = uuid.uuid4().hex
+    for write in writes:
+        write.table.publish(write.version, release)
+    if writes:
+        writes[0].table.releases.write_new_text(release, "")
 
 
 def overwrite_evolving(rows: DataFrame, table: Table) -> None:
@@ -119,6 +137,19 @@ def publish_gold(report: DataFrame, lake: Lake, name: str) -> DataFrame:
     return replace_and_scan(report, lake.gold(name))
 
 
+def export_parquet(table: Table, target: str) -> None:
+    """Write the table's current rows to `target` as plain Parquet files that all have all columns, for other tools.
+
+    The export is complete once `_SUCCESS` is there. One that this run made before is replaced. Files of any other
+    origin are never removed: a target that has some raises `FileExistsError`.
+    """
+    rows, folder = table_scan(table), Folder(table.spark, target)
+    for name in sorted(folder.names(), key=lambda name: name != "_SUCCESS"):
+        if not remove_if_own(table.spark, f"{target}/{name}"):
+            break
+    folder.fill(lambda: rows.write.parquet(target, mode="append"))
+
+
 def adopt_parquet(path: str, table: Table) -> None:
     """Start a table from existing Parquet data without copying it. The data is only ever read."""
     empty = Version()
@@ -133,6 +164,13 @@ def adopt_table(original: Table, table: Table) -> None:
     table.publish(Version().successor(stored.schema, {WHOLE_TABLE: paths}))
 
 
+def _streamed_batches(table: Table) -> list[list[int]]:
+    """The batches that Spark's file sink has completed, so that a stream which goes on after a rewrite repeats none."""
+    logged = Folder(table.spark, f"{table.locate(STREAM_FOLDER)}/_spark_metadata").names()
+    numbers = [int(number) for name in logged if (number := name.removesuffix(".compact")).isdigit()]
+    return [[0, max(numbers)]] if numbers else []
+
+
 def _appendable_version(table: Table) -> Version:
     version = table.current()
     if STREAM_FOLDER in version.folders() or set(version.partitions) - {WHOLE_TABLE}:
@@ -141,7 +179,7 @@ def _appendable_version(table: Table) -> Version:
 
 
 def _stage(
-    rows: DataFrame, table: Table, base: Version, kept_folders: list[str], batch: int | None = None
+    rows: DataFrame, table: Table, base: Version, kept_folders: list[str], batch: Batch | None = None
 ) -> StagedWrite:
     folder = table.new_folder()
     version = base.successor(base.evolved_schema(rows.schema), {WHOLE_TABLE: [*kept_folders, folder]}, batch)

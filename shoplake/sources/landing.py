@@ -49,6 +49,12 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & (F.trim("line_text") != "")
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The lines that hold an event and don't just repeat their file's header."""
+    records = lookup(lines.where(is_record()), _sized_headers(lines), "file_path", "left")
+    return records.where(~F.col("line_text").eqNullSafe(F.col("header"))).select(*lines.columns)
+
+
 def bind_by_header(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> DataFrame:
     """One typed event per line, with each field taken from where its file's header names it.
 
@@ -59,7 +65,7 @@ def bind_by_header(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> D
     layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in fields))
     layouts = _sized_headers(lines).withColumn("names", names).select("file_path", layout.alias("layout"))
     positions = {name: F.get("layout", index) for index, name in enumerate(fields)}
-    texts = _with_fields(lookup(_records(lines), layouts, "file_path", "left"), positions)
+    texts = with_fields(lookup(_records(lines), layouts, "file_path", "left"), positions)
     return texts.select("file_path", *parse_fields(fields))
 
 
@@ -76,7 +82,7 @@ def check_lines(lines: DataFrame, fields: dict[str, str] = EVENT_FIELDS) -> Data
         "field_count": F.size("fields") != F.coalesce("width", F.lit(len(fields))),
         **{name: (F.col(name) != "") & parse_field(F.col(name), fields[name]).isNull() for name in typed},
     }
-    texts = _with_fields(lookup(_records(lines), headers, "file_path", "left"), typed)
+    texts = with_fields(lookup(_records(lines), headers, "file_path", "left"), typed)
     return texts.select("file_path", "line_no", label_by_rules(reasons).alias("reason"), "line_text")
 
 
@@ -117,7 +123,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).select("file_path", "line_no", "line_text")
 
 
-def _with_fields(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
+def with_fields(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
     """Add the line's `fields`, and a text column for the field at each of the named `positions`.
 
     Both come from generators of one row, which the optimizer doesn't merge with the steps after them.

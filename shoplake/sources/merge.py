@@ -4,7 +4,6 @@ A partition is an expression over the rows, such as a date. It must never be nul
 write to a table, and must give rows that belong together the same value.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -12,11 +11,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import run_concurrently
+from shoplake.sources.lake import FINGERPRINT
 from shoplake.sources.storage import Folder
-from shoplake.sources.table import WHOLE_TABLE, Table, Version
-
-log = logging.getLogger(__name__)
+from shoplake.sources.table import WHOLE_TABLE, Batch, Table, Version
 
 _PARTITION = "part"
 
@@ -42,7 +39,7 @@ DEFAULT_BLOCKS = IdBlocks()
 def read_touched(table: Table, rows: DataFrame, partition: Column) -> DataFrame:
     """The stored rows of the partitions that `rows` fall in. It has no columns if the table doesn't exist."""
     base = _partitioned_version(table)
-    return table.read(base, _touched(base, rows, partition))
+    return table.read(base, _touched(base, rows, partition)).drop(FINGERPRINT)
 
 
 def merge_into(
@@ -50,7 +47,7 @@ def merge_into(
     table: Table,
     partition: Column,
     combine: Callable[[DataFrame], DataFrame],
-    batch: int | None = None,
+    batch: Batch | None = None,
     profile: DataFrame | None = None,
 ) -> None:
     """Replace each partition that `changes` touch by `combine` of its stored rows and the changes.
@@ -61,7 +58,6 @@ def merge_into(
     """
     base = _partitioned_version(table)
     if base.holds_batch(batch):
-        log.warning("%s: batch %d is skipped, as the table holds those up to %d", table.path, batch, base.last_batch)
         return
     # This refuses a column whose type has changed, which the union below would quietly convert.
     base.evolved_schema(changes.schema)
@@ -76,35 +72,19 @@ def merge_into(
 def append_unseen(rows: DataFrame, table: Table, partition: Column) -> None:
     """Append each distinct row that the table doesn't hold yet, so that any repeat of it adds nothing.
 
-    Rows are equal if all their columns are, with null equal to null. Stored files are left as they are.
+    Rows are equal if all their columns are, with null equal to null. A digest of each is stored with it, and is all
+    that is read of the stored rows. Their files are left as they are.
     """
     base = _partitioned_version(table)
-    schema = base.evolved_schema(rows.schema)
-    touched = _touched(base, rows, partition)
-    unseen = _without(rows, table.read(base, touched)) if touched else rows.distinct()
+    unseen = rows.distinct().withColumn(FINGERPRINT, _fingerprint(rows))
+    schema = base.evolved_schema(unseen.schema)
+    if touched := _touched(base, rows, partition):
+        unseen = _without(unseen, table.read(base, touched))
     written = _write_partitions(unseen, table, partition)
     extended = {name: base.folders([name]) + folders for name, folders in written.items()}
     table.publish(base.successor(schema, base.partitions | extended))
 
 
-def compact(table: Table, max_folders: int = 8) -> None:
-    """Rewrite each partition that appends have scattered over more than `max_folders` folders as one.
-
-    The rows and the record of written batches stay the same. Run it between the table's other writes.
-    """
-    base = table.current()
-    crowded = [name for name, folders in base.partitions.items() if len(folders) > max_folders]
-
-    def rewrite(name: str) -> tuple[str, list[str]]:
-        folder = table.new_folder()
-        table.read(base, [name]).write.parquet(table.locate(folder))
-        return name, [folder]
-
-    if crowded:
-        rewritten = dict(run_concurrently(table.spark, rewrite, crowded))
-        table.publish(base.successor(base.schema, base.partitions | rewritten))
-
-
 def _touched(base: Version, rows: DataFrame, partition: Column) -> set[str]:
     """The stored partitions that `rows` fall in. Their number is bounded by the calendar or the id blocks."""
     if not base.partitions:
@@ -113,17 +93,19 @@ def _touched(base: Version, rows: DataFrame, partition: Column) -> set[str]:
     return {name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect()} & base.partitions.keys()
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """SHA-256 of a row as JSON, which leaves out nulls, so a new column changes no digest. Adding 0 turns -0 into 0."""
+    values = {name: F.col(name) + 0 if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes}
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*(values[name].alias(name) for name in sorted(values))), exact), 256))
+
+
 def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct `rows` that aren't among the `stored` ones, which read null for any column they lack."""
-    stored = stored.unionByName(rows.limit(0), allowMissingColumns=True)
-    # Hashes single out the few stored rows that may be repeated; the comparison itself is exact.
-    fingerprint = F.xxhash64(*rows.columns).alias("_fingerprint")
-    suspects = stored.select(*rows.columns, fingerprint).join(
-        rows.select(fingerprint).distinct(), "_fingerprint", "left_semi"
-    )
-    both = rows.unionByName(suspects, allowMissingColumns=True)
-    counted = both.groupBy(*rows.columns).agg(F.count("_fingerprint").alias("_stored"))
-    return counted.where(F.col("_stored") == 0).drop("_stored")
+    """`rows` less the `stored` ones. Narrowing these down first lets Spark spare them the shuffle for a small batch."""
+    if FINGERPRINT not in stored.columns:
+        raise ValueError("The table was written without fingerprints; copy it to a new one with append_unseen")
+    repeated = stored.select(FINGERPRINT).join(rows.select(FINGERPRINT), FINGERPRINT, "left_semi")
+    return rows.join(repeated, FINGERPRINT, "left_anti")
 
 
 def _partitioned_version(table: Table) -> Version:

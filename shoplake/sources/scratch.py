@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shoplake.sources.storage import Folder, ScratchFolder
+from shoplake.sources.storage import Folder, remove_if_own
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,7 +63,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: list[ScratchFolder] = []
+        self._folders: list[str] = []
 
     def __enter__(self) -> Self:
         self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
@@ -73,13 +73,12 @@ class Workspace:
     def __exit__(self, *_error: object) -> None:
         self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
         for folder in self._folders:
-            folder.remove()
+            remove_if_own(self._spark, folder)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """`cut_lineage` for rows that are only needed inside the block."""
-        folder = ScratchFolder(Folder(self._spark, shared_folder(self._spark)))
-        self._folders.append(folder)
-        return _save(rows, folder.path)
+        self._folders.append(scratch_folder(self._spark))
+        return _save(rows, self._folders[-1])
 
 
 def _save(rows: DataFrame, folder: str) -> DataFrame:

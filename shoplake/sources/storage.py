@@ -1,15 +1,19 @@
 """The few file operations that the lake needs, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._name = path
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,10 +27,39 @@ class Folder:
 
     def create_scratch(self) -> str:
         """Make a new folder inside this one and return its path. It is removed when the application ends."""
-        scratch = self._child(f"shoplake-{uuid.uuid4().hex}")
-        self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
-        return scratch.toString()
+        scratch = self.reserve("shoplake-")
+        self._files.mkdirs(self._child(scratch))
+        self._files.deleteOnExit(self._child(scratch))
+        return f"{self._name}/{scratch}"
+
+    def reserve(self, prefix: str) -> str:
+        """A name that nothing in this folder has had, for a folder that this process is about to make."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _made_in_this_run.add(f"{self._name}/{name}")
+        return name
+
+    def fill(self, write: Callable[[], None]) -> None:
+        """Let `write` put files in this folder, which must be empty or absent. They count as made by this process."""
+        if self.names():
+            raise FileExistsError(f"{self._name} holds files that this run didn't write")
+        write()
+        _made_in_this_run.update(f"{self._name}/{name}" for name in self.names())
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def parquet_files(self) -> dict[str, int]:
+        """The size of each Parquet file at or below this path, by what follows this path in the file's."""
+        start, sizes = len(self._files.makeQualified(self._path).toString()), {}
+        pending = list(self._files.listStatus(self._path))
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._files.listStatus(entry.getPath())
+            elif (path := entry.getPath().toString()).endswith(".parquet"):
+                sizes[path[start:]] = entry.getLen()
+        return sizes
 
     def names(self) -> list[str]:
         """The names of the files and folders inside, sorted; none if the folder doesn't exist."""
@@ -59,16 +92,13 @@ class Folder:
         return self._path_class(self._path, name)
 
 
-class ScratchFolder:
-    """A new folder inside `parent` that can be given up before the application ends."""
-
-    def __init__(self, parent: Folder):
-        self._parent = parent
-        self._made = parent.create_scratch()
-
-    @property
-    def path(self) -> str:
-        return self._made
-
-    def remove(self) -> None:
-        self._parent._files.delete(self._parent._path_class(self._made), True)
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this process made it, and say whether it did. Nothing else is ever removed."""
+    parts = path.split("/")
+    if not any("/".join(parts[:depth]) in _made_in_this_run for depth in range(1, len(parts) + 1)):
+        return False
+    made = Folder(spark, path)
+    if made._files.exists(made._path) and not made._files.delete(made._path, True):
+        raise OSError(f"{path} could not be removed")
+    _made_in_this_run.discard(path)
+    return True

@@ -7,14 +7,16 @@ write goes to a new folder, and counts only once a small numbered file in `_vers
     <table>/write-<id>/          Parquet files of one write, never changed afterwards
     <table>/_progress/           the checkpoint of the stream that feeds the table, if one does
 
-A job that stops half way leaves a folder that no version lists, and readers never see it. A table has one
-writer at a time.
+A job that stops half way leaves a folder that no version lists, and readers never see it. Versions of several
+tables can wait for one marker in `_releases` beside the tables, and so appear together. A table has one writer
+at a time.
 """
 
 import json
-import uuid
+import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from shoplake.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 # The partition that holds all folders of a table that isn't partitioned.
 WHOLE_TABLE = ""
 STREAM_FOLDER = "stream"
@@ -33,32 +37,52 @@ class SchemaConflictError(ValueError):
     """Rows were refused because their columns don't fit the stored table."""
 
 
+class Batch(NamedTuple):
+    """What recognizes rows that are delivered again: their number, and the id of the stream that counts, if one does."""
+
+    number: int
+    stream: str | None = None
+
+
 @dataclass(frozen=True)
 class Version:
-    """The contents of a table at one time. Number 0 stands for a table that doesn't exist yet."""
+    """The contents of a table at one time. One without columns stands for a table that doesn't exist yet."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    last_batch: int | None = None
+    # The batches that were written, as ranges of numbers with both ends included, and the stream that they came from.
+    batches: list[list[int]] = field(default_factory=list)
+    stream: str | None = None
 
     @property
     def exists(self) -> bool:
-        return self.number > 0
+        return len(self.schema) > 0
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders of the given partitions, or of all."""
         chosen = self.partitions if partitions is None else partitions
         return [folder for partition in chosen for folder in self.partitions.get(partition, [])]
 
-    def holds_batch(self, batch: int | None) -> bool:
-        """Whether `batch` was already written. Writers must number their batches in rising order."""
-        return batch is not None and self.last_batch is not None and batch <= self.last_batch
-
-    def successor(
-        self, schema: StructType, partitions: dict[str, list[str]], batch: int | None = None
-    ) -> "Version":
-        return Version(self.number + 1, schema, partitions, self.last_batch if batch is None else batch)
+    def holds_batch(self, batch: Batch | None) -> bool:
+        """Whether `batch` was already written. The numbers of another stream say nothing, so that is an error."""
+        if batch is None:
+            return False
+        if self.stream not in (None, batch.stream):
+            raise ValueError(f"The table is fed by the stream {self.stream}; restore its checkpoint or start anew")
+        is_held = any(first <= batch.number <= last for first, last in self.batches)
+        if is_held:
+            log.info("Batch %d was written before and is skipped", batch.number)
+        return is_held
+
+    def successor(self, schema: StructType, partitions: dict[str, list[str]], batch: Batch | None = None) -> "Version":
+        following = replace(self, number=self.number + 1, schema=schema, partitions=partitions)
+        if batch is None:
+            return following
+        ranges = []
+        for first, last in sorted([*self.batches, [batch.number, batch.number]]):
+            ranges.append([ranges.pop()[0] if ranges and ranges[-1][1] + 1 == first else first, last])
+        return replace(following, batches=ranges, stream=batch.stream)
 
     def evolved_schema(self, incoming: StructType) -> StructType:
         """The stored columns followed by the new ones in `incoming`. A stored column can't change type."""
@@ -80,28 +104,42 @@ class Table:
         self.spark = spark
         self.path = path
         self.progress_path = f"{path}/_progress"
+        self.releases = Folder(spark, f"{path.rpartition('/')[0]}/_releases")
         self._versions = Folder(spark, f"{path}/_versions")
 
     def current(self) -> Version:
-        number = self._latest_number()
-        if number == 0:
-            return Version()
-        stored = json.loads(self._versions.read_text(_file_name(number)))
-        schema = StructType.fromJson(stored["schema"])
-        return Version(number, schema, stored["partitions"], stored["last_batch"])
-
-    def publish(self, version: Version) -> None:
-        """Make `version` what readers see. Raises `FileExistsError` if another writer came first."""
+        """The latest contents that wait for no release, under the latest number."""
+        latest = self._latest_number()
+        for number in range(latest, 0, -1):
+            stored = json.loads(self._versions.read_text(_file_name(number)))
+            if not stored.get("release") or self.releases.contains(stored["release"]):
+                schema = StructType.fromJson(stored["schema"])
+                # Version files may also name just the last of an unbroken run of batches.
+                batches = stored.get("batches", []) if stored.get("last_batch") is None else [[0, stored["last_batch"]]]
+                return Version(latest, schema, stored["partitions"], batches, stored.get("stream"))
+        return Version(latest)
+
+    def publish(self, version: Version, release: str | None = None) -> None:
+        """Make `version` what readers see, now or once `release` is marked.
+
+        Raises `FileExistsError` if another writer came first.
+        """
         stored = {
             "schema": version.schema.jsonValue(),
             "partitions": version.partitions,
-            "last_batch": version.last_batch,
+            "batches": version.batches,
+            "stream": version.stream,
+            "release": release,
         }
         self._versions.write_new_text(_file_name(version.number), json.dumps(stored))
 
     def read(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of `version`. Its schema is given to the reader, so older files read null for new columns."""
-        paths = [self.locate(folder) for folder in version.folders(partitions)]
+        return self.read_folders(version, version.folders(partitions))
+
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The rows of some of the folders of `version`, or of single files in them."""
+        paths = [self.locate(folder) for folder in folders]
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in version.schema]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -109,18 +147,31 @@ class Table:
 
     def new_folder(self) -> str:
         """An unused folder name for one write."""
-        return f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        return Folder(self.spark, self.path).reserve(_WRITE_PREFIX)
 
     def locate(self, folder: str) -> str:
         """The path of a listed folder. The table's own are listed by name, so that a lake can be moved."""
-        is_own = folder == STREAM_FOLDER or folder.startswith(_WRITE_PREFIX)
-        return f"{self.path}/{folder}" if is_own else folder
+        return f"{self.path}/{folder}" if _is_inside(folder) else folder
+
+    def files(self, folders: Iterable[str]) -> dict[str, int]:
+        """The size of each data file in `folders`, named as a version would list it."""
+        listings = ((folder, Folder(self.spark, self.locate(folder)).parquet_files()) for folder in folders)
+        return {folder + rest: size for folder, sizes in listings for rest, size in sizes.items()}
 
     def unused_folders(self) -> list[str]:
-        """Paths of replaced and abandoned writes, for a retention policy to expire while no job is running."""
-        used = {folder.split("/")[0] for folder in self.current().folders()}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
-        return [self.locate(name) for name in written if name not in used]
+        """Paths of replaced and abandoned writes, and of the replaced files of writes that are partly still in use."""
+        listed, unused = set(self.current().folders()), []
+        partly_used = {"/".join(parts[:depth]) for parts in (name.split("/") for name in listed) for depth in (1, 2)}
+        pending = list(filter(_is_inside, Folder(self.spark, self.path).names()))
+        while pending:
+            if (name := pending.pop()) in listed:
+                continue
+            if name in partly_used:
+                children = Folder(self.spark, self.locate(name)).names()
+                pending += [f"{name}/{child}" for child in children if not child.startswith(("_", "."))]
+            else:
+                unused.append(self.locate(name))
+        return sorted(unused)
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a search finds the last without listing them all."""
@@ -133,5 +184,9 @@ class Table:
         return number
 
 
+def _is_inside(folder: str) -> bool:
+    return folder == STREAM_FOLDER or folder.startswith(_WRITE_PREFIX)
+
+
 def _file_name(number: int) -> str:
     return f"{number}.json"

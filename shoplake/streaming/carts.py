@@ -12,8 +12,8 @@ from shoplake.functions.times import Grain, period_number, seconds_between
 from shoplake.operators.skew import lookup
 from shoplake.operators.unions import union_all
 from shoplake.sources.lake import append_batch
-from shoplake.sources.merge import merge_into, read_touched
-from shoplake.sources.table import Table
+from shoplake.sources.merge import append_unseen, read_touched
+from shoplake.sources.table import Batch, Table
 from shoplake.streaming.runner import for_each_batch
 
 # A purchase is put down to the cart additions at most this long before it.
@@ -28,18 +28,20 @@ def match_carts_to_purchases(
 ) -> DataStreamWriter:
     """Append each cart addition and purchase of the same user and product within `max_wait` to `matches`, once.
 
-    `steps` keeps the distinct cart and purchase events, and a batch meets only the partitions in its reach.
+    `steps` keeps the distinct cart and purchase events, and a batch meets only those of its shoppers and days.
     """
     if max_wait > timedelta(days=1):
         raise ValueError("Carts and purchases can be matched over at most a day")
     time, partition = F.col("timestamp"), grain("timestamp")
 
-    def add_batch(batch: DataFrame, number: int) -> None:
-        reach = batch.select(F.explode(F.array(time - max_wait, time, time + max_wait)).alias("timestamp"))
+    def add_batch(rows: DataFrame, batch: Batch) -> None:
+        reach = rows.select(F.explode(F.array(time - max_wait, time, time + max_wait)).alias("timestamp"))
         earlier = read_touched(steps, reach, partition)
+        if earlier.columns:
+            earlier = lookup(earlier, rows.select(*_SHOPPER).distinct(), _SHOPPER, "left_semi")
         # Matches go first. If the job stops in between, the batch is replayed against the same earlier steps.
-        append_batch(_new_matches(batch, earlier, max_wait), matches, number)
-        merge_into(batch, steps, partition, lambda rows: rows.distinct(), number)
+        append_batch(_new_matches(rows, earlier, max_wait), matches, batch)
+        append_unseen(rows, steps, partition)
 
     relevant = events.where(has(*_STEP) & (is_cart() | is_purchase()))
     return for_each_batch(relevant.select(*_STEP), steps, add_batch)

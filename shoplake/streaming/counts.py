@@ -15,7 +15,8 @@ from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.skew import lookup
 from shoplake.operators.versions import current_products
 from shoplake.sources.merge import merge_into
-from shoplake.sources.table import Table
+from shoplake.sources.scratch import cut_lineage
+from shoplake.sources.table import Batch, Table
 from shoplake.streaming.runner import for_each_batch, merge_stream
 
 # Trending periods start this many hours apart, and each covers this many such steps.
@@ -25,12 +26,12 @@ STEPS_PER_PERIOD = 4
 
 def track_category_conversion(events: DataFrame, products: DataFrame, table: Table) -> DataStreamWriter:
     """Keep `table` at the views, purchases and conversion rate per `hour_start` and `category_id`."""
-    catalog = current_products(products, "category_id")
+    catalog = cut_lineage(current_products(products, "category_id"))
     relevant = events.where(has("user_id", "product_id", "timestamp") & (is_view() | is_purchase()))
 
-    def add_batch(batch: DataFrame, number: int) -> None:
-        counts = action_counts(lookup(batch, catalog, "product_id"), ["hour_start", "category_id"])
-        merge_into(counts, table, month_start("hour_start"), _add_up_hours, number, profile=batch)
+    def add_batch(rows: DataFrame, batch: Batch) -> None:
+        counts = action_counts(lookup(rows, catalog, "product_id"), ["hour_start", "category_id"])
+        merge_into(counts, table, month_start("hour_start"), _add_up_hours, batch, profile=rows)
 
     hourly = relevant.select(hour_start("timestamp").alias("hour_start"), "product_id", "action")
     return for_each_batch(hourly, table, add_batch)

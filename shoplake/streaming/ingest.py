@@ -1,13 +1,21 @@
 """Streaming landed CSV files into bronze, each file exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shoplake.functions.casts import parse_fields
 from shoplake.schemas import EVENT_FIELDS, ddl
-from shoplake.sources.csv_files import EXPORT_DIALECT, TRACKER_DIALECT
+from shoplake.sources.csv_files import EXPORT_DIALECT
+from shoplake.sources.lake import append_batch
+from shoplake.sources.landing import with_fields
 from shoplake.sources.storage import Folder
 from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, SchemaConflictError, Table
+from shoplake.streaming.runner import for_each_batch
 
 
 def csv_stream_scan(
@@ -18,12 +26,13 @@ def csv_stream_scan(
 ) -> DataFrame:
     """The lines of the tracker files that land in `folder`, as a stream of events.
 
-    Fields bind by position, whatever the header says. Blank lines are skipped and extra fields ignored.
-    A field that is missing or doesn't fit its type is null, and the rest of its row stays.
+    A file's first line is skipped, whatever it holds, and so are lines of nothing but spaces. Every other line gives
+    a row. Fields bind by position, and extra ones are ignored. A field that is missing or doesn't fit its type is
+    null, and the rest of its row stays. A large file is read by many tasks.
     """
-    as_text = dict.fromkeys(fields, "string")
-    lines = _reader(spark, TRACKER_DIALECT, files_per_batch).schema(ddl(as_text)).csv(folder)
-    return lines.select(*parse_fields(fields))
+    lines = _reader(spark, {}, files_per_batch).text(folder).where(~_is_first_line())
+    records = lines.where(F.trim("value") != "").select(F.col("value").alias("line_text"))
+    return with_fields(records, {name: place for place, name in enumerate(fields)}).select(*parse_fields(fields))
 
 
 def export_stream_scan(
@@ -48,11 +57,14 @@ def stream_append_evolving(stream: DataFrame, table: Table) -> DataStreamWriter:
     """Append `stream` to `table`, adding the columns that it has gained since the last run.
 
     Spark's file sink shows a batch only once it is complete, and the progress that is saved with the table
-    makes a restart go on where the last run ended.
+    makes a restart go on where the last run ended. If a job such as an erasure has rewritten the streamed rows
+    since, the stream goes on with plain appends.
     """
     stored = table.current()
     if stored.exists and stored.folders() != [STREAM_FOLDER]:
-        raise ValueError(f"{table.path} is written by batch jobs, and can't take a stream as well")
+        if not Folder(table.spark, table.progress_path).names():
+            raise ValueError(f"{table.path} is written by batch jobs, and can't take a stream as well")
+        return for_each_batch(stream, table, lambda rows, batch: append_batch(rows, table, batch))
     schema = stored.evolved_schema(stream.schema)
     if schema != stored.schema:
         Folder(table.spark, table.locate(STREAM_FOLDER)).create()
@@ -62,6 +74,23 @@ def stream_append_evolving(stream: DataFrame, table: Table) -> DataStreamWriter:
     )
 
 
+def _is_first_line() -> Column:
+    """Whether a line of a text stream opens its file.
+
+    A stream can't number its rows, and Spark's CSV reader drops every line of white space before it looks for the
+    header. So this one test runs in Python, on batches of a single number per line.
+    """
+
+    def changes(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in map(np.asarray, files):
+            yield pa.array(np.append(batch[:1] != previous, batch[1:] != batch[:-1]))
+            previous = batch[-1] if len(batch) else previous
+
+    file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(F.xxhash64(file, offset)) & (offset == 0)
+
+
 def _reader(spark: SparkSession, dialect: dict[str, str], files_per_batch: int | None) -> DataStreamReader:
     # By default a file is ignored for good if it is a week older than the newest, as a restored one may be.
     reader = spark.readStream.options(**dialect, recursiveFileLookup="true", maxFileAge="36500d")

@@ -1,12 +1,15 @@
 """Running streams as finite steps, and folding their batches into stored tables."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.sources.merge import merge_into
-from shoplake.sources.table import Table
+from shoplake.sources.storage import Folder
+from shoplake.sources.table import Batch, Table
+from shoplake.sources.upkeep import accumulate
 
 
 def bounded_stream_run(writer: DataStreamWriter, timeout: float | None = None) -> None:
@@ -23,11 +26,19 @@ def bounded_stream_run(writer: DataStreamWriter, timeout: float | None = None) -
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Call `apply` with every batch and its number, saving the stream's progress with `table`."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", table.progress_path)
+def for_each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
+    """Call `apply` with the rows and the identity of every batch, saving the stream's progress with `table`."""
+
+    def identify(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(Folder(table.spark, table.progress_path).read_text("metadata"))["id"]
+        apply(rows, Batch(number, stream_id))
+
+    return stream.writeStream.foreachBatch(identify).option("checkpointLocation", table.progress_path)
+
+
+def accumulate_stream(changes: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Add every batch to `table` exactly once, as `accumulate` does: for state whose keys a batch touches all over."""
+    return for_each_batch(changes, table, lambda rows, batch: accumulate(rows, table, combine, batch))
 
 
 def merge_stream(
@@ -38,6 +49,4 @@ def merge_stream(
     The table is the stream's state. A watermark would discard late events, and a state store without one
     would grow for ever on the executors; here old partitions rest in storage until a late event touches them.
     """
-    return for_each_batch(
-        changes, table, lambda batch, number: merge_into(batch, table, partition, combine, number)
-    )
+    return for_each_batch(changes, table, lambda rows, batch: merge_into(rows, table, partition, combine, batch))

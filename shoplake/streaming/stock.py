@@ -6,19 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.operators.versions import current_stock
 from shoplake.schemas import ARRIVED_AT, UPDATED_AT
-from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks
 from shoplake.sources.table import Table
-from shoplake.streaming.runner import merge_stream
+from shoplake.streaming.runner import accumulate_stream
 
 
-def track_stock_levels(counts: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> DataStreamWriter:
-    """Keep `table` at the newest count per product and warehouse, with `is_low` at or below the reorder level.
+def track_stock_levels(counts: DataFrame, table: Table) -> DataStreamWriter:
+    """Keep the newest count per product and warehouse in `table`. Read it with `stock_levels`.
 
     An older count that arrives late never replaces a newer one.
     """
-    return merge_stream(counts, table, blocks.of("product_id"), _newest_levels)
+    return accumulate_stream(counts, table, stock_levels)
 
 
-def _newest_levels(counts: DataFrame) -> DataFrame:
+def stock_levels(counts: DataFrame) -> DataFrame:
+    """The newest of the counts per product and warehouse, with `is_low` at or below the reorder level."""
     levels = current_stock(counts, "quantity", "reorder_level", UPDATED_AT, ARRIVED_AT)
     return levels.withColumn("is_low", F.col("quantity") <= F.col("reorder_level"))

@@ -11,13 +11,13 @@ from shoplake.functions.nulls import has
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.schemas import ARRIVED_AT
 from shoplake.sources.lake import append_batch, optional_table_scan
-from shoplake.sources.merge import DEFAULT_BLOCKS, IdBlocks, merge_into
-from shoplake.sources.table import Table
-from shoplake.streaming.runner import for_each_batch, merge_stream
+from shoplake.sources.table import Batch, Table
+from shoplake.sources.upkeep import accumulate
+from shoplake.streaming.runner import accumulate_stream, for_each_batch
 
 
-def track_touches(events: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BLOCKS) -> DataStreamWriter:
-    """Keep `table` at one row per user, with their first and last channel by event time and their touches.
+def track_touches(events: DataFrame, table: Table) -> DataStreamWriter:
+    """Keep each user's first and last channel by event time and their touches in `table`. Read it with `user_touches`.
 
     Events may come in any order: an earlier one that arrives late replaces the first touch.
     """
@@ -29,12 +29,10 @@ def track_touches(events: DataFrame, table: Table, blocks: IdBlocks = DEFAULT_BL
         F.col("timestamp").alias("last_at"),
         F.lit(1).cast("bigint").alias("touches"),
     )
-    return merge_stream(touches, table, blocks.of("user_id"), _outer_touches)
+    return accumulate_stream(touches, table, user_touches)
 
 
-def announce_vips(
-    events: DataFrame, buyers: Table, alerts: Table, vip_above: int = VIP_PURCHASES, blocks: IdBlocks = DEFAULT_BLOCKS
-) -> DataStreamWriter:
+def announce_vips(events: DataFrame, buyers: Table, alerts: Table, vip_above: int = VIP_PURCHASES) -> DataStreamWriter:
     """Append a row to `alerts`, once, when a user's purchases in known sessions first exceed `vip_above`.
 
     `buyers` holds each user's purchases so far and when the first arrived. Batches must follow `arrived_at`.
@@ -43,15 +41,16 @@ def announce_vips(
         "user_id", ARRIVED_AT, F.lit(1).cast("bigint").alias("purchases")
     )
 
-    def add_batch(batch: DataFrame, number: int) -> None:
+    def add_batch(rows: DataFrame, batch: Batch) -> None:
         # Alerts go first. If the job stops in between, the batch is replayed against the same earlier counts.
-        append_batch(_new_vips(batch, optional_table_scan(buyers), vip_above), alerts, number)
-        merge_into(batch, buyers, blocks.of("user_id"), _add_up_purchases, number)
+        append_batch(_new_vips(rows, optional_table_scan(buyers), vip_above), alerts, batch)
+        accumulate(rows, buyers, _add_up_purchases, batch)
 
     return for_each_batch(purchases, buyers, add_batch)
 
 
-def _outer_touches(touches: DataFrame) -> DataFrame:
+def user_touches(touches: DataFrame) -> DataFrame:
+    """One current row per user, from the table of `track_touches`."""
     first, last = F.min(F.struct("first_at", "first_touch")), F.max(F.struct("last_at", "last_touch"))
     return touches.groupBy("user_id").agg(
         *(first[name].alias(name) for name in ("first_touch", "first_at")),
@@ -68,7 +67,8 @@ def _new_vips(purchases: DataFrame, earlier: DataFrame | None, vip_above: int) -
     """The users whom these purchases, on top of the `earlier` totals, carry over the threshold."""
     steps = purchases.groupBy("user_id", ARRIVED_AT).agg(*totals("purchases")).withColumn("is_new", F.lit(True))
     if earlier is not None:
-        steps = steps.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        concerned = earlier.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
+        steps = steps.unionByName(_add_up_purchases(concerned).withColumn("is_new", F.lit(False)))
     order = ["is_new", ARRIVED_AT]
     so_far = Window.partitionBy("user_id").orderBy(*order)
     reached = F.col("frequency")

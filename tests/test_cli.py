@@ -1,10 +1,12 @@
-"""The command line, from generated events to reports."""
+"""The command line, from event files to reports."""
 
 import pytest
 
 from shoplake.cli import main
+from shoplake.sources.csv_files import csv_export
 from shoplake.sources.lake import Lake, MissingTableError, overwrite_evolving, table_scan
-from tests.support import bag, data_dir
+from shoplake.sources.raw import read_table
+from tests.support import at, bag, data_dir, make
 
 EVENTS = 2000
 
@@ -12,7 +14,13 @@ EVENTS = 2000
 @pytest.fixture(scope="module")
 def events(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("events"))
-    main(["generate", folder, "--rows", str(EVENTS)])
+    (product,) = read_table(spark, data_dir("sf0.001"), "products").groupBy().min("product_id").first()
+    rows = [
+        {"timestamp": at(seconds=n), "user_id": n % 50, "product_id": product, "channel_id": n % 4}
+        | {"session_id": f"visit {n}", "action": ("view", "add_to_cart", "purchase")[n % 3]}
+        for n in range(EVENTS)
+    ]
+    csv_export(make(spark, "clickstream", rows), folder)
     return folder
 
 
@@ -85,3 +93,29 @@ def test_maintenance_names_the_folders_of_replaced_rows(spark, lake, capsys):
 def test_queries_are_listed_with_their_purpose(spark, capsys):
     main(["list-queries"])
     assert "Purchases per 100 views" in capsys.readouterr().out
+
+
+def test_exported_events_with_line_breaks_load_in_their_own_dialect(spark, lake, tmp_path):
+    csv_export(make(spark, "clickstream", [{"user_id": 1, "url": "/a\nb"}]), str(tmp_path / "input"))
+    main(["load-events", "--lake", lake.root, "--events", str(tmp_path / "input"), "--dialect", "export"])
+    assert bag(table_scan(lake.bronze("clickstream")), "user_id", "url") == {(1, "/a\nb"): 1}
+
+
+def test_a_table_is_exported_for_other_tools(spark, lake, tmp_path):
+    overwrite_evolving(spark.range(3), lake.gold("report"))
+    main(["export", "gold", "report", str(tmp_path / "out"), "--lake", lake.root])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_the_event_load_goes_on_after_an_erasure(spark, lake, tmp_path, capsys):
+    def load(*users):
+        csv_export(make(spark, "clickstream", [{"user_id": user} for user in users]), str(tmp_path / "input"))
+        main(["load-events", "--lake", lake.root, "--events", str(tmp_path / "input")])
+
+    overwrite_evolving(make(spark, "shop_users", [{"user_id": 1}]), lake.bronze("shop_users"))
+    overwrite_evolving(make(spark, "shop_orders", []), lake.bronze("shop_orders"))
+    load(1, 2)
+    main(["erase", "2026-04-01", "--lake", lake.root])
+    assert capsys.readouterr().out.splitlines() == [f"{lake.root}/bronze/clickstream/stream"]
+    load(3)
+    assert bag(table_scan(lake.bronze("clickstream")), "user_id") == {(2,): 1, (3,): 1}

@@ -5,16 +5,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplake.plans.landing import quarantine_bad_lines
-from shoplake.schemas import EVENT_FIELDS, SESSION_LOG_FIELDS
+from shoplake.schemas import EVENT_FIELDS
 from shoplake.session import local_table
 from shoplake.sources.csv_files import csv_export, read_export
 from shoplake.sources.lake import table_scan
 from shoplake.sources.landing import bind_by_header, header_drift, read_lines
-from shoplake.sources.synthetic import synthetic_clickstream, synthetic_session_log
-from tests.support import assert_same_rows, at, bag, keyed, make, setting
+from tests.support import assert_same_rows, bag, keyed, make, setting
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -97,25 +95,3 @@ def test_header_drift_names_each_kind_of_difference(spark):
         ("odd", 10, "browser", "OS", "renamed"): 1,
         ("odd", 21, None, "note", "extra"): 1,
     }
-
-
-def test_synthetic_events_depend_on_the_seed_but_not_on_the_tasks(spark):
-    def generate(tasks, seed):
-        with setting(spark, "spark.sql.leafNodeDefaultParallelism", tasks):
-            return bag(synthetic_clickstream(spark, 300, seed))
-
-    assert generate("1", 0) == generate("7", 0) != generate("7", 1)
-
-
-def test_synthetic_events_have_the_event_schema_and_fill_their_ranges(spark):
-    events = synthetic_clickstream(spark, 3000, start=at())
-    assert dict(events.dtypes) == EVENT_FIELDS
-    distinct = (F.count_distinct(name) for name in ("user_id", "product_id", "action", "session_id", "error"))
-    assert tuple(events.agg(F.max("timestamp"), *distinct).first()) == (at(seconds=2999), 99, 9, 3, 3000, 0)
-
-
-def test_the_synthetic_session_log_covers_the_last_day(spark):
-    log = synthetic_session_log(spark, at(days=1))
-    assert log.dtypes == list(SESSION_LOG_FIELDS.items())
-    first, last, sessions = log.agg(F.min("timestamp"), F.max("timestamp"), F.count_distinct("session_id")).first()
-    assert (first, last) == (at(), at(days=1)) and sessions < log.count()

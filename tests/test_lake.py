@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -16,14 +17,16 @@ from shoplake.sources.lake import (
     append_batch,
     append_evolving,
     create_if_absent,
+    export_parquet,
     optional_table_scan,
     overwrite_evolving,
     stage_overwrite,
     table_scan,
 )
-from shoplake.sources.merge import append_unseen, compact, merge_into
-from shoplake.sources.scratch import scratch_folder, shared_folder
-from shoplake.sources.table import SchemaConflictError
+from shoplake.sources.merge import append_unseen, merge_into
+from shoplake.sources.scratch import SHUFFLE_CLEANUP_SETTING, Workspace, scratch_folder, shared_folder
+from shoplake.sources.table import Batch, SchemaConflictError
+from shoplake.sources.upkeep import MAX_FOLDERS, accumulate, compact, expire, file_counts
 from tests.support import bag, failing_on, keyed
 
 
@@ -127,21 +130,21 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, table, tmp_path):
 
 
 def test_merge_rewrites_touched_partitions_only_and_skips_a_replayed_batch(spark, table):
-    merge_into(tallies(spark, ("mon 10:00", 1, 1), ("tue", 2, 1)), table, F.col("day"), add_up, batch=0)
+    merge_into(tallies(spark, ("mon 10:00", 1, 1), ("tue", 2, 1)), table, F.col("day"), add_up, Batch(0))
     untouched = table.current().folders(["tue"])
     for _ in range(2):
-        merge_into(tallies(spark, ("mon 10:00", 1, 5), ("wed", 3, 1)), table, F.col("day"), add_up, batch=1)
+        merge_into(tallies(spark, ("mon 10:00", 1, 5), ("wed", 3, 1)), table, F.col("day"), add_up, Batch(1))
     assert keyed(table_scan(table), "key", "n") == {1: 6, 2: 1, 3: 1}
     assert table.current().folders(["tue"]) == untouched
 
 
 def test_a_merge_that_crashes_can_be_repeated(spark, table):
-    merge_into(tallies(spark, ("mon", 1, 1)), table, F.col("day"), add_up, batch=0)
+    merge_into(tallies(spark, ("mon", 1, 1)), table, F.col("day"), add_up, Batch(0))
     changes = tallies(spark, ("mon", 1, 1))
     with pytest.raises(Exception, match="simulated crash"):
-        merge_into(changes, table, F.col("day"), lambda rows: failing_on(add_up(rows), "n", 2), batch=1)
+        merge_into(changes, table, F.col("day"), lambda rows: failing_on(add_up(rows), "n", 2), Batch(1))
     assert keyed(table_scan(table), "key", "n") == {1: 1}
-    merge_into(changes, table, F.col("day"), add_up, batch=1)
+    merge_into(changes, table, F.col("day"), add_up, Batch(1))
     assert keyed(table_scan(table), "key", "n") == {1: 2}
 
 
@@ -162,9 +165,9 @@ def test_partitioned_writes_admit_new_columns_but_not_new_types(spark, table):
 
 def test_compaction_keeps_the_rows_and_remembers_the_batches(spark, table):
     for batch in range(3):
-        append_batch(spark.range(batch, batch + 1), table, batch)
+        append_batch(spark.range(batch, batch + 1), table, Batch(batch))
     compact(table, max_folders=2)
-    append_batch(spark.range(2, 3), table, 2)
+    append_batch(spark.range(2, 3), table, Batch(2))
     assert bag(table_scan(table)) == {(0,): 1, (1,): 1, (2,): 1}
     assert len(table.current().folders()) == 1 and len(table.unused_folders()) == 3
 
@@ -180,6 +183,69 @@ def test_compaction_leaves_tidy_partitions_alone(spark, table):
     assert len(table.current().folders(["mon"])) == 1 and table.current().folders(["tue"]) == tidy
 
 
+def test_batches_count_in_any_order_but_only_from_one_stream(spark, table):
+    for number in (1, 3, 2, 3, 1):
+        append_batch(spark.range(number, number + 1), table, Batch(number, "first"))
+    assert bag(table_scan(table)) == {(1,): 1, (2,): 1, (3,): 1}
+    assert table.current().batches == [[1, 3]]
+    with pytest.raises(ValueError, match="fed by the stream first"):
+        append_batch(spark.range(1), table, Batch(1, "second"))
+
+
+def test_compaction_leaves_large_files_and_expiry_frees_the_merged_ones(spark, table):
+    append_evolving(spark.range(0, 9000, numPartitions=2).where("id < 4501").selectExpr("xxhash64(id) AS id"), table)
+    append_evolving(spark.range(0, 1, numPartitions=1), table)
+    rows, files = bag(table_scan(table)), table.files(table.current().folders())
+    compact(table, max_folders=0, target_bytes=20_000)
+    assert max(files, key=files.get) in table.current().folders()
+    assert file_counts(table) == (2, 2)
+    assert expire(table) == [] and file_counts(table) == (2, 0)
+    assert bag(table_scan(table)) == rows
+
+
+def test_expiry_only_names_what_another_run_left(spark, table):
+    overwrite_evolving(spark.range(1), table)
+    foreign = Path(table.path, "write-earlier")
+    foreign.mkdir()
+    assert expire(table) == [str(foreign)] and foreign.exists()
+
+
+def test_small_batches_on_a_large_state_write_few_rows(spark, table):
+    state = spark.range(50_000).select(F.lit("mon").alias("day"), F.hash("id").alias("key"), F.col("id").alias("n"))
+    accumulate(state, table, add_up, Batch(0))
+    (large,) = table.current().folders()
+    for number in range(1, MAX_FOLDERS + 2):
+        accumulate(tallies(spark, *[("tue", key, 1) for key in range(10)]), table, add_up, Batch(number))
+    first, *later = table.current().folders()
+    assert first == large and table.read_folders(table.current(), later).count() == 10
+    assert bag(add_up(table_scan(table)).where("day = 'tue'"), "n") == {(MAX_FOLDERS + 1,): 10}
+
+
+def test_an_export_has_all_columns_in_every_file_and_spares_foreign_files(spark, table, tmp_path):
+    target = tmp_path / "export"
+    create_if_absent(table, spark.range(0).schema)
+    export_parquet(table, str(target))
+    assert pq.read_table(target).to_pydict() == {"id": []}
+    append_evolving(spark.range(1), table)
+    append_evolving(spark.range(1).toDF("other"), table)
+    export_parquet(table, str(target))
+    assert {tuple(pq.read_schema(file).names) for file in target.glob("*.parquet")} == {("id", "other")}
+    assert pq.read_table(target).num_rows == 2 and (target / "_SUCCESS").exists()
+
+    spark.range(5).write.parquet(str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError):
+        export_parquet(table, str(tmp_path / "foreign"))
+    assert pq.read_table(tmp_path / "foreign").num_rows == 5
+
+
+def test_a_workspace_removes_its_tables_and_restores_the_session(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with Workspace(spark) as work:
+        file = Path(work.save(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
 def test_writes_that_would_corrupt_partitions_are_refused(spark, lake, table):
     rows = tallies(spark, ("mon", 1, 1))
     with pytest.raises(SparkRuntimeException, match="needs a partition"):

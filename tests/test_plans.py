@@ -1,5 +1,6 @@
 """The lake jobs from source to gold, and what is left when a step fails."""
 
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +13,12 @@ from shoplake.plans.bronze import load_increment, load_with_lookback
 from shoplake.plans.daily import run_pipeline
 from shoplake.plans.refresh import refresh_daily_conversion, upsert_orders
 from shoplake.plans.silver import SilverRule, Status, build_silver
+from shoplake.session import run_until_failure
 from shoplake.sources.csv_files import csv_export
 from shoplake.sources.incremental import INITIAL_MARK, incremental_scan, parquet_source
 from shoplake.sources.lake import append_evolving, optional_table_scan, overwrite_evolving, table_scan
 from shoplake.sources.raw import read_table
+from shoplake.sources.table import Table
 from tests.support import at, bag, data_dir, keyed, make
 
 
@@ -24,7 +27,7 @@ def source_of(rows):
 
 
 def changed_products(spark, **times):
-    return make(spark, "products", [{"product_name": name, "updated_at": time} for name, time in times.items()])
+    return make(spark, "products", [{"product_name": name, "updated_at": when} for name, when in times.items()])
 
 
 @pytest.fixture
@@ -171,3 +174,50 @@ def test_a_refresh_adds_late_events_to_their_day_and_leaves_other_days_stored(sp
         refresh_daily_conversion(events((0, "purchase"), (1, "wishlist")), table, 2)
     assert bag(table_scan(table)) == {(date(2026, 3, 2), 1, 1, 1, 2): 1, (date(2026, 3, 3), 1, 1, 0, 1): 1}
     assert untouched and table.current().folders(["2026-03-03"]) == untouched
+
+
+def test_a_repeated_lookback_adds_no_draft_again(spark, lake):
+    source = source_of(make(spark, "products", [{"updated_at": at()}, {"product_id": 1, "updated_at": at()}]))
+    assert [load_with_lookback(source, lake, "products", run_no).rows_loaded for run_no in (1, 2)] == [2, 0]
+
+
+def test_refresh_batches_count_in_any_order(spark, lake):
+    view = make(spark, "clickstream", [{"user_id": 1, "product_id": 1, "timestamp": at(), "action": "view"}])
+    for batch in (1, 3, 2, 3):
+        refresh_daily_conversion(view, lake.gold("daily"), batch)
+    assert bag(table_scan(lake.gold("daily")), "views", "last_batch") == {(3, 3): 1}
+
+
+def test_a_crash_between_two_silver_publishes_shows_no_mix_of_days(spark, lake, monkeypatch):
+    rules = {"first": SilverRule(), "second": SilverRule()}
+
+    def publish_until_second(table, *arguments, publish=Table.publish):
+        if table.path.endswith("silver/second"):
+            raise OSError("simulated crash")
+        publish(table, *arguments)
+
+    def sizes():
+        return [rows and rows.count() for rows in (optional_table_scan(lake.silver(name)) for name in rules)]
+
+    for before, after in (None, 1), (1, 2):
+        for name in rules:
+            append_evolving(spark.range(1), lake.bronze(name))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+            patch.setattr(Table, "publish", publish_until_second)
+            build_silver(lake, rules)
+        assert sizes() == [before, before]
+        build_silver(lake, rules)
+        assert sizes() == [after, after]
+
+
+def test_a_failure_cancels_the_work_of_later_jobs(spark):
+    def job(name):
+        if name == "broken":
+            raise ValueError("simulated crash")
+        return name == "quick" or spark.sql("SELECT reflect('java.lang.Thread', 'sleep', 90000L)").collect()
+
+    started = time.monotonic()
+    results = run_until_failure(spark, job, ["quick", "broken", "slow"])
+    assert next(results) is True and time.monotonic() - started < 60
+    with pytest.raises(ValueError, match="simulated crash"):
+        next(results)

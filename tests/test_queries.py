@@ -31,4 +31,5 @@ def test_query_equals_its_sql_when_hot_keys_are_split(spark, hostile_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     fixed_rows = {"batch_row_count": 1, "high_water_mark": 1, "orphan_references": 11, "silver_rebuild": 6}
+    fixed_rows["dormant_account_erasure"] = 6
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -12,7 +12,7 @@ from shoplake.sources.table import SchemaConflictError, Table
 from shoplake.streaming import carts, counts, routing, sessions, stock, users
 from shoplake.streaming.ingest import csv_stream_scan, stream_append, stream_append_evolving
 from shoplake.streaming.runner import bounded_stream_run
-from tests.support import at, at_minute, bag, failing_on, keyed, make
+from tests.support import at, at_minute, bag, failing_on, keyed, make, setting
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -70,6 +70,21 @@ def test_fields_bind_by_position_and_a_bad_one_costs_only_itself(spark, inbox, t
     }
 
 
+def test_exactly_the_first_line_and_lines_of_spaces_are_skipped(spark, inbox, table):
+    (inbox / "blank_start.csv").write_text("\n,1\n,2\n")
+    (inbox / "tabs.csv").write_text("\t\n\t\n \n,3\n")
+    land(inbox, "large.csv", *[",4"] * 3000)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+        setting(spark, "spark.sql.files.openCostInBytes", "1"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"),
+    ):
+        stream = csv_stream_scan(spark, str(inbox)).withColumn("task", F.spark_partition_id())
+        bounded_stream_run(stream_append(stream.where("user_id IS DISTINCT FROM 2"), table))
+    assert bag(table_scan(table), "user_id") == {(1,): 1, (None,): 1, (3,): 1, (4,): 3000}
+    assert len(bag(table_scan(table), "task")) > 3
+
+
 def test_each_file_is_loaded_once_however_old_it_is(spark, inbox, table):
     def run():
         bounded_stream_run(stream_append(csv_stream_scan(spark, str(inbox), files_per_batch=1), table))
@@ -165,7 +180,7 @@ def test_an_earlier_touch_that_arrives_late_becomes_the_first(feed, table):
         [event(5, channel_id=3), event(5, channel_id=4), event(9)],
         [event(None, channel_id=7), event(1, channel_id=2)],
     )
-    assert bag(table_scan(table)) == {(1, 7, None, 4, at(minutes=5), 4): 1}
+    assert bag(users.user_touches(table_scan(table))) == {(1, 7, None, 4, at(minutes=5), 4): 1}
 
 
 def test_a_vip_is_announced_once_on_the_fourth_purchase(feed, lake):
@@ -214,5 +229,5 @@ def test_an_older_count_never_replaces_a_newer_one(feed, table):
 
     batches = [[count(1, 2, 5), count(2, 1, 9), count(3, 1, 6)], [count(1, 1, 50), count(2, 2, None)]]
     feed(lambda stream: stock.track_stock_levels(stream, table), *batches, kind="inventory")
-    levels = keyed(table_scan(table), "warehouse_id", "quantity", "is_low")
+    levels = keyed(stock.stock_levels(table_scan(table)), "warehouse_id", "quantity", "is_low")
     assert levels == {1: (5, True), 2: (None, None), 3: (6, False)}
