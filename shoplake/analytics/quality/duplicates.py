@@ -9,7 +9,7 @@ from shoplake.functions.text import normalized_label
 from shoplake.operators.skew import lookup
 from shoplake.operators.versions import current_users
 from shoplake.schemas import ARRIVED_AT
-from shoplake.sources.landing import is_record
+from shoplake.sources.landing import without_headers
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
@@ -30,9 +30,10 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
 def resent_landing_files(lines: DataFrame) -> DataFrame:
     """Landed files with records that an earlier file already had, word for word.
 
-    The streaming load knows files by name, so it stores such records again.
+    The streaming load knows files by name, so it stores such records again. A header that is repeated in the
+    middle of its file is no record.
     """
-    records = lines.where(is_record())
+    records = without_headers(lines)
     copies = records.groupBy("line_text", "file_path").agg(F.min(ARRIVED_AT).alias(ARRIVED_AT), F.count("*").alias("n"))
     originals = (
         copies.groupBy("line_text")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.analytics.sales import baskets, fulfillment, prices, promotions, revenue
+from shoplake.analytics.sales import baskets, facts, fulfillment, prices, promotions, revenue
 from shoplake.periods import LAST_DAY
-from shoplake.sources.lake import Lake, replace_and_scan
+from shoplake.sources.lake import Lake, publish_gold, replace_and_scan
 from shoplake.sources.raw import read_table, read_tables
 
 
@@ -49,3 +49,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of each product's price periods, and return it as stored."""
     history = prices.product_price_history(read_table(spark, data_dir, "products"))
     return replace_and_scan(history, Lake.scratch(spark).silver("product_price_history"))
+
+
+def gold_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the gold table of order lines with their cost, discount and profit, and return it as stored."""
+    tables = read_tables(spark, data_dir, "order_items", "shop_orders", "order_promotions", "products")
+    return publish_gold(facts.sales_fact(*tables), Lake.scratch(spark), "sales")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.analytics.stock import history, levels
+from shoplake.analytics.stock import history, levels, stockouts
 from shoplake.periods import FIRST_DAY, LAST_DAY
 from shoplake.sources.raw import read_tables
 
@@ -22,3 +22,8 @@ def daily_warehouse_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's end-of-day stock over the half year."""
     tables = read_tables(spark, data_dir, "inventory", "warehouses")
     return history.daily_warehouse_stock(*tables, first_day=FIRST_DAY, last_day=LAST_DAY)
+
+
+def stockout_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a product was out of stock everywhere, with the demand that fell in them."""
+    return stockouts.stockout_demand(*read_tables(spark, data_dir, "inventory", "clickstream"))
