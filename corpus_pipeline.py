@@ -5,11 +5,14 @@ Every stage works on all that the one before it kept. All but the last return th
 rows that share one the greatest text stays. Texts of any length are processed whole, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import jaccard, packing, quality, secrets, substrings
 from shoplake.llm.corpus import text_or_empty, words_of
+from shoplake.session import build_session
 from shoplake.sources.raw import read_table
 from shoplake.sources.scratch import Workspace, cut_lineage
 
@@ -58,7 +61,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return cut_lineage(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder, which gets one folder of Parquet files per stage")
+    options, spark = parser.parse_args(), build_session()
+    docs = read_table(spark, options.data, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, options.data).write.parquet(f"{options.output}/{name}")
+        docs = spark.read.parquet(f"{options.output}/{name}")
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

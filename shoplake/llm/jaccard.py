@@ -107,7 +107,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         members = work.save(_relabel(members.withColumn("label", F.col("set_id")), early))
         groups = work.save(_unconnected_groups(postings, members, work))
-        late = connected_components(_verify(_expand(groups, members, ["group_id", "label"], work), sets, similarity, work))
+        remaining = _expand(groups, members, ["group_id", "label"], work)
+        late = connected_components(_verify(remaining, sets, similarity, work))
 
         labelled = work.save(_relabel(work.save(_relabel(documents.withColumnRenamed("set_id", "label"), early)), late))
         smallest = work.save(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")))
@@ -226,8 +227,9 @@ def _hubs(postings: DataFrame, work: Workspace) -> DataFrame:
     """
     scoped = postings.withColumn("scope", F.explode(F.array("size", F.lit(0))))
     centrality = F.struct(F.col("room") / F.col("size"), "size", F.bitwise_not("group_id"))
-    best = F.max_by(F.struct(*(F.col(name).alias(f"other_{name}") for name in ("group_id", "size", "room"))), centrality)
-    hubs = work.save(scoped.groupBy("shingle", "scope").agg(best.alias("hub")).select("shingle", "scope", "hub.*"))
+    best = F.max_by(F.struct("group_id", "size", "room"), centrality).alias("hub")
+    hubs = _as_other(scoped.groupBy("shingle", "scope").agg(best).select("shingle", "scope", "hub.*"))
+    hubs = work.save(hubs.withColumnRenamed("other_scope", "scope"))
     return lookup(scoped, hubs, ["shingle", "scope"]).where(_fits()).select("group_id", "other_group_id").distinct()
 
 

@@ -111,7 +111,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return secrets.find_secrets(_texts(spark, data_dir)).select(
         "doc_id",

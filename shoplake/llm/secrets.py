@@ -30,21 +30,23 @@ class Detector(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""[^\s"',;]"""
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_WEAK_SECRET_NAMES = "p(?:assword|asswd|assphrase|wd)|secret(?:_key)?"
+_ACCOUNT_NAMES = "user(?:_?name)?|login|(?:client|account|key)_id"
+_HOST_NAMES = "host(?:name)?|endpoint(?:_url)?|server"
+_SERVICE_SCHEMES = "postgres(?:ql)?|mysql|mongodb|rediss?|amqps?|s?ftp|ssh|s3"
+# At least 32 base64 characters, with small letters, capitals and digits among them.
+_RANDOM_LOOKING = r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*?[a-z])(?=[\w+/]*?[A-Z])(?=[\w+/]*?[0-9])[\w+/]+={0,2}"
 
 DETECTORS = (
-    Detector("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([a-z0-9+/_.=-]+)", 2, 12),
+    Detector("assign", SECRET, True, f"(?i)({_SECRET_NAMES}){_ASSIGNED}([a-z0-9+/_.=-]+)", group=2, min_length=12),
     Detector("access", IDENTIFIER, True, "AKIA[A-Z0-9]{14,}"),
     Detector("hex", SECRET, True, "[0-9a-f]{16,}"),
-    Detector("password", SECRET, False, rf"(?i)(?:p(?:assword|asswd|assphrase|wd)|secret(?:_key)?){_ASSIGNED}{_VALUE}{{4,}}"),
-    Detector(
-        "opaque",
-        SECRET,
-        False,
-        r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*?[a-z])(?=[\w+/]*?[A-Z])(?=[\w+/]*?[0-9])[\w+/]+={0,2}",
-    ),
-    Detector("account", IDENTIFIER, False, rf"(?i)(?:user(?:_?name)?|login|(?:client|account|key)_id){_ASSIGNED}{_VALUE}+"),
-    Detector("host", ENDPOINT, False, rf"(?i)(?:host(?:name)?|endpoint(?:_url)?|server){_ASSIGNED}{_VALUE}+"),
-    Detector("service", ENDPOINT, False, rf"(?:postgres(?:ql)?|mysql|mongodb|rediss?|amqps?|s?ftp|ssh|s3)://{_VALUE}+"),
+    Detector("password", SECRET, False, f"(?i)(?:{_WEAK_SECRET_NAMES}){_ASSIGNED}{_VALUE}{{4,}}"),
+    Detector("opaque", SECRET, False, _RANDOM_LOOKING),
+    Detector("account", IDENTIFIER, False, f"(?i)(?:{_ACCOUNT_NAMES}){_ASSIGNED}{_VALUE}+"),
+    Detector("host", ENDPOINT, False, f"(?i)(?:{_HOST_NAMES}){_ASSIGNED}{_VALUE}+"),
+    Detector("service", ENDPOINT, False, f"(?:{_SERVICE_SCHEMES})://{_VALUE}+"),
 )
 
 # A scope ends at a blank line, and before a section header such as `[production]`.
@@ -149,7 +151,8 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
     def measure(found: Column) -> Column:
         values = extract(detector.group) if detector.group else found
         parts = F.array(F.split(text, detector.pattern, -1), values)
-        return F.when(F.size(found) > 0, let(parts, lambda both: describe(found, both[0], both[1]))).otherwise(F.array())
+        described = let(parts, lambda both: describe(found, both[0], both[1]))
+        return F.when(F.size(found) > 0, described).otherwise(F.array())
 
     return let(extract(0), measure)
 

@@ -71,7 +71,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (one["hash"] == F.get(ordered, place - 1)["hash"]) | (one["hash"] == F.get(ordered, place + 1)["hash"])
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (one["hash"] == before["hash"]) | (one["hash"] == after["hash"])
 
         return F.filter(ordered, has_twin)["start"]
 

@@ -92,7 +92,8 @@ def license_words(text: str | None) -> list[str]:
 
 def mentions(text: str | None, phrases: dict[str, str]) -> list[tuple[int, str]]:
     split, sought = license_words(text), [(phrase.split(), label) for phrase, label in phrases.items()]
-    return sorted((at, label) for parts, label in sought for at in range(len(split)) if split[at : at + len(parts)] == parts)
+    starts = range(len(split))
+    return sorted((at, label) for parts, label in sought for at in starts if split[at : at + len(parts)] == parts)
 
 
 def template_matches(text: str | None, templates: tuple, percent: int) -> list[tuple[int, str, float]]:

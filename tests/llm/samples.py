@@ -44,6 +44,7 @@ def patchwork(seed: int, count: int, piece: int, symbols: str) -> list[list[str]
 
     def part() -> list[str]:
         size, start = draw.randrange(2 * piece), draw.randrange(len(source))
-        return draw.choices([source[start : start + size], draw.choices(symbols, k=size), [symbols[0]] * size], [6, 3, 1])[0]
+        options = source[start : start + size], draw.choices(symbols, k=size), [symbols[0]] * size
+        return draw.choices(options, weights=[6, 3, 1])[0]
 
     return [[symbol for _ in range(draw.randint(1, 4)) for symbol in part()] for _ in range(count)]

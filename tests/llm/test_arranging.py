@@ -35,7 +35,8 @@ def test_every_token_is_placed_once_and_sequences_are_nearly_full(spark):
     draw = random.Random(1)
     sizes = [(n, 700 if n % 3 == 0 else int(draw.lognormvariate(6, 1.2)) + 1) for n in range(6000)]
     odd = [(None, 5), (1, 8192), (-1, None), (-2, 0), (-3, -4), (-4, 1_000_000)]
-    pieces, sequences, placed = packed(spark, sizes + odd, pieces_per_group=2000).collect(), defaultdict(list), Counter()
+    pieces = packed(spark, sizes + odd, pieces_per_group=2000).collect()
+    sequences, placed = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset or 0):
         sequences[piece.sequence_id].append(piece)
         placed[piece.doc_id] += piece.n_tokens

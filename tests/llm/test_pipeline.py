@@ -22,8 +22,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, fol
     draw = random.Random(1)
     clean = {doc_id: " ".join(prose(draw, 100)) + "\n" + " ".join(prose(draw, 100)) for doc_id in range(30)}
     junk = {doc_id: "### ".join(prose(draw, 200)) for doc_id in range(100, 120)}
-    own = " ".join(prose(draw, 80))
-    planted = {200: clean[0], 201: clean[1] + " more", 202: f"{clean[2].splitlines()[0]} {own} password=madeUpForThisTest"}
+    own, passage = " ".join(prose(draw, 80)), clean[2].splitlines()[0]
+    planted = {200: clean[0], 201: clean[1] + " more", 202: f"{passage} {own} password=madeUpForThisTest"}
     docs = with_odd_ids(spark, clean | junk | planted | ODD_TEXTS).withColumn("n_chars", F.length("text").cast("long"))
 
     *cleaning, (_, pack) = corpus_pipeline.STAGES
@@ -32,7 +32,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, fol
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         columns, docs = docs.dtypes, spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == columns
-        assert keyed(docs, "doc_id", "text", "n_chars") == {n: (text, len(text)) for n, text in (clean | expected).items()}
+        found = keyed(docs, "doc_id", "text", "n_chars")
+        assert found == {doc_id: (text, len(text)) for doc_id, text in (clean | expected).items()}
     assert keyed(pack(spark, docs, folder), "doc_id", "n_tokens") == dict.fromkeys(clean, 200) | {202: 81}
 
 

@@ -31,7 +31,8 @@ def test_limits_pass_what_is_exactly_at_them_and_the_first_broken_rule_is_named(
     texts = [words, words[1:], ["x"] * 25 + words[:25], ["x"] * 26 + words[:25], [*words, "#!"], [*words, "!"]]
     docs = documents(spark, dict(enumerate(map(" ".join, texts))), (None, " ".join(words)), (0, " ".join(words)))
     rules = [Rule((Condition(name, True, 0),)) for name in ("symbols_per_word", "exclamations_per_word")]
-    assert bag(quality.judge(docs.where("doc_id > 0"), rules), "doc_id", "base_failed", "kept", "broken_rule").keys() == {
+    judged = quality.judge(docs.where("doc_id > 0"), rules)
+    assert bag(judged, "doc_id", "base_failed", "kept", "broken_rule").keys() == {
         (1, True, False, None),
         (2, False, True, None),
         (3, True, False, None),

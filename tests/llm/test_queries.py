@@ -108,7 +108,8 @@ def test_repeated_bytes(spark, folder, texts):
 
 def test_quality_verdicts_agree_with_the_labels(spark, folder, texts):
     counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-    found = by_id(queries.quality_verdicts(spark, folder), f"doc_id bigint, {counts}, base_failed boolean, kept boolean")
+    rows = queries.quality_verdicts(spark, folder)
+    found = by_id(rows, f"doc_id bigint, {counts}, base_failed boolean, kept boolean")
     assert {doc_id: row[:5] for doc_id, row in found.items()} == {
         doc_id: brute_force.text_counts(text) for doc_id, text in texts.items()
     }

@@ -18,11 +18,14 @@ OPAQUE = "Made/Up+0" * 4
 def test_the_template_join_finds_exactly_the_blocks_that_brute_force_does(spark, percent):
     draw = random.Random(percent)
     notices = [edited(draw, text.split(), draw.randrange(3)) for _, text in licenses.TEMPLATES * 4]
-    texts = {n: " ".join([*prose(draw, draw.randrange(99)), *words, *prose(draw, n)]) for n, words in enumerate(notices)}
+    texts = {n: " ".join(prose(draw, draw.randrange(99)) + words + prose(draw, n)) for n, words in enumerate(notices)}
     texts |= ODD_TEXTS | {500: "x " * 100_000 + "CC-BY_cc by mit\nLICENSE; mit licensed émit license Kcc by"}
     found = keyed(licenses.scan_licenses(with_odd_ids(spark, texts), percent=percent), "doc_id", "mentions", "matches")
     assert found == {
-        doc_id: (brute_force.mentions(text, licenses.PHRASES), brute_force.template_matches(text, licenses.TEMPLATES, percent))
+        doc_id: (
+            brute_force.mentions(text, licenses.PHRASES),
+            brute_force.template_matches(text, licenses.TEMPLATES, percent),
+        )
         for doc_id, text in texts.items()
     }
     assert found[500][0] == [(100_000, "cc-by"), (100_002, "cc-by"), (100_004, "mit")]
