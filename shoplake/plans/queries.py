@@ -10,7 +10,7 @@ from shoplake.schemas import EVENT_FIELDS, EVENTS_TABLE
 from shoplake.session import local_table, run_concurrently
 from shoplake.sources.lake import Lake, overwrite_evolving, table_scan
 from shoplake.sources.landing import header_drift
-from shoplake.sources.raw import lake_over, read_table
+from shoplake.sources.raw import lake_over, read_table, tables_by_name
 
 # The folder whose files are streamed into bronze by position.
 _STREAMED_FOLDER = "input/"
@@ -50,9 +50,9 @@ def gold_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the customers without activity in the last quarter from a copy of the tables, and count what is left."""
-    lake, names = Lake.scratch(spark), erasure.PERSONAL_TABLES
-    run_concurrently(spark, lambda name: overwrite_evolving(read_table(spark, data_dir, name), lake.bronze(name)), names)
-    build_silver(lake, {name: SILVER_RULES[name] for name in names})
+    lake, tables = Lake.scratch(spark), tables_by_name(spark, data_dir, *erasure.PERSONAL_TABLES)
+    run_concurrently(spark, lambda name: overwrite_evolving(tables[name], lake.bronze(name)), tables)
+    build_silver(lake, {name: SILVER_RULES[name] for name in tables})
     schema = "layer string, table_name string, rows_before long, rows_after long, anonymous_rows long, users long"
     return local_table(spark, erasure.erase_dormant_accounts(lake, LAST_QUARTER_START).tables, schema)
 

@@ -38,7 +38,7 @@ class SchemaConflictError(ValueError):
 
 
 class Batch(NamedTuple):
-    """What recognizes rows that are delivered again: their number, and the id of the stream that counts, if one does."""
+    """What recognizes rows that are delivered again: their number, and the id of their stream if they have one."""
 
     number: int
     stream: str | None = None

@@ -20,7 +20,7 @@ MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Runs a query on tables given as their column names followed by rows. Other tables are empty, other values null."""
+    """Runs a query on tables given as column names followed by rows. Other tables are empty, other values null."""
 
     def query(name, *columns, **tables):
         for table, types in COLUMNS.items():
@@ -132,7 +132,9 @@ def test_daily_revenue_fills_gaps_and_forgets_the_eighth_day(run):
             "order_item_id order_id product_id quantity unit_price",
             *[(1, 1, 9, 2, 5), (2, 1, None, 1, 1), (3, 2, 9, -1, 4), (4, 2, 9, 3, None), (5, 3, 9, 1, 1)],
         ],
-    ) == rows((None, DAY, 1, 3, 11, 11), *((None, day(n), 0, 0, 0, 11) for n in range(1, 7)), (None, day(7), 1, -1, -4, -4))
+    ) == rows(
+        (None, DAY, 1, 3, 11, 11), *((None, day(n), 0, 0, 0, 11) for n in range(1, 7)), (None, day(7), 1, -1, -4, -4)
+    )
 
 
 def test_equally_profitable_products_rank_by_id_and_need_a_cost(run):
@@ -182,7 +184,9 @@ def test_stock_for_exactly_100_days_is_healthy(run):
         inventory=["product_id warehouse_id quantity", (1, 1, 10), (1, 2, -4), (2, 1, 1)],
         shop_orders=["order_id order_date", (1, datetime(2026, 4, 2)), (2, datetime(2026, 4, 1, 23, 59))],
         order_items=["order_item_id order_id product_id quantity", (1, 1, 1, 9), (2, 1, 1, -1), (3, 2, 2, 50)],
-    ) == rows((1, 10, 20, 9, 100.0, "Healthy"), (2, 1, None, 0, None, "Slow-moving"), (3, 0, 0, 0, None, "Out of stock"))
+    ) == rows(
+        (1, 10, 20, 9, 100.0, "Healthy"), (2, 1, None, 0, None, "Slow-moving"), (3, 0, 0, 0, None, "Out of stock")
+    )
 
 
 def test_stock_at_the_reorder_level_alerts_and_the_lowest_tied_donor_helps(run):
@@ -232,7 +236,9 @@ def test_a_promotion_covers_its_first_and_last_day_whole(run):
         promotions=["promotion_id start_date end_date", (1, DAY, day(1))],
         shop_orders=["order_id order_date", *enumerate(moments)],
         order_promotions=["order_id promotion_id discount_amount", *((n, 1, 3) for n in range(6)), (1, 7, None)],
-    ) == rows((1, "before_start", 1, 3), (1, "after_end", 1, 3), (1, "no_order_date", 2, 6), (7, "unknown_promotion", 1, 0))
+    ) == rows(
+        (1, "before_start", 1, 3), (1, "after_end", 1, 3), (1, "no_order_date", 2, 6), (7, "unknown_promotion", 1, 0)
+    )
 
 
 def test_the_earliest_dated_account_is_the_original(run):
