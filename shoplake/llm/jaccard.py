@@ -92,7 +92,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> t
         members, postings = _prefix_groups(sets, similarity, work)
         groups = work.save(_meet(postings, postings, work).select("group_id", "other_group_id").distinct())
         candidates = _expand(groups, members, ["group_id"], work).where(F.col("source") < F.col("target"))
-        links = _verify(candidates, sets, similarity, work)
+        links = _verify(candidates, sets, similarity, work).select("source", "target", "jaccard")
         return cut_lineage(links), cut_lineage(documents.select("doc_id", "set_id"))
 
 
@@ -108,7 +108,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = work.save(_relabel(members.withColumn("label", F.col("set_id")), early))
         groups = work.save(_unconnected_groups(postings, members, work))
         remaining = _expand(groups, members, ["group_id", "label"], work)
-        late = connected_components(_verify(remaining, sets, similarity, work))
+        bridges = _verify(remaining, sets, similarity, work).select("label", "other_label")
+        late = connected_components(bridges.toDF("source", "target"))
 
         labelled = work.save(_relabel(work.save(_relabel(documents.withColumnRenamed("set_id", "label"), early)), late))
         smallest = work.save(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")))
@@ -263,7 +264,7 @@ def _expand(groups: DataFrame, members: DataFrame, keys: list[str], work: Worksp
     """Pairs of groups as pairs of their members."""
     halfway = work.save(lookup(members, groups, keys))
     pairs = lookup(halfway, _as_other(members), [f"other_{key}" for key in keys])
-    return pairs.select(F.col("set_id").alias("source"), F.col("other_set_id").alias("target"))
+    return pairs.withColumnsRenamed({"set_id": "source", "other_set_id": "target"})
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -275,7 +276,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity, work: Wor
     common = F.size(F.array_intersect("source_set", "target_set")).cast("long")
     total = F.size("source_set").cast("long") + F.size("target_set")
     similar = joined.where(common * (100 + similarity.percent) >= total * similarity.percent)
-    return work.save(similar.select("source", "target", (common / (total - common)).alias("jaccard")))
+    return work.save(similar.select(*pairs.columns, (common / (total - common)).alias("jaccard")))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
