@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplake.sources.scratch import scratch_folder
-from shoplake.sources.storage import Folder, remove_if_own
+from shoplake.sources.storage import Folder
 from shoplake.sources.table import STREAM_FOLDER, WHOLE_TABLE, Batch, Table, Version
 
 # Tables that recognize repeated rows store this column with them. Readers don't see it.
@@ -143,11 +143,8 @@ def export_parquet(table: Table, target: str) -> None:
     The export is complete once `_SUCCESS` is there. One that this run made before is replaced. Files of any other
     origin are never removed: a target that has some raises `FileExistsError`.
     """
-    rows, folder = table_scan(table), Folder(table.spark, target)
-    for name in sorted(folder.names(), key=lambda name: name != "_SUCCESS"):
-        if not remove_if_own(table.spark, f"{target}/{name}"):
-            break
-    folder.fill(lambda: rows.write.parquet(target, mode="append"))
+    rows = table_scan(table)
+    Folder(table.spark, target).refill(lambda: rows.write.parquet(target, mode="append"))
 
 
 def adopt_parquet(path: str, table: Table) -> None:

@@ -13,7 +13,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._name = path
+        self._spark, self._name = spark, path
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,10 +38,14 @@ class Folder:
         _made_in_this_run.add(f"{self._name}/{name}")
         return name
 
-    def fill(self, write: Callable[[], None]) -> None:
-        """Let `write` put files in this folder, which must be empty or absent. They count as made by this process."""
-        if self.names():
+    def refill(self, write: Callable[[], None]) -> None:
+        """Let `write` put files here in place of those that this process put here before; any others are an error."""
+        # Spark's mark of a complete write goes first.
+        earlier = [f"{self._name}/{name}" for name in sorted(self.names(), key=lambda name: name != "_SUCCESS")]
+        if not all(map(is_own, earlier)):
             raise FileExistsError(f"{self._name} holds files that this run didn't write")
+        for path in earlier:
+            remove_if_own(self._spark, path)
         write()
         _made_in_this_run.update(f"{self._name}/{name}" for name in self.names())
 
@@ -92,10 +96,15 @@ class Folder:
         return self._path_class(self._path, name)
 
 
+def is_own(path: str) -> bool:
+    """Whether this process made `path`, or the folder that it lies in."""
+    parts = path.split("/")
+    return any("/".join(parts[:depth]) in _made_in_this_run for depth in range(1, len(parts) + 1))
+
+
 def remove_if_own(spark: SparkSession, path: str) -> bool:
     """Remove a file or folder if this process made it, and say whether it did. Nothing else is ever removed."""
-    parts = path.split("/")
-    if not any("/".join(parts[:depth]) in _made_in_this_run for depth in range(1, len(parts) + 1)):
+    if not is_own(path):
         return False
     made = Folder(spark, path)
     if made._files.exists(made._path) and not made._files.delete(made._path, True):
