@@ -77,7 +77,7 @@ START = datetime(2026, 3, 2)
 def data_dir(size: str) -> str:
     """The sample tables of one size. Tests that need them are skipped where there are none."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
