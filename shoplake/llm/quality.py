@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 50
 def learn_rejections(
     docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, min_precision: float = MIN_PRECISION
 ) -> list[Rule]:
-    """Rules that reject documents like those whose `quality` in `labels` is 0.
+    """Rules that reject documents like those whose `quality` in `labels` is 0, and which the fixed limits let pass.
 
     They are fitted on the statistics of at most `sample_size` labelled documents, chosen by a hash of `doc_id`; that
     bounds what is broadcast and collected. Labels with a null id or quality, or without a document, are ignored, and
@@ -32,7 +32,8 @@ def learn_rejections(
     chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(sample_size)
     sample = _with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     features = text_features(F.col("counts"))
-    values = sample.select("row.doc_id", "row.poor", F.array(*features.values()).alias("values"))
+    undecided = sample.where(~_breaks_limits(F.col("counts")))
+    values = undecided.select("row.doc_id", "row.poor", F.array(*features.values()).alias("values"))
     rows = sorted(values.groupBy("doc_id", "poor").agg(F.max("values").alias("values")).collect())
     matrix = np.array([row["values"] for row in rows], float).reshape(-1, len(features))
     poor = np.array([row["poor"] for row in rows], bool)
@@ -61,8 +62,12 @@ def _with_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), counts)
 
 
-def _verdicts(counts: Column, rules: Sequence[Rule]) -> dict[str, Column]:
+def _breaks_limits(counts: Column) -> Column:
     repetitive = 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]
-    base_failed = (counts["n_words"] < MIN_WORDS) | repetitive
+    return (counts["n_words"] < MIN_WORDS) | repetitive
+
+
+def _verdicts(counts: Column, rules: Sequence[Rule]) -> dict[str, Column]:
+    base_failed = _breaks_limits(counts)
     broken_rule = first_match(rules, text_features(counts))
     return {"base_failed": base_failed, "kept": ~base_failed & broken_rule.isNull(), "broken_rule": broken_rule}

@@ -9,7 +9,7 @@ from shoplake.session import local_table
 
 # Names that the operators also use for columns of their own.
 CLASHING = ("row", "spans", "counts", "size", "rank", "start", "count", "bucket", "group", "label", "word", "vector")
-ODD_TEXTS = {-1: None, -2: "", -3: " \t\n", -4: "word", 2**62: " café\x1c\U0001f600 x\x0by\x00"}
+ODD_TEXTS = {-1: None, -2: "", -3: " \t\n", -4: "word", 2**62: "\u00a0café\x1c\U0001f600 x\x0by\x00"}
 
 
 def documents(spark: SparkSession, texts: dict, *more: tuple) -> DataFrame:

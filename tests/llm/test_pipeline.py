@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplake.session import local_table
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_odd_ids
-from tests.support import keyed
+from tests.support import bag, keyed
 
 
 @pytest.fixture
@@ -37,6 +37,18 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, fol
     assert keyed(pack(spark, docs, folder), "doc_id", "n_tokens") == dict.fromkeys(clean, 200) | {202: 81}
 
 
+@pytest.mark.parametrize("name", ["ngram_jaccard_join", "substring_dedup", "secret_scans"])
+def test_a_later_stage_passes_odd_rows_through_unchanged(spark, folder, name):
+    texts = ODD_TEXTS | {1: " ".join(prose(random.Random(2), 50_000))}
+    cleaned = dict(corpus_pipeline.STAGES)[name](spark, with_odd_ids(spark, texts), folder)
+    assert bag(cleaned) == bag(documents(spark, texts))
+
+
+def test_packing_accounts_for_odd_rows(spark, folder):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_TEXTS, (None, "x " * 9000)), folder)
+    assert sorted(piece.n_tokens for piece in pieces.collect()) == [0, 0, 0, 1, 3, 808, 8192]
+
+
 def test_no_documents_give_no_rows(spark, folder):
     documents(spark, {}).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -19,7 +19,7 @@ def test_the_template_join_finds_exactly_the_blocks_that_brute_force_does(spark,
     draw = random.Random(percent)
     notices = [edited(draw, text.split(), draw.randrange(3)) for _, text in licenses.TEMPLATES * 4]
     texts = {n: " ".join(prose(draw, draw.randrange(99)) + words + prose(draw, n)) for n, words in enumerate(notices)}
-    texts |= ODD_TEXTS | {500: "x " * 100_000 + "CC-BY_cc by mit\nLICENSE; mit licensed émit license Kcc by"}
+    texts |= ODD_TEXTS | {500: "x " * 100_000 + "CC-BY_cc by mit\nLICENSE; mit licensed émit license \u212acc by"}
     found = keyed(licenses.scan_licenses(with_odd_ids(spark, texts), percent=percent), "doc_id", "mentions", "matches")
     assert found == {
         doc_id: (
@@ -39,8 +39,9 @@ def test_a_reworded_notice_is_found_without_the_name_of_its_license(spark):
 
 def test_strong_spans_equal_those_of_regular_expressions_and_are_redacted(spark):
     draw = random.Random(1)
-    parts = ["token", "Secret", "API_key", "toKen", "=", ": ", '"', " ", "\n\n", "\U0001f600", "﻿", "0123abcd"]
-    texts = dict(enumerate("".join(draw.choices([*parts, "AKIA", "MADEUP0", "token="], k=60)) for _ in range(300)))
+    parts = ["token", "Secret", "API_key", "to\u212aen", "=", ": ", '"', " ", "\n\n", "\U0001f600", "\ufeff"]
+    parts += ["0123abcd", "AKIA", "MADEUP0", "token="]
+    texts = dict(enumerate("".join(draw.choices(parts, k=60)) for _ in range(300)))
     texts |= ODD_TEXTS | {500: "é 0123456789abcdef " * 5000, 501: "token=secret: swallowed_by_the_first_match"}
     docs = with_odd_ids(spark, texts)
     found = keyed(secrets.find_secrets(docs), "doc_id", "spans")
