@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,5 +38,5 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL for the same result over the raw tables, from the `sql` folder beside the query, if any."""
-    statement = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
