@@ -18,12 +18,16 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 
 class Detector(NamedTuple):
-    """A kind of candidate: the leftmost non-overlapping matches whose `group` has at least `min_length` characters."""
+    """A kind of candidate: the leftmost non-overlapping matches whose `group` has at least `min_length` characters.
+
+    Every match must contain a match of `clue`. Only texts that have this cheaper pattern are searched for the full one.
+    """
 
     kind: str
     role: str
     strong: bool
     pattern: str
+    clue: str = ""
     group: int = 0
     min_length: int = 1
 
@@ -37,16 +41,17 @@ _HOST_NAMES = "host(?:name)?|endpoint(?:_url)?|server"
 _SERVICE_SCHEMES = "postgres(?:ql)?|mysql|mongodb|rediss?|amqps?|s?ftp|ssh|s3"
 # At least 32 base64 characters, with small letters, capitals and digits among them.
 _RANDOM_LOOKING = r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*?[a-z])(?=[\w+/]*?[A-Z])(?=[\w+/]*?[0-9])[\w+/]+={0,2}"
+_ASSIGNED_SECRET = f"(?i)({_SECRET_NAMES}){_ASSIGNED}([a-z0-9+/_.=-]+)"
 
 DETECTORS = (
-    Detector("assign", SECRET, True, f"(?i)({_SECRET_NAMES}){_ASSIGNED}([a-z0-9+/_.=-]+)", group=2, min_length=12),
+    Detector("assign", SECRET, True, _ASSIGNED_SECRET, clue="[:=]", group=2, min_length=12),
     Detector("access", IDENTIFIER, True, "AKIA[A-Z0-9]{14,}"),
     Detector("hex", SECRET, True, "[0-9a-f]{16,}"),
-    Detector("password", SECRET, False, f"(?i)(?:{_WEAK_SECRET_NAMES}){_ASSIGNED}{_VALUE}{{4,}}"),
-    Detector("opaque", SECRET, False, _RANDOM_LOOKING),
-    Detector("account", IDENTIFIER, False, f"(?i)(?:{_ACCOUNT_NAMES}){_ASSIGNED}{_VALUE}+"),
-    Detector("host", ENDPOINT, False, f"(?i)(?:{_HOST_NAMES}){_ASSIGNED}{_VALUE}+"),
-    Detector("service", ENDPOINT, False, f"(?:{_SERVICE_SCHEMES})://{_VALUE}+"),
+    Detector("password", SECRET, False, f"(?i)(?:{_WEAK_SECRET_NAMES}){_ASSIGNED}{_VALUE}{{4,}}", clue="[:=]"),
+    Detector("opaque", SECRET, False, _RANDOM_LOOKING, clue="[0-9]"),
+    Detector("account", IDENTIFIER, False, f"(?i)(?:{_ACCOUNT_NAMES}){_ASSIGNED}{_VALUE}+", clue="[:=]"),
+    Detector("host", ENDPOINT, False, f"(?i)(?:{_HOST_NAMES}){_ASSIGNED}{_VALUE}+", clue="[:=]"),
+    Detector("service", ENDPOINT, False, f"(?:{_SERVICE_SCHEMES})://{_VALUE}+", clue="://"),
 )
 
 # A scope ends at a blank line, and before a section header such as `[production]`.
@@ -154,7 +159,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
         described = let(parts, lambda both: describe(found, both[0], both[1]))
         return F.when(F.size(found) > 0, described).otherwise(F.array())
 
-    return let(extract(0), measure)
+    return F.when(text.rlike(detector.clue), let(extract(0), measure)).otherwise(F.array())
 
 
 def _between(text: Column, spans: Column) -> Column:
