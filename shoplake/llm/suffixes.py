@@ -37,6 +37,7 @@ REPEAT_BYTES = 200
 
 _PHRASES = "place int, start int, size int, first int, last int, reach int, rank long"
 _ANCHORS = "rank long, start int, first int, last int, first_open int, last_open int"
+_STRINGS = "start int, rank long, fingerprint long"
 _PAIR = ["rank", "next_rank"]
 
 
@@ -107,8 +108,9 @@ def _extend_to_bytes(
 ) -> DataFrame:
     """The settled `spans` together with the repeated strings that stick out of them."""
     ranges = _ranges_to_compare(phrases, settled, length, work)
-    fingerprint = partial(_fingerprints, length=length)
-    strings = expand_documents(texts.join(ranges, "doc_id"), fingerprint, "start int, rank long, fingerprint long")
+    # Saving the texts concerned frees the shuffle of all texts before that of the fingerprints begins.
+    concerned = work.save(texts.join(ranges, "doc_id"))
+    strings = expand_documents(concerned, partial(_fingerprints, length=length), _STRINGS)
     # Asking which strings are unique takes one aggregate and no join, however often the others occur.
     counted = strings.groupBy("rank", "fingerprint").agg(
         F.count("*").alias("count"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
