@@ -13,7 +13,7 @@ Shingles are 64-bit hashes, which only have to tell apart the shingles of the tw
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from shoplake.llm.batches import chunks, map_documents, records
 from shoplake.llm.corpus import identified, utf8_texts
-from shoplake.llm.sequences import gram_hashes, hashes_of
+from shoplake.llm.sequences import gram_hashes, hashes_of, spread
 from shoplake.operators.graph import connected_components
 from shoplake.operators.skew import lookup
 from shoplake.session import shuffle_partitions
@@ -146,32 +146,55 @@ def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = ((doc_id, similarity.shingles(text)) for doc_id, text in records(batches))
         return (_packs(chunk, buckets) for chunk in chunks(sets, lambda item: len(item[1]), SHINGLES_PER_CHUNK))
 
-    packs = texts.mapInArrow(scatter, "bucket long, once array<long>, owners array<long>, repeated array<long>")
-    counts = packs.groupBy("bucket").applyInArrow(_count_private, "doc_id long, private long")
-    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    packs = texts.mapInArrow(scatter, "bucket int, once array<long>, owners array<long>, repeated array<long>")
+    reply = "bucket int, owners array<long>, counts array<long>"
+    replies = _each_bucket(packs, lambda bucket: _count_private(bucket, buckets), reply)
+    return _each_bucket(replies, _add_up, "doc_id long, private long")
+
+
+def _each_bucket(packs: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    """Buckets are dealt to the tasks in turn. Hashing so few keys would give some tasks several times their share."""
+    dealt = packs.repartitionById(shuffle_partitions(packs.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(function, columns)
 
 
 def _packs(sets: list[tuple[int, np.ndarray]], buckets: int) -> pa.RecordBatch:
     """Per bucket, the shingles seen `once` with their `owners`, and one copy of each that is `repeated` already."""
     ids, arrays = zip(*sets, strict=True)
     shingles, owners = np.concatenate(arrays), np.repeat(ids, list(map(len, arrays)))
-    single, repeated = _split_by_count(shingles)
+    single, repeated = map(np.sort, _split_by_count(shingles))
     homes = shingles % buckets
-    used = np.flatnonzero(np.bincount(homes))
-
-    def by_bucket(chosen: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        chosen = chosen[np.argsort(homes[chosen].astype(np.min_scalar_type(buckets)), kind="stable")]
-        offsets = np.append(np.searchsorted(homes[chosen], used), len(chosen))
-        return [pa.ListArray.from_arrays(offsets, column[chosen]) for column in columns]
-
-    columns = [used, *by_bucket(np.sort(single), shingles, owners), *by_bucket(repeated, shingles)]
+    used = np.unique(homes).astype(np.int32)
+    once = _deal(homes[single], used, shingles[single], owners[single])
+    columns = [used, *once, *_deal(homes[repeated], used, shingles[repeated])]
     return pa.record_batch(columns, names=["bucket", "once", "owners", "repeated"])
 
 
-def _count_private(packs: pa.Table) -> pa.Table:
-    once, owners, repeated = (packs[name].combine_chunks().flatten().to_numpy() for name in packs.column_names[1:])
+def _count_private(packs: pa.Table, buckets: int) -> pa.Table:
+    """One bucket's private shingles, as packs of `owners` and their `counts` for the buckets of those documents."""
+    once, owners, repeated = _unpack(packs, "once", "owners", "repeated")
     single, _ = _split_by_count(np.append(once, repeated))
-    return pa.table(list(np.unique(owners[single[single < len(once)]], return_counts=True)), ["doc_id", "private"])
+    owners, counts = np.unique(owners[single[single < len(once)]], return_counts=True)
+    homes = spread(owners) % buckets
+    used = np.unique(homes).astype(np.int32)
+    return pa.table([used, *_deal(homes, used, owners, counts)], ["bucket", "owners", "counts"])
+
+
+def _add_up(packs: pa.Table) -> pa.Table:
+    counts = pa.table(_unpack(packs, "owners", "counts"), ["doc_id", "private"])
+    totals = counts.group_by("doc_id", use_threads=False).aggregate([("private", "sum")])
+    return totals.rename_columns({"private_sum": "private"})
+
+
+def _deal(homes: np.ndarray, used: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Each column as one list of values for every one of the `used` buckets, going by the values' `homes`."""
+    order = np.argsort(homes.astype(np.min_scalar_type(used.max(initial=0))), kind="stable")
+    offsets = np.append(np.searchsorted(homes[order], used), len(order))
+    return [pa.ListArray.from_arrays(offsets, column[order]) for column in columns]
+
+
+def _unpack(packs: pa.Table, *names: str) -> list[np.ndarray]:
+    return [packs[name].combine_chunks().flatten().to_numpy() for name in names]
 
 
 def _split_by_count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

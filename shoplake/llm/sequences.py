@@ -38,6 +38,11 @@ def byte_hashes(text: bytes) -> np.ndarray:
     return _BYTE_HASHES.take(np.frombuffer(text, np.uint8))
 
 
+def spread(ids: np.ndarray) -> np.ndarray:
+    """Numbers below 2 to the 32 that are spread evenly, even if the 64-bit ids follow a pattern."""
+    return (ids.view(np.uint64) * _COMBINE >> _HALF).view(np.int64)
+
+
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every `length` consecutive symbols, from the hashes of the symbols."""
     for step in _doubling_steps(length):
