@@ -22,14 +22,21 @@ from xxhash import xxh3_128_digest
 
 from shoplake.llm.batches import expand_documents, map_documents
 from shoplake.llm.corpus import SPANS, WORD, edit_texts, identified, utf8_texts
-from shoplake.llm.sequences import hashes_of, merge_spans, positions_in, run_ends, segments_of, slice_hashes, span_list
+from shoplake.llm.sequences import (
+    Segments,
+    hashes_of,
+    merge_spans,
+    positions_in,
+    run_ends,
+    segments_of,
+    slice_hashes,
+    span_list,
+)
 from shoplake.operators.skew import lookup
 from shoplake.sources.scratch import Workspace, cut_lineage
 
 WINDOW_WORDS = 50
 
-_STEPS = "step int, start int, end int, first int, reach int, edge long"
-
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, spans_as: str | None = None) -> DataFrame:
     """`docs` without the words of any `window` consecutive ones that a document with a smaller id also has.
@@ -48,8 +55,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, spans_
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
-        walks = work.save(expand_documents(texts, partial(_walk, window=window), _STEPS))
-        paths = work.save(_compact(work.save(_repeated_steps(walks, work)), work))
+        with Workspace(texts.sparkSession) as graph:
+            walks = graph.save(expand_documents(texts, partial(_walk, window=window), "step int, edge long"))
+            paths = work.save(_compact(graph.save(_repeated_steps(walks, graph)), graph))
         verify = partial(_digest_spans, window=window)
         spans = work.save(expand_documents(texts.join(paths, "doc_id"), verify, "start int, end int, digest binary"))
         sources = work.save(_shared(spans, "digest").select("digest", "source_id"))
@@ -58,12 +66,15 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         return cut_lineage(map_documents(gathered, lambda found: [span_list(found.start, found.end)], f"spans {SPANS}"))
 
 
+def _edges(word_hashes: np.ndarray, window: int) -> Segments:
+    frame = max(1, window // 3)
+    return segments_of(word_hashes, window + 1 - 2 * frame, frame)
+
+
 def _walk(text: bytes, window: int) -> tuple:
     hashes = hashes_of(text.split())
-    frame = max(1, window // 3)
-    edges = segments_of(hashes, window + 1 - 2 * frame, frame)
-    names = slice_hashes(hashes, edges.start, edges.end)
-    return np.arange(len(names)), edges.start, edges.end, edges.first, edges.reach, names
+    edges = _edges(hashes, window)
+    return np.arange(len(edges.start)), slice_hashes(hashes, edges.start, edges.end)
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -88,32 +99,26 @@ def _compact(steps: DataFrame, work: Workspace) -> DataFrame:
     joints = work.save(turns.where(F.col("count") == F.col("visits")).select("edge", F.lit(True).alias("joined")))
     before = Window.partitionBy("doc_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     numbered = lookup(steps, joints, "edge", "left").withColumn("path", F.count_if(F.isnull("joined")).over(before))
-    extent = F.struct(
-        F.min("step").alias("first_step"),
-        F.max("step").alias("last_step"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("first").alias("first"),
-        F.max("reach").alias("reach"),
-    )
+    extent = F.struct(F.min("step").alias("first_step"), F.max("step").alias("last_step"))
     paths = numbered.groupBy("doc_id", "path").agg(extent.alias("extent"))
     return paths.groupBy("doc_id").agg(F.sort_array(F.collect_list("extent")).alias("paths"))
 
 
 def _digest_spans(text: bytes, paths: SimpleNamespace, window: int) -> tuple:
     """The long paths, and the windows that walk only shared edges without lying inside one path."""
-    reach = paths.reach[run_ends(paths.first_step[1:] == paths.last_step[:-1] + 1)]
-    roomy = reach - paths.first >= window
-    possible = positions_in(*merge_spans(paths.first[roomy], reach[roomy] - window + 1))
-    crossing = np.setdiff1d(possible, positions_in(paths.start, paths.end - window + 1), assume_unique=True)
-    long = paths.end - paths.start >= window
-    starts, ends = np.append(paths.start[long], crossing), np.append(paths.end[long], crossing + window)
-
-    words = text.split() if len(starts) else []
+    words = text.split()
+    edges = _edges(hashes_of(words), window)
+    first, start, end = edges.first[paths.first_step], edges.start[paths.first_step], edges.end[paths.last_step]
+    reach = edges.reach[paths.last_step][run_ends(paths.first_step[1:] == paths.last_step[:-1] + 1)]
+    roomy, long = reach - first >= window, end - start >= window
+    possible = positions_in(*merge_spans(first[roomy], reach[roomy] - window + 1))
+    crossing = np.setdiff1d(possible, positions_in(start, end - window + 1), assume_unique=True)
+    starts, ends = np.append(start[long], crossing), np.append(end[long], crossing + window)
+
     spaced = b" ".join(words)
     offsets = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
     bounds = zip(offsets[starts].tolist(), offsets[ends].tolist(), strict=True)
-    return starts, ends, [xxh3_128_digest(spaced[start : end - 1]) for start, end in bounds]
+    return starts, ends, [xxh3_128_digest(spaced[low : high - 1]) for low, high in bounds]
 
 
 def _without_words(text: str | None, spans: list[Row] | None) -> str | None:
