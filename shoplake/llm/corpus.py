@@ -45,12 +45,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def attach(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what was `found` per `doc_id` to the documents. It is the smaller side, so texts needn't be sorted."""
+    return docs.join(found.hint("shuffle_hash"), "doc_id", how)
+
+
 def edit_texts(docs: DataFrame, found: DataFrame, edit: Callable[..., Column], spans_as: str | None) -> DataFrame:
     """`docs` with `edit(text, spans)` as the text of those for which `found` has a `doc_id` and `spans`.
 
     If `spans_as` names a column, it is added or replaced, and holds the spans; other documents have none.
     """
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    joined = attach(docs.select("doc_id", F.struct("*").alias("row")), found, "left")
     spans, text = F.col("spans"), F.col("row.text")
     edited = F.when(spans.isNull(), text).otherwise(edit(F.when(spans.isNotNull(), text), spans))
     row = F.col("row").withField("text", edited)

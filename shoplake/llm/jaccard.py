@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoplake.llm.batches import chunks, map_documents, records
-from shoplake.llm.corpus import identified, utf8_texts
+from shoplake.llm.corpus import attach, identified, utf8_texts
 from shoplake.llm.sequences import gram_hashes, hashes_of, spread
 from shoplake.operators.graph import connected_components
 from shoplake.operators.skew import lookup
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     """The document with the smallest id of each of the `similarity_classes`, with all its columns."""
     docs = identified(docs)
     firsts = _classes(docs, similarity).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    return attach(docs.select("doc_id", F.struct("*").alias("row")), firsts, "left_semi").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +127,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity, work: Workspace) ->
         return len(shingles), xxh3_128_digest(shingles), shingles
 
     with Workspace(texts.sparkSession) as step:
-        counted = texts.join(step.save(_private_counts(texts, similarity)), "doc_id", "left")
+        counted = attach(texts, step.save(_private_counts(texts, similarity)), "left")
         described = step.save(map_documents(counted, describe, "size long, digest binary, shingles array<long>"))
         alone = described.where(F.isnull("digest")).select("doc_id", "size", F.col("doc_id").alias("set_id"))
         sharing = described.where(F.isnotnull("digest"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoplake.llm.batches import expand_documents, map_documents
-from shoplake.llm.corpus import SPANS, WORD, edit_texts, identified, utf8_texts
+from shoplake.llm.corpus import SPANS, WORD, attach, edit_texts, identified, utf8_texts
 from shoplake.llm.sequences import (
     Segments,
     hashes_of,
@@ -59,7 +59,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             walks = graph.save(expand_documents(texts, partial(_walk, window=window), "step int, edge long"))
             paths = work.save(_compact(graph.save(_repeated_steps(walks, graph)), graph))
         verify = partial(_digest_spans, window=window)
-        spans = work.save(expand_documents(texts.join(paths, "doc_id"), verify, "start int, end int, digest binary"))
+        spans = work.save(expand_documents(attach(texts, paths), verify, "start int, end int, digest binary"))
         sources = work.save(_shared(spans, "digest").select("digest", "source_id"))
         repeats = lookup(spans, sources, "digest").where(F.col("doc_id") > F.col("source_id"))
         gathered = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")))

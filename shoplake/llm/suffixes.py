@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import expand_documents, map_documents
-from shoplake.llm.corpus import SPANS, identified, utf8_texts
+from shoplake.llm.corpus import SPANS, attach, identified, utf8_texts
 from shoplake.llm.sequences import (
     byte_hashes,
     gram_hashes,
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
         phrases = _tied_phrases(texts, length, work)
         settled = _double_prefixes(phrases.select("doc_id", "place", "start", "size", "rank"), length, work)
         spans = cut_lineage(_extend_to_bytes(texts, phrases, settled, length, work))
-    found = texts.join(spans, "doc_id", "left").select("doc_id", "text", _or_empty("spans"))
+    found = attach(texts, spans, "left").select("doc_id", "text", _or_empty("spans"))
     return map_documents(found, _cut, f"removed_spans {SPANS}, kept binary")
 
 
@@ -109,7 +109,7 @@ def _extend_to_bytes(
     """The settled `spans` together with the repeated strings that stick out of them."""
     ranges = _ranges_to_compare(phrases, settled, length, work)
     # Saving the texts concerned frees the shuffle of all texts before that of the fingerprints begins.
-    concerned = work.save(texts.join(ranges, "doc_id"))
+    concerned = work.save(attach(texts, ranges))
     strings = expand_documents(concerned, partial(_fingerprints, length=length), _STRINGS)
     # Asking which strings are unique takes one aggregate and no join, however often the others occur.
     counted = strings.groupBy("rank", "fingerprint").agg(
