@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 # Best fit wastes about one sequence per group, so larger groups gain next to nothing.
 PIECES_PER_GROUP = 25_000
+# Rows equal in id and length are dealt in lots, of which this many fill a group.
+LOTS_PER_GROUP = 25
 
 _PLACEMENTS = "doc_id long, piece int, token_start long, n_tokens int, sequence_id long, capacity int, offset int"
 
@@ -51,8 +53,9 @@ def pack_sequences(
         raise ValueError("At least one length must be permitted, and all must be positive")
     groups = max(1, math.ceil(docs.count() / pieces_per_group))
     sizes = docs.select(F.col("doc_id").cast("long"), F.greatest(n_tokens.cast("long"), F.lit(0)).alias("total"))
-    pieces = _pieces(sizes, max(costs)).withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return pieces.groupBy("group").applyInArrow(lambda group: _pack_group(group, costs), _PLACEMENTS)
+    pieces = _pieces(_lots(sizes, math.ceil(pieces_per_group / LOTS_PER_GROUP)), max(costs))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("draw", "piece"), F.lit(groups))).drop("draw")
+    return dealt.groupBy("group").applyInArrow(lambda group: _pack_group(group, costs), _PLACEMENTS)
 
 
 def assemble_sequences(placements: DataFrame, encoded: DataFrame, padding_id: int) -> DataFrame:
@@ -68,15 +71,24 @@ def assemble_sequences(placements: DataFrame, encoded: DataFrame, padding_id: in
     return filled.select("sequence_id", padded.alias("token_ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def _lots(sizes: DataFrame, most: int) -> DataFrame:
+    """Equal rows as lots of at most so many `copies`, each with its own `draw`, so that a hot id fills no group."""
+    left = F.explode(F.sequence("count", F.lit(1), F.lit(-most)))
+    counted = sizes.groupBy("doc_id", "total").count().withColumn("left", left)
+    draw = F.xxhash64("doc_id", "total", "left")
+    return counted.select("doc_id", "total", F.least("left", F.lit(most)).alias("copies"), draw.alias("draw"))
+
+
 def _pieces(sizes: DataFrame, longest: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
-    pieces = sizes.select("doc_id", F.posexplode(starts).alias("piece", "token_start"), "total")
+    pieces = sizes.select("*", F.posexplode(starts).alias("piece", "token_start"))
     size = F.least(F.col("total") - F.col("token_start"), F.lit(longest))
     return pieces.withColumn("n_tokens", size.cast("int")).drop("total")
 
 
 def _pack_group(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     pieces = pieces.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    pieces = pieces.take(np.repeat(np.arange(len(pieces)), pieces["copies"].to_numpy())).drop_columns("copies")
     sizes = pieces["n_tokens"].to_numpy()
     placed = np.zeros((len(sizes), 3), np.int32)
     placed[sizes > 0] = np.reshape(_best_fit(sizes[sizes > 0].tolist(), costs), (-1, 3))

@@ -84,3 +84,13 @@ def test_the_order_is_random_and_follows_the_seed_but_not_the_partitioning(spark
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert packed(spark, []).collect() == []
     assert sharding.write_shards(documents(spark, {}), str(tmp_path / "out"), 24).collect() == []
+
+
+def test_rows_with_one_id_or_none_are_packed_by_many_groups(spark):
+    doc_id = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    placed = packing.pack_sequences(spark.range(3_003).select(doc_id.alias("doc_id")), F.lit(700), None, 100).collect()
+    ids = [row.doc_id for row in placed]
+    assert (len(ids), ids.count(-1), ids.count(None)) == (3_003, 1_001, 1_001)
+    assert len({(row.sequence_id, row.offset) for row in placed}) == 3_003
+    groups = [row.sequence_id >> 32 for row in placed]
+    assert max(map(groups.count, set(groups))) < 200
