@@ -1,5 +1,6 @@
 """Running a small NumPy function on every document inside Spark's tasks, a bounded batch at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import SimpleNamespace
 from typing import Any, TypeVar
@@ -7,9 +8,12 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoplake.session import shuffle_partitions
+
 Item = TypeVar("Item")
 
 ROWS_PER_BATCH = 100_000
@@ -66,6 +70,18 @@ def map_documents(rows: DataFrame, function: Callable[..., Sequence], columns: s
     return rows.mapInArrow(apply, schema)
 
 
+def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
+    """Enough buckets for each to get what comes of so many bytes of `text`, and for every task to get one."""
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(shuffle_partitions(texts.sparkSession), math.ceil(total / bytes_per_bucket))
+
+
+def each_bucket(packs: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    """Buckets are dealt to the tasks in turn. Hashing so few keys would give some tasks several times their share."""
+    dealt = packs.repartitionById(shuffle_partitions(packs.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(function, columns)
+
+
 def _joined(parts: Sequence[Sequence]) -> Sequence:
     return np.concatenate(parts) if isinstance(parts[0], np.ndarray) else [item for part in parts for item in part]
 

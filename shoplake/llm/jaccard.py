@@ -12,8 +12,7 @@ of groups, and only the members of the pairs that pass are verified. Three thing
 Shingles are 64-bit hashes, which only have to tell apart the shingles of the two documents being verified.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shoplake.llm.batches import chunks, map_documents, records
+from shoplake.llm.batches import bucket_count, chunks, each_bucket, map_documents, records
 from shoplake.llm.corpus import attach, identified, utf8_texts
-from shoplake.llm.sequences import gram_hashes, hashes_of, spread
+from shoplake.llm.sequences import gram_hashes, hashes_of, opens_run, spread
 from shoplake.operators.graph import connected_components
 from shoplake.operators.skew import lookup
-from shoplake.session import shuffle_partitions
 from shoplake.sources.scratch import Workspace, cut_lineage
 
 # Shingles are counted in buckets that each hold those of about this much text, and sent there in packs.
@@ -55,7 +53,7 @@ class Similarity:
         """The distinct shingles of a text, as sorted hashes."""
         words = hashes_of(text.lower().split())
         hashes = np.sort(gram_hashes(words, min(self.words, len(words))).view(np.int64))
-        return hashes[_opens_run(hashes)]
+        return hashes[opens_run(hashes)]
 
     def spare(self, size: int) -> int:
         """How many shingles of a set a similar one may lack. The prefix is one longer."""
@@ -139,8 +137,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity, work: Workspace) ->
 
 def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document, the number of its shingles that no other has. Arrays of them cost far less to shuffle than rows."""
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(total / TEXT_BYTES_PER_BUCKET))
+    buckets = bucket_count(texts, TEXT_BYTES_PER_BUCKET)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ((doc_id, similarity.shingles(text)) for doc_id, text in records(batches))
@@ -148,14 +145,8 @@ def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     packs = texts.mapInArrow(scatter, "bucket int, once array<long>, owners array<long>, repeated array<long>")
     reply = "bucket int, owners array<long>, counts array<long>"
-    replies = _each_bucket(packs, lambda bucket: _count_private(bucket, buckets), reply)
-    return _each_bucket(replies, _add_up, "doc_id long, private long")
-
-
-def _each_bucket(packs: DataFrame, function: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-    """Buckets are dealt to the tasks in turn. Hashing so few keys would give some tasks several times their share."""
-    dealt = packs.repartitionById(shuffle_partitions(packs.sparkSession), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(function, columns)
+    replies = each_bucket(packs, lambda bucket: _count_private(bucket, buckets), reply)
+    return each_bucket(replies, _add_up, "doc_id long, private long")
 
 
 def _packs(sets: list[tuple[int, np.ndarray]], buckets: int) -> pa.RecordBatch:
@@ -200,17 +191,11 @@ def _unpack(packs: pa.Table, *names: str) -> list[np.ndarray]:
 def _split_by_count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the values that occur once, and one index for each value that occurs more often."""
     order = np.argsort(values)
-    opens = _opens_run(values[order])
+    opens = opens_run(values[order])
     closes = np.roll(opens, -1)
     return order[opens & closes], order[opens & ~closes]
 
 
-def _opens_run(ordered: np.ndarray) -> np.ndarray:
-    opens = np.ones(len(ordered), bool)
-    opens[1:] = ordered[1:] != ordered[:-1]
-    return opens
-
-
 def _prefix_groups(sets: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The `group_id` of each set that has a prefix, and one posting per group and prefix shingle.
 

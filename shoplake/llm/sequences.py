@@ -76,6 +76,13 @@ def slice_hashes(sequence: bytes | np.ndarray, starts: np.ndarray, ends: np.ndar
     return hashes_of(slices).view(np.int64)
 
 
+def opens_run(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it. The first does."""
+    opens = np.ones(len(ordered), bool)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    return opens
+
+
 def run_ends(continues: np.ndarray) -> np.ndarray:
     """For each item the index of the last one in its run, given whether each but the first continues a run."""
     ends = np.flatnonzero(np.append(~continues, True))

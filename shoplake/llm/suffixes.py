@@ -1,7 +1,8 @@
 """Removing every long byte string that occurs twice, by prefix doubling over a sparse suffix array.
 
 1. Texts are cut into phrases at content-defined anchors, so equal strings are cut alike. The suffixes that start at
-   an anchor are the ones sorted, and a suffix's first rank is the hash of its first phrase.
+   an anchor are the ones sorted, and a suffix's first rank is the hash of its first phrase. Most are unique at once,
+   which is found out in buckets of ranks before any becomes a row.
 2. Each pass pairs a suffix's rank with the rank 1, 2, 4, ... phrases further on, sorts the pairs and ranks them
    anew. A suffix leaves when its rank is unique, or when it is still tied past the length sought: a repeat.
 3. That settles repeats from anchor to anchor. The few strings that stick out at their ends are then compared with
@@ -11,31 +12,40 @@ Pairs are counted before they are sorted and joined back with salted keys, so a
 times. Hashes of 64 bits only ever decide between strings that agree in another phrase as well.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import count
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import expand_documents, map_documents
+from shoplake.llm.batches import bucket_count, chunks, each_bucket, expand_documents, map_documents, records
 from shoplake.llm.corpus import SPANS, attach, identified, utf8_texts
 from shoplake.llm.sequences import (
     byte_hashes,
     gram_hashes,
+    opens_run,
     positions_in,
     run_ends,
     segments_of,
     slice_hashes,
     span_list,
+    spread,
 )
 from shoplake.operators.skew import lookup
 from shoplake.sources.scratch import Workspace, cut_lineage
 
 REPEAT_BYTES = 200
+# First ranks are compared in buckets that each hold the phrases of about this much text, and sent there in packs.
+TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
+PHRASES_PER_CHUNK = 500_000
 
-_PHRASES = "place int, start int, size int, first int, last int, reach int, rank long"
+_PHRASES = "doc_id long, place int, start int, size int, first int, last int, reach int, rank long"
+_PHRASE_FIELDS = {name: {"int": "<i4", "long": "<i8"}[kind] for name, kind in map(str.split, _PHRASES.split(","))}
+_PACKED = np.dtype([*_PHRASE_FIELDS.items(), ("tied", bool)])
 _ANCHORS = "rank long, start int, first int, last int, first_open int, last_open int"
 _STRINGS = "start int, rank long, fingerprint long"
 _PAIR = ["rank", "next_rank"]
@@ -53,18 +63,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
         raise ValueError("A repeat must have at least two bytes")
     texts = utf8_texts(identified(docs))
     with Workspace(docs.sparkSession) as work:
-        phrases = _tied_phrases(texts, length, work)
+        phrases = work.save(_tied_phrases(texts, length))
         settled = _double_prefixes(phrases.select("doc_id", "place", "start", "size", "rank"), length, work)
         spans = cut_lineage(_extend_to_bytes(texts, phrases, settled, length, work))
     found = attach(texts, spans, "left").select("doc_id", "text", _or_empty("spans"))
     return map_documents(found, _cut, f"removed_spans {SPANS}, kept binary")
 
 
-def _tied_phrases(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
+def _tied_phrases(texts: DataFrame, length: int) -> DataFrame:
     """The phrases that occur more than once. Their `first`, `last` and `reach` count from their `start`."""
-    with Workspace(texts.sparkSession) as step:
-        phrases = step.save(expand_documents(texts, partial(_phrases, length=length), _PHRASES))
-        return work.save(lookup(phrases, step.save(_ties(phrases, ["rank"])), "rank", "left_semi"))
+    # A shorter repeat cuts the same text into more phrases.
+    buckets = bucket_count(texts, max(1, TEXT_BYTES_PER_BUCKET * min(length, REPEAT_BYTES) // REPEAT_BYTES))
+
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = ((doc_id, *_phrases(text, length)) for doc_id, text in records(batches))
+        return (_packs(chunk, buckets) for chunk in chunks(cut, lambda row: len(row[1]), PHRASES_PER_CHUNK))
+
+    return each_bucket(texts.mapInArrow(scatter, "bucket int, phrases binary"), _tied_in_bucket, _PHRASES)
 
 
 def _phrases(text: bytes, length: int) -> tuple:
@@ -72,6 +87,39 @@ def _phrases(text: bytes, length: int) -> tuple:
     return np.arange(len(start)), start, *(bound - start for bound in bounds), slice_hashes(text, start, bounds[0])
 
 
+def _packs(documents: list[tuple], buckets: int) -> pa.RecordBatch:
+    """The phrases of some documents, as one pack per bucket.
+
+    Equal phrases are marked as tied here, and only one of them goes to the bucket of their rank. The others are
+    spread over all buckets, so a frequent phrase fills none.
+    """
+    ids, *fields = zip(*documents, strict=True)
+    columns = [np.repeat(ids, list(map(len, fields[0]))), *map(np.concatenate, fields)]
+    owners, places, *_, ranks = columns
+    tied, surplus = _repeats(ranks)
+    homes = np.where(surplus, spread(owners) + places, ranks) % buckets
+    order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+    starts = np.flatnonzero(opens_run(homes[order]))
+    phrases = np.asarray(np.rec.fromarrays([column[order] for column in (*columns, tied)], _PACKED))
+    packs = pa.array([pack.tobytes() for pack in np.split(phrases, starts)[1:]], pa.binary())
+    return pa.record_batch([homes[order[starts]].astype(np.int32), packs], names=["bucket", "phrases"])
+
+
+def _tied_in_bucket(packs: pa.Table) -> pa.Table:
+    phrases = np.frombuffer(b"".join(packs["phrases"].to_pylist()), _PACKED)
+    tied = phrases["tied"] | _repeats(phrases["rank"].copy())[0]
+    return pa.table({name: phrases[name][tied] for name in _PHRASE_FIELDS})
+
+
+def _repeats(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ranks occur more than once, and the same without one occurrence of each."""
+    order = np.argsort(ranks)
+    follows = ~opens_run(ranks[order])
+    tied, surplus = np.empty((2, len(ranks)), bool)
+    tied[order], surplus[order] = follows | np.roll(follows, -1), follows
+    return tied, surplus
+
+
 def _ties(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return suffixes.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
 

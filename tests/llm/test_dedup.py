@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoplake.llm import jaccard
+from shoplake.llm import jaccard, suffixes
 from shoplake.llm.jaccard import Similarity
 from shoplake.llm.sequences import byte_hashes, segments_of
 from shoplake.llm.substrings import remove_repeated_passages
@@ -48,7 +48,8 @@ def test_only_a_whole_window_from_an_earlier_document_is_cut_and_the_layout_stay
 
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize(("length", "symbols"), [(13, "ab"), (200, "abc é")])
-def test_bytes_are_removed_exactly_as_by_brute_force(spark, length, symbols):
+def test_bytes_are_removed_exactly_as_by_brute_force(spark, length, symbols, monkeypatch):
+    monkeypatch.setattr(suffixes, "PHRASES_PER_CHUNK", 300)
     long = " ".join(prose(random.Random(2), 30_000))
     texts = dict(enumerate(map("".join, patchwork(length, 60, length, symbols)))) | ODD_TEXTS
     texts |= {500: long + long[70_000:90_000], 501: "y" * length, 502: "z" * (length + 1)}
@@ -57,6 +58,17 @@ def test_bytes_are_removed_exactly_as_by_brute_force(spark, length, symbols):
     assert [found[501][0], found[502][0]] == [[], [(0, length + 1)]]
 
 
+def test_copies_of_one_short_text_are_spread_over_all_phrase_buckets():
+    phrases = suffixes._phrases(random.Random(5).randbytes(250), 200)
+    packs = suffixes._packs([(doc_id, *phrases) for doc_id in range(5_000)], buckets=50)
+    sizes = list(map(len, packs["phrases"].to_pylist()))
+    assert max(sizes) < 2 * sum(sizes) / 50
+
+
+def test_texts_too_short_for_a_phrase_give_no_packs():
+    assert len(suffixes._packs([(1, *suffixes._phrases(b"", 200)), (2, *suffixes._phrases(b"ab", 200))], 8)) == 0
+
+
 @pytest.fixture(scope="module")
 def near_copies():
     """Families of variants with and without their original, a drifting chain, copies and short texts."""
