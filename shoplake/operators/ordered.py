@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here a long key is cut into consecutive slices. Each slice
 is reduced to one summary, a small window over the summaries finds what each slice inherits from the earlier
-ones, and the window over the rows themselves then runs slice by slice.
+ones, and the window over the rows themselves then runs slice by slice. The number of tasks grows with the input,
+so the rows that each of them holds don't.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from shoplake.functions.nulls import has
 from shoplake.functions.times import SECONDS_PER_HOUR, hour_number
 from shoplake.operators.skew import find_hot_keys, find_hot_levels, key_list
 from shoplake.operators.unions import union_all
+from shoplake.session import sort_tasks
 
 COPIES = "copies"
 
@@ -70,13 +72,13 @@ def with_running(
     With `distinct`, equal rows count and come out once, with their number in `copies`. No slice can part
     copies, so those of a sliced key are collapsed first. Other keys do it within the window's own shuffle.
     """
-    keys, order = key_list(keys), key_list(order)
+    keys, order, tasks = key_list(keys), key_list(order), sort_tasks(rows)
     values = {name: measure.value for name, measure in measures.items()}
     collapse = _collapse_copies if distinct else lambda unchanged: unchanged
     if distinct:
         rows = rows.withColumn(COPIES, F.lit(1))
     if slices is None:
-        return _accumulate(collapse(rows.repartition(*keys)).withColumns(values), measures, keys, order)
+        return _accumulate(collapse(_deal(rows, keys, tasks)).withColumns(values), measures, keys, order)
 
     rows = rows.withColumns({_SLICE: slices, _IS_ROW: F.lit(True)})
     sliced = collapse(rows.where(has(_SLICE)))
@@ -85,7 +87,7 @@ def with_running(
     )
     inherited = _accumulate(summaries, measures, keys, [_SLICE], exclusive=True).withColumn(_IS_ROW, F.lit(False))
     parts = [rows.where(~has(_SLICE)), sliced] if distinct else [rows]
-    seeded = collapse(union_all([*parts, inherited]).repartition(*keys, _SLICE)).withColumns(
+    seeded = collapse(_deal(union_all([*parts, inherited]), [*keys, _SLICE], tasks)).withColumns(
         {name: F.when(F.col(_IS_ROW), value).otherwise(F.col(name)) for name, value in values.items()}
     )
     accumulated = _accumulate(seeded, measures, [*keys, _SLICE], order, first_by=[_IS_ROW])
@@ -117,6 +119,10 @@ def as_of_join(
     return matched.where(~has("_is_entry")).select(*rows.columns, COPIES, "as_of")
 
 
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def _collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
 

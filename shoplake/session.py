@@ -21,6 +21,10 @@ CONCURRENT_JOBS = 10
 # How much of a table, as stored in Parquet, is worth a task of its own, and how much one task should take.
 MIN_TASK_BYTES = 512 * 1024
 MAX_TASK_BYTES = 128 * 1024 * 1024
+# How much a task should take if it holds all its rows at once. Grouped and sorted, they grow some forty times.
+SORT_TASK_BYTES = 8 * 1024 * 1024
+# With more tasks than this, keeping track of a shuffle costs more than letting its tasks spill.
+MAX_SORT_TASKS = 50_000
 
 # Results never depend on these; the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -77,6 +81,21 @@ def tasks_for(rows: DataFrame) -> int:
     return max(1, worth_starting, math.ceil(size / MAX_TASK_BYTES))
 
 
+def sort_tasks(rows: DataFrame) -> int | None:
+    """How many tasks it takes to group and sort `rows` in memory, or None if Spark's own choice will do.
+
+    Spark sizes tasks by compressed shuffle bytes, and never makes more than the session's shuffle partitions. This
+    goes by the sources of `rows` whose size is known, since the estimate for a whole plan multiplies with every join.
+    """
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())]
+    tasks = math.ceil(sum(size for size in sizes if size < unknown) / SORT_TASK_BYTES)
+    is_small = tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return None if is_small else min(tasks, max(MAX_SORT_TASKS, shuffle_partitions(spark)))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's summary. Arrow spares it the start of Python workers."""
     fields = StructType.fromDDL(schema)

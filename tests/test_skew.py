@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplake import session
 from shoplake.functions.times import wall_clock
 from shoplake.operators.ordered import Running, as_of_join, hot_key_slices, time_slices, with_running
 from shoplake.operators.ranking import top_k, top_k_per_group, with_cumulative_sums
@@ -118,6 +119,33 @@ def test_without_hot_keys_one_shuffle_serves_the_copies_and_both_directions(skew
     assert physical_plan(with_running(skewed, "key", "id", None, distinct=True, **measures)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_a_larger_table_gets_more_tasks_for_its_running_measures_not_larger_ones(
+    spark, tmp_path, monkeypatch, is_sliced
+):
+    monkeypatch.setattr(session, "SORT_TASK_BYTES", 4096, raising=False)
+    slices = F.when(F.col("key") == 0, F.col("id")) if is_sliced else None
+
+    def largest_task(size):
+        spark.range(size, numPartitions=1).write.parquet(path := str(tmp_path / str(size)))
+        rows = spark.read.parquet(path).withColumn("key", F.floor(F.col("id") / 2))
+        numbered = with_running(rows, "key", "id", slices, distinct=True, n=Running(F.sum, F.lit(1)))
+        seconds = numbered.where(F.col("n") == 2).select(F.spark_partition_id().alias("task"))
+        sizes = keyed(seconds.groupBy("task").count(), "task", "count").values()
+        assert sum(sizes) == size / 2
+        return max(sizes)
+
+    assert largest_task(60_000) < 1.5 * largest_task(15_000)
+
+
+def test_tasks_follow_the_size_of_sources_not_of_joins_or_unknown_tables(spark):
+    ids = spark.range(20 * session.SORT_TASK_BYTES // 8)
+    unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
+    assert session.sort_tasks(ids) == session.sort_tasks(ids.union(unknown)) == 20
+    assert session.sort_tasks(ids.join(ids, "id")) == 40
+    assert session.sort_tasks(spark.range(10)) is None and session.sort_tasks(unknown) is None
+
+
 def test_cumulative_sums_carry_across_ranges(spark):
     rows = spark.range(5000).withColumn("tie", F.col("id") % 3)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
