@@ -11,11 +11,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.skew import find_hot_keys
+from shoplake.session import sort_tasks
 from shoplake.sources.lake import FINGERPRINT
 from shoplake.sources.storage import Folder
 from shoplake.sources.table import WHOLE_TABLE, Batch, Table, Version
 
 _PARTITION = "part"
+_HASH = "_hash"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ def merge_into(
     touched = _touched(base, changes if profile is None else profile, partition)
     merged = combine(changes.unionByName(table.read(base, touched), allowMissingColumns=True))
     schema = base.evolved_schema(merged.schema)
-    written = _write_partitions(merged, table, partition)
+    # Rebalancing splits a large partition over many tasks.
+    written = _write_partitions(_placed(merged, partition).hint("rebalance", _PARTITION), table)
     kept = {name: base.partitions[name] for name in base.partitions.keys() - touched}
     table.publish(base.successor(schema, kept | written, batch))
 
@@ -73,14 +77,18 @@ def append_unseen(rows: DataFrame, table: Table, partition: Column) -> None:
     """Append each distinct row that the table doesn't hold yet, so that any repeat of it adds nothing.
 
     Rows are equal if all their columns are, with null equal to null. A digest of each is stored with it, and is all
-    that is read of the stored rows. Their files are left as they are.
+    that is read of the stored rows. Their files are left as they are. Only rows that fall in a stored partition are
+    compared with the table, and one shuffle both removes the copies among `rows` and lays them out for writing.
     """
     base = _partitioned_version(table)
-    unseen = rows.distinct().withColumn(FINGERPRINT, _fingerprint(rows))
-    schema = base.evolved_schema(unseen.schema)
+    schema = base.evolved_schema(rows.withColumn(FINGERPRINT, _fingerprint(rows)).schema)
+    unseen = _collapse_hot_copies(rows)
     if touched := _touched(base, rows, partition):
-        unseen = _without(unseen, table.read(base, touched))
-    written = _write_partitions(unseen, table, partition)
+        may_be_stored = _name(partition).isin(sorted(touched))
+        compared = _without(unseen.where(may_be_stored), table.read(base, touched))
+        unseen = unseen.where(~may_be_stored).unionByName(compared)
+    distinct = _distinct_in_ranges(_placed(unseen, partition), sort_tasks(rows))
+    written = _write_partitions(distinct.withColumn(FINGERPRINT, _fingerprint(rows)), table)
     extended = {name: base.folders([name]) + folders for name, folders in written.items()}
     table.publish(base.successor(schema, base.partitions | extended))
 
@@ -104,8 +112,22 @@ def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """`rows` less the `stored` ones. Narrowing these down first lets Spark spare them the shuffle for a small batch."""
     if FINGERPRINT not in stored.columns:
         raise ValueError("The table was written without fingerprints; copy it to a new one with append_unseen")
-    repeated = stored.select(FINGERPRINT).join(rows.select(FINGERPRINT), FINGERPRINT, "left_semi")
-    return rows.join(repeated, FINGERPRINT, "left_anti")
+    marked = rows.withColumn(FINGERPRINT, _fingerprint(rows))
+    repeated = stored.select(FINGERPRINT).join(marked.select(FINGERPRINT), FINGERPRINT, "left_semi")
+    return marked.join(repeated, FINGERPRINT, "left_anti").drop(FINGERPRINT)
+
+
+def _collapse_hot_copies(rows: DataFrame) -> DataFrame:
+    """`rows`, with just one of each row whose copies would burden the task that receives them."""
+    is_hot = find_hot_keys(rows, rows.columns)
+    return rows if is_hot is None else rows.where(~is_hot).union(rows.where(is_hot).distinct())
+
+
+def _distinct_in_ranges(placed: DataFrame, tasks: int | None) -> DataFrame:
+    """The distinct rows in even tasks, each with a few neighboring partitions or with a share of a large one."""
+    hashed, order = placed.withColumn(_HASH, F.hash(*placed.columns)), [_PARTITION, _HASH]
+    ranged = hashed.repartitionByRange(tasks, *order) if tasks else hashed.repartitionByRange(*order)
+    return ranged.distinct().drop(_HASH)
 
 
 def _partitioned_version(table: Table) -> Version:
@@ -115,11 +137,17 @@ def _partitioned_version(table: Table) -> Version:
     return version
 
 
-def _write_partitions(rows: DataFrame, table: Table, partition: Column) -> dict[str, list[str]]:
-    """Write `rows` with a folder per partition. Rebalancing splits a large partition over many tasks."""
+def _name(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.raise_error("Every row needs a partition, but one has null"))
+
+
+def _placed(rows: DataFrame, partition: Column) -> DataFrame:
+    return rows.withColumn(_PARTITION, _name(partition))
+
+
+def _write_partitions(placed: DataFrame, table: Table) -> dict[str, list[str]]:
+    """Write rows that have the name of their partition, with a folder for each."""
     folder = table.new_folder()
-    name = F.coalesce(partition.cast("string"), F.raise_error("Every row needs a partition, but one has null"))
-    placed = rows.withColumn(_PARTITION, name).hint("rebalance", _PARTITION)
     placed.write.partitionBy(_PARTITION).parquet(table.locate(folder))
     prefix = f"{_PARTITION}="
     written = [child for child in Folder(table.spark, table.locate(folder)).names() if child.startswith(prefix)]

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplake.session import local_table
@@ -27,7 +28,7 @@ from shoplake.sources.merge import append_unseen, merge_into
 from shoplake.sources.scratch import SHUFFLE_CLEANUP_SETTING, Workspace, scratch_folder, shared_folder
 from shoplake.sources.table import Batch, SchemaConflictError
 from shoplake.sources.upkeep import MAX_FOLDERS, accumulate, compact, expire, file_counts
-from tests.support import bag, failing_on, keyed
+from tests.support import bag, failing_on, keyed, physical_plan, setting
 
 
 @pytest.fixture
@@ -154,6 +155,31 @@ def test_append_unseen_treats_null_as_a_value(spark, table):
     assert bag(table_scan(table)) == {("mon", None, 1): 1, ("mon", 1, None): 1, ("tue", None, 1): 1}
 
 
+def test_rows_of_new_partitions_are_appended_with_one_shuffle(spark, table, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_plan)
+    rows = [("mon", 1, 1), ("tue", 2, None)]
+    append_unseen(tallies(spark, *rows, *rows), table, F.col("day"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert bag(table_scan(table)) == dict.fromkeys(rows, 1)
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_copies_meet_although_a_large_partition_is_shared_among_tasks(spark, table):
+    schema, rows = "day string, key int, n float", [("mon", key, 0.0) for key in range(200)] + [("tue", None, None)]
+    copies = [("mon", key, -0.0) for key in range(200)] + [rows[0], rows[-1]] * 300
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        for batch in (rows[:50], rows + copies):
+            append_unseen(local_table(spark, batch, schema), table, F.col("day"))
+    assert bag(table_scan(table)) == dict.fromkeys(rows, 1)
+    assert max(bag(table_scan(table).select(F.input_file_name())).values()) < 50
+
+
 def test_partitioned_writes_admit_new_columns_but_not_new_types(spark, table):
     append_unseen(tallies(spark, ("mon", 1, None)).drop("n"), table, F.col("day"))
     wider = tallies(spark, ("mon", 1, None), ("mon", 1, 5))
