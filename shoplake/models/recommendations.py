@@ -6,12 +6,13 @@ community's steps. A candidate's score is the strongest such pull, times the use
 Popularity orders the products that nothing pulls on.
 
 The best candidates are exact, yet a user doesn't meet all neighbors of their products. Each origin's pulls are read
-strongest first, and only as far as they could still enter the user's list (Fagin, Lotem and Naor, 2003).
+strongest first, and only as far as they could still enter the user's list (Fagin, Lotem and Naor, 2003). The list
+starts out filled by popularity, so from the first pass on a pull that is too weak for it is dropped before any shuffle.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.traffic.browsing import browsing_links
@@ -60,14 +61,11 @@ def product_recommendations(events: DataFrame, cutoff: date, k: int = 5, skip_to
     known = cut_lineage(lookup(interests, ranks, "product_id"))
     members = communities(links).withColumnRenamed("node", "product_id")
     steps = cut_lineage(_ordered_pulls(links, members, ranks.where(F.col("rank") > skip_top)))
-    best = _most_popular_gaps(interests, known, k, skip_top).withColumn("score", 1 / F.col("rank"))
-    promising, depth = cut_lineage(_origins(interests, members)), 0
-    while not depth or not promising.isEmpty():
-        read, depth = depth, DEEPENING * max(depth, k)
-        stretch = steps.where(F.col("depth").between(read + 1, depth))
-        best = cut_lineage(_best_unknown(union_all([best, _pulled(promising, stretch)]), known, k))
-        promising = cut_lineage(_still_promising(_pulled(promising, steps.where(F.col("depth") == depth + 1)), best, k))
-    return lookup(best, ranks, "rank", profile=known).select("user_id", "place", "product_id", "score")
+    popular = _most_popular_gaps(interests, known, k, skip_top).withColumn("score", 1 / F.col("rank"))
+    best = cut_lineage(_best_unknown(popular, known, k))
+    promising = cut_lineage(_with_bars(_origins(interests, members), best, k, profile=interests))
+    lists = _read_down(steps, promising, best, known, k)
+    return lookup(lists, ranks, "rank", profile=known).select("user_id", "place", "product_id", "score")
 
 
 def _interests(interactions: DataFrame) -> DataFrame:
@@ -84,7 +82,9 @@ def _popularity_ranks(interests: DataFrame) -> DataFrame:
 
 def _undirected_links(interactions: DataFrame) -> DataFrame:
     """How often a user went directly from one of two products to the other, as `weight`."""
-    return both_ways(browsing_links(interactions, within="user_id")).groupBy("source", "target").agg(*totals("weight"))
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    pairs = browsing_links(interactions, within="user_id").select(*ends, "weight")
+    return both_ways(pairs.groupBy("source", "target").agg(*totals("weight")))
 
 
 def _origins(interests: DataFrame, members: DataFrame) -> DataFrame:
@@ -101,13 +101,30 @@ def _ordered_pulls(links: DataFrame, members: DataFrame, ranks: DataFrame) -> Da
     totalled = lookup(ties, ties.groupBy(*_ORIGIN).agg(F.sum("weight").alias("total")), _ORIGIN)
     ranked = lookup(totalled, ranks.withColumnRenamed("product_id", "target"), "target", profile=links)
     pull = (F.col("weight") - LINK_DISCOUNT) / (F.col("total") + LINK_PRIOR) + POPULARITY_SHARE / F.col("rank")
-    pulls = ranked.select(*_ORIGIN, "rank", pull.alias("pull"), (-pull).alias("weakness"))
-    slices = hot_key_slices(ties, _ORIGIN, F.floor(-1000 * F.log("pull")))
-    return with_running(pulls, _ORIGIN, ["weakness", "rank"], slices, depth=Running(F.sum, F.lit(1))).drop("weakness")
+    pulls = ranked.select(*_ORIGIN, "rank", (-pull).alias("weakness"))
+    slices = hot_key_slices(ties, _ORIGIN, F.floor(-1000 * F.log(-F.col("weakness"))))
+    ordered = with_running(pulls, _ORIGIN, ["weakness", "rank"], slices, depth=Running(F.sum, F.lit(1)))
+    return ordered.select(*_ORIGIN, "rank", (-F.col("weakness")).alias("pull"), "depth")
+
+
+def _read_down(steps: DataFrame, promising: DataFrame, best: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """The `best` lists once no unread step can improve them. A user whose list is settled skips the later passes."""
+    settled, relevant, depth = [], known, 0
+    while not promising.isEmpty():
+        read, depth = depth, DEEPENING * max(depth, k)
+        stretch = steps.where(F.col("depth").between(read + 1, depth))
+        best = cut_lineage(_best_unknown(union_all([best, _contenders(promising, stretch)]), relevant, k))
+        promising = cut_lineage(_still_promising(promising, steps.where(F.col("depth") == depth + 1), best, k))
+        searching = cut_lineage(promising.select("user_id").distinct())
+        settled.append(best.join(searching, "user_id", "left_anti"))
+        best, relevant = best.join(searching, "user_id", "left_semi"), lookup(known, searching, "user_id", "left_semi")
+    return union_all([*settled, best])
 
 
-def _pulled(interests: DataFrame, steps: DataFrame) -> DataFrame:
-    return lookup(interests, steps, _ORIGIN).withColumn("score", F.col("interest") * F.col("pull"))
+def _contenders(interests: DataFrame, steps: DataFrame) -> DataFrame:
+    """The steps from each user's origins whose `score` reaches the user's bar."""
+    pulled = lookup(interests, steps, _ORIGIN).withColumn("score", F.col("interest") * F.col("pull"))
+    return pulled.where(_reaches_bar())
 
 
 def _best_unknown(candidates: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -119,11 +136,21 @@ def _best_unknown(candidates: DataFrame, known: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scored.where(F.col("times_known") == 0), "user_id", k, [F.desc("score"), "rank"])
 
 
-def _still_promising(next_steps: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """The interests whose strongest unread step is as good as the last of the user's list, or finds it not full."""
+def _still_promising(interests: DataFrame, next_steps: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The interests whose strongest unread step reaches the user's new bar. Bars only rise."""
+    compared = _with_bars(_contenders(interests, next_steps).drop("bar"), best, k, profile=interests)
+    return compared.where(_reaches_bar()).select(*interests.columns)
+
+
+def _with_bars(rows: DataFrame, best: DataFrame, k: int, profile: DataFrame) -> DataFrame:
+    """Add each user's `bar`: the score of the last of their list."""
     bars = best.where(F.col("place") == k).select("user_id", F.col("score").alias("bar"))
-    compared = lookup(next_steps, bars, "user_id", "left")
-    return compared.where(~has("bar") | (F.col("score") >= F.col("bar"))).select("user_id", *_ORIGIN, "interest")
+    return lookup(rows, bars, "user_id", "left", profile)
+
+
+def _reaches_bar() -> Column:
+    """Whether a score could enter the user's list: it may win a tie, and a list that isn't full has no bar."""
+    return ~has("bar") | (F.col("score") >= F.col("bar"))
 
 
 def _most_popular_gaps(interests: DataFrame, known: DataFrame, k: int, skip_top: int) -> DataFrame:

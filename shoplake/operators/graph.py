@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.measures import sum_if
-from shoplake.operators.skew import lookup
-from shoplake.session import cached, side_by_side, tasks_for
+from shoplake.functions.measures import sum_if, totals
+from shoplake.operators.skew import SALTS_PER_TASK, find_hot_keys, lookup
+from shoplake.session import cached, shuffle_partitions, side_by_side, tasks_for
 from shoplake.sources.scratch import checkpoint, cut_and_measure, cut_lineage
 
 # The links out of one node are shared among tasks in lanes of about this many.
@@ -46,17 +46,24 @@ def communities(links: DataFrame, passes: int = 6, resolution: float = 2.0) -> D
 
     Label propagation under modularity (Barber and Clark, 2009): half of the nodes at a time join the community whose
     links to them most exceed `resolution` times what its size would suggest.
+
+    A pass shuffles the links of those nodes twice: to their targets for an offer, and back to be counted. The offers
+    to a hub are shared among lanes.
     """
     strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     nodes, measured = cut_and_measure(strengths.withColumn("community", F.col("node")), total=F.sum("strength"))
     others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - resolution * F.col("strength") * others / F.lit(measured["total"])
+    outgoing = links.select(F.col("source").alias("node"), "target", "weight")
+    is_hub, hub_lanes = find_hot_keys(outgoing, "node"), SALTS_PER_TASK * shuffle_partitions(links.sparkSession)
+    lanes = F.lit(1) if is_hub is None else F.when(is_hub, hub_lanes).otherwise(1)
     for turn in range(passes):
-        moving = links.where(F.pmod(F.xxhash64("source"), F.lit(2)) == turn % 2).withColumnRenamed("source", "node")
-        offers = nodes.select(F.col("node").alias("target"), F.col("community").alias("offer"), "strength")
-        votes = lookup(moving, offers, "target").groupBy("node", "offer").agg(F.sum("weight").alias("weight"))
-        sized = lookup(votes, offers.groupBy("offer").agg(F.sum("strength").alias("volume")), "offer", profile=offers)
-        options = lookup(sized, nodes, "node", profile=moving)
+        moves = F.pmod(F.xxhash64("node"), F.lit(2)) == turn % 2
+        offered = lookup(outgoing.where(moves), _offers(nodes), "target")
+        votes = offered.withColumn("lane", F.pmod(F.hash("offer"), lanes)).repartition("node", "lane")
+        voters = nodes.where(moves).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        ballots = votes.join(voters, ["node", "lane"])
+        options = ballots.groupBy(*voters.columns, "offer", "volume").agg(*totals("weight"))
         best = options.groupBy("node").agg(F.max(F.struct(gain, "offer")).alias("best"))
         moved = nodes.join(best, "node", "left").withColumn("community", F.coalesce("best.offer", "community"))
         nodes = cut_lineage(moved.drop("best"))
@@ -116,6 +123,13 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     return renamed
 
 
+def _offers(nodes: DataFrame) -> DataFrame:
+    """Each node as a `target`, with its community as `offer` and the strength of all its members as `volume`."""
+    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
+    sized = lookup(nodes, volumes, "community")
+    return cut_lineage(sized.select(F.col("node").alias("target"), F.col("community").alias("offer"), "volume"))
+
+
 def _link_totals(links: DataFrame) -> DataFrame:
     """Per node, the weight of its links in each direction, and the number of its `out_links`."""
     leaving = links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))

@@ -15,6 +15,29 @@ from shoplake.session import local_table
 from tests.support import at, bag, keyed, make
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_communities_equal_brute_force_when_a_hub_is_shared_among_lanes(spark):
+    draw = random.Random(3)
+    ties = {(0, node) for node in range(1, 40)} | {tuple(sorted(draw.sample(range(40), 2))) for _ in range(60)}
+    links = [(*ends, 1 + sum(tie) % 3) for tie in ties for ends in (tie, tie[::-1])]
+    halves = keyed(spark.range(40).withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2))), "id", "half")
+    strengths = {node: sum(weight for source, _, weight in links if source == node) for node in halves}
+    expected = {node: node for node in halves}
+    for turn in range(3):
+        volumes, votes = Counter(), defaultdict(Counter)
+        for source, target, weight in links:
+            volumes[expected[source]] += weight
+            votes[source][expected[target]] += weight
+        for node in (node for node, half in halves.items() if half == turn % 2):
+            others = volumes - Counter({expected[node]: strengths[node]})
+            expected[node] = max(
+                (weight - 2.0 * strengths[node] * others[offer] / volumes.total(), offer)
+                for offer, weight in votes[node].items()
+            )[1]
+    found = graph.communities(local_table(spark, links, "source bigint, target bigint, weight bigint"), passes=3)
+    assert keyed(found, "node", "community") == expected
+
+
 def test_components_of_a_chain_a_star_and_a_cycle_are_found_without_collecting(spark, monkeypatch):
     chain = list(itertools.pairwise(range(40)))
     star = [(100, leaf) for leaf in range(101, 160)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.analytics.sales.lines import daily_category_units
 from shoplake.functions.times import wall_clock
-from shoplake.models import queries
+from shoplake.models import queries, recommendations
 from shoplake.models.clusters import MEASURES, rfm_clusters
 from shoplake.models.demand import category_demand_forecast, extend_series
 from shoplake.models.propensity import session_purchase_propensity
@@ -212,6 +212,27 @@ def test_suggestions_are_found_behind_many_known_neighbors(spark):
     assert scores.keys() == {500, 30} and scores[30] > np.log(28) * (0.24 / 36 + 0.3 / 32) > 1 / 32
 
 
+def test_pulls_too_weak_for_a_list_are_dropped_before_candidates_are_ranked(spark, monkeypatch):
+    # Everybody goes from product 0 to one of their own, so each of its 100 pulls is weaker than popularity.
+    rows = [
+        {"user_id": user, "product_id": product, "timestamp": at(minutes=minute), "action": "view"}
+        for user in range(1, 101)
+        for minute, product in enumerate([0, user])
+    ]
+    ranked, best_unknown = [], recommendations._best_unknown
+
+    def count_candidates(candidates, known, k):
+        ranked.append(candidates.count())
+        return best_unknown(candidates, known, k)
+
+    monkeypatch.setattr(recommendations, "_best_unknown", count_candidates)
+    suggested = product_recommendations(make(spark, "clickstream", rows), date(2026, 7, 1), skip_top=1)
+    assert bag(suggested, "user_id", "place", "product_id") == {
+        (user, place, place + (place >= user)): 1 for user in range(1, 101) for place in range(1, 6)
+    }
+    assert sum(ranked) < 15 * 100
+
+
 def test_uplift_tells_a_real_effect_from_weekends_growth_and_an_overlapping_offer(spark):
     draw, first_day, days = random.Random(6), at().date(), 84
     offers = {1: (1, range(28, 42)), 2: (None, range(35, 56)), 3: (2, range(75, 77))}
